@@ -1,13 +1,14 @@
 """Accepts, cancels and offers that don't link up, and so distort the summaries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_open
 from ledgerloom.functions.times import LEDGER_EPOCH, parse_hour
-from ledgerloom.operators.joins import matching, without
+from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.scratch import materialize
 
 
 def broken_links(
@@ -20,27 +21,25 @@ def broken_links(
     the offers were exported can't show in them and are not held against them.
     """
     before_export = F.col("ledger_date") < exported_at - LEDGER_EPOCH
-    problems = {}
-    for kind, transactions in (("accept", accepts), ("cancel", cancels)):
-        known = transactions.withColumn("link", F.col(f"{kind}_hash"))
-        named = offers.select("tx_hash", F.col(f"{kind}_offer_hash").alias("link")).dropna()
-        unlinked = without(known.where(before_export), named, ["link"])
-        problems[f"{kind}_unlinked"] = unlinked.withColumnRenamed("link", "tx_hash")
-        problems[f"{kind}_missing"] = without(named, known, ["link"])
+    named = offers.selectExpr(
+        "tx_hash", "stack(2, 'accept', accept_offer_hash, 'cancel', cancel_offer_hash) AS (kind, link)"
+    ).where(F.isnotnull("link"))
+    one_sided = materialize(_one_sided_links(named, accepts, cancels, before_export))
+    unlinked = one_sided.where("is_due").withColumnRenamed("link", "tx_hash")
+    missing = lookup(named, one_sided.where("is_due IS NULL"), ["link", "kind"], "semi")
 
     still_open = offers.where(is_open())
     indexes = F.explode(F.array("buy_offer", "sell_offer")).alias("offer_index")
     taken = accepts.where(before_export).select(indexes).where(F.col("offer_index") != "")
-    problems["open_but_accepted"] = matching(still_open, taken, ["offer_index"])
-    problems["open_but_burned"] = matching(still_open, burns.where(before_export), ["nft_token_id"])
-
-    first, *others = (
-        rows.select(F.lit(problem).alias("problem"), "tx_hash")
-        for problem, rows in problems.items()
+    accepted = matching(still_open, taken, ["offer_index"])
+    burned = matching(still_open, burns.where(before_export), ["nft_token_id"])
+    return (
+        unlinked.selectExpr("kind || '_unlinked' AS problem", "tx_hash")
+        .union(missing.selectExpr("kind || '_missing'", "tx_hash"))
+        .union(accepted.selectExpr("'open_but_accepted'", "tx_hash"))
+        .union(burned.selectExpr("'open_but_burned'", "tx_hash"))
+        .distinct()
     )
-    for rows in others:
-        first = first.unionByName(rows)
-    return first.distinct()
 
 
 def ledger_link_audit(spark: SparkSession, data_dir: str, hour: str = RUN_HOUR) -> DataFrame:
@@ -48,3 +47,23 @@ def ledger_link_audit(spark: SparkSession, data_dir: str, hour: str = RUN_HOUR)
     read = Inputs(spark, data_dir).read
     tables = map(read, ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns"))
     return broken_links(*tables, exported_at=parse_hour(hour))
+
+
+def _one_sided_links(
+    named: DataFrame, accepts: DataFrame, cancels: DataFrame, before_export: Column
+) -> DataFrame:
+    """The hashes that only the offers or only the ledger know.
+
+    ``is_due`` is null for the former; for the latter it says whether the export should have them.
+    """
+    is_due = before_export.alias("is_due")
+    recorded = accepts.select(F.lit("accept"), "accept_hash", is_due).union(
+        cancels.select(F.lit("cancel"), "cancel_hash", is_due)
+    )
+    return (
+        named.selectExpr("kind", "link", "NULL AS is_due")
+        .union(recorded)
+        .groupBy("kind", "link")
+        .agg(F.bool_or("is_due").alias("is_due"), F.bool_or(F.isnull("is_due")).alias("is_named"))
+        .where("is_due IS NULL OR NOT is_named")
+    )

@@ -7,6 +7,7 @@ from ledgerloom.functions.text import strip_white_space
 from ledgerloom.functions.times import HOUR, hour_key_to_seconds, seconds_to_hour_key
 from ledgerloom.operators.picks import earliest
 from ledgerloom.session import together
+from ledgerloom.settings import shuffle_partitions
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.formats import CSV, CSV_KEEPING_EMPTY_TEXT
 from ledgerloom.storage.warehouse import Warehouse
@@ -112,8 +113,10 @@ def snapshot_archive_publish(
         return hour
 
     history = warehouse.history("snapshot_lines", CSV)
+    # Ranges keep a small hour in one file and cut a large one into several.
+    by_hour = lines.repartitionByRange(shuffle_partitions(spark), "hour_key", "line_id")
     stored, newest = together(
-        spark, lambda: history.replace_all(with_csv_headers(lines)), publish_newest
+        spark, lambda: history.replace_all(with_csv_headers(by_hour)), publish_newest
     )
     return clean_lines(from_csv_headers(stored)).select(
         "line_id",

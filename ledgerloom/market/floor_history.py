@@ -22,27 +22,15 @@ def ask_lifetimes(
     An ask ends with its accept, its cancel or its token's first burn, whichever is first. One
     that names a transaction which the ledger lacks has no known end and is left out.
     """
-    asks = offers.where("is_sell_offer AND issuer IS NOT NULL AND taxon IS NOT NULL").select(
-        *PROJECT,
-        "nft_token_id",
-        F.col("accept_offer_hash").alias("accept_hash"),
-        F.col("cancel_offer_hash").alias("cancel_hash"),
-        price_drops().alias("value"),
-        offer_time().alias("since"),
-    )
-    asks = asks.where("value <> 0 AND since IS NOT NULL")
-    for events, key, name in (
-        (accepts, "accept_hash", "accepted_at"),
-        (cancels, "cancel_hash", "cancelled_at"),
-        (burns, "nft_token_id", "burned_at"),
-    ):
-        asks = lookup(asks, events.groupBy(key).agg(F.min(ledger_time()).alias(name)), [key])
-    return (
-        asks.where("accept_hash IS NULL OR accepted_at IS NOT NULL")
-        .where("cancel_hash IS NULL OR cancelled_at IS NOT NULL")
-        .withColumn("until", F.least("accepted_at", "cancelled_at", "burned_at"))
-        .select(*PROJECT, "value", "since", "until")
+    asks = (
+        offers.where("is_sell_offer AND issuer IS NOT NULL AND taxon IS NOT NULL")
+        .withColumns({"value": price_drops(), "since": offer_time()})
+        .where("value <> 0 AND since IS NOT NULL")
     )
+    asks = _with_ending(_with_ending(asks, accepts, "accept"), cancels, "cancel")
+    first_burns = burns.groupBy("nft_token_id").agg(F.min(ledger_time()).alias("burn_time"))
+    until = F.least("accept_time", "cancel_time", "burn_time").alias("until")
+    return lookup(asks, first_burns, ["nft_token_id"]).select(*PROJECT, "value", "since", until)
 
 
 def hourly_floors(asks: DataFrame, grid: Grid) -> DataFrame:
@@ -64,5 +52,14 @@ def project_floor_history(
     asks = ask_lifetimes(*map(read, ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")))
     floors = hourly_floors(asks, Grid.hours_ending(parse_hour(hour), hours))
     history = Warehouse(spark, out_dir).history("rebuilt_floors", PARQUET)
-    stored = history.replace_all(floors.withColumn("hour_key", seconds_to_hour_key(F.col("x"))))
-    return stored.drop("hour_key")
+    by_hour = floors.withColumn("hour_key", seconds_to_hour_key(F.col("x")))
+    return history.replace_all(by_hour).drop("hour_key")
+
+
+def _with_ending(asks: DataFrame, transactions: DataFrame, kind: str) -> DataFrame:
+    """Add ``{kind}_time``, and leave out the asks that name an unknown accept or cancel."""
+    named, time = F.col(f"{kind}_offer_hash"), f"{kind}_time"
+    times = transactions.select(F.col(f"{kind}_hash").alias("link"), ledger_time().alias(time))
+    # Most asks name none. A stand-in keeps them from all being shuffled to the task of null.
+    spread = asks.withColumn("link", F.coalesce(named, F.expr("'none since ' || since")))
+    return lookup(spread, times.distinct(), ["link"]).where(named.isNull() | F.isnotnull(time))

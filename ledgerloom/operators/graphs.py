@@ -1,6 +1,6 @@
 """Graph algorithms over a table of edges ``src`` to ``dst``.
 
-Every iteration ends in a table on shared storage, so a lost executor costs one iteration at most.
+Iterations pass through tables on shared storage, so a lost executor costs a few of them at most.
 """
 
 from collections.abc import Iterator
@@ -8,14 +8,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import or_zero
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
 EDGES_PER_CHUNK = 1_000_000
+STEPS_PER_TABLE = 5
+
+_POOL = -1
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -61,24 +63,41 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         links.selectExpr("stack(2, src, weight, 0L, dst, 0L, weight) AS (node, sent, received)")
         .groupBy("node")
         .agg(F.sum("sent").alias("outgoing"), F.sum("received").alias("incoming"))
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("pooled", F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0))
     )
-    size = max(nodes.count(), 1)
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for _ in range(iterations):
-        senders = scores.where("outgoing > 0").selectExpr("node AS src", "score / outgoing AS part")
-        flows = lookup(links, senders, ["src"], "inner").select(
-            F.col("dst").alias("node"), (F.col("part") * F.col("weight") * damping).alias("inflow")
+    even_share = F.lit(1 / max(nodes.count(), 1))
+    channels = materialize(_channels(links, nodes, damping, even_share))
+
+    # Pouring out a full pool gives every node its starting score, which takes one extra step.
+    scores = channels.where(F.col("id") == _POOL).selectExpr("target AS id", "share AS score")
+    for step in range(1, iterations + 1):
+        scores = (
+            lookup(channels, scores, ["id"], "inner")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.expr("sum(score * share) AS score"))
         )
-        reached = materialize(
-            nodes.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*[or_zero(F.sum(name)).alias(name) for name in ("outgoing", "incoming", "inflow")])
-        )
-        # Whatever didn't flow along an edge, by damping or for want of one, is shared by all.
-        rest = 1 - reached.agg(F.sum("inflow")).scalar()
-        scores = reached.withColumn("score", F.col("inflow") + rest / size).drop("inflow")
-    return scores
+        if step % STEPS_PER_TABLE == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "id").select("node", "score", "outgoing", "incoming")
+
+
+def _channels(links: DataFrame, nodes: DataFrame, damping: float, even_share: Column) -> DataFrame:
+    """One PageRank step as a table: the ``share`` of the score of ``id`` that ``target`` gets.
+
+    What doesn't follow an edge goes through an extra node, the pool, to all nodes alike. The pool
+    is filled a step ahead, from the flows into the nodes that will pay into it. A step is thus a
+    single join and sum, with no total to compute in between.
+    """
+    sources = nodes.selectExpr("node AS src", "id", "outgoing")
+    targets = nodes.selectExpr("node AS dst", "id AS target", "pooled")
+    along_edges = lookup(lookup(links, sources, ["src"], "inner"), targets, ["dst"], "inner").select(
+        "id", "target", "pooled", (F.col("weight") / F.col("outgoing") * damping).alias("share")
+    )
+    from_pool = targets.select(F.lit(_POOL), "target", "pooled", even_share)
+    flows = along_edges.union(from_pool)
+    into_pool = flows.groupBy("id").agg(F.lit(_POOL), F.expr("sum(share * pooled)"))
+    return flows.drop("pooled").union(into_pool)
 
 
 def _elect_leaders(edges: DataFrame, edges_per_chunk: int) -> DataFrame:

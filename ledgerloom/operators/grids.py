@@ -4,6 +4,7 @@ Rows are first aggregated to the points of the grid. Whatever follows handles a
 per key that the grid bounds, however many events the key has.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import HOUR, ceil_to
+from ledgerloom.settings import shuffle_partitions
+
+_STRETCH = 8
 
 
 @dataclass(frozen=True)
@@ -114,11 +118,34 @@ def lowest_standing(intervals: DataFrame, keys: Sequence[str], grid: Grid) -> Da
         .groupBy(*keys, "size", "block")
         .agg(F.min("value").alias("lowest"), F.count("*").alias("standing"))
     )
+    return _blocks_to_points(blocks, keys, grid)
+
+
+def _blocks_to_points(blocks: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
+    """Combine overlapping blocks in one wide row per key and stretch of points, then unfold it.
+
+    The result is far larger than those rows, so they are moved to where it is wanted first:
+    each task gets whole stretches, and a write by time makes few files without another shuffle.
+    """
+    last = "(block + 1) * size - 1"
+    reached = F.expr(f"sequence(block * size DIV {_STRETCH}, ({last}) DIV {_STRETCH})")
+    covers = [f"(stretch * {_STRETCH} + {offset}) DIV size = block" for offset in range(_STRETCH)]
+    figures = ", ".join(
+        f"struct(min(IF({test}, lowest, NULL)) AS lowest, sum(IF({test}, standing, 0)) AS standing)"
+        for test in covers
+    )
+    stretches = (
+        blocks.withColumn("stretch", F.explode(reached))
+        .groupBy(*keys, "stretch")
+        .agg(F.expr(f"array({figures}) AS figures"))
+    )
 
-    # A key has fewer than two blocks per point, so they can meet in one task and expand there.
+    tasks = shuffle_partitions(blocks.sparkSession)
+    lane = F.pmod(F.hash(*keys), F.lit(math.ceil(tasks * _STRETCH / grid.points)))
+    x = (F.col("stretch") * _STRETCH + F.col("offset")) * grid.step + grid.first
     return (
-        blocks.repartition(*keys)
-        .withColumn("point", F.explode(F.expr("sequence(block * size, (block + 1) * size - 1)")))
-        .groupBy(*keys, (F.col("point") * grid.step + grid.first).alias("x"))
-        .agg(F.min("lowest").alias("lowest"), F.sum("standing").alias("standing"))
+        stretches.repartition(tasks, "stretch", lane)
+        .select(*keys, "stretch", F.posexplode("figures").alias("offset", "figure"))
+        .select(*keys, x.alias("x"), "figure.*")
+        .where("standing > 0")
     )

@@ -17,6 +17,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup_shards(spark: SparkSession) -> int:
     """How many folders a dataset for point lookups is spread over; one per core by default."""
     return int(spark.conf.get(LOOKUP_SHARDS, str(spark.sparkContext.defaultParallelism)))

@@ -127,8 +127,8 @@ class HourlyDataset(Dataset):
     """A history with one ``hour_key=...`` folder per hour."""
 
     def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole history. A large hour is split over several files."""
-        return self.replace(rows.hint("rebalance", "hour_key"), ["hour_key"])
+        """Replace the whole history. Each task writes a file per hour that it holds."""
+        return self.replace(rows, ["hour_key"])
 
     def replace_hour(
         self,
@@ -203,10 +203,10 @@ def _into_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Cluster rows for a write partitioned by ``shard``, a hash of the key.
 
     A folder per key would mean millions of tiny files. Rebalancing lets Spark split the shard of
-    a hot key over many tasks.
+    a hot key over many tasks; the spare partitions keep other shards from landing in the same one.
     """
     sharded = rows.withColumn(SHARD, _shard_of(F.col(key), shards))
-    return sharded.hint("rebalance", SHARD).sortWithinPartitions(SHARD, key)
+    return sharded.hint("rebalance", shards * 8, SHARD).sortWithinPartitions(SHARD, key)
 
 
 def _from_shard(rows: DataFrame, key: str, value: str, shards: int) -> DataFrame:

@@ -13,7 +13,15 @@ class Format:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = Format("parquet")
+# Most bytes are hashes, on which a dictionary is wasted work; fast zstd packs the rest as well.
+PARQUET = Format(
+    "parquet",
+    {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        "parquet.enable.dictionary": "false",
+    },
+)
 
 JSON = Format("json", {"ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.storage.files import Location
+from ledgerloom.storage.formats import PARQUET
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -31,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET.write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

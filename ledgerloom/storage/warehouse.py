@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import limit_listing_tasks
 from ledgerloom.storage.datasets import Dataset, HourlyDataset, LatestDataset, LookupDataset
 from ledgerloom.storage.files import Location
 from ledgerloom.storage.formats import JSON, Format
@@ -19,6 +20,7 @@ class Warehouse:
     """Everything stored under one root; without a root, under a new folder on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        limit_listing_tasks(spark)
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}")
         self._tables: dict[str, KeyedTable] = {}
