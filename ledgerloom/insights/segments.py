@@ -40,7 +40,7 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     """
     point = array_to_vector(F.array(*[F.log1p(name) for name in HABITS]))
     points = materialize(habits.groupBy(*HABITS).count().sortWithinPartitions(*HABITS))
-    if points.isEmpty():
+    if points.count() < 2:
         return habits.withColumn("segment", F.lit(0))
     k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, weightCol="count")
     model = k_means.fit(points.withColumn("features", point))

@@ -72,6 +72,7 @@ class Journal:
     """Numbered JSON notes in a folder. The highest number is in force; none is ever changed."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Location(spark, path)
 
     def latest(self) -> tuple[int, dict[str, Any]]:
