@@ -22,7 +22,8 @@ def broken_links(
     """
     before_export = F.col("ledger_date") < exported_at - LEDGER_EPOCH
     named = offers.selectExpr(
-        "tx_hash", "stack(2, 'accept', accept_offer_hash, 'cancel', cancel_offer_hash) AS (kind, link)"
+        "tx_hash",
+        "stack(2, 'accept', accept_offer_hash, 'cancel', cancel_offer_hash) AS (kind, link)",
     ).where(F.isnotnull("link"))
     one_sided = materialize(_one_sided_links(named, accepts, cancels, before_export))
     unlinked = one_sided.where("is_due").withColumnRenamed("link", "tx_hash")

@@ -11,6 +11,7 @@ from ledgerloom.ownership.transfers import last_transfers, read_transfers
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import good_answers
+from ledgerloom.storage.scratch import materialize
 
 
 def compare_owners(transfers: DataFrame, pages: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def compare_books(offers: DataFrame, responses: DataFrame) -> DataFrame:
     ``stale`` offers are open here but not in the book, ``closed_here`` ones are in the book but
     ended here, and ``missing`` ones are in the book only. Projects without a book are skipped.
     """
-    fetched = good_answers(responses, "project_offers").selectExpr("request_key AS project_key")
+    pages = good_answers(responses, "project_offers")
+    fetched = materialize(pages.selectExpr("request_key AS project_key").distinct())
     stored = offers.where(F.isnotnull("offer_index")).select(
         F.expr("issuer || '/' || taxon AS project_key"),
         F.col("offer_index").alias("offer_id"),

@@ -4,7 +4,8 @@ WITH booked AS (
   FROM book_offers
   WHERE offer_id IS NOT NULL
 ), kept AS (
-  SELECT issuer || '/' || taxon AS project_key, offer_index AS offer_id, bool_and(is_open) AS all_open
+  SELECT issuer || '/' || taxon AS project_key, offer_index AS offer_id,
+    bool_and(is_open) AS all_open
   FROM typed_offers
   WHERE offer_index IS NOT NULL AND project_key IN (
     SELECT request_key FROM documents WHERE endpoint = 'project_offers' AND doc IS NOT NULL

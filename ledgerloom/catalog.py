@@ -54,6 +54,7 @@ from ledgerloom.market.sales import sales_change, sales_graph, sales_total_dump
 from ledgerloom.market.snapshots import collection_snapshot_dump
 from ledgerloom.market.token_lists import (
     find_issuer_tokens,
+    find_token_list,
     issuer_taxon_dump,
     issuer_tokens,
     project_token_listing,
@@ -80,6 +81,7 @@ from ledgerloom.plans.project_run import project_price_run
 from ledgerloom.social.attention import collection_social
 from ledgerloom.social.graphs import handle_social_rolling, social_change, social_graphs
 from ledgerloom.social.posts import last_posts, profile_images, social_posts_dump
+from ledgerloom.storage.warehouse import find_superseded_folders
 from ledgerloom.streaming.application import ledger_summaries_stream
 from ledgerloom.streaming.burns import burn_flag_stream
 from ledgerloom.streaming.currencies import currency_registry_stream
@@ -216,9 +218,11 @@ LOOKUPS = _by_name(
     find_issuer_price,
     find_project_price,
     find_issuer_tokens,
+    find_token_list,
     find_activity_page,
     find_holdings_page,
     find_token_history,
     find_token_payload,
     find_active_accounts,
+    find_superseded_folders,
 )

@@ -34,7 +34,8 @@ def holder_estimates(pages: DataFrame) -> DataFrame:
             F.hll_sketch_agg("token_owner", SKETCH_BITS).alias("owners"),
         )
     )
-    return per_issuer.groupingSets([["hour_key", "issuer"], ["hour_key"]], "hour_key", "issuer").agg(
+    grains = [["hour_key", "issuer"], ["hour_key"]]
+    return per_issuer.groupingSets(grains, "hour_key", "issuer").agg(
         F.sum("entries").alias("entries"),
         F.hll_sketch_estimate(F.hll_union_agg("owners")).alias("holders"),
     )

@@ -70,7 +70,8 @@ def open_offer_evidence(
     standing = lookup(standing, last_sales.toDF("nft_token_id", "last_sale_at"), ["nft_token_id"])
     standing = with_price_levels(standing, materialize(price_statistics(sold)), F.lit(False))
     label = F.col("is_listed").cast("int").alias("label")
-    return standing.select("offer_index", *_DESCRIPTION, "price", label, feature_array(warning_signs()))
+    signs = feature_array(warning_signs())
+    return standing.select("offer_index", *_DESCRIPTION, "price", label, signs)
 
 
 def proposals(scored: DataFrame, weights: list[float], min_lift: float) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fit, store, apply and judge the linear models."""
+"""Fit, store, apply and evaluate the linear models."""
 
 import uuid
 from collections.abc import Mapping
@@ -77,7 +77,8 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     Probabilities are counted into a fixed number of bins, so nothing large is ever sorted.
     """
     bins = scored.groupBy(F.round(F.col("probability") * SCORE_BINS).alias("bin")).agg(
-        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")
+        F.count_if(F.col("label") == 1).alias("ones"),
+        F.count_if(F.col("label") == 0).alias("zeros"),
     )
     outranked = F.sum("zeros").over(Window.orderBy("bin")) - F.col("zeros") / 2
     positives, negatives = or_zero(F.sum("ones")), or_zero(F.sum("zeros"))

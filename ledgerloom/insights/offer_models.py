@@ -1,6 +1,6 @@
 """Models of whether an offer will be accepted, and of what a token will sell for.
 
-Both learn from the offers made before a cutoff and are judged on those made later. Nothing that
+Both learn from the offers made before a cutoff and are evaluated on those made later. Nothing that
 happened to a later offer reaches the model or its inputs.
 """
 

@@ -31,7 +31,9 @@ def sheet_slips(annotated: DataFrame) -> DataFrame:
     return described.where(F.isnotnull("problem"))
 
 
-def load_issuer_sheet(spark: SparkSession, sheet_file: str, out_dir: str | None = None) -> DataFrame:
+def load_issuer_sheet(
+    spark: SparkSession, sheet_file: str, out_dir: str | None = None
+) -> DataFrame:
     """Read the sheet from CSV, store it with its effective rows marked, and report its slips."""
     warehouse = Warehouse(spark, out_dir)
     annotated = annotate_sheet(read_issuer_sheet(spark, sheet_file))

@@ -96,7 +96,8 @@ def body_parts(histories: DataFrame, events_per_part: int = EVENTS_PER_PART) ->
 def join_parts(parts: DataFrame) -> DataFrame:
     """One row per token whose ``body`` is its whole history as a base64 JSON array."""
     in_order = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
-    body = F.concat(F.lit(_encoded("[")), F.array_join(in_order, _encoded(",")), F.lit(_encoded("]")))
+    opening, comma, closing = map(_encoded, "[,]")
+    body = F.concat(F.lit(opening), F.array_join(in_order, comma), F.lit(closing))
     return parts.groupBy(_TOKEN).agg(
         F.sum("event_count").alias("event_count"),
         F.max("newest").alias("newest"),

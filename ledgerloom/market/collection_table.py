@@ -7,11 +7,12 @@ from ledgerloom.functions.numbers import to_xrp
 from ledgerloom.functions.text import BANNER_SIZE, LOGO_SIZE, resized_image, strip_white_space
 from ledgerloom.functions.times import shift_hour
 from ledgerloom.market.archive import SnapshotArchive
-from ledgerloom.market.ranking import PRICE_FIGURES, day_changes, rank_collections
+from ledgerloom.market.ranking import PRICE_FIGURES, rank_collections, with_day_changes
 from ledgerloom.session import together
 from ledgerloom.settings import LAST_ARCHIVED_HOUR
 from ledgerloom.social.attention import collection_activity
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 COLLECTION_TABLE = "collection_table"
@@ -23,10 +24,9 @@ def collection_table(lines: DataFrame, sheet: DataFrame, posts: DataFrame, hour:
     now = F.col("hour_key") == hour
     ranks, collections = together(
         lines.sparkSession,
-        lambda: rank_collections(lines, sheet).where(now).drop("hour_key", "market_cap"),
-        lambda: collection_activity(lines, sheet, posts, hour),
+        lambda: materialize(rank_collections(lines, sheet).where(now).drop("market_cap")),
+        lambda: collection_activity(with_day_changes(lines).where(now), sheet, posts, hour),
     )
-    changes = day_changes(lines).where(now).drop("hour_key")
 
     project = F.struct(
         "issuer",
@@ -36,26 +36,22 @@ def collection_table(lines: DataFrame, sheet: DataFrame, posts: DataFrame, hour:
         F.lit(False).alias("promoted"),
     )
     social = _trend(F.col("social_activity"), "direction", percentage="share_of_max")
-    return (
-        collections.join(ranks, "issuer")
-        .join(changes, "issuer")
-        .select(
-            F.col("collection_id").alias("id"),
-            F.col("cap_rank").alias("rank"),
-            project.alias("project"),
-            _trend(F.col("holder_count"), "holder_direction").alias("holder_count"),
-            "tokens_held",
-            social.alias("social_activity"),
-            _price("price").alias("price_xrp"),
-            *[_price(prefix).alias(name) for prefix, name in PRICE_FIGURES.items()],
-            _trend(to_xrp(F.col("market_cap")), "cap_direction").alias("market_cap"),
-            to_xrp(F.col("volume")).alias("volume"),
-            "tweets",
-            F.col("retweets").alias("re_tweets"),
-            "likes",
-            F.col("supply").alias("total_supply"),
-            F.col("circulation").alias("circulating_supply"),
-        )
+    return collections.join(ranks, "issuer").select(
+        F.col("collection_id").alias("id"),
+        F.col("cap_rank").alias("rank"),
+        project.alias("project"),
+        _trend(F.col("holder_count"), "holder_direction").alias("holder_count"),
+        "tokens_held",
+        social.alias("social_activity"),
+        _price("price").alias("price_xrp"),
+        *[_price(prefix).alias(name) for prefix, name in PRICE_FIGURES.items()],
+        _trend(to_xrp(F.col("market_cap")), "cap_direction").alias("market_cap"),
+        to_xrp(F.col("volume")).alias("volume"),
+        "tweets",
+        F.col("retweets").alias("re_tweets"),
+        "likes",
+        F.col("supply").alias("total_supply"),
+        F.col("circulation").alias("circulating_supply"),
     )
 
 

@@ -35,7 +35,7 @@ def stored_project_prices(objects: DataFrame, hours: Column) -> DataFrame:
 
 
 def detail_files(objects: DataFrame) -> DataFrame:
-    """The files ``{hour_key}/{issuer}/{kind}/{file_name}`` of tokens and taxons, readable or not."""
+    """The files ``{hour_key}/{issuer}/{kind}/{file_name}`` of tokens and taxons, even broken."""
     pieces = ("hour_key", "issuer", "kind", "file_name")
     return (
         objects.where(F.col("object_key").rlike(_DETAIL_FILE))

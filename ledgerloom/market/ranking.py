@@ -54,8 +54,8 @@ def rank_collections(lines: DataFrame, sheet: DataFrame) -> DataFrame:
     )
 
 
-def day_changes(lines: DataFrame) -> DataFrame:
-    """Compare each collection's line with its line exactly 24 hours earlier.
+def with_day_changes(lines: DataFrame) -> DataFrame:
+    """Each collection's first line of each hour, compared with that exactly 24 hours earlier.
 
     If the archive lacks that hour altogether the line is compared with itself, so an outage
     shows as no change. If only the issuer lacks it, its percentages are null.
@@ -73,7 +73,7 @@ def day_changes(lines: DataFrame) -> DataFrame:
             changes.append(to_xrp(now).alias(f"{prefix}_value"))
             changes.append(absolute_percent_change(now, before).alias(f"{prefix}_change"))
         changes.append(direction(now, before).alias(f"{prefix}_direction"))
-    return paired.withColumn("earlier", earlier).select("hour_key", "issuer", *changes)
+    return paired.withColumn("earlier", earlier).select(*lines.columns, *changes)
 
 
 def collection_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +84,5 @@ def collection_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every collection's prices, market cap and holders with a day earlier, each hour."""
-    return day_changes(Inputs(spark, data_dir).read("collection_snapshots"))
+    lines = Inputs(spark, data_dir).read("collection_snapshots")
+    return with_day_changes(lines).drop(*lines.drop("hour_key", "issuer").columns)

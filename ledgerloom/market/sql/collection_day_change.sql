@@ -22,7 +22,8 @@ WITH figures AS (
     (whole + (2 * (scaled % abs(base)) + whole % 2 > abs(base))::INT) / 100 AS percent
   FROM exact
 ), by_line AS (
-  SELECT hour_key, issuer, map_from_entries(list((figure, struct_pack(xrp, percent, direction)))) AS f
+  SELECT hour_key, issuer,
+    map_from_entries(list((figure, struct_pack(xrp, percent, direction)))) AS f
   FROM compared
   GROUP BY ALL
 )

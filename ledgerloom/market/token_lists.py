@@ -180,6 +180,11 @@ def find_issuer_tokens(spark: SparkSession, data_dir: str, issuer: str, hour: st
     return issuer_tokens(spark, data_dir).where(wanted)
 
 
+def find_token_list(spark: SparkSession, out_dir: str, issuer: str, hour: str) -> DataFrame:
+    """The pages of an issuer's list as they were stored for one hour."""
+    return Warehouse(spark, out_dir).history(TOKEN_LISTS).find(hour, "issuer", issuer)
+
+
 def project_token_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every token ever fetched whose taxon is known, with its own issuer and URI."""
     pages = Inputs(spark, data_dir).read("token_dumps").select("nfts")

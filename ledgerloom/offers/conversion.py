@@ -14,6 +14,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.ordered import OrderedGroups
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 TICKER = ["request_key"]
@@ -96,7 +97,7 @@ def offer_amount_conversion(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     store = OfferStore(inputs, warehouse)
     offers = store.read()
-    quotes = latest_quotes(inputs.read("api_responses")).where(F.isnotnull("quote"))
+    quotes = materialize(latest_quotes(inputs.read("api_responses")).where(F.isnotnull("quote")))
     converted = convert_amounts(offers, quotes)
 
     # Only the offers to convert go through the join; the rest are copied without a shuffle.

@@ -91,7 +91,8 @@ def _channels(links: DataFrame, nodes: DataFrame, damping: float, even_share: Co
     """
     sources = nodes.selectExpr("node AS src", "id", "outgoing")
     targets = nodes.selectExpr("node AS dst", "id AS target", "pooled")
-    along_edges = lookup(lookup(links, sources, ["src"], "inner"), targets, ["dst"], "inner").select(
+    numbered = lookup(lookup(links, sources, ["src"], "inner"), targets, ["dst"], "inner")
+    along_edges = numbered.select(
         "id", "target", "pooled", (F.col("weight") / F.col("outgoing") * damping).alias("share")
     )
     from_pool = targets.select(F.lit(_POOL), "target", "pooled", even_share)

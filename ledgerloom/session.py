@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,8 +16,6 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def build_session(
     app_name: str = "ledgerloom",
@@ -30,10 +29,22 @@ def build_session(
     return builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """List folders with one task per core instead of one per folder, unless told otherwise."""
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+@cache
+def apply_defaults(spark: SparkSession) -> None:
+    """Give a session, once, the run-time settings that the jobs expect. Its own choices stay."""
+    defaults = {
+        # Split a hot key even if the join that follows then has to shuffle again.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # List folders with one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+        # JSON that repeats a key is valid; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": True,
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

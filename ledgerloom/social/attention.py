@@ -36,14 +36,13 @@ def handle_activity(posts: DataFrame, now: int) -> DataFrame:
 
 
 def collection_activity(
-    lines: DataFrame, sheet: DataFrame, posts: DataFrame, hour: str
+    current: DataFrame, sheet: DataFrame, posts: DataFrame, hour: str
 ) -> DataFrame:
-    """The hour's line of each named, tracked collection, with the activity of its handle.
+    """The ``current`` line of each named, tracked collection, with the activity of its handle.
 
     Collections that share a handle each get its full sums. ``share_of_max`` compares a
     collection with the busiest one.
     """
-    current = first_lines(lines.where(F.col("hour_key") == hour))
     listed = only_tracked(current.where(F.isnotnull("project_name")), sheet)
     activity = handle_activity(posts, parse_hour(hour))
     joined = lookup(listed.withColumn("handle", F.lower("twitter")), activity, ["handle"])
@@ -64,7 +63,7 @@ def collection_social(
 ) -> DataFrame:
     """Give each tracked collection its seven-day sums, its share of the busiest, and its trend."""
     read = Inputs(spark, data_dir).read
-    tables = map(read, ("collection_snapshots", "issuer_sheet", "social_posts"))
-    return collection_activity(*tables, hour).select(
+    current = first_lines(read("collection_snapshots").where(F.col("hour_key") == hour))
+    return collection_activity(current, read("issuer_sheet"), read("social_posts"), hour).select(
         "issuer", *MEASURES, "previous_activity", "direction", "share_of_max"
     )

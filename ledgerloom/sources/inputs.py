@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import apply_defaults
 from ledgerloom.sources.schemas import TABLES, ddl
 from ledgerloom.storage.files import Location
 
@@ -20,6 +21,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def read(self, table: str) -> DataFrame:
         """A whole table."""
         return self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table))

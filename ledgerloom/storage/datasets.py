@@ -38,6 +38,10 @@ class Manifest:
     patches: Sequence[str] = ()
     marks: Mapping[str, Any] = field(default_factory=dict)
 
+    def folders(self) -> list[str]:
+        """The base, if there is one, and the patches."""
+        return [name for name in (self.base, *self.patches) if name]
+
 
 class Dataset:
     """Rows that are replaced as a whole. One application writes a dataset at a time."""
@@ -57,9 +61,19 @@ class Dataset:
         return self.manifest().number > 0
 
     def folders(self) -> list[str]:
-        """The folders in force. All others may be expired once their readers have finished."""
+        """The folders in force."""
+        return [f"{self.path}/{name}" for name in self.manifest().folders()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither are in force nor can come into force any more."""
         state = self.manifest()
-        return [f"{self.path}/{name}" for name in (state.base, *state.patches) if name]
+        in_force = {name.partition("/")[0] for name in state.folders()}
+        settled = [
+            name
+            for name in Location(self.spark, self.path).names()
+            if name.startswith(VERSION) and name < _version_prefix(state.number + 1)
+        ]
+        return [f"{self.path}/{name}" for name in settled if name not in in_force]
 
     def read(self) -> DataFrame:
         """The rows in force now; later commits don't change the returned frame."""
@@ -97,7 +111,7 @@ class Dataset:
     def _write(
         self, state: Manifest, rows: DataFrame, partition_by: Sequence[str] = (), leaf: str = ""
     ) -> str:
-        folder = f"{VERSION}={state.number + 1:010d}-{uuid.uuid4().hex[:8]}{leaf}"
+        folder = f"{_version_prefix(state.number + 1)}-{uuid.uuid4().hex[:8]}{leaf}"
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
         return folder
@@ -219,5 +233,9 @@ def _shard_of(key: Column, shards: int) -> Column:
     return F.pmod(F.hash(key), F.lit(shards))
 
 
+def _version_prefix(number: int) -> str:
+    return f"{VERSION}={number:010d}"
+
+
 def _hour_of(folder: str) -> str:
     return folder.rpartition("=")[2]

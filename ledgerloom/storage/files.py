@@ -17,32 +17,37 @@ class Location:
     """A path on the file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._text = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Location":
         """An entry of this folder."""
         entry = copy.copy(self)
-        entry._text = f"{self._text}/{name}"
-        entry._path = self._path.suffix(f"/{name}")
+        entry.path = f"{self.path}/{name}"
+        entry._handle = self._handle.suffix(f"/{name}")
         return entry
 
     def exists(self) -> bool:
         """Whether anything lies here."""
-        return self._files.exists(self._path)
+        return self._files.exists(self._handle)
 
     def is_file(self) -> bool:
         """Whether a file, not a folder, lies here."""
-        return self._files.isFile(self._path)
+        return self._files.isFile(self._handle)
 
     def size(self) -> int:
         """The bytes in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
+        return self._files.getContentSummary(self._handle).getLength()
+
+    def names(self) -> list[str]:
+        """The entries of this folder in order; none if it is absent."""
+        entries = self._files.listStatus(self._handle) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._path)
+        stream = self._files.open(self._handle)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -50,22 +55,30 @@ class Location:
 
     def add_text(self, name: str, text: str) -> None:
         """Put a new small file into this folder; it appears whole or not at all."""
-        draft = self.child(f".draft-{uuid.uuid4().hex}")._path
-        target = self.child(name)._path
+        draft = self.child(f".draft-{uuid.uuid4().hex}")._handle
+        target = self.child(name)._handle
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise ConcurrentWriteError(f"{self._text}/{name} was written by someone else")
-
-    def new_temporary_folder(self) -> str:
-        """Make a uniquely named folder in this one that goes away when the application ends."""
-        folder = self.child(f"ledgerloom-scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder._text
+            raise ConcurrentWriteError(f"{self.path}/{name} was written by someone else")
+
+
+class TemporaryFolder(Location):
+    """A folder under a fresh random name. It is the only kind of path that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/ledgerloom-scratch-{uuid.uuid4().hex}")
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._files.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        """Remove the folder and what this application wrote into it."""
+        self._files.delete(self._handle, True)
 
 
 class Journal:

@@ -7,7 +7,7 @@ with an anti join. So a write costs what the change costs, however large the tab
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from ledgerloom.storage.datasets import VERSION, Dataset, Manifest
 REMOVED = "is_removed"
 
 MAX_PATCHES = 12
-PATCH_SHARE_TO_REWRITE = 0.2
+PATCH_SHARE_TO_REWRITE = 0.1
 
 
 @dataclass(frozen=True)
@@ -35,26 +35,20 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that are written to a table but not yet in force."""
+    """Rows that are written but not yet in force, and the states of the table around them."""
 
-    before: DataFrame
-    patch: DataFrame
-    keys: Sequence[str]
-
-    def written(self) -> DataFrame:
-        """The new rows."""
-        return self.patch.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+    table: "KeyedTable"
+    before: Manifest
+    after: Manifest
+    written: DataFrame
 
     def touched(self) -> DataFrame:
         """The new rows and the stored ones that they displace."""
-        return self._stored("semi").unionByName(self.written())
+        return self.table.rows_for(self.written, state=self.before).unionByName(self.written)
 
-    def after(self) -> DataFrame:
-        """The whole table as it will be."""
-        return self._stored("anti").unionByName(self.written())
-
-    def _stored(self, how: str) -> DataFrame:
-        return lookup(self.before, self.patch.select(*self.keys), self.keys, how, nulls_match=True)
+    def rows_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``KeyedTable.rows_for`` of the table as it will be."""
+        return self.table.rows_for(wanted, on, state=self.after)
 
 
 class KeyedTable(Dataset):
@@ -78,14 +72,39 @@ class KeyedTable(Dataset):
         """Whether the table has no files, so that a change has nothing to be merged with."""
         return not self.folders()
 
-    def rows_for(self, touched: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``touched``. For few keys this is a plain scan."""
-        return matching(self.read(), touched, self.keys, nulls_match=True)
+    def rows_for(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, state: Manifest | None = None
+    ) -> DataFrame:
+        """The stored rows that match a row of ``wanted`` in the key, or in the columns ``on``.
+
+        The base is narrowed before the patches are laid over it. If Spark can tell that
+        ``wanted`` is small, the base is therefore only scanned, never shuffled.
+        """
+        on, state = on or self.keys, state or self.manifest()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            return matching(rows, wanted, on, nulls_match=True)
+
+        base = self._scan([state.base], self._columns)
+        if not state.patches:
+            return narrow(base) if state.base else base
+        patches = self._patches(state)
+        if set(on) <= set(self.keys):
+            newest = self._fold(state, narrow(patches))
+            return self._unpatched(narrow(base), newest).unionByName(_present(newest))
+        # Other columns can change, so a row may be displaced by one that no longer matches.
+        newest = self._fold(state, patches)
+        return self._unpatched(narrow(base), patches).unionByName(narrow(_present(newest)))
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""
         return self.rows_for(rows).unionByName(rows, allowMissingColumns=True)
 
+    def missing(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The given rows that match no stored one in the key, or in the columns ``on``."""
+        on = on or self.keys
+        return lookup(rows, self.rows_for(rows, on).select(*on), on, "anti", nulls_match=True)
+
     def reset(self, rows: DataFrame | None, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Start over with the given rows, or with none."""
         if rows is None:
@@ -98,7 +117,7 @@ class KeyedTable(Dataset):
         Columns that ``rows`` lacks become null.
         """
         with self.putting(rows, marks) as change:
-            return change.written()
+            return change.written
 
     @contextmanager
     def putting(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> Iterator[Change]:
@@ -107,23 +126,16 @@ class KeyedTable(Dataset):
         Tables that are derived from the change are updated inside the block. If that stops
         midway this table is unchanged, so a retry derives the very same change again.
         """
-        state = self.manifest()
-        folder = self._write(state, _conform(rows, self._patch_columns))
-        yield Change(self._rows(state), self._scan([folder], self._patch_columns), self.keys)
-        if state.base or state.patches or REMOVED in rows.columns:
-            layout = {"patches": [*state.patches, folder]}
+        before = self.manifest()
+        folder = self._write(before, _conform(rows, self._patch_columns))
+        if before.base or before.patches or REMOVED in rows.columns:
+            after = replace(before, patches=[*before.patches, folder])
         else:
-            layout = {"base": folder}
-        state = self._commit(state, marks, columns=self._columns, **layout)
-        if len(state.patches) > MAX_PATCHES:
-            self._compact(state)
-
-    def missing(self, rows: DataFrame) -> DataFrame:
-        """The given rows whose key the table lacks."""
-        if self.is_blank():
-            return rows
-        stored = self.rows_for(rows).select(*self.keys)
-        return lookup(rows, stored, self.keys, "anti", nulls_match=True)
+            after = replace(before, base=folder)
+        yield Change(self, before, after, _present(self._scan([folder], self._patch_columns)))
+        committed = self._commit(after, marks, columns=self._columns)
+        if len(committed.patches) > MAX_PATCHES:
+            self._compact(committed)
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the rows whose key is new, and return them."""
@@ -131,52 +143,65 @@ class KeyedTable(Dataset):
 
     def update(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Set ``columns`` of the stored keys among ``rows``; return the rows that changed."""
-        return self.put(self._changed(rows, columns, "inner"))
+        return self.put(self._changed(rows, self.rows_for(rows), columns, "inner"))
 
     def upsert(
         self, rows: DataFrame, columns: Sequence[str], marks: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Set ``columns`` of stored keys and add the other rows; return the rows that changed."""
-        return self.put(rows if self.is_blank() else self._changed(rows, columns, "left"), marks)
+        if not self.is_blank():
+            rows = self._changed(rows, self.read(), columns, "left")
+        return self.put(rows, marks)
 
-    def _changed(self, rows: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
+    def _changed(
+        self, rows: DataFrame, stored: DataFrame, columns: Sequence[str], how: str
+    ) -> DataFrame:
         values = [name for name in self._columns if name not in self.keys]
-        stored = self.read().select(*self.keys, F.struct(*values).alias("stored"))
-        given = _conform(rows, self._patch_columns)
-        paired = lookup(given, stored, self.keys, how, nulls_match=True)
+        stored = stored.select(*self.keys, F.struct(*values).alias("stored"))
+        paired = lookup(_conform(rows, self._columns), stored, self.keys, how, nulls_match=True)
         same = " AND ".join(f"{name} <=> stored.{name}" for name in columns)
         kept = {
             name: F.expr(f"IF(stored IS NULL, {name}, stored.{name})")
             for name in values
             if name not in columns
         }
-        return paired.where(f"stored IS NULL OR {REMOVED} OR NOT ({same})").withColumns(kept)
+        return paired.where(f"stored IS NULL OR NOT ({same})").withColumns(kept)
 
     def _rows(self, state: Manifest) -> DataFrame:
         base = self._scan([state.base], self._columns)
         if not state.patches:
             return base
-        return Change(base, self._folded_patches(state), self.keys).after()
+        patches = self._patches(state)
+        return self._unpatched(base, patches).unionByName(_present(self._fold(state, patches)))
 
-    def _folded_patches(self, state: Manifest) -> DataFrame:
-        patches = self._scan(state.patches, {**self._patch_columns, VERSION: "string"})
-        if len(state.patches) > 1:
-            patches = latest(patches, self.keys, by=VERSION)
-        return patches.drop(VERSION)
+    def _patches(self, state: Manifest) -> DataFrame:
+        return self._scan(state.patches, {**self._patch_columns, VERSION: "string"})
+
+    def _fold(self, state: Manifest, patches: DataFrame) -> DataFrame:
+        newest = latest(patches, self.keys, by=VERSION) if len(state.patches) > 1 else patches
+        return newest.drop(VERSION)
+
+    def _unpatched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
+        return lookup(base, patches.select(*self.keys), self.keys, "anti", nulls_match=True)
 
     def _compact(self, state: Manifest) -> None:
         """Fold the patches into one, or into the base once they are a fair share of it."""
         base_size = self._size([state.base]) if state.base else 0
         if self._size(state.patches) < base_size * PATCH_SHARE_TO_REWRITE:
-            self._commit(state, None, patches=[self._write(state, self._folded_patches(state))])
+            folded = self._fold(state, self._patches(state))
+            self._commit(state, None, patches=[self._write(state, folded)])
         else:
             self._commit(state, None, base=self._write(state, self._rows(state)), patches=())
 
 
-def or_removed(rows: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For ``put``: the ``rows`` that the touched keys still have, and removals for the others."""
+def or_removed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """For ``put``: the ``rows`` that the distinct ``keys`` still have, and removals of the rest."""
     present = rows.withColumn(REMOVED, F.lit(False))
-    return touched.select(*keys).distinct().join(present, list(keys), "left").fillna({REMOVED: True})
+    return keys.join(present, keys.columns, "left").fillna({REMOVED: True})
+
+
+def _present(patch: DataFrame) -> DataFrame:
+    return patch.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
 
 
 def _conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

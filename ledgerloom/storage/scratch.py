@@ -1,12 +1,16 @@
-"""Intermediate tables in the cluster's shared checkpoint folder."""
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Unlike a cache, such a table cuts the lineage, survives the loss of executors and tells the
+optimizer its real size.
+"""
 
 import tempfile
-import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.storage.files import Location
+from ledgerloom.storage.files import TemporaryFolder
 from ledgerloom.storage.formats import PARQUET
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -25,17 +29,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into a table that lasts as long as the application.
+    """Compute rows once, into a table that lasts as long as the application."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        return _store(rows, folder)
+    finally:
+        folder.remove_at_exit()
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that an endless stream leaves nothing."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
+
 
-    Unlike a cache, the table cuts the lineage, survives the loss of executors and tells the
-    optimizer its real size.
-    """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.options(**PARQUET.write_options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark))
 
 
-@cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).new_temporary_folder()
+def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.options(**PARQUET.write_options).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

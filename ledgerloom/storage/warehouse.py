@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.session import limit_listing_tasks
+from ledgerloom.session import apply_defaults
 from ledgerloom.storage.datasets import Dataset, HourlyDataset, LatestDataset, LookupDataset
 from ledgerloom.storage.files import Location
 from ledgerloom.storage.formats import JSON, Format
@@ -20,7 +20,7 @@ class Warehouse:
     """Everything stored under one root; without a root, under a new folder on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        limit_listing_tasks(spark)
+        apply_defaults(spark)
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}")
         self._tables: dict[str, KeyedTable] = {}
@@ -75,3 +75,13 @@ class Warehouse:
         edition = written.orderBy(*order_by) if order_by else written
         self.latest(name).publish(hour, edition, partition_by)
         return written
+
+
+def find_superseded_folders(spark: SparkSession, out_dir: str) -> str:
+    """The stored folders that may be expired once their readers are done, one per line."""
+    datasets = [
+        Dataset(spark, f"{out_dir}/{area}/{name}")
+        for area in ("tables", "exports", "latest", "history", "lookups", "reports")
+        for name in Location(spark, f"{out_dir}/{area}").names()
+    ]
+    return "\n".join(folder for dataset in datasets for folder in dataset.superseded_folders())

@@ -10,8 +10,8 @@ from ledgerloom.summaries.burns import burn_flags, ensure_summaries, flag_burned
 from ledgerloom.summaries.tables import TOKEN, TOKEN_BURNS
 
 
-def with_burn_flags(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Summary rows with the flag of any burn seen so far, also from before they existed.
+def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Summary rows of the given tokens, flagged with any burn seen, also from before they existed.
 
     Call this under the summary's lock. Burns are stored before they are flagged under the same
     lock, so either this sees a burn or the burn's update sees these rows.
@@ -19,10 +19,9 @@ def with_burn_flags(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     burned = warehouse.table(TOKEN_BURNS)
     if burned.is_blank():
         return rows
-    if "burn_offer_hash" not in rows.columns:
-        return lookup(rows, burned.read(), TOKEN)
-    seen = burned.read().withColumnRenamed("burn_offer_hash", "latest_burn")
-    flag = F.coalesce("latest_burn", "burn_offer_hash")
+    seen = burned.rows_for(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
+    stored_flag = F.col("burn_offer_hash") if "burn_offer_hash" in rows.columns else F.lit(None)
+    flag = F.coalesce("latest_burn", stored_flag)
     return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
 
 

@@ -5,10 +5,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 
 from ledgerloom.offers.changes import OFFER
-from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.picks import latest
-from ledgerloom.storage.keyed import Change, TableSpec
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.keyed import Change, KeyedTable, TableSpec
 
 # change_id is null on the rows of the export, which every change outranks.
 MIRROR_COLUMNS = {
@@ -24,17 +23,15 @@ MIRROR_COLUMNS = {
 class OfferMirror:
     """The offers that one stream needs, begun from ``exported`` and kept up by the feed."""
 
-    def __init__(self, warehouse: Warehouse, name: str, exported: DataFrame, **more_columns: str):
-        self._table = warehouse.table(mirror_spec(name, **more_columns))
+    def __init__(self, table: KeyedTable, exported: DataFrame):
+        self._table = table
         if not self._table.exists():
             self._table.reset(exported)
 
     def applying(self, changes: DataFrame) -> AbstractContextManager[Change]:
         """Put in force, at the end of the block, each offer's newest change unless it is stale."""
-        changed_before = self._table.read().where("change_id IS NOT NULL")
-        applied = matching(changed_before, changes, OFFER).selectExpr(
-            *OFFER, "change_id AS applied_id"
-        )
+        changed_before = self._table.rows_for(changes).where("change_id IS NOT NULL")
+        applied = changed_before.selectExpr(*OFFER, "change_id AS applied_id")
         newest = lookup(latest(changes, OFFER, by="change_id"), applied, OFFER)
         return self._table.putting(newest.where("applied_id IS NULL OR change_id > applied_id"))
 

@@ -7,6 +7,7 @@ from ledgerloom.operators.joins import matching
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY, activities, current_owners
 from ledgerloom.ownership.transfers import accept_sides, completed, offer_sides, pair_up, transfers
 from ledgerloom.storage.keyed import TableSpec, or_removed
+from ledgerloom.storage.scratch import materialized
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
 from ledgerloom.summaries.tables import TOKEN
@@ -26,10 +27,12 @@ TRANSFER_SIDES = TableSpec(
 
 def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
     """Put rows into the log, and derive anew the owners of the tokens that this touches."""
-    with warehouse.table(OWNER_ACTIVITY).putting(rows) as change:
-        tokens = change.touched()
-        owners = current_owners(matching(change.after(), tokens, TOKEN))
-        warehouse.table(CURRENT_OWNERS).put(or_removed(owners, tokens, TOKEN))
+    with (
+        warehouse.table(OWNER_ACTIVITY).putting(rows) as change,
+        materialized(change.touched().select(*TOKEN).distinct()) as tokens,
+    ):
+        owners = current_owners(change.rows_for(tokens, TOKEN))
+        warehouse.table(CURRENT_OWNERS).put(or_removed(owners, tokens))
 
 
 def keep_owners(streams: Streams) -> None:
@@ -39,7 +42,9 @@ def keep_owners(streams: Streams) -> None:
     def apply(accepts: DataFrame, _batch_id: int) -> None:
         hashes = accepts.select(F.col("accept_hash").alias("accept_offer_hash"))
         taken = matching(streams.inputs.read("nft_offers"), hashes, ["accept_offer_hash"])
-        record_activity(streams.warehouse, log.missing(activities(transfers(accepts, taken))))
+        as_logged = accepts.withColumn("accept_offer_tx_hash", F.col("accept_hash"))
+        unlogged = log.missing(as_logged, ["accept_offer_tx_hash"])
+        record_activity(streams.warehouse, activities(transfers(unlogged, taken)))
 
     accepts = streams.source("nft_accepts").select("accept_hash", "account", "ledger_date")
     streams.start("owners", accepts, apply)

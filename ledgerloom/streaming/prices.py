@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_open
 from ledgerloom.market.prices import with_issuer_mid
-from ledgerloom.operators.joins import matching
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.keyed import TableSpec, or_removed
+from ledgerloom.storage.scratch import materialized
 from ledgerloom.streaming.burns import with_burn_flags
-from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror
+from ledgerloom.streaming.mirror import OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
 from ledgerloom.summaries.burns import unburned
 from ledgerloom.summaries.prices import PRICE_SUMMARY, PRICES, best_prices, with_barring, with_sides
@@ -30,7 +30,10 @@ LIVE_ISSUER_PRICES = TableSpec(
     {"issuer": "string", "floor_price": "double", "max_buy_offer": "double", "mid_price": "double"},
 )
 
-_BOOK_COLUMNS = {"is_open": "boolean", "ask": "double", "bid": "double"}
+_SIDES = {"is_open": "boolean", "ask": "double", "bid": "double"}
+TOKEN_BOOK = mirror_spec("token_price_book", **_SIDES)
+ISSUER_BOOK = mirror_spec("issuer_price_book", **_SIDES)
+
 _BACKFILLED = "backfilled_for_stream"
 
 
@@ -38,21 +41,22 @@ def keep_token_prices(streams: Streams, backfill: bool = True) -> None:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start."""
     inputs, warehouse = streams.inputs, streams.warehouse
     exported = _book_rows(inputs.read("nft_offers").where(is_open()))
-    book = OfferMirror(warehouse, "token_price_book", exported, **_BOOK_COLUMNS)
+    book = OfferMirror(warehouse.table(TOKEN_BOOK), exported)
     prices = warehouse.table(TOKEN_PRICES)
 
     with prices.lock:
         if backfill and _BACKFILLED not in prices.manifest().marks:
-            first = _counting(exported, inputs).groupBy(*TOKEN)
-            first = first.agg(*project_of_token(), *best_prices())
-            prices.upsert(with_burn_flags(warehouse, first), PRICES, {_BACKFILLED: True})
+            by_token = _counting(exported, inputs).groupBy(*TOKEN)
+            start = by_token.agg(*project_of_token(), *best_prices())
+            prices.upsert(with_burn_flags(warehouse, start, exported), PRICES, {_BACKFILLED: True})
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
-        with book.applying(changes) as change, prices.lock:
-            tokens = changes.select(*TOKEN).union(change.touched().select(*TOKEN))
-            offers = _counting(matching(change.after(), tokens, TOKEN), inputs)
-            repriced = _reprice(prices.rows_for(tokens), changes, offers)
-            prices.put(with_burn_flags(warehouse, repriced))
+        with book.applying(changes) as change:
+            touched = changes.select(*TOKEN).union(change.touched().select(*TOKEN))
+            with materialized(touched.distinct()) as tokens, prices.lock:
+                offers = _counting(change.rows_for(tokens, TOKEN), inputs)
+                repriced = _reprice(prices.rows_for(tokens), changes, offers)
+                prices.put(with_burn_flags(warehouse, repriced, tokens))
 
     streams.start("token_prices", _book_changes(streams), apply)
 
@@ -67,16 +71,17 @@ def keep_issuer_prices(streams: Streams) -> None:
         return with_issuer_mid(only_tracked(best, inputs.read("issuer_sheet")))
 
     exported = _book_rows(inputs.read("nft_offers").where(is_open()))
-    book = OfferMirror(warehouse, "issuer_price_book", exported, **_BOOK_COLUMNS)
+    book = OfferMirror(warehouse.table(ISSUER_BOOK), exported)
     prices = warehouse.table(LIVE_ISSUER_PRICES)
     if not prices.exists():
         prices.reset(price(exported))
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
-        with book.applying(changes) as change:
-            issuers = change.touched()
-            repriced = price(matching(change.after(), issuers, ["issuer"]))
-            prices.put(or_removed(repriced, issuers, ["issuer"]))
+        with (
+            book.applying(changes) as change,
+            materialized(change.touched().select("issuer").distinct()) as issuers,
+        ):
+            prices.put(or_removed(price(change.rows_for(issuers, ["issuer"])), issuers))
 
     streams.start("issuer_prices", _book_changes(streams), apply)
 
@@ -105,7 +110,7 @@ def _book_rows(offers: DataFrame) -> DataFrame:
 
 
 def _book_changes(streams: Streams) -> DataFrame:
-    return _book_rows(streams.source("offer_changes")).select(*MIRROR_COLUMNS, *_BOOK_COLUMNS)
+    return _book_rows(streams.source("offer_changes")).select(*TOKEN_BOOK.columns)
 
 
 def _counting(book: DataFrame, inputs: Inputs) -> DataFrame:

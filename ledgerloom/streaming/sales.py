@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.times import HOUR, floor_to, ledger_time
 from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.storage.keyed import REMOVED, TableSpec
+from ledgerloom.storage.scratch import materialized
+from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, Pace, Streams
@@ -35,11 +37,12 @@ def keep_token_sales(streams: Streams) -> None:
     guard.begin_empty()
 
     def apply(accepts: DataFrame, batch_id: int) -> None:
-        with sales.lock:
-            if guard.is_new(batch_id):
-                arrived = token_sales(accepts, streams.inputs.read("nft_offers"))
-                totals = add_up_sales(sales.beside_stored(arrived), _kept_flag())
-                sales.put(with_burn_flags(warehouse, totals), guard.marks(batch_id))
+        if not guard.is_new(batch_id):
+            return
+        offers = streams.inputs.read("nft_offers")
+        with materialized(token_sales(accepts, offers)) as arrived, sales.lock:
+            totals = add_up_sales(sales.beside_stored(arrived), _kept_flag())
+            sales.put(with_burn_flags(warehouse, totals, arrived), guard.marks(batch_id))
 
     streams.start("token_sales", streams.source("nft_accepts").select(*_ACCEPT_COLUMNS), apply)
 
@@ -51,8 +54,8 @@ def keep_linked_sales(streams: Streams) -> None:
     touches are therefore counted anew, from the accepts per index.
     """
     warehouse = streams.warehouse
-    sales, counts = warehouse.table(TOKEN_SALES), warehouse.table(OFFER_ACCEPTS)
-    offers = OfferMirror(warehouse, CURRENT_OFFERS.name, streams.inputs.read("nft_offers"))
+    counts = warehouse.table(OFFER_ACCEPTS)
+    offers = OfferMirror(warehouse.table(CURRENT_OFFERS), streams.inputs.read("nft_offers"))
     guard = BatchGuard(counts, "linked_sales")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -61,18 +64,13 @@ def keep_linked_sales(streams: Streams) -> None:
             totals = counts.beside_stored(arrived).groupBy("offer_index")
             counts.put(totals.agg(F.sum("sale_count").alias("sale_count")), guard.marks(batch_id))
 
-        with offers.applying(batch.where(F.isnotnull("change_id"))) as change, sales.lock:
-            current = change.after()
-            tokens = change.touched().unionByName(matching(current, arrived, ["offer_index"]))
-            sold = (
-                lookup(matching(current, tokens, TOKEN), counts.read(), ["offer_index"], "inner")
-                .groupBy(*TOKEN, "offer_index", "sale_count")
-                .agg(F.min("issuer").alias("issuer"), F.min("taxon").alias("taxon"))
-            )
-            flags = sales.rows_for(tokens).select(*TOKEN, "burn_offer_hash")
-            recounted = add_up_sales(sold.unionByName(flags, True), _kept_flag())
-            recounted = recounted.withColumn(REMOVED, F.isnull("sale_count"))
-            sales.put(with_burn_flags(warehouse, recounted))
+        with offers.applying(batch.where(F.isnotnull("change_id"))) as change:
+            touched = change.touched().unionByName(change.rows_for(arrived, ["offer_index"]))
+            with (
+                materialized(touched.select(*TOKEN).distinct()) as tokens,
+                materialized(change.rows_for(tokens, TOKEN).drop("tx_hash")) as their_offers,
+            ):
+                _recount(warehouse, tokens, their_offers)
 
     changes = streams.source("offer_changes").select(*MIRROR_COLUMNS)
     accepts = streams.source("nft_accepts").select(*_ACCEPT_COLUMNS)
@@ -98,11 +96,11 @@ def keep_hourly_sales(streams: Streams) -> None:
     so_far = Window.partitionBy("issuer").orderBy("hour_start")
 
     def apply(accepts: DataFrame, batch_id: int) -> None:
-        if guard.is_new(batch_id):
-            arrived = sales_per_hour(accepts, streams.inputs.read("nft_offers"))
-            stored = matching(hourly.read(), arrived, ["issuer"], nulls_match=True)
+        if not guard.is_new(batch_id):
+            return
+        with materialized(sales_per_hour(accepts, streams.inputs.read("nft_offers"))) as arrived:
             hours = _sum_by_hour(
-                stored.unionByName(arrived, allowMissingColumns=True),
+                hourly.rows_for(arrived, ["issuer"]).unionByName(arrived, allowMissingColumns=True),
                 F.max("running_total").alias("stored_total"),
             )
             totals = hours.withColumn("running_total", F.sum("sale_count").over(so_far))
@@ -130,6 +128,22 @@ def hourly_sales_stream(
     return streams.warehouse.table(HOURLY_SALES).read()
 
 
+def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None:
+    """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
+    accepted = warehouse.table(OFFER_ACCEPTS).rows_for(offers)
+    sold = (
+        lookup(offers, accepted, ["offer_index"], "inner")
+        .groupBy(*TOKEN, "offer_index", "sale_count")
+        .agg(F.min("issuer").alias("issuer"), F.min("taxon").alias("taxon"))
+    )
+    sales = warehouse.table(TOKEN_SALES)
+    with sales.lock:
+        flags = sales.rows_for(tokens).select(*TOKEN, "burn_offer_hash")
+        totals = add_up_sales(sold.unionByName(flags, allowMissingColumns=True), _kept_flag())
+        flagged = with_burn_flags(warehouse, totals, tokens)
+        sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")))
+
+
 def _kept_flag() -> Column:
     return F.max("burn_offer_hash").alias("burn_offer_hash")
 

@@ -36,16 +36,16 @@ def keep_token_volumes(streams: Streams) -> None:
     guard = BatchGuard(volumes, "token_volumes")
     with volumes.lock:
         if not guard.has_begun():
-            exported = token_volumes(streams.inputs.read("nft_offers"))
-            start = with_burn_flags(warehouse, exported)
+            exported = streams.inputs.read("nft_offers")
+            start = with_burn_flags(warehouse, token_volumes(exported), exported)
             volumes.upsert(start, ["volume", "exact_volume"], guard.marks())
 
     def apply(accepted: DataFrame, batch_id: int) -> None:
         with added.putting(added.missing(accepted).distinct()) as change, volumes.lock:
             if guard.is_new(batch_id):
-                additions = change.written().withColumn("additions", F.lit(1))
+                additions = change.written.withColumn("additions", F.lit(1))
                 totals = _add_up(volumes.beside_stored(additions))
-                volumes.put(with_burn_flags(warehouse, totals), guard.marks(batch_id))
+                volumes.put(with_burn_flags(warehouse, totals, additions), guard.marks(batch_id))
 
     accepted = (
         accept_hash_changes(streams.source("offer_changes"))

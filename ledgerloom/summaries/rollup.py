@@ -15,7 +15,7 @@ from ledgerloom.summaries.tables import TOKEN_PRICES, TOKEN_VOLUMES
 
 
 def roll_up(prices: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Each project's floor, best bid, number of tokens on sale and volume, without burned tokens."""
+    """Each project's floor, best bid, tokens on sale and volume, without burned tokens."""
     tokens = prices.unionByName(volumes, allowMissingColumns=True)
     return (
         tokens.where(F.isnull("burn_offer_hash"))

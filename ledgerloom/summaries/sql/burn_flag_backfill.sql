@@ -7,5 +7,7 @@ FROM (
 )
 LEFT JOIN (
   SELECT * FROM nft_burns
-  QUALIFY row_number() OVER (PARTITION BY nft_token_id ORDER BY ledger_date DESC, burn_hash DESC) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY nft_token_id ORDER BY ledger_date DESC, burn_hash DESC
+  ) = 1
 ) USING (nft_token_id)

@@ -27,8 +27,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [str(kind).lower() for kind in expected.types]
-        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-        assert result.dtypes == columns
+        spark_kinds = [SPARK_TYPES.get(kind, kind) for kind in kinds]
+        assert result.dtypes == list(zip(expected.columns, spark_kinds))
         assert_same_rows(result.collect(), expected.fetchall())
 
 

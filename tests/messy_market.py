@@ -5,7 +5,6 @@ for the tests, including the deliberately broken numbers and JSON.
 """
 
 import json
-from datetime import UTC, datetime
 from random import Random
 
 from ledgerloom.functions.times import DAY, HOUR, shift_hour
@@ -146,7 +145,8 @@ class _Market(Random):
         }
 
     def line(self, number: int) -> dict:
-        hours_ago = self.choice([1, 2, 24, 25, 169, 672, 673, 720, 721, *self.sample(range(1, 60), 20)])
+        edges = [1, 2, 24, 25, 169, 672, 673, 720, 721]
+        hours_ago = self.choice([*edges, *self.sample(range(1, 60), 20)])
         prices = [0.0, 800.0, 801.0, 803.0, 20000.0, 20001.0, 20535.0, 0.8, 0.801, -4.5, 1e17]
         money = ("pricexrp", "floor_price_xrp", "mid_price_xrp", "max_buy_offer_xrp", "market_cap")
         counts = ("volume", "supply", "circulation", "holder_count", "tokens_held")
@@ -193,7 +193,7 @@ class _Market(Random):
             "user_id": 1,
             "user_name": self.choice([*HANDLES, *["Alpha"] * 4]),
             "profile_image_url": self.choice(["a/normal_abnormal.jpg", "a/Normal.png", "", None]),
-            "created_at": datetime.fromtimestamp(created, UTC).isoformat("T", "milliseconds")[:-6] + "Z",
+            "created_at": moment(created).isoformat("T", "milliseconds").replace("+00:00", "Z"),
             "post_text": self.choice(NAMES),
             "public_metrics": self.maybe(metrics),
             "fetched_at": moment(NOW + fetch),

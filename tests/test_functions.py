@@ -21,7 +21,7 @@ from ledgerloom.functions.times import (
 )
 from tests.building import frame
 
-UNREADABLE = [None, "", " ", "None", "NaN", "Infinity", "1d", "0x10", "1_0", "1 2", "١٢", "1\n", "e3"]
+UNREADABLE = [None, "", " ", "None", "NaN", "inf", "1d", "0x10", "1_0", "1 2", "١٢", "1\n", "e3"]
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -25,8 +25,8 @@ def text_file(tmp_path):
     return write
 
 
-def problems(warehouse, report):
-    return {(row["request_key"], row["problem"]) for row in json_lines(warehouse.findings(report))}
+def problems(warehouse, report, key="request_key"):
+    return {(row[key], row["problem"]) for row in json_lines(warehouse.findings(report))}
 
 
 def book(*offer_ids):
@@ -56,7 +56,7 @@ def test_the_sheet_is_read_as_typed_and_its_slips_reported(spark, text_file, war
             (4, "rB ", 0, None, None, True),
         ],
     )
-    slips = {row["sheet_row"]: row["problem"] for row in json_lines(warehouse.findings("sheet_slips"))}
+    slips = dict(problems(warehouse, "sheet_slips", "sheet_row"))
     assert slips == {2: "repeated", 3: "blank", 4: "padded"}
 
 
@@ -83,9 +83,11 @@ def test_lost_book_pages_are_reported_and_the_rest_written(spark, land, warehous
         response("project_offers", "rA/2", book("I2"), status=429),
         response("project_offers", "rA/3", '{"data": {"off'),
     ]
-    offer_book_load(spark, land(api_responses=pages, issuer_sheet=[sheet_row(1, "rA")]), warehouse.root)
+    data_dir = land(api_responses=pages, issuer_sheet=[sheet_row(1, "rA")])
+    offer_book_load(spark, data_dir, warehouse.root)
     assert [row["offer_id"] for row in json_lines(warehouse.export("book_offers"))] == ["I1"]
-    assert problems(warehouse, "unusable_book_pages") == {("rA/2", "failed"), ("rA/3", "unreadable")}
+    lost = problems(warehouse, "unusable_book_pages")
+    assert lost == {("rA/2", "failed"), ("rA/3", "unreadable")}
 
 
 def test_a_stored_offer_document_is_never_replaced(spark, land, warehouse):
@@ -111,7 +113,8 @@ def test_failed_transactions_are_dumped_by_a_later_run(spark, land, text_file, w
     result = {"Account": "ann", "NFTokenID": "T", "date": "not a number"}
     data_dir = land(api_responses=[transaction("H1", **result), response("tx", "H2", None, 504)])
 
-    rows = combine_transactions(spark, data_dir, hashes, warehouse.root).orderBy("tx_hash").collect()
+    combined = combine_transactions(spark, data_dir, hashes, warehouse.root)
+    rows = combined.orderBy("tx_hash").collect()
     assert [row.state for row in rows] == ["dumped", "dumped", "failed", "pending"]
     assert rows[0][2:6] == ("ann", "T", None, None)
     assert json.loads(rows[0].result_json) == result
@@ -134,7 +137,8 @@ def test_the_transaction_index_grows_by_the_hashes_that_it_lacks(spark, land, te
             transaction("unlisted", NFTokenID="V", meta={}),
         ]
     )
-    assert index_transactions(spark, data_dir, hashes, warehouse.root).collect() == [("H1", "I1", "T")]
+    indexed = index_transactions(spark, data_dir, hashes, warehouse.root)
+    assert indexed.collect() == [("H1", "I1", "T")]
     assert problems(warehouse, "unusable_transactions") == {("H2", "incomplete")}
 
     land(api_responses=[transaction(key, NFTokenID="U", meta={}) for key in ("H1", "H2")])

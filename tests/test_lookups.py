@@ -105,7 +105,8 @@ def test_prices_are_found_by_issuer_taxon_and_hour(spark, land, out_dir):
     )
     issuer_price_dump(spark, data_dir, out_dir)
     project_price_dump(spark, data_dir, out_dir)
-    assert find_issuer_price(spark, out_dir, "rA", RUN_HOUR).collect() == [(RUN_HOUR, "rA", 6, 0, 0)]
+    issuer = find_issuer_price(spark, out_dir, "rA", RUN_HOUR)
+    assert issuer.collect() == [(RUN_HOUR, "rA", 6, 0, 0)]
     project = find_project_price(spark, out_dir, "rA", 1, RUN_HOUR)
     assert project.collect() == [(RUN_HOUR, "rA", 1, 8, 4)]
     assert find_issuer_price(spark, out_dir, "rA", LAST_ARCHIVED_HOUR).isEmpty()

@@ -10,7 +10,7 @@ from ledgerloom.market.collection_table import collection_table_dump
 from ledgerloom.market.graphs import market_graphs
 from ledgerloom.market.prices import issuer_price_dump
 from ledgerloom.market.snapshots import collection_snapshot_dump, one_line_per_issuer
-from ledgerloom.market.token_lists import token_holdings_dump
+from ledgerloom.market.token_lists import find_token_list, token_holdings_dump
 from ledgerloom.settings import LAST_ARCHIVED_HOUR, RUN_HOUR
 from ledgerloom.storage.formats import CSV
 from tests.building import NOW, csv_lines, files_of, frame, json_lines, offer, sheet_row
@@ -30,13 +30,19 @@ def test_a_rerun_replaces_only_its_own_hour(spark, land, warehouse):
 
 
 def test_the_stored_token_lists_add_up_to_the_published_supply(spark, messy_dir, warehouse):
-    supply = {row.issuer: row.supply for row in token_holdings_dump(spark, messy_dir, warehouse.root).collect()}
+    holdings = token_holdings_dump(spark, messy_dir, warehouse.root)
+    supply = dict(holdings.select("issuer", "supply").collect())
     stored = Counter()
     for page in json_lines(warehouse.history("token_lists")):
         stored[page["issuer"]] += len(page["nfts"])
     assert stored.total() > 0
     assert stored == Counter(supply)
-    assert {doc["issuer"]: doc["supply"] for doc in json_lines(warehouse.latest("supply"))} == supply
+    published = json_lines(warehouse.latest("supply"))
+    assert {entry["issuer"]: entry["supply"] for entry in published} == supply
+
+    [(largest, size)] = stored.most_common(1)
+    pages = find_token_list(spark, warehouse.root, largest, RUN_HOUR).collect()
+    assert sum(len(page.nfts) for page in pages) == size
 
 
 def test_the_snapshot_is_standard_csv_with_upper_case_headers(spark, messy_dir, warehouse):
@@ -86,7 +92,7 @@ def test_market_graphs_report_the_hours_that_they_skip(spark, messy_dir, warehou
     assert len(graphs) == 7
     for graph in graphs:
         unit = 1000 if graph["measure"] == "market_cap" else 1
-        own = [row for row in points if (row.measure, row.span) == (graph["measure"], graph["span"])]
+        own = [row for row in points if row[:2] == (graph["measure"], graph["span"])]
         assert graph["points"] == [{"x": row.x * unit, "y": row.y} for row in own]
 
     [kept] = json_lines(warehouse.history("market_cap_graph"))

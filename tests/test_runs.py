@@ -90,7 +90,8 @@ def test_the_market_run_builds_on_the_hours_that_it_wrote(spark, land, warehouse
     assert again.collect() == [("rA", 3, 6.0, 1, 0)]
 
     lines = csv_lines(warehouse.history("snapshots"))
-    assert sorted((line["SUPPLY"], line["VOLUME"]) for line in lines) == [("2", "100"), ("3", "100")]
+    figures = sorted((line["SUPPLY"], line["VOLUME"]) for line in lines)
+    assert figures == [("2", "100"), ("3", "100")]
     [row] = json_lines(warehouse.latest("collection_table"))
     assert row["market_cap"] == {"value": 4.0, "direction_of_change": -1}
     [full] = [doc for doc in json_lines(warehouse.latest("market_graphs")) if doc["span"] == "all"]

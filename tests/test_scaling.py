@@ -10,7 +10,8 @@ from ledgerloom.lookups.token_history import token_events
 from ledgerloom.market.price_files import find_price_files
 from ledgerloom.market.prices import issuer_prices
 from ledgerloom.market.token_lists import find_issuer_tokens, issuer_holdings, pages_of_hour
-from ledgerloom.operators.joins import lookup, without
+from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.session import apply_defaults
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import good_answers
@@ -80,18 +81,22 @@ def test_no_join_depends_on_a_broadcast_or_pairs_all_rows(inputs, plan_of, witho
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 
-@pytest.mark.parametrize("join", [lookup, without])
-def test_a_hot_key_is_split_between_two_aggregations_on_it(
-    spark, configure, plan_of, without_broadcasts, join
+@pytest.mark.parametrize("first_join", [lookup, matching])
+def test_a_hot_key_is_split_in_joins_between_aggregations_on_it(
+    spark, configure, plan_of, without_broadcasts, first_join
 ):
+    apply_defaults(spark)
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    rows = spark.range(60_000).selectExpr("string(IF(id % 3 = 0, id, 0)) AS k", "sha1(string(id)) AS v")
-    table = spark.range(9000).groupBy(F.expr("string(id % 3000) AS k")).count()
-    result = join(rows, table, ["k"]).groupBy("k").agg(F.max(F.struct("*")))
+    key = "string(IF(id % 3 = 0, id, 0)) AS k"
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(key, "sha1(string(id)) AS v")
+    table = spark.range(9000).selectExpr(key).groupBy("k").count()
+    joined = lookup(first_join(rows, table, ["k"]), table.toDF("k", "again"), ["k"])
+    result = joined.groupBy("k").agg(F.max(F.struct("*")))
     result.collect()
-    assert "skew=true" in plan_of(result)
+    final_plan = plan_of(result).partition("Initial Plan")[0]
+    assert final_plan.count("skew=true") == 2

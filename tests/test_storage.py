@@ -3,19 +3,19 @@
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from ledgerloom.storage import keyed
 from ledgerloom.storage.files import ConcurrentWriteError, Journal
 from ledgerloom.storage.formats import CSV, CSV_KEEPING_EMPTY_TEXT, JSON
 from ledgerloom.storage.keyed import REMOVED, TableSpec
-from ledgerloom.storage.scratch import CHECKPOINT_DIR, materialize, shared_folder
-from ledgerloom.storage.warehouse import Warehouse
+from ledgerloom.storage.scratch import CHECKPOINT_DIR, materialize, materialized, shared_folder
+from ledgerloom.storage.warehouse import Warehouse, find_superseded_folders
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
@@ -117,12 +117,24 @@ def test_a_table_tracks_a_dict_through_compactions(spark, warehouse, monkeypatch
         assert len(table.folders()) <= 3
 
 
-def test_no_stored_file_is_ever_removed(warehouse, things):
+def test_rows_are_found_by_their_current_value_of_another_column(spark, warehouse, things):
+    table = warehouse.table(SPEC)
+    table.reset(things(("stays", 1, 0), ("leaves", 1, 0), ("visits", 2, 0), ("joins", 2, 0)))
+    table.put(things(("leaves", 2, 0), ("visits", 1, 0)))
+    table.put(things(("visits", 2, 0), ("joins", 1, 0)))
+    found = table.rows_for(frame(spark, "a int", [(1,), (1,)]), ["a"])
+    assert sorted(row.k for row in found.collect()) == ["joins", "stays"]
+
+
+def test_superseded_folders_are_listed_but_left_in_place(spark, warehouse, things):
     table = warehouse.table(SPEC)
     table.reset(things(("x", 1, 1)))
-    before = set(Path(table.path).rglob("*"))
+    [old] = table.folders()
     table.reset(things(("y", 2, 2)))
-    assert before < set(Path(table.path).rglob("*"))
+    warehouse.history("counts").replace_hour(EARLY, things())
+    with table.putting(things(("under way", 3, 3))):
+        assert find_superseded_folders(spark, warehouse.root) == old
+    assert list(Path(old).glob("*.parquet"))
 
 
 # Made-up text from the characters that CSV and JSON give a meaning to.
@@ -146,6 +158,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_the_table_of_a_block_is_gone_after_it(spark):
+    with materialized(spark.range(3)) as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parent.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
