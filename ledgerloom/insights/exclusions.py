@@ -12,8 +12,8 @@ from ledgerloom.insights.learning import (
     classifier,
     feature_array,
     fit_and_reload,
-    predict,
     ranking_quality,
+    with_probability,
 )
 from ledgerloom.insights.price_levels import log_price, price_statistics, with_price_levels
 from ledgerloom.operators.joins import flag_matches, lookup
@@ -109,7 +109,7 @@ def exclusion_candidates(
     evidence = materialize(open_offer_evidence(*ledger, excluded))
 
     model = fit_and_reload(warehouse, "exclusions", classifier(), evidence)
-    scored = predict(model, evidence)
+    scored = with_probability(model, evidence)
     proposed = proposals(scored, model.coefficients.toArray().tolist(), min_lift)
     written, _ = together(
         spark,

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from ledgerloom.storage.files import Journal
 from ledgerloom.storage.warehouse import Warehouse
 
 RIDGE_PENALTY = 0.001
+WEIGHT_DECIMALS = 5
 SCORE_BINS = 10_000
 
 
@@ -46,7 +47,8 @@ def fit_and_reload(
     prior = spark.range(0, 2, 1, 1).select(
         F.array_repeat(F.lit(0.0), len(names)).alias("inputs"), F.col("id").alias("label")
     )
-    model = estimator.fit(_with_features(examples.select(*prior.columns).unionByName(prior)))
+    training = examples.select(*prior.columns).unionByName(prior)
+    model = estimator.fit(training.withColumn("features", array_to_vector("inputs")))
 
     folder = f"{warehouse.root}/models/{name}"
     version = f"version={uuid.uuid4().hex[:8]}"
@@ -63,12 +65,20 @@ def load_model(warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
     return kind.load(f"{folder}/{manifest['base']}")
 
 
-def predict(model: Model, rows: DataFrame) -> DataFrame:
-    """Add the model's ``prediction`` and, for a classifier, the ``probability`` of label 1."""
-    scored = model.transform(_with_features(rows))
-    if "probability" in scored.columns:
-        return scored.withColumn("probability", vector_to_array("probability")[1])
-    return scored
+def linear_score(model: Model) -> Column:
+    """The model's intercept plus its weighted ``inputs``, as a built-in expression.
+
+    The last digits of a fit depend on the order in which tasks end. They are cut off, so that a
+    rerun gives the very same scores.
+    """
+    weights = model.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()
+    terms = (F.col("inputs")[i] * weight for i, weight in enumerate(weights))
+    return sum(terms, F.lit(round(model.intercept, WEIGHT_DECIMALS)))
+
+
+def with_probability(model: Model, rows: DataFrame) -> DataFrame:
+    """Add a classifier's ``probability`` of label 1."""
+    return rows.withColumn("probability", 1 / (1 + F.exp(-linear_score(model))))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -86,7 +96,3 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     return bins.withColumn("won", F.col("ones") * outranked).agg(
         positives.alias("positives"), negatives.alias("negatives"), area.alias("area_under_roc")
     )
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("inputs"))

@@ -23,8 +23,9 @@ from ledgerloom.insights.learning import (
     clipped,
     feature_array,
     fit_and_reload,
-    predict,
+    linear_score,
     ranking_quality,
+    with_probability,
 )
 from ledgerloom.insights.price_levels import log_price, price_statistics, with_price_levels
 from ledgerloom.settings import TRAINING_CUTOFF_HOUR
@@ -107,7 +108,7 @@ def offer_acceptance_model(
 
     training = examples.where("is_early AND label IS NOT NULL")
     model = fit_and_reload(warehouse, "offer_acceptance", classifier(), training)
-    scored = predict(model, examples.where("NOT is_early"))
+    scored = with_probability(model, examples.where("NOT is_early"))
     warehouse.findings("offer_acceptance_quality").replace(ranking_quality(scored))
     return scored.select("tx_hash", "label", "probability")
 
@@ -130,8 +131,8 @@ def sale_price_model(
     training = examples.where("is_early")
     estimator = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
     model = fit_and_reload(warehouse, "sale_price", estimator, training)
-    estimate = F.exp(F.col("token_level") + clipped(F.col("prediction"), MAX_LOG_GAP))
-    predicted = predict(model, examples.where("NOT is_early")).select(
+    estimate = F.exp(F.col("token_level") + clipped(linear_score(model), MAX_LOG_GAP))
+    predicted = examples.where("NOT is_early").select(
         "tx_hash", "price", estimate.alias("predicted_price")
     )
     warehouse.findings("sale_price_quality").replace(price_errors(predicted, training))

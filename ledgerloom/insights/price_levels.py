@@ -19,10 +19,15 @@ GRAINS = {
 # A group's mean is pulled toward the level above it as if by this many more offers.
 PRIOR_OFFERS = 2.0
 
+_LOG_STEPS = 2**14
+
 
 def log_price(price: Column) -> Column:
-    """The logarithm of a price above 0, else null."""
-    return F.when(price > 0, F.log(price))
+    """The logarithm of a price above 0, else null.
+
+    It is kept to a few binary places, so that its sums are exact in whatever order they are made.
+    """
+    return F.when(price > 0, F.rint(F.log(price) * _LOG_STEPS) / _LOG_STEPS)
 
 
 def price_statistics(offers: DataFrame) -> DataFrame:

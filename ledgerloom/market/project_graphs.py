@@ -9,12 +9,13 @@ from ledgerloom.functions.numbers import or_zero, to_xrp
 from ledgerloom.functions.times import hour_key_to_seconds, parse_hour, shift_hour
 from ledgerloom.market.price_files import stored_project_prices
 from ledgerloom.market.prices import PROJECT, PROJECT_PRICES
-from ledgerloom.operators.series import DAY_POINTS, change_documents, with_change
+from ledgerloom.operators.series import DAY_POINTS, change_documents, in_seconds, with_change
 from ledgerloom.settings import LAST_ARCHIVED_HOUR
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
+PROJECT_CHANGES = "project_changes"
+
 
 def known_projects(offers: DataFrame) -> DataFrame:
     """Every issuer and taxon that an offer names, tracked or not."""
@@ -66,21 +67,18 @@ def stored_graphs(inputs: Inputs, warehouse: Warehouse, hours: Sequence[str]) ->
     return floor_graphs(projects, price_history(inputs, warehouse, hours), hours)
 
 
-def stored_changes(inputs: Inputs, warehouse: Warehouse, hour: str) -> DataFrame:
-    """``floor_changes`` of all projects, for which only the two ends of the graphs are read."""
-    return floor_changes(stored_graphs(inputs, warehouse, [graph_hours(hour)[0], hour]))
-
-
 def publish_floor_graphs(warehouse: Warehouse, hour: str, graphs: DataFrame) -> DataFrame:
     """Write one document per project, with ``x`` in milliseconds, and return them as written."""
     points = "transform(points, point -> struct(point.x * 1000 AS x, point.y AS y)) AS points"
     return warehouse.latest("project_graphs").publish(hour, graphs.selectExpr(*PROJECT, points))
 
 
-def publish_floor_changes(warehouse: Warehouse, hour: str, changes: DataFrame) -> None:
-    """Write one nested change document per project."""
+def publish_floor_changes(warehouse: Warehouse, hour: str, graphs: DataFrame) -> DataFrame:
+    """Store and return the hour's ``floor_changes``, and write a nested document of each."""
+    changes = warehouse.history(PROJECT_CHANGES).replace_hour(hour, floor_changes(graphs))
     documents = change_documents(changes.withColumn("period", F.lit("day")), PROJECT)
-    warehouse.latest("project_changes").publish(hour, documents)
+    warehouse.latest(PROJECT_CHANGES).publish(hour, documents)
+    return changes.drop("hour_key")
 
 
 def project_floor_graph(
@@ -90,7 +88,7 @@ def project_floor_graph(
     warehouse = Warehouse(spark, out_dir)
     graphs = stored_graphs(Inputs(spark, data_dir), warehouse, graph_hours(hour))
     points = publish_floor_graphs(warehouse, hour, graphs).select(*PROJECT, F.inline("points"))
-    return points.withColumn("x", F.expr("x DIV 1000"))
+    return points.withColumn("x", in_seconds())
 
 
 def project_day_change(
@@ -98,6 +96,5 @@ def project_day_change(
 ) -> DataFrame:
     """Publish the change of every project's floor from one end of its graph to the other."""
     warehouse = Warehouse(spark, out_dir)
-    changes = materialize(stored_changes(Inputs(spark, data_dir), warehouse, hour))
-    publish_floor_changes(warehouse, hour, changes)
-    return changes
+    ends = stored_graphs(Inputs(spark, data_dir), warehouse, [graph_hours(hour)[0], hour])
+    return publish_floor_changes(warehouse, hour, ends)

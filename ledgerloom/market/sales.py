@@ -12,6 +12,7 @@ from ledgerloom.operators.series import (
     cut_spans,
     graph_documents,
     in_milliseconds,
+    in_seconds,
     period_changes,
 )
 from ledgerloom.settings import RUN_HOUR
@@ -21,38 +22,50 @@ from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.summaries.sales import accepts_per_offer, of_known_offers
 
 
-def total_sales(accepts: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row with the ``sale_count`` of all time."""
-    sales = of_known_offers(accepts_per_offer(accepts), offers)
-    return sales.agg(or_zero(F.sum("sale_count")).alias("sale_count"))
+def sales_steps(accepts: DataFrame, offers: DataFrame, hour: str) -> DataFrame:
+    """All sales, counted by the ``time`` of the first point of the week's graph that has them.
+
+    Older sales fall on the graph's first point and later ones just past its last.
+    """
+    counts = accepts_per_offer(accepts, _week_to(hour).next_point(ledger_time()).alias("time"))
+    return of_known_offers(counts, offers).groupBy("time").agg(F.sum("sale_count").alias("y"))
 
 
-def sales_series(accepts: DataFrame, offers: DataFrame, hour: str) -> DataFrame:
+def sales_series(steps: DataFrame, hour: str) -> DataFrame:
     """The number ``y`` of all sales up to each of the 168 hours ``x`` that end with ``hour``.
 
     It is counted from the ledger, so an hour in which no job ran leaves no hole.
     """
-    grid = Grid.hours_ending(parse_hour(hour), WEEK_POINTS)
-    counts = accepts_per_offer(accepts, grid.next_point(ledger_time()).alias("time"))
-    sales = of_known_offers(counts, offers).select("time", F.col("sale_count").alias("y"))
-    start = accepts.sparkSession.sql("SELECT ? AS time, 0 AS y", [grid.first])
-    return running_totals(sales.unionByName(start), [], ["y"], grid)
+    grid = _week_to(hour)
+    start = steps.sparkSession.sql("SELECT ? AS time, 0 AS y", [grid.first])
+    return running_totals(steps.select(*start.columns).union(start), [], ["y"], grid)
+
+
+def read_sales_steps(inputs: Inputs, hour: str) -> DataFrame:
+    """``sales_steps`` of the input tables."""
+    return sales_steps(inputs.read("nft_accepts"), inputs.read("nft_offers"), hour)
 
 
-def publish_sales_graph(warehouse: Warehouse, hour: str, series: DataFrame) -> DataFrame:
+def publish_sales_total(warehouse: Warehouse, hour: str, steps: DataFrame) -> DataFrame:
+    """Write the hour's one row with the ``sale_count`` of all time, and return it."""
+    total = steps.agg(or_zero(F.sum("y")).alias("sale_count"))
+    return warehouse.history("sales_total").replace_hour(hour, total)
+
+
+def publish_sales_graph(warehouse: Warehouse, hour: str, steps: DataFrame) -> DataFrame:
     """Write the day and the week graph, and return their points."""
-    points = materialize(cut_spans(series, [], ("day", "week")))
+    points = cut_spans(sales_series(steps, hour), [], ("day", "week"))
     documents = graph_documents(points, ["span"], in_milliseconds())
-    warehouse.latest("sales_graphs").publish(hour, documents, ["span"])
-    return points
+    written = warehouse.latest("sales_graphs").publish(hour, documents, ["span"])
+    return written.select("span", F.inline("points")).withColumn("x", in_seconds())
 
 
-def publish_sales_change(warehouse: Warehouse, hour: str, series: DataFrame) -> DataFrame:
+def publish_sales_change(warehouse: Warehouse, hour: str, steps: DataFrame) -> DataFrame:
     """Write the nested change document, and return the changes as rows.
 
     The series reaches back 167 hours, one short of a week, so the week's base is 0.
     """
-    changes = materialize(period_changes(series, [], F.lit(parse_hour(hour))))
+    changes = materialize(period_changes(sales_series(steps, hour), [], F.lit(parse_hour(hour))))
     warehouse.latest("sales_change").publish(hour, change_documents(changes, []))
     return changes
 
@@ -61,24 +74,25 @@ def sales_total_dump(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, hour: str = RUN_HOUR
 ) -> DataFrame:
     """Publish the all-time number of sales as the hour's JSON."""
-    read = Inputs(spark, data_dir).read
-    total = total_sales(read("nft_accepts"), read("nft_offers"))
-    return Warehouse(spark, out_dir).history("sales_total").replace_hour(hour, total)
+    steps = read_sales_steps(Inputs(spark, data_dir), hour)
+    return publish_sales_total(Warehouse(spark, out_dir), hour, steps)
 
 
 def sales_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, hour: str = RUN_HOUR
 ) -> DataFrame:
     """Publish the running total of sales at each hour of the last day and week."""
-    read = Inputs(spark, data_dir).read
-    series = sales_series(read("nft_accepts"), read("nft_offers"), hour)
-    return publish_sales_graph(Warehouse(spark, out_dir), hour, series)
+    steps = read_sales_steps(Inputs(spark, data_dir), hour)
+    return publish_sales_graph(Warehouse(spark, out_dir), hour, steps)
 
 
 def sales_change(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, hour: str = RUN_HOUR
 ) -> DataFrame:
     """Publish how the running total of sales changed over its week-long graph."""
-    read = Inputs(spark, data_dir).read
-    series = sales_series(read("nft_accepts"), read("nft_offers"), hour)
-    return publish_sales_change(Warehouse(spark, out_dir), hour, series)
+    steps = read_sales_steps(Inputs(spark, data_dir), hour)
+    return publish_sales_change(Warehouse(spark, out_dir), hour, steps)
+
+
+def _week_to(hour: str) -> Grid:
+    return Grid.hours_ending(parse_hour(hour), WEEK_POINTS)

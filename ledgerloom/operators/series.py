@@ -112,3 +112,8 @@ def change_documents(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def in_milliseconds() -> Column:
     """``x`` in milliseconds, the unit that most chart widgets take."""
     return F.col("x") * 1000
+
+
+def in_seconds() -> Column:
+    """The reverse of ``in_milliseconds``."""
+    return F.expr("x DIV 1000")

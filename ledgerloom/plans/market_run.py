@@ -9,8 +9,8 @@ from ledgerloom.market.prices import ISSUER_PRICES, issuer_price_dump
 from ledgerloom.market.sales import (
     publish_sales_change,
     publish_sales_graph,
-    sales_series,
-    sales_total_dump,
+    publish_sales_total,
+    read_sales_steps,
 )
 from ledgerloom.market.snapshots import collection_snapshot, publish_snapshot
 from ledgerloom.market.token_lists import SUPPLY, issuer_taxon_dump, token_holdings_dump
@@ -23,6 +23,8 @@ from ledgerloom.storage.datasets import no_rows
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
+SALES_STEPS = "sales_steps"
+
 # Each column of the run's result: its type, and where it lies in the collection table.
 _RANKING = {
     "issuer": ("string", "project.issuer"),
@@ -33,6 +35,13 @@ _RANKING = {
 }
 
 
+def sales_total_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
+    """Publish the sales total, and keep its counts so that the graphs needn't read the ledger."""
+    warehouse = Warehouse(spark, out_dir)
+    steps = read_sales_steps(Inputs(spark, data_dir), hour)
+    publish_sales_total(warehouse, hour, warehouse.history(SALES_STEPS).replace_hour(hour, steps))
+
+
 def snapshot_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
     """Add to the archive the snapshot made of the hour's published prices, volumes and supply."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
@@ -46,13 +55,13 @@ def snapshot_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str)
 
 
 def sales_graph_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
-    """Publish the sales graphs and their change from one pass over the ledger."""
-    read, warehouse = Inputs(spark, data_dir).read, Warehouse(spark, out_dir)
-    series = materialize(sales_series(read("nft_accepts"), read("nft_offers"), hour))
+    """Publish the sales graphs and their change from the stored counts."""
+    warehouse = Warehouse(spark, out_dir)
+    steps = warehouse.history(SALES_STEPS).read_hours(hour, hour)
     together(
         spark,
-        lambda: publish_sales_graph(warehouse, hour, series),
-        lambda: publish_sales_change(warehouse, hour, series),
+        lambda: publish_sales_graph(warehouse, hour, steps),
+        lambda: publish_sales_change(warehouse, hour, steps),
     )
 
 
@@ -70,11 +79,11 @@ def market_graphs_stage(spark: SparkSession, data_dir: str, out_dir: str, hour:
 STAGES = (
     Stage("token_lists", token_holdings_dump),
     Stage("taxons", issuer_taxon_dump),
-    Stage("sales_total", sales_total_dump),
+    Stage("sales_total", sales_total_stage),
     Stage("issuer_prices", issuer_price_dump, after=("token_lists", "taxons", "sales_total")),
     Stage("project_volumes", project_volume_dump, after=("token_lists", "taxons", "sales_total")),
-    Stage("snapshot", snapshot_stage, after=("issuer_prices", "project_volumes")),
-    Stage("sales_graph", sales_graph_stage, after=("issuer_prices",)),
+    Stage("snapshot", snapshot_stage, after=("token_lists", "issuer_prices", "project_volumes")),
+    Stage("sales_graph", sales_graph_stage, after=("sales_total", "issuer_prices")),
     Stage("collection_table", collection_table_dump, after=("snapshot",)),
     Stage("market_graphs", market_graphs_stage, after=("snapshot",)),
 )

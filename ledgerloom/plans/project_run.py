@@ -4,26 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.market.prices import project_price_dump
 from ledgerloom.market.project_graphs import (
-    floor_changes,
+    PROJECT_CHANGES,
     graph_hours,
     publish_floor_changes,
     publish_floor_graphs,
-    stored_changes,
     stored_graphs,
 )
 from ledgerloom.market.volumes import project_volume_dump
 from ledgerloom.plans.stages import HourlyRun, Stage
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.datasets import no_rows
 from ledgerloom.storage.warehouse import Warehouse
 
+_DAY_CHANGE = {
+    "issuer": "string",
+    "taxon": "bigint",
+    "current_value": "double",
+    "base_value": "double",
+    "difference": "double",
+    "direction": "int",
+    "pct_change_ref": "double",
+}
+
 
 def graphs_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
     """Publish each project's 24 points from the written history, then the change across them."""
     warehouse = Warehouse(spark, out_dir)
     graphs = stored_graphs(Inputs(spark, data_dir), warehouse, graph_hours(hour))
-    published = publish_floor_graphs(warehouse, hour, graphs)
-    publish_floor_changes(warehouse, hour, floor_changes(published))
+    publish_floor_changes(warehouse, hour, publish_floor_graphs(warehouse, hour, graphs))
 
 
 STAGES = (
@@ -43,8 +52,12 @@ def project_price_run(
 ) -> DataFrame:
     """Run the hour's unfinished stages, or the named one, and return each project's day change.
 
-    ``rerun`` does finished stages again, which replaces this hour's outputs only.
+    ``rerun`` does finished stages again, which replaces this hour's outputs only. The result is
+    empty until the graphs have been written.
     """
     warehouse = Warehouse(spark, out_dir)
-    HourlyRun("projects", STAGES, spark, data_dir, warehouse.root, hour).run(stage, rerun)
-    return stored_changes(Inputs(spark, data_dir), warehouse, hour).drop("pct_change")
+    run = HourlyRun("projects", STAGES, spark, data_dir, warehouse.root, hour)
+    run.run(stage, rerun)
+    if "graphs" not in run.finished():
+        return no_rows(spark, _DAY_CHANGE)
+    return warehouse.history(PROJECT_CHANGES).read_hours(hour, hour).select(*_DAY_CHANGE)

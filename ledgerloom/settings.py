@@ -10,6 +10,7 @@ TRAINING_CUTOFF_HOUR = "2024-01-15-00"
 
 MAX_GROUP_ROWS = "spark.ledgerloom.maxGroupRows"
 LOOKUP_SHARDS = "spark.ledgerloom.lookupShards"
+INPUT_PATH = "spark.ledgerloom.input.{table}"
 
 
 def max_group_rows(spark: SparkSession) -> int:

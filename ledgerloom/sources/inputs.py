@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import apply_defaults
+from ledgerloom.settings import INPUT_PATH
 from ledgerloom.sources.schemas import TABLES, ddl
+from ledgerloom.storage.datasets import Dataset
 from ledgerloom.storage.files import Location
 
 
@@ -16,7 +18,11 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files.
+
+    The setting ``spark.ledgerloom.input.<name>`` puts a table elsewhere. It may name the offers
+    that the upkeep jobs store, so that the other jobs see their conversions and repairs.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -41,7 +47,8 @@ class Inputs:
         path = self._path(table)
         if Location(self.spark, path).is_file():
             # The file source takes folders and patterns only, so name the file by a pattern.
-            path = f"{self.data_dir}/{{{table}.parquet}}"
+            folder, _, file = path.rpartition("/")
+            path = f"{folder}/{{{file}}}"
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
@@ -51,4 +58,8 @@ class Inputs:
         return on_list.select(F.col("listed_id").alias(column))
 
     def _path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        elsewhere = self.spark.conf.get(INPUT_PATH.format(table=table), None)
+        if elsewhere is None:
+            return f"{self.data_dir}/{table}.parquet"
+        [path] = Dataset(self.spark, elsewhere).folders() or [elsewhere]
+        return path

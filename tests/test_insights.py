@@ -210,10 +210,11 @@ def test_what_became_of_late_offers_changes_no_prediction(spark, tmp_path, model
     predictions = []
     for name, changes in (("as it was", {}), ("altered", hindsight)):
         rows = early + [{**row, **changes} for row in late]
+        random.shuffle(rows)
         result = model(spark, write_tables(tmp_path / name, nft_offers=rows))
-        predictions.append([(row[0], row[2]) for row in result.collect()])
+        predictions.append({row[0]: row[2] for row in result.collect()})
     assert len(predictions[0]) == len(late)
-    assert_same_rows(*predictions)
+    assert predictions[0] == predictions[1]
 
 
 def test_offers_withheld_from_the_exclusion_list_are_proposed(spark, land):

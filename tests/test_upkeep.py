@@ -15,6 +15,7 @@ from ledgerloom.ownership.activity import (
     current_owner_catchup,
     owner_activity_catchup,
 )
+from ledgerloom.settings import INPUT_PATH
 from ledgerloom.sources.inputs import Inputs, SchemaError
 from ledgerloom.summaries.burns import burn_flag_backfill
 from ledgerloom.summaries.prices import token_price_backfill
@@ -98,6 +99,13 @@ def test_conversions_build_on_each_other_and_report_missing_quotes(spark, land,
     assert [pair["request_key"] for pair in reported] == ["USD.rY"]
 
 
+def test_other_jobs_can_read_the_maintained_offers(spark, configure, land, warehouse):
+    data_dir = land(nft_offers=[offer(drops=7, xrp_amount=None)])
+    native_amount_fill(spark, data_dir, warehouse.root)
+    configure({INPUT_PATH.format(table="nft_offers"): warehouse.dataset("offers").path})
+    assert token_price_backfill(spark, data_dir).first().floor_price == 7
+
+
 def test_merging_keeps_the_columns_that_the_feed_lacks(spark, land, warehouse):
     known = offer("known", memos="AB")
     data_dir = land(
