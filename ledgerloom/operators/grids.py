@@ -125,7 +125,8 @@ def _blocks_to_points(blocks: DataFrame, keys: Sequence[str], grid: Grid) -> Dat
     """Combine overlapping blocks in one wide row per key and stretch of points, then unfold it.
 
     The result is far larger than those rows, so they are moved to where it is wanted first:
-    each task gets whole stretches, and a write by time makes few files without another shuffle.
+    each task gets a few stretches, and a write by time makes few files without another shuffle.
+    On a large cluster the keys of a stretch are dealt out over several lanes.
     """
     last = "(block + 1) * size - 1"
     reached = F.expr(f"sequence(block * size DIV {_STRETCH}, ({last}) DIV {_STRETCH})")
@@ -141,7 +142,7 @@ def _blocks_to_points(blocks: DataFrame, keys: Sequence[str], grid: Grid) -> Dat
     )
 
     tasks = shuffle_partitions(blocks.sparkSession)
-    lane = F.pmod(F.hash(*keys), F.lit(math.ceil(tasks * _STRETCH / grid.points)))
+    lane = F.pmod(F.hash(*keys), F.lit(math.ceil(tasks / grid.points)))
     x = (F.col("stretch") * _STRETCH + F.col("offset")) * grid.step + grid.first
     return (
         stretches.repartition(tasks, "stretch", lane)

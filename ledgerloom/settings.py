@@ -8,6 +8,7 @@ LAST_ARCHIVED_HOUR = "2024-01-30-23"
 FIRST_LEDGER_MIDNIGHT = "2023-11-02-00"
 TRAINING_CUTOFF_HOUR = "2024-01-15-00"
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.ledgerloom.maxGroupRows"
 LOOKUP_SHARDS = "spark.ledgerloom.lookupShards"
 INPUT_PATH = "spark.ledgerloom.input.{table}"
@@ -20,7 +21,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def lookup_shards(spark: SparkSession) -> int:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.sources.inputs import SchemaError
-from ledgerloom.sources.schemas import TABLES, ddl
-from ledgerloom.storage.formats import CSV
+from ledgerloom.sources.schemas import TABLES
+from ledgerloom.storage.formats import CSV, ddl
 
 
 def read_issuer_sheet(spark: SparkSession, path: str) -> DataFrame:

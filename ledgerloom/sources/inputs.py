@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import apply_defaults
 from ledgerloom.settings import INPUT_PATH
-from ledgerloom.sources.schemas import TABLES, ddl
+from ledgerloom.sources.schemas import TABLES
 from ledgerloom.storage.datasets import Dataset
 from ledgerloom.storage.files import Location
+from ledgerloom.storage.formats import ddl
 
 
 class SchemaError(ValueError):

@@ -1,7 +1,5 @@
 """Columns and types of the input tables."""
 
-from collections.abc import Mapping
-
 # What both the offer export and the feed of changes say about an offer.
 OFFER_STATE = {
     "offer_index": "string",
@@ -112,8 +110,3 @@ TABLES = {
     },
     "id_lists": {"listed_id": "string", "list_name": "string"},
 }
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    """Columns and types as the schema string that Spark's readers take."""
-    return ", ".join(f"`{name}` {spark_type}" for name, spark_type in columns.items())

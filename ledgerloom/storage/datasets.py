@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import parse_hour
 from ledgerloom.settings import lookup_shards
-from ledgerloom.sources.schemas import ddl
 from ledgerloom.storage.files import Journal, Location
-from ledgerloom.storage.formats import PARQUET, Format
+from ledgerloom.storage.formats import PARQUET, Format, ddl
 
 VERSION = "version"
 SHARD = "shard"

@@ -8,27 +8,27 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.burns import keep_burn_flags
-from ledgerloom.streaming.currencies import keep_currencies
-from ledgerloom.streaming.ownership import keep_linked_owners
-from ledgerloom.streaming.prices import keep_token_prices
+from ledgerloom.streaming.burns import live_burn_flags
+from ledgerloom.streaming.currencies import live_currencies
+from ledgerloom.streaming.ownership import live_linked_owners
+from ledgerloom.streaming.prices import live_token_prices
 from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
-from ledgerloom.streaming.sales import CURRENT_OFFERS, keep_linked_sales
-from ledgerloom.streaming.volumes import keep_token_volumes
+from ledgerloom.streaming.sales import CURRENT_OFFERS, live_linked_sales
+from ledgerloom.streaming.volumes import live_token_volumes
 from ledgerloom.summaries.tables import TOKEN, TOKEN_BURNS, TOKEN_PRICES, TOKEN_SALES, TOKEN_VOLUMES
 
 # Each is a query with a checkpoint of its own, so one that was left out catches up when started.
 SUMMARIES = {
-    "prices": keep_token_prices,
-    "volumes": keep_token_volumes,
-    "sales": keep_linked_sales,
-    "burns": keep_burn_flags,
-    "owners": keep_linked_owners,
-    "currencies": keep_currencies,
+    "prices": live_token_prices,
+    "volumes": live_token_volumes,
+    "sales": live_linked_sales,
+    "burns": live_burn_flags,
+    "owners": live_linked_owners,
+    "currencies": live_currencies,
 }
 
 
-def live_overview(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+def stored_overview(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The stored floor, volume, sales and burn state of every token that has offers."""
     mirror = warehouse.table(CURRENT_OFFERS)
     offers = mirror.read() if mirror.exists() else inputs.read("nft_offers")
@@ -61,5 +61,5 @@ def ledger_summaries_stream(
     if unknown:
         raise ValueError(f"unknown summaries {unknown}; choose from {list(SUMMARIES)}")
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep for name, keep in SUMMARIES.items() if name in summaries])
-    return live_overview(streams.inputs, streams.warehouse)
+    streams.run(*[prepare for name, prepare in SUMMARIES.items() if name in summaries])
+    return stored_overview(streams.inputs, streams.warehouse)

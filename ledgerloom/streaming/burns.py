@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.burns import burn_flags, ensure_summaries, flag_burned, latest_burns
 from ledgerloom.summaries.tables import TOKEN, TOKEN_BURNS
 
@@ -25,14 +25,15 @@ def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) ->
     return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
 
 
-def keep_burn_flags(streams: Streams) -> None:
+def live_burn_flags(streams: Streams) -> LiveSummary:
     """Flag tokens in every stored summary. Spark's state holds each token's latest burn."""
     warehouse = streams.warehouse
 
     def apply(burned: DataFrame, _batch_id: int) -> None:
         flag_burned(warehouse, warehouse.table(TOKEN_BURNS).put(burned))
 
-    streams.start("burn_flags", latest_burns(streams.source("nft_burns")), apply)
+    burns = latest_burns(streams.source("nft_burns"))
+    return LiveSummary("burn_flags", burns, apply, keeps_state=True)
 
 
 def burn_flag_stream(
@@ -41,5 +42,5 @@ def burn_flag_stream(
     """Flag tokens in the stored price and volume summaries as their burns arrive."""
     streams = Streams(spark, data_dir, out_dir, pace)
     ensure_summaries(streams.warehouse, streams.inputs.read("nft_offers"))
-    streams.run([keep_burn_flags])
+    streams.run(live_burn_flags)
     return burn_flags(streams.warehouse)

@@ -7,10 +7,10 @@ from ledgerloom.functions.offers import in_issued_currency
 from ledgerloom.offers.currencies import CURRENCIES
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.picks import earliest
-from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 
 
-def keep_currencies(streams: Streams) -> None:
+def live_currencies(streams: Streams) -> LiveSummary:
     """Register each currency, unpriced, with the issuer and the time of its first change.
 
     Spark's state holds the first change seen so far. An entry is replaced only if an even earlier
@@ -31,7 +31,8 @@ def keep_currencies(streams: Streams) -> None:
         F.unix_seconds("changed_at").alias("last_updated"),
         F.col("change_id").alias("first_change_id"),
     )
-    streams.start("currencies", earliest(entries, ["currency"], by="first_change_id"), apply)
+    first_entries = earliest(entries, ["currency"], by="first_change_id")
+    return LiveSummary("currencies", first_entries, apply, keeps_state=True)
 
 
 def currency_registry_stream(
@@ -39,5 +40,5 @@ def currency_registry_stream(
 ) -> DataFrame:
     """Register every currency the first time that an offer uses it."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_currencies])
+    streams.run(live_currencies)
     return streams.warehouse.table(CURRENCIES).read().drop("first_change_id")

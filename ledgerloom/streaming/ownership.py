@@ -9,7 +9,7 @@ from ledgerloom.ownership.transfers import accept_sides, completed, offer_sides,
 from ledgerloom.storage.keyed import TableSpec, or_removed
 from ledgerloom.storage.scratch import materialized
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.tables import TOKEN
 
 # What has arrived of each transfer. A side waits here for its partner for as long as it takes,
@@ -35,7 +35,7 @@ def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
         warehouse.table(CURRENT_OWNERS).put(or_removed(owners, tokens))
 
 
-def keep_owners(streams: Streams) -> None:
+def live_owners(streams: Streams) -> LiveSummary:
     """Log each accept of a stored offer once, and keep the current owners."""
     log = streams.warehouse.table(OWNER_ACTIVITY)
 
@@ -47,21 +47,21 @@ def keep_owners(streams: Streams) -> None:
         record_activity(streams.warehouse, activities(transfers(unlogged, taken)))
 
     accepts = streams.source("nft_accepts").select("accept_hash", "account", "ledger_date")
-    streams.start("owners", accepts, apply)
+    return LiveSummary("owners", accepts, apply)
 
 
-def keep_linked_activity(streams: Streams) -> None:
+def live_linked_activity(streams: Streams) -> LiveSummary:
     """Log a transfer as soon as both its accept and a change that links to it have arrived."""
     warehouse = streams.warehouse
 
     def apply(sides: DataFrame, _batch_id: int) -> None:
         warehouse.table(OWNER_ACTIVITY).put(activities(_link(warehouse, sides)))
 
-    streams.start("linked_activity", _both_sides(streams), apply)
+    return LiveSummary("linked_activity", _both_sides(streams), apply)
 
 
-def keep_linked_owners(streams: Streams) -> None:
-    """``keep_linked_activity`` that also knows the exported offers and keeps the current owners."""
+def live_linked_owners(streams: Streams) -> LiveSummary:
+    """``live_linked_activity`` that also knows the exported offers and keeps the current owners."""
     warehouse = streams.warehouse
     waiting = warehouse.table(TRANSFER_SIDES)
     if "has_export" not in waiting.manifest().marks:
@@ -71,7 +71,7 @@ def keep_linked_owners(streams: Streams) -> None:
     def apply(sides: DataFrame, _batch_id: int) -> None:
         record_activity(warehouse, activities(_link(warehouse, sides)))
 
-    streams.start("linked_owners", _both_sides(streams), apply)
+    return LiveSummary("linked_owners", _both_sides(streams), apply)
 
 
 def current_owner_stream(
@@ -79,7 +79,7 @@ def current_owner_stream(
 ) -> DataFrame:
     """Keep each token's owner as accepts arrive. A late one is logged but displaces nobody."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_owners])
+    streams.run(live_owners)
     return streams.warehouse.table(CURRENT_OWNERS).read().drop("activity_id")
 
 
@@ -88,7 +88,7 @@ def late_link_activity_stream(
 ) -> DataFrame:
     """Log ownership changes from the accept and change streams, so that none needs a catch-up."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_linked_activity])
+    streams.run(live_linked_activity)
     return streams.warehouse.table(OWNER_ACTIVITY).read().drop("activity_id")
 
 

@@ -18,7 +18,7 @@ from ledgerloom.storage.keyed import TableSpec, or_removed
 from ledgerloom.storage.scratch import materialized
 from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import OfferMirror, mirror_spec
-from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.burns import unburned
 from ledgerloom.summaries.prices import PRICE_SUMMARY, PRICES, best_prices, with_barring, with_sides
 from ledgerloom.summaries.projects import project_of_token
@@ -37,7 +37,7 @@ ISSUER_BOOK = mirror_spec("issuer_price_book", **_SIDES)
 _BACKFILLED = "backfilled_for_stream"
 
 
-def keep_token_prices(streams: Streams, backfill: bool = True) -> None:
+def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start."""
     inputs, warehouse = streams.inputs, streams.warehouse
     exported = _book_rows(inputs.read("nft_offers").where(is_open()))
@@ -58,10 +58,10 @@ def keep_token_prices(streams: Streams, backfill: bool = True) -> None:
                 repriced = _reprice(prices.rows_for(tokens), changes, offers)
                 prices.put(with_burn_flags(warehouse, repriced, tokens))
 
-    streams.start("token_prices", _book_changes(streams), apply)
+    return LiveSummary("token_prices", _book_changes(streams), apply)
 
 
-def keep_issuer_prices(streams: Streams) -> None:
+def live_issuer_prices(streams: Streams) -> LiveSummary:
     """Price all tracked issuers, then reprice those that changes touch and drop the emptied."""
     inputs, warehouse = streams.inputs, streams.warehouse
 
@@ -83,7 +83,7 @@ def keep_issuer_prices(streams: Streams) -> None:
         ):
             prices.put(or_removed(price(change.rows_for(issuers, ["issuer"])), issuers))
 
-    streams.start("issuer_prices", _book_changes(streams), apply)
+    return LiveSummary("issuer_prices", _book_changes(streams), apply)
 
 
 def price_summary_stream(
@@ -91,7 +91,7 @@ def price_summary_stream(
 ) -> DataFrame:
     """Keep each token's floor and best bid fresh; return the tokens that changes have named."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([partial(keep_token_prices, backfill=False)])
+    streams.run(partial(live_token_prices, backfill=False))
     stored = streams.warehouse.table(TOKEN_PRICES).read()
     return stored.where(F.isnotnull("first_change_id")).select(*PRICE_SUMMARY)
 
@@ -101,7 +101,7 @@ def issuer_price_stream(
 ) -> DataFrame:
     """Keep every tracked issuer's floor, best bid and mid price live instead of hourly."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_issuer_prices])
+    streams.run(live_issuer_prices)
     return streams.warehouse.table(LIVE_ISSUER_PRICES).read()
 
 

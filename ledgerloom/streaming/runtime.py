@@ -1,6 +1,7 @@
 """Start, pace and await streaming queries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.session import together
+from ledgerloom.settings import SHUFFLE_PARTITIONS, shuffle_partitions
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.warehouse import Warehouse
@@ -30,6 +32,19 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@dataclass(frozen=True)
+class LiveSummary:
+    """A stream of ``rows``, and what to ``apply`` to each of its batches and that batch's id.
+
+    ``name`` names the checkpoint. ``keeps_state`` says that ``rows`` is a streaming aggregation.
+    """
+
+    name: str
+    rows: DataFrame
+    apply: Callable[[DataFrame, int], None]
+    keeps_state: bool = False
+
+
 class Streams:
     """What the queries of one streaming application share: inputs, warehouse and pace."""
 
@@ -38,36 +53,39 @@ class Streams:
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir)
         self._pace = pace
-        self._queries: list[StreamingQuery] = []
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return self.inputs.stream(table, self._pace.files_per_batch)
 
-    def start(self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch of a stream and its id to ``apply``, resuming where ``name`` stopped."""
-        writer = (
-            rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{name}")
-            .foreachBatch(apply)
-        )
-        if self._pace.interval:
-            writer = writer.trigger(processingTime=self._pace.interval)
-        else:
-            writer = writer.trigger(availableNow=True)
-        self._queries.append(writer.start())
+    def run(self, *preparations: Callable[["Streams"], LiveSummary]) -> None:
+        """Prepare the summaries, resume each where it stopped, and wait for their end.
 
-    def run(self, starters: Sequence[Callable[["Streams"], None]]) -> None:
-        """Start the given summaries and wait for their end. The first failure stops them all."""
+        The first failure stops them all.
+        """
+        summaries = together(self.spark, *[partial(prepare, self) for prepare in preparations])
+        queries: list[StreamingQuery] = []
         try:
-            together(self.spark, *[partial(start, self) for start in starters])
-            running = list(self._queries)
+            with _one_state_store_per_core(self.spark):
+                queries.extend(self._start(live) for live in summaries if live.keeps_state)
+            queries.extend(self._start(live) for live in summaries if not live.keeps_state)
+            running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
-            for query in self._queries:
+            for query in queries:
                 query.stop()
 
+    def _start(self, summary: LiveSummary) -> StreamingQuery:
+        writer = (
+            summary.rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{summary.name}")
+            .foreachBatch(summary.apply)
+        )
+        if self._pace.interval:
+            return writer.trigger(processingTime=self._pace.interval).start()
+        return writer.trigger(availableNow=True).start()
+
 
 class BatchGuard:
     """Lets each batch of a stream add to a table once, by noting its id in the same commit."""
@@ -92,3 +110,17 @@ class BatchGuard:
     def marks(self, batch_id: int = -1) -> dict[str, int]:
         """The marks to commit with a batch, or with the rows that precede the first."""
         return {self._mark: batch_id}
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Limit the shuffle partitions of the queries started meanwhile.
+
+    Every partition of a stateful query writes files in every batch, and Spark never merges them.
+    """
+    partitions = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions)

@@ -10,7 +10,7 @@ from ledgerloom.storage.scratch import materialized
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
-from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
 from ledgerloom.summaries.sales import SALES_SUMMARY, accepts_per_offer, add_up_sales, token_sales
 from ledgerloom.summaries.tables import TOKEN, TOKEN_SALES
 
@@ -26,10 +26,8 @@ OFFER_ACCEPTS = TableSpec(
 )
 CURRENT_OFFERS = mirror_spec("current_offers")
 
-_ACCEPT_COLUMNS = ("buy_offer", "sell_offer", "ledger_date")
 
-
-def keep_token_sales(streams: Streams) -> None:
+def live_token_sales(streams: Streams) -> LiveSummary:
     """Add each accept of a stored offer to its token's count."""
     warehouse = streams.warehouse
     sales = warehouse.table(TOKEN_SALES)
@@ -44,10 +42,10 @@ def keep_token_sales(streams: Streams) -> None:
             totals = add_up_sales(sales.beside_stored(arrived), _kept_flag())
             sales.put(with_burn_flags(warehouse, totals, arrived), guard.marks(batch_id))
 
-    streams.start("token_sales", streams.source("nft_accepts").select(*_ACCEPT_COLUMNS), apply)
+    return LiveSummary("token_sales", _accepts(streams), apply)
 
 
-def keep_linked_sales(streams: Streams) -> None:
+def live_linked_sales(streams: Streams) -> LiveSummary:
     """Count each token's sales where offers are a stream too, whichever side arrives first.
 
     An update can change an offer's index and so take sales away. The tokens that a batch
@@ -73,8 +71,8 @@ def keep_linked_sales(streams: Streams) -> None:
                 _recount(warehouse, tokens, their_offers)
 
     changes = streams.source("offer_changes").select(*MIRROR_COLUMNS)
-    accepts = streams.source("nft_accepts").select(*_ACCEPT_COLUMNS)
-    streams.start("linked_sales", changes.unionByName(accepts, allowMissingColumns=True), apply)
+    both = changes.unionByName(_accepts(streams), allowMissingColumns=True)
+    return LiveSummary("linked_sales", both, apply)
 
 
 def sales_per_hour(accepts: DataFrame, offers: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def sales_per_hour(accepts: DataFrame, offers: DataFrame) -> DataFrame:
     return _sum_by_hour(lookup(counts, issuers, ["offer_index"], "inner"))
 
 
-def keep_hourly_sales(streams: Streams) -> None:
+def live_hourly_sales(streams: Streams) -> LiveSummary:
     """Count each sale in its own hour, and move its issuer's running totals from that hour on."""
     hourly = streams.warehouse.table(HOURLY_SALES)
     guard = BatchGuard(hourly, "hourly_sales")
@@ -107,7 +105,7 @@ def keep_hourly_sales(streams: Streams) -> None:
             moved = totals.where("running_total IS DISTINCT FROM stored_total")
             hourly.put(moved, guard.marks(batch_id))
 
-    streams.start("hourly_sales", streams.source("nft_accepts").select(*_ACCEPT_COLUMNS), apply)
+    return LiveSummary("hourly_sales", _accepts(streams), apply)
 
 
 def token_sales_stream(
@@ -115,7 +113,7 @@ def token_sales_stream(
 ) -> DataFrame:
     """Count sales per token as accepts arrive."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_token_sales])
+    streams.run(live_token_sales)
     return streams.warehouse.table(TOKEN_SALES).read().select(*SALES_SUMMARY)
 
 
@@ -124,10 +122,14 @@ def hourly_sales_stream(
 ) -> DataFrame:
     """Keep each issuer's sales per hour and its running total as accepts arrive."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_hourly_sales])
+    streams.run(live_hourly_sales)
     return streams.warehouse.table(HOURLY_SALES).read()
 
 
+def _accepts(streams: Streams) -> DataFrame:
+    return streams.source("nft_accepts").select("buy_offer", "sell_offer", "ledger_date")
+
+
 def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None:
     """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
     accepted = warehouse.table(OFFER_ACCEPTS).rows_for(offers)

@@ -8,7 +8,7 @@ from ledgerloom.functions.offers import exact_drops
 from ledgerloom.offers.changes import accept_hash_changes
 from ledgerloom.storage.keyed import TableSpec
 from ledgerloom.streaming.burns import with_burn_flags
-from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, Pace, Streams
+from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
 from ledgerloom.summaries.tables import TOKEN, TOKEN_VOLUMES
 from ledgerloom.summaries.volumes import token_volumes
 
@@ -26,7 +26,7 @@ VOLUME_ADDITIONS = TableSpec(
 )
 
 
-def keep_token_volumes(streams: Streams) -> None:
+def live_token_volumes(streams: Streams) -> LiveSummary:
     """Begin from the exported offers, then add each update that sets an accept hash from null.
 
     Swapping or removing a hash changes no volume, and setting it again adds again.
@@ -52,7 +52,7 @@ def keep_token_volumes(streams: Streams) -> None:
         .where(F.col("kind") == "set")
         .select("change_id", *TOKEN, "issuer", "taxon", exact_drops().alias("exact_volume"))
     )
-    streams.start("token_volumes", accepted, apply)
+    return LiveSummary("token_volumes", accepted, apply)
 
 
 def token_volume_stream(
@@ -60,7 +60,7 @@ def token_volume_stream(
 ) -> DataFrame:
     """Add each newly accepted offer to its token's stored volume. Unreadable amounts add 0."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    streams.run([keep_token_volumes])
+    streams.run(live_token_volumes)
     figures = [or_zero(name).alias(name) for name in ("volume", "additions")]
     return streams.warehouse.table(TOKEN_VOLUMES).read().select(*TOKEN, "issuer", "taxon", *figures)
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.times import LEDGER_EPOCH, parse_hour
 from ledgerloom.settings import RUN_HOUR
-from ledgerloom.sources.schemas import TABLES, ddl
+from ledgerloom.sources.schemas import TABLES
 from ledgerloom.storage.datasets import Dataset
+from ledgerloom.storage.formats import ddl
 
 NOW = parse_hour(RUN_HOUR)
 LEDGER_NOW = NOW - LEDGER_EPOCH

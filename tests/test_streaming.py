@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.catalog import JOBS
 from ledgerloom.offers.currencies import CURRENCIES
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY
+from ledgerloom.settings import SHUFFLE_PARTITIONS
 from ledgerloom.statements import statement
 from ledgerloom.storage.files import Journal
 from ledgerloom.streaming.application import ledger_summaries_stream
 from ledgerloom.streaming.currencies import currency_registry_stream
 from ledgerloom.streaming.ownership import current_owner_stream
 from ledgerloom.streaming.prices import issuer_price_stream, price_summary_stream
-from ledgerloom.streaming.runtime import Pace, Streams
+from ledgerloom.streaming.runtime import LiveSummary, Pace, Streams
 from ledgerloom.summaries.tables import TOKEN_PRICES, TOKEN_SALES, TOKEN_VOLUMES
 from tests.building import LEDGER_NOW, NOW, accept, bid, burn, change, frame, offer, sheet_row
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -86,10 +87,18 @@ def test_a_paced_stream_picks_up_files_that_land_while_it_runs(spark, land, out_
         land(nft_burns=[burn("second")])
 
     with pytest.raises(StreamingQueryException, match="enough"):
-        streams.run([lambda shared: shared.start("burns", shared.source("nft_burns"), apply)])
+        streams.run(lambda shared: LiveSummary("burns", shared.source("nft_burns"), apply))
     assert seen == ["first", "second"]
 
 
+def test_state_is_kept_in_no_more_stores_than_there_are_cores(spark, configure, land, out_dir):
+    configure({SHUFFLE_PARTITIONS: 2000})
+    currency_registry_stream(spark, land(offer_changes=[change(1, offer(currency="USD"))]), out_dir)
+    stores = Path(out_dir, "checkpoints/currencies/state/0").glob("[0-9]*")
+    assert len(list(stores)) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "2000"
+
+
 def test_closing_the_cheapest_offer_raises_the_floor_for_good(spark, land, out_dir):
     cheap = offer(drops=5)
     closing = change(9, cheap, cancel_offer_hash="C")
