@@ -17,8 +17,6 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
-        # On tiny inputs the JVM's optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and off the whole hour, to show that no result depends on it.
         "spark.sql.session.timeZone": "Pacific/Chatham",

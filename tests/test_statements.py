@@ -1,5 +1,8 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ledgerloom.catalog import JOBS
@@ -24,18 +27,43 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "trader_clusters",
 ]
 
+CASES = [
+    *[("sample_dir", name) for name in STATED_JOBS],
+    *[("messy_dir", name) for name in STATED_JOBS],
+    *[("empty_dir", name) for name in JOBS_WITH_AN_EMPTY_CASE],
+]
+
+# In the messy market, groups this small are split, so that both ways of ordering get compared.
+SMALL_GROUP_ROWS = 12
+
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_the_sample_market(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), statement(name), sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected comparisons a few at a time; alone, a small job leaves most cores idle."""
+    splitting = spark.newSession()
+    splitting.conf.set(MAX_GROUP_ROWS, SMALL_GROUP_ROWS)
 
+    def compare(session, name, data_dir):
+        assert_matches_sql(JOBS[name](session, data_dir), statement(name), data_dir)
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_a_messy_market_whose_large_groups_get_split(spark, configure, messy_dir, name):
-    configure({MAX_GROUP_ROWS: 12})
-    assert_matches_sql(JOBS[name](spark, messy_dir), statement(name), messy_dir)
+    selected = [
+        (item.callspec.params["market"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (market, name): pool.submit(
+            compare,
+            splitting if market == "messy_dir" else spark,
+            name,
+            request.getfixturevalue(market),
+        )
+        for market, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS_WITH_AN_EMPTY_CASE)
-def test_on_an_empty_market(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), statement(name), empty_dir)
+@pytest.mark.parametrize(("market", "name"), CASES)
+def test_a_job_returns_what_its_statement_does(comparisons, market, name):
+    comparisons[market, name].result()
