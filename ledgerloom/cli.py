@@ -65,5 +65,5 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
                 type=kind if kind in (int, float) else str,
                 nargs="+" if kind == Sequence[str] else None,
                 default=default,
-                help="default: %(default)s",
+                help=None if default is None else "default: %(default)s",
             )

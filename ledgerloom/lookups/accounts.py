@@ -48,7 +48,8 @@ def account_activity_pages(
 ) -> DataFrame:
     """Store every account's acquisitions and sales for lookup by account."""
     read = Inputs(spark, data_dir).read
-    return _activity(spark, out_dir).store(activity_pages(read("nft_accepts"), read("nft_offers")))
+    pages = activity_pages(read("nft_accepts"), read("nft_offers"))
+    return _activity(spark, out_dir).store(pages, F.col("seq"))
 
 
 def account_holdings_pages(
@@ -56,7 +57,8 @@ def account_holdings_pages(
 ) -> DataFrame:
     """Store every account's tokens, with the time it got them, for lookup by account."""
     read = Inputs(spark, data_dir).read
-    return _holdings(spark, out_dir).store(holdings_pages(read("nft_accepts"), read("nft_offers")))
+    pages = holdings_pages(read("nft_accepts"), read("nft_offers"))
+    return _holdings(spark, out_dir).store(pages, F.col("seq"))
 
 
 def find_activity_page(spark: SparkSession, out_dir: str, account: str, page: int = 1) -> str:

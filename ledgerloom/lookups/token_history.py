@@ -67,7 +67,7 @@ def token_histories(
     """``token_events``, numbered by ``seq`` within each token from the newest."""
     order = [F.desc_nulls_last("event_time"), "action", "account", "is_sell_offer"]
     events = token_events(offers, accepts, cancels, burns)
-    numbered = OrderedGroups(offers, [_TOKEN]).with_windows(events, order, seq=position())
+    numbered = _token_groups(offers, burns).with_windows(events, order, seq=position())
     return numbered.select(_TOKEN, "seq", "action", "account", "is_sell_offer", "event_time")
 
 
@@ -109,7 +109,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
 def token_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every token's offers, accepts, cancels and burns for lookup by token."""
     histories = token_histories(*map(Inputs(spark, data_dir).read, _LEDGER_TABLES))
-    return _histories(spark, out_dir).store(histories)
+    return _histories(spark, out_dir).store(histories, F.col("seq"))
 
 
 def token_history_payload(
@@ -117,7 +117,8 @@ def token_history_payload(
 ) -> DataFrame:
     """Store each token's history as the body that the lookup service returns."""
     histories = token_histories(*map(Inputs(spark, data_dir).read, _LEDGER_TABLES))
-    return join_parts(_bodies(spark, out_dir).store(body_parts(histories)))
+    first_event = F.col("part") * EVENTS_PER_PART
+    return join_parts(_bodies(spark, out_dir).store(body_parts(histories), first_event))
 
 
 def find_token_history(spark: SparkSession, out_dir: str, token: str) -> DataFrame:
@@ -130,6 +131,17 @@ def find_token_payload(spark: SparkSession, out_dir: str, token: str) -> DataFra
     return join_parts(_bodies(spark, out_dir).find(token))
 
 
+def _token_groups(offers: DataFrame, burns: DataFrame) -> OrderedGroups:
+    """Expect two events of an offer, or three for each burn of its token."""
+    counts = (
+        offers.selectExpr(_TOKEN, "1 AS offers", "0 AS burns")
+        .union(burns.selectExpr(_TOKEN, "0", "1"))
+        .groupBy(_TOKEN)
+        .agg(F.expr("double(sum(offers)) * greatest(2, 3 * sum(burns)) AS events"))
+    )
+    return OrderedGroups(counts, [_TOKEN], weight=F.col("events"))
+
+
 def _endings(transactions: DataFrame, action: str, hash_column: str) -> DataFrame:
     return transactions.select(
         F.col(hash_column).alias("hash"),

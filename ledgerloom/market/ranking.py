@@ -30,18 +30,15 @@ def rank_collections(lines: DataFrame, sheet: DataFrame) -> DataFrame:
     """
     x = hour_key_to_seconds()
     roles = F.stack(F.lit(2), x, F.col("line_id"), x + DAY, F.lit(None).cast("bigint"))
-    members = (
-        lines.select("issuer", "market_cap", "project_name", roles.alias("x", "own_line"))
-        .groupBy("x", "issuer")
-        .agg(
-            F.min_by("market_cap", "own_line").alias("market_cap"),
-            F.min_by(F.isnotnull("project_name"), "own_line").alias("is_named"),
-        )
+    appearances = lines.select("issuer", "market_cap", "project_name", roles.alias("x", "own_line"))
+    members = appearances.groupBy("x", "issuer").agg(
+        F.min_by("market_cap", "own_line").alias("market_cap"),
+        F.min_by(F.isnotnull("project_name"), "own_line").alias("is_named"),
     )
     members = flag_matches(members, tracked_issuers(sheet), ["issuer"], "is_tracked")
     members = members.withColumn("is_ranked", F.expr("is_tracked AND is_named IS TRUE"))
 
-    hours = OrderedGroups(lines.select(x.alias("x")), ["x"])
+    hours = OrderedGroups(appearances, ["x"])
     numbered = hours.with_windows(members, ["issuer"], collection_id=position())
     by_cap = [F.desc("market_cap"), "issuer"]
     ranked = hours.with_windows(numbered.where("is_ranked"), by_cap, cap_rank=position())

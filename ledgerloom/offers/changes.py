@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.offers.store import OfferStore
-from ledgerloom.operators.joins import matching, without
+from ledgerloom.operators.joins import lookup, without
 from ledgerloom.operators.picks import latest
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.schemas import OFFER_DETAILS, OFFER_STATE
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 OFFER = ["tx_hash"]
@@ -27,14 +28,15 @@ def merge_changes(offers: DataFrame, changes: DataFrame) -> DataFrame:
 
     Columns that the feed lacks are taken together from one of the replaced rows.
     """
+    newest = materialize(_latest_state(changes))
     details = (
-        matching(offers, changes, OFFER)
+        lookup(offers, newest.select(*OFFER), OFFER, "semi")
         .groupBy(*OFFER)
         .agg(F.max(F.struct(*OFFER_DETAILS)).alias("details"), F.lit("updated").alias("outcome"))
     )
-    changed = _latest_state(changes).join(details, OFFER, "left")
+    changed = newest.join(details, OFFER, "left")
     outcome = F.coalesce("outcome", F.lit("inserted")).alias("outcome")
-    kept = without(offers, changes, OFFER).withColumn("outcome", F.lit("kept"))
+    kept = lookup(offers, newest.select(*OFFER), OFFER, "anti").withColumn("outcome", F.lit("kept"))
     return kept.unionByName(changed.select(*OFFER_STATE, "details.*", outcome))
 
 

@@ -74,21 +74,21 @@ class OrderedGroups:
     """The groups of a key, measured once so that the oversized ones can be sliced.
 
     ``census`` has the key columns and about as many rows per key as the frames that will be
-    ordered. It may be a cheaper stand-in for them, such as a raw table, because it decides only
-    how the work is split and never the result.
+    ordered; with a ``weight``, each of its rows stands for that many. It may be a cheap stand-in
+    such as a raw table, because it decides only how the work is split and never the result.
     """
 
-    def __init__(self, census: DataFrame, keys: Sequence[str]):
+    def __init__(self, census: DataFrame, keys: Sequence[str], weight: Column | int = 1):
         self.keys = list(keys)
         self._measured_keys = list(keys)
         spark = census.sparkSession
         limit = max_group_rows(spark)
-        oversized = census.groupBy(*keys).count().where(F.col("count") > limit)
-        self._hot_keys = None
-        if not oversized.isEmpty():
-            self._hot_keys = materialize(oversized.withColumnRenamed("count", "group_rows"))
-            slices = math.ceil(self._hot_keys.agg(F.sum("group_rows")).first()[0] / limit)
-            self._slices = min(max(slices, spark.sparkContext.defaultParallelism), MAX_SLICES)
+        sizes = census.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("group_rows"))
+        oversized = sizes.where(F.col("group_rows") > limit)
+        hot_rows = oversized.agg(or_zero(F.sum("group_rows"))).first()[0]
+        self._hot_keys = materialize(oversized) if hot_rows else None
+        slices = max(math.ceil(hot_rows / limit), spark.sparkContext.defaultParallelism)
+        self._slices = min(slices, MAX_SLICES)
 
     def subdivided(self, *more_keys: str) -> "OrderedGroups":
         """The groups of a longer key. Only parts of oversized groups can be oversized."""

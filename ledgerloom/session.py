@@ -33,7 +33,9 @@ def build_session(
 def apply_defaults(spark: SparkSession) -> None:
     """Give a session, once, the run-time settings that the jobs expect. Its own choices stay."""
     defaults = {
-        # Split a hot key even if the join that follows then has to shuffle again.
+        # Split a hot key in a join early, even if what follows then has to shuffle again.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
         # List folders with one task per core instead of one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": (

@@ -6,6 +6,7 @@ readers see the old state or the new one, and a job that stops midway leaves the
 """
 
 import uuid
+import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import parse_hour
-from ledgerloom.settings import lookup_shards
+from ledgerloom.settings import lookup_shards, max_group_rows
 from ledgerloom.storage.files import Journal, Location
 from ledgerloom.storage.formats import PARQUET, Format, ddl
 
@@ -107,6 +108,14 @@ class Dataset:
         reader = reader.schema(ddl({**columns, VERSION: "string"})).option("basePath", self.path)
         return reader.load(paths).selectExpr(*[f"`{name}`" for name in columns])
 
+    def _find(self, state: Manifest, folders: Sequence[str], key: str, value: str) -> DataFrame:
+        """One key's rows in folders laid out by ``_into_shards``. No other shard is even listed."""
+        shard = zlib.crc32(value.encode()) % state.marks["shards"]
+        root = Location(self.spark, self.path)
+        names = [f"{folder}/{SHARD}={shard}" for folder in folders]
+        rows = self._scan([name for name in names if root.child(name).exists()], state.columns)
+        return rows.where(F.col(key) == value).drop(SHARD)
+
     def _write(
         self, state: Manifest, rows: DataFrame, partition_by: Sequence[str] = (), leaf: str = ""
     ) -> str:
@@ -168,7 +177,9 @@ class HourlyDataset(Dataset):
 
     def find(self, hour: str, key: str, value: str) -> DataFrame:
         """The rows of one hour and key; none if either is unknown."""
-        return _from_shard(self.read_hours(hour, hour), key, value, self.manifest().marks["shards"])
+        state = self._committed()
+        of_hour = [name for name in state.patches if _hour_of(name) == hour]
+        return self._find(state, of_hour, key, value)
 
     def replaced_hours(self) -> list[str]:
         """The hours that were written one by one, in order."""
@@ -194,16 +205,20 @@ class LookupDataset(Dataset):
         super().__init__(spark, path)
         self._key = key
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Replace the content and return it as stored."""
+    def store(self, rows: DataFrame, position: Column) -> DataFrame:
+        """Replace the content and return it as stored.
+
+        ``position`` counts through the items of a key; a hot key is cut into files along it.
+        """
         shards = lookup_shards(self.spark)
-        stored = self.replace(_into_shards(rows, self._key, shards), [SHARD], {"shards": shards})
-        return stored.drop(SHARD)
+        piece = F.floor(position / max_group_rows(self.spark))
+        sharded = _into_shards(rows, self._key, shards, piece)
+        return self.replace(sharded, [SHARD], {"shards": shards}).drop(SHARD)
 
     def find(self, value: str) -> DataFrame:
         """The rows of one key; none if it is unknown."""
         state = self._committed()
-        return _from_shard(self._rows(state), self._key, value, state.marks["shards"])
+        return self._find(state, [state.base], self._key, value)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -212,24 +227,16 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def _into_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
+def _into_shards(rows: DataFrame, key: str, shards: int, piece: Column | int = 0) -> DataFrame:
     """Cluster rows for a write partitioned by ``shard``, a hash of the key.
 
-    A folder per key would mean millions of tiny files. Rebalancing lets Spark split the shard of
-    a hot key over many tasks; the spare partitions keep other shards from landing in the same one.
+    A folder per key would mean millions of tiny files. Each ``piece`` of a shard gets a task of
+    its own, with spare partitions against collisions, and Spark splits those that are too large.
     """
-    sharded = rows.withColumn(SHARD, _shard_of(F.col(key), shards))
-    return sharded.hint("rebalance", shards * 8, SHARD).sortWithinPartitions(SHARD, key)
-
-
-def _from_shard(rows: DataFrame, key: str, value: str, shards: int) -> DataFrame:
-    """The rows of one key among those that ``_into_shards`` laid out."""
-    in_shard = F.col(SHARD) == _shard_of(F.lit(value), shards)
-    return rows.where(in_shard & (F.col(key) == value)).drop(SHARD)
-
-
-def _shard_of(key: Column, shards: int) -> Column:
-    return F.pmod(F.hash(key), F.lit(shards))
+    shard = F.crc32(F.col(key).cast("binary")) % shards
+    sharded = rows.withColumns({SHARD: shard, "piece": F.lit(piece)})
+    balanced = sharded.hint("rebalance", shards * 8, SHARD, "piece")
+    return balanced.drop("piece").sortWithinPartitions(SHARD, key)
 
 
 def _version_prefix(number: int) -> str:

@@ -6,16 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
-from ledgerloom.lookups.token_history import token_events
+from ledgerloom.lookups.token_history import token_events, token_histories
 from ledgerloom.market.price_files import find_price_files
 from ledgerloom.market.prices import issuer_prices
 from ledgerloom.market.token_lists import find_issuer_tokens, issuer_holdings, pages_of_hour
 from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.session import apply_defaults
-from ledgerloom.settings import RUN_HOUR
+from ledgerloom.settings import LOOKUP_SHARDS, MAX_GROUP_ROWS, RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import good_answers
-from tests.building import frame
+from tests.building import burn, frame, offer
 
 LEDGER = ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")
 
@@ -55,14 +55,17 @@ def test_social_sums_never_read_the_text_of_posts(spark, sample_dir, plan_of):
     assert "post_text" not in plan_of(JOBS["handle_social_rolling"](spark, sample_dir))
 
 
-def test_point_lookups_reach_the_scan(spark, sample_dir, warehouse, plan_of):
+def test_point_lookups_reach_the_scan(spark, configure, sample_dir, warehouse, plan_of):
     assert "EqualTo(issuer,rA)" in plan_of(find_issuer_tokens(spark, sample_dir, "rA", RUN_HOUR))
     files = find_price_files(spark, sample_dir, "rA", RUN_HOUR, "tokens")
     assert "StringStartsWith(object_key" in plan_of(files)
 
     stored = warehouse.lookup("things", "k")
-    stored.store(frame(spark, "k string", [("a",), ("b",)]))
-    assert re.search(r"PartitionFilters: .*\(shard#\d+ = \d+\)", plan_of(stored.find("a")))
+    configure({LOOKUP_SHARDS: 5})
+    everything = stored.store(frame(spark, "k string", [(f"é{n}",) for n in range(50)]), F.lit(1))
+    found = stored.find("é7")
+    assert found.collect() == [("é7",)]
+    assert (len(found.inputFiles()), len(everything.inputFiles())) == (1, 5)
 
 
 def test_a_body_is_parsed_once_however_often_it_is_used(inputs, plan_of):
@@ -76,6 +79,17 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, sample_dir)))
 
 
+def test_a_token_that_its_burns_make_large_is_ordered_in_slices(spark, configure, land, plan_of):
+    configure({MAX_GROUP_ROWS: 100})
+    data_dir = land(
+        nft_offers=[offer(ledger_date=str(n)) for n in range(20)],
+        nft_burns=[burn("T", f"B{n}", date=n) for n in range(20)],
+    )
+    history = token_histories(*map(Inputs(spark, data_dir).read, LEDGER))
+    assert "slice_id" in plan_of(history)
+    assert sorted(row.seq for row in history.collect()) == list(range(1, 801))
+
+
 def test_no_join_depends_on_a_broadcast_or_pairs_all_rows(inputs, plan_of, without_broadcasts):
     plan = plan_of(token_events(*map(inputs.read, LEDGER)))
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
