@@ -122,6 +122,7 @@ class OrderedGroups:
         sliced = materialize(
             rows.repartitionByRange(self._slices, *self.keys, *order, "row_id")
             .withColumn("slice_id", F.spark_partition_id())
+            .repartitionById(self._slices, "slice_id")
             .withColumn("place_in_slice", F.row_number().over(one_slice))
             .withColumns({name: window.within(one_slice) for name, window in windows.items()})
         )

@@ -57,10 +57,8 @@ class Warehouse:
     def report(self, name: str, rows: DataFrame) -> None:
         """Store rows that someone should look at, and log a warning if there are any."""
         findings = self.findings(name)
-        findings.replace(rows)
-        [folder] = findings.folders()
-        if Location(self.spark, folder).size():
-            log.warning("found %s: see %s", name.replace("_", " "), folder)
+        if not findings.replace(rows).isEmpty():
+            log.warning("found %s: see %s", name.replace("_", " "), *findings.folders())
 
     def publish_with_history(
         self,

@@ -3,9 +3,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from ledgerloom.plans.stages import StageError
 from ledgerloom.session import build_session
+from ledgerloom.storage.files import Journal
 from ledgerloom.storage.warehouse import Warehouse
 from tests.building import write_tables
 from tests.messy_market import messy_tables
@@ -76,3 +79,30 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def warehouse(spark, out_dir) -> Warehouse:
     return Warehouse(spark, out_dir)
+
+
+@pytest.fixture
+def despite_stops(monkeypatch):
+    """Repeat a job until it ends, stopping it once after a commit to each of its outputs."""
+
+    def run(job):
+        stopped_after, commit = set(), Journal.add
+
+        def commit_then_stop(journal, number, note):
+            commit(journal, number, note)
+            if journal.path not in stopped_after:
+                stopped_after.add(journal.path)
+                raise OSError("power cut")
+
+        monkeypatch.setattr(Journal, "add", commit_then_stop)
+        while True:
+            stops = len(stopped_after)
+            try:
+                result = job()
+            except (OSError, StageError, StreamingQueryException):
+                assert len(stopped_after) > stops
+            else:
+                assert stopped_after
+                return result
+
+    return run

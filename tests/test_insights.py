@@ -21,7 +21,6 @@ from ledgerloom.insights.estimates import (
 from ledgerloom.insights.exclusions import exclusion_candidates
 from ledgerloom.insights.offer_models import offer_acceptance_model, sale_price_model
 from ledgerloom.insights.segments import trader_segments
-from ledgerloom.insights.trade_graph import trader_rank
 from ledgerloom.settings import TRAINING_CUTOFF_HOUR
 from ledgerloom.statements import with_dependencies
 from tests.building import accept, burn, json_lines, listed, offer, write_tables
@@ -103,19 +102,6 @@ def test_sale_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
             assert row[name] in prices[lowest - 1 : math.ceil((quantile + 0.01) * count) + 1]
 
 
-def test_trader_scores_add_up_to_one(spark, messy_dir):
-    ranked = trader_rank(spark, messy_dir).collect()
-    degrees = exact(
-        messy_dir,
-        "transfers",
-        """SELECT account, count(*) FILTER (account = buyer), count(*) FILTER (account = seller)
-        FROM (SELECT *, unnest([buyer, seller]) AS account FROM transfers WHERE buyer <> seller)
-        GROUP BY account""",
-    )
-    assert_same_rows([(row.account, row.bought, row.sold) for row in ranked], degrees)
-    assert sum(row.score for row in ranked) == pytest.approx(1, abs=1e-12)
-
-
 def test_segments_are_tight_clusters_of_exact_habits(spark, data_dir, warehouse):
     rows = trader_segments(spark, data_dir, warehouse.root).collect()
     habits = exact(

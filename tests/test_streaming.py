@@ -11,7 +11,6 @@ from ledgerloom.offers.currencies import CURRENCIES
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY
 from ledgerloom.settings import SHUFFLE_PARTITIONS
 from ledgerloom.statements import statement
-from ledgerloom.storage.files import Journal
 from ledgerloom.streaming.application import ledger_summaries_stream
 from ledgerloom.streaming.currencies import currency_registry_stream
 from ledgerloom.streaming.ownership import current_owner_stream
@@ -38,31 +37,14 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_shuffled_arrivals_and_a_stop_after_every_commit(spark, land, out_dir, monkeypatch, name):
+def test_shuffled_arrivals_and_a_stop_after_every_commit(spark, land, out_dir, despite_stops, name):
     tables, random = messy_tables(seed=2), Random(name)
     feeds = {feed: random.sample(tables[feed], len(tables[feed])) for feed in FEEDS[name]}
     data_dir = land(**{**tables, **{feed: rows[::2] for feed, rows in feeds.items()}})
     JOBS[name](spark, data_dir, out_dir)
     land(**{feed: rows[1::2] for feed, rows in feeds.items()})
 
-    stopped_after, commit = set(), Journal.add
-
-    def commit_then_stop(journal, number, note):
-        commit(journal, number, note)
-        if journal.path not in stopped_after:
-            stopped_after.add(journal.path)
-            raise OSError("power cut")
-
-    monkeypatch.setattr(Journal, "add", commit_then_stop)
-    result = None
-    while result is None:
-        stops = len(stopped_after)
-        try:
-            result = JOBS[name](spark, data_dir, out_dir)
-        except StreamingQueryException:
-            assert len(stopped_after) > stops
-
-    assert stopped_after
+    result = despite_stops(lambda: JOBS[name](spark, data_dir, out_dir))
     assert not spark.streams.active
     assert_matches_sql(result, statement(name), data_dir)
 

@@ -17,6 +17,7 @@ from ledgerloom.ownership.activity import (
 )
 from ledgerloom.settings import INPUT_PATH
 from ledgerloom.sources.inputs import Inputs, SchemaError
+from ledgerloom.statements import statement
 from ledgerloom.summaries.burns import burn_flag_backfill
 from ledgerloom.summaries.prices import token_price_backfill
 from ledgerloom.summaries.tables import TOKEN_PRICES, TOKEN_VOLUMES
@@ -32,7 +33,7 @@ from tests.building import (
     response,
     write_tables,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def quote(key, price, **values):
@@ -78,6 +79,24 @@ def test_a_repair_fills_nulls_of_one_column_once(spark, messy_dir, warehouse, na
     assert_same_rows(warehouse.dataset("offers").read().collect(), stored.collect())
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "price_summary_upsert",
+        "burn_flag_backfill",
+        "currency_price_refresh",
+        "current_owner_catchup",
+        "offer_details_load",
+        "project_price_run",
+    ],
+)
+def test_a_job_that_was_stopped_can_simply_be_repeated(
+    spark, messy_dir, out_dir, despite_stops, name
+):
+    result = despite_stops(lambda: JOBS[name](spark, messy_dir, out_dir))
+    assert_matches_sql(result, statement(name), messy_dir)
+
+
 def test_conversions_build_on_each_other_and_report_missing_quotes(spark, land, warehouse):
     issued = {"xrp_amount": None, "currency": "USD"}
     data_dir = land(
