@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.offers import offer_time
 from ledgerloom.functions.text import unbroken_base64
 from ledgerloom.functions.times import ledger_time
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.operators.ordered import OrderedGroups, position
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.datasets import LookupDataset
@@ -20,15 +20,8 @@ _TOKEN = "nft_token_id"
 _LEDGER_TABLES = ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")
 
 
-def token_events(
-    offers: DataFrame, accepts: DataFrame, cancels: DataFrame, burns: DataFrame
-) -> DataFrame:
-    """The events of every token with offers, in no order.
-
-    Each distinct offer gives its creation and, where the ledger has them, its accept and its
-    cancel. The history is told once per offer and burn: a burn shows beside every offer of its
-    token, and a second burn repeats that offer's events.
-    """
+def offer_events(offers: DataFrame, accepts: DataFrame, cancels: DataFrame) -> DataFrame:
+    """The creation of each distinct offer and, where the ledger has them, its accept and cancel."""
     hashes = ["accept_offer_hash", "cancel_offer_hash"]
     made = offers.select(_TOKEN, "account", "is_sell_offer", "ledger_date", *hashes).distinct()
     created = made.select(
@@ -47,12 +40,21 @@ def token_events(
         _endings(cancels, "CANCEL_OFFER", "cancel_hash")
     )
     ended = lookup(links, endings.distinct(), ["hash", "action"], "inner").drop("hash")
+    return created.unionByName(ended, allowMissingColumns=True)
+
+
+def with_burns(events: DataFrame, burns: DataFrame, once: bool) -> DataFrame:
+    """``offer_events`` and the burns of their tokens.
 
-    burned = burns.select(
-        _TOKEN, F.col("account").alias("burner"), ledger_time().alias("burned_at")
-    ).distinct()
-    events = lookup(created.unionByName(ended, allowMissingColumns=True), burned, [_TOKEN])
-    return events.selectExpr(
+    The lookup service tells a history once per offer and burn: a burn shows beside every offer
+    of its token, and a second burn repeats that offer's events. With ``once``, nothing repeats.
+    """
+    burned = burns.select(_TOKEN, "account", ledger_time().alias("event_time")).distinct()
+    if once:
+        own_rows = matching(burned, events, [_TOKEN]).withColumn("action", F.lit("TOKEN_BURN"))
+        return events.unionByName(own_rows, allowMissingColumns=True)
+    paired = lookup(events, burned.toDF(_TOKEN, "burner", "burned_at"), [_TOKEN])
+    return paired.selectExpr(
         _TOKEN,
         """stack(2,
             action, account, is_sell_offer, event_time,
@@ -62,11 +64,15 @@ def token_events(
 
 
 def token_histories(
-    offers: DataFrame, accepts: DataFrame, cancels: DataFrame, burns: DataFrame
+    offers: DataFrame,
+    accepts: DataFrame,
+    cancels: DataFrame,
+    burns: DataFrame,
+    burns_once: bool = False,
 ) -> DataFrame:
-    """``token_events``, numbered by ``seq`` within each token from the newest."""
+    """The events of every token with offers, numbered by ``seq`` from the newest."""
     order = [F.desc_nulls_last("event_time"), "action", "account", "is_sell_offer"]
-    events = token_events(offers, accepts, cancels, burns)
+    events = with_burns(offer_events(offers, accepts, cancels), burns, burns_once)
     numbered = _token_groups(offers, burns).with_windows(events, order, seq=position())
     return numbered.select(_TOKEN, "seq", "action", "account", "is_sell_offer", "event_time")
 
@@ -106,9 +112,14 @@ def join_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-def token_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every token's offers, accepts, cancels and burns for lookup by token."""
-    histories = token_histories(*map(Inputs(spark, data_dir).read, _LEDGER_TABLES))
+def token_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, burns_once: bool = False
+) -> DataFrame:
+    """Store every token's offers, accepts, cancels and burns for lookup by token.
+
+    A burn is listed beside each of its token's offers, unless ``burns_once`` is set.
+    """
+    histories = token_histories(*map(Inputs(spark, data_dir).read, _LEDGER_TABLES), burns_once)
     return _histories(spark, out_dir).store(histories, F.col("seq"))
 
 

@@ -91,19 +91,18 @@ class KeyedTable(Dataset):
         patches = self._patches(state)
         if set(on) <= set(self.keys):
             newest = self._fold(state, narrow(patches))
-            return self._unpatched(narrow(base), newest).unionByName(_present(newest))
+            return self._without(narrow(base), newest).unionByName(_present(newest))
         # Other columns can change, so a row may be displaced by one that no longer matches.
         newest = self._fold(state, patches)
-        return self._unpatched(narrow(base), patches).unionByName(narrow(_present(newest)))
+        return self._without(narrow(base), patches).unionByName(narrow(_present(newest)))
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""
         return self.rows_for(rows).unionByName(rows, allowMissingColumns=True)
 
-    def missing(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The given rows that match no stored one in the key, or in the columns ``on``."""
-        on = on or self.keys
-        return lookup(rows, self.rows_for(rows, on).select(*on), on, "anti", nulls_match=True)
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The given rows whose key the table lacks."""
+        return self._without(rows, self.rows_for(rows))
 
     def reset(self, rows: DataFrame | None, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Start over with the given rows, or with none."""
@@ -172,7 +171,7 @@ class KeyedTable(Dataset):
         if not state.patches:
             return base
         patches = self._patches(state)
-        return self._unpatched(base, patches).unionByName(_present(self._fold(state, patches)))
+        return self._without(base, patches).unionByName(_present(self._fold(state, patches)))
 
     def _patches(self, state: Manifest) -> DataFrame:
         return self._scan(state.patches, {**self._patch_columns, VERSION: "string"})
@@ -181,8 +180,8 @@ class KeyedTable(Dataset):
         newest = latest(patches, self.keys, by=VERSION) if len(state.patches) > 1 else patches
         return newest.drop(VERSION)
 
-    def _unpatched(self, base: DataFrame, patches: DataFrame) -> DataFrame:
-        return lookup(base, patches.select(*self.keys), self.keys, "anti", nulls_match=True)
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return lookup(rows, others.select(*self.keys), self.keys, "anti", nulls_match=True)
 
     def _compact(self, state: Manifest) -> None:
         """Fold the patches into one, or into the base once they are a fair share of it."""

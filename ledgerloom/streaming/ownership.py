@@ -36,15 +36,15 @@ def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
 
 
 def live_owners(streams: Streams) -> LiveSummary:
-    """Log each accept of a stored offer once, and keep the current owners."""
-    log = streams.warehouse.table(OWNER_ACTIVITY)
+    """Log each accept of a stored offer, and keep the current owners.
+
+    The log is keyed by accept, so one that comes again, or that a catch-up has logged, counts once.
+    """
 
     def apply(accepts: DataFrame, _batch_id: int) -> None:
         hashes = accepts.select(F.col("accept_hash").alias("accept_offer_hash"))
         taken = matching(streams.inputs.read("nft_offers"), hashes, ["accept_offer_hash"])
-        as_logged = accepts.withColumn("accept_offer_tx_hash", F.col("accept_hash"))
-        unlogged = log.missing(as_logged, ["accept_offer_tx_hash"])
-        record_activity(streams.warehouse, activities(transfers(unlogged, taken)))
+        record_activity(streams.warehouse, activities(transfers(accepts, taken)))
 
     accepts = streams.source("nft_accepts").select("accept_hash", "account", "ledger_date")
     return LiveSummary("owners", accepts, apply)

@@ -30,7 +30,7 @@ from ledgerloom.market.prices import (
 from ledgerloom.market.token_lists import find_issuer_tokens
 from ledgerloom.settings import LAST_ARCHIVED_HOUR, LOOKUP_SHARDS, RUN_HOUR
 from ledgerloom.statements import statement
-from tests.building import LEDGER_NOW, NOW, accept, offer, sheet_row
+from tests.building import LEDGER_NOW, NOW, accept, burn, offer, sheet_row
 from tests.comparing import connect
 
 
@@ -74,6 +74,19 @@ def test_histories_are_found_by_token_and_can_be_encoded_in_many_parts(
     assert find_token_history(spark, out_dir, "absent").isEmpty()
 
 
+@pytest.mark.parametrize(("burns_once", "offers", "burns"), [(False, 6, 6), (True, 3, 2)])
+def test_burns_repeat_beside_every_offer_unless_told_not_to(spark, land, burns_once, offers, burns):
+    data_dir = land(
+        nft_offers=[offer(account=name) for name in ("ann", "bo", "cy")],
+        nft_burns=[burn("T", "B1", date=1), burn("T", "B2", date=2), burn("never offered", "B3")],
+    )
+    history = token_history(spark, data_dir, burns_once=burns_once).collect()
+    assert [row.action for row in sorted(history)] == [
+        *["CREATE_OFFER"] * offers,
+        *["TOKEN_BURN"] * burns,
+    ]
+
+
 def test_account_pages_hold_ten_items_newest_first(spark, land, out_dir):
     data_dir = land(
         nft_offers=[offer(f"T{n}", accept_offer_hash=f"A{n}") for n in range(11)],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
-from ledgerloom.lookups.token_history import token_events, token_histories
+from ledgerloom.lookups.token_history import token_histories
 from ledgerloom.market.price_files import find_price_files
 from ledgerloom.market.prices import issuer_prices
 from ledgerloom.market.token_lists import find_issuer_tokens, issuer_holdings, pages_of_hour
@@ -91,7 +91,7 @@ def test_a_token_that_its_burns_make_large_is_ordered_in_slices(spark, configure
 
 
 def test_no_join_depends_on_a_broadcast_or_pairs_all_rows(inputs, plan_of, without_broadcasts):
-    plan = plan_of(token_events(*map(inputs.read, LEDGER)))
+    plan = plan_of(token_histories(*map(inputs.read, LEDGER)))
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
 
 

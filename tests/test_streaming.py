@@ -115,6 +115,12 @@ def test_a_late_accept_is_logged_once_and_displaces_nobody(spark, land, warehous
     )
 
 
+def test_accepts_that_a_catch_up_has_logged_still_give_an_owner(spark, land, out_dir):
+    data_dir = land(nft_offers=[offer(accept_offer_hash="A")], nft_accepts=[accept("A", "ann")])
+    JOBS["owner_activity_catchup"](spark, data_dir, out_dir)
+    assert current_owner_stream(spark, data_dir, out_dir).collect() == [("T", "ann", NOW, "A", 1)]
+
+
 def test_later_uses_of_a_currency_keep_its_refreshed_price(spark, land, warehouse):
     data_dir = land(offer_changes=[change(5, offer(currency="USD", amount_issuer="rX"))])
     currency_registry_stream(spark, data_dir, warehouse.root)
