@@ -31,7 +31,7 @@ def clipped(value: Column, bound: float) -> Column:
 
 def classifier() -> LogisticRegression:
     """The estimator for yes-or-no questions."""
-    return LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=50, tol=1e-5)
+    return LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=50, tol=1e-4)
 
 
 def fit_and_reload(

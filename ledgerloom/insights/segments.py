@@ -42,7 +42,7 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     points = materialize(habits.groupBy(*HABITS).count().sortWithinPartitions(*HABITS))
     if points.count() < 2:
         return habits.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-3, weightCol="count")
+    k_means = KMeans(k=segments, seed=SEED, maxIter=50, tol=1e-2, weightCol="count")
     model = k_means.fit(points.withColumn("features", point))
     labelled = model.transform(habits.withColumn("features", point))
     return labelled.select(*habits.columns, F.col("prediction").alias("segment"))

@@ -35,17 +35,24 @@ def volume_by_grain(offers: DataFrame, burns: DataFrame) -> DataFrame:
     ``grain`` tells a total from a group whose issuer or taxon is null in the data.
     """
     traded = unburned(offers.where(is_accepted()), burns).withColumn("drops", exact_drops())
-    figures = [
-        or_zero(F.try_sum("drops")).cast(MONEY).alias("volume"),
-        F.count_distinct("accept_offer_hash").alias("accepts"),
-        F.count_distinct("nft_token_id").alias("tokens"),
-    ]
-    grain = F.when(F.grouping("taxon") == 0, "project").otherwise("issuer").alias("grain")
-    parts = traded.groupingSets([PROJECT, ["issuer"]], *PROJECT).agg(grain, *figures)
-    # A grouping set gives no row for no input, but the market's row must always be there.
-    market = traded.agg(F.lit("market").alias("grain"), *figures)
-    return parts.unionByName(market, allowMissingColumns=True).select(
-        "grain", *PROJECT, "volume", "accepts", "tokens"
+    grain = (
+        F.when(F.grouping("taxon") == 0, "project")
+        .when(F.grouping("issuer") == 0, "issuer")
+        .otherwise("market")
+    )
+    # A roll-up of nothing has no rows. A blank row, which counts for nothing, keeps the market's.
+    blank = offers.sparkSession.sql("SELECT NULL AS drops")
+    return (
+        traded.unionByName(blank, allowMissingColumns=True)
+        .rollup(*PROJECT)
+        .agg(
+            grain.alias("grain"),
+            or_zero(F.try_sum("drops")).cast(MONEY).alias("volume"),
+            F.count_distinct("accept_offer_hash").alias("accepts"),
+            F.count_distinct("nft_token_id").alias("tokens"),
+        )
+        .where("tokens > 0 OR grain = 'market'")
+        .select("grain", *PROJECT, "volume", "accepts", "tokens")
     )
 
 
