@@ -1,8 +1,8 @@
 """Analytics for an NFT marketplace ledger, as Spark batch and streaming jobs.
 
-Every module has two layers. Transformations take and return DataFrames and touch no files of
-their own. Jobs take ``(spark, data_dir, ...)``, read the input tables under ``data_dir``, store
-what they publish under ``out_dir`` and return their result as a DataFrame.
+Every module has two layers. Transformations take and return DataFrames and publish nothing.
+Jobs take ``(spark, data_dir, ...)``, read the input tables under ``data_dir``, store what they
+publish under ``out_dir`` and return their result as a DataFrame.
 """
 
 __version__ = "0.1.0"

@@ -11,7 +11,7 @@ from ledgerloom.functions.offers import is_accepted, is_open, offer_time, price_
 from ledgerloom.insights.learning import (
     classifier,
     feature_array,
-    fit_and_reload,
+    fit_and_save,
     ranking_quality,
     with_probability,
 )
@@ -108,7 +108,7 @@ def exclusion_candidates(
     excluded = inputs.listed("excluded_offers", "offer_index")
     evidence = materialize(open_offer_evidence(*ledger, excluded))
 
-    model = fit_and_reload(warehouse, "exclusions", classifier(), evidence)
+    model = fit_and_save(warehouse, "exclusions", classifier(), evidence)
     scored = with_probability(model, evidence)
     proposed = proposals(scored, model.coefficients.toArray().tolist(), min_lift)
     written, _ = together(

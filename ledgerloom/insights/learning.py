@@ -34,10 +34,10 @@ def classifier() -> LogisticRegression:
     return LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, maxIter=50, tol=1e-4)
 
 
-def fit_and_reload(
+def fit_and_save(
     warehouse: Warehouse, name: str, estimator: Estimator, examples: DataFrame
 ) -> Model:
-    """Fit to ``inputs`` and ``label``, save the model as the newest ``name`` and load it back.
+    """Fit to ``inputs`` and ``label``, save the model as the newest ``name`` and return it.
 
     One blank example each with label 0 and 1 serves as a weak prior, which keeps the fit defined
     when there are no examples or all have the same label.
@@ -55,13 +55,15 @@ def fit_and_reload(
     model.save(f"{folder}/{version}")
     journal = Journal(spark, f"{folder}/_manifests")
     journal.add(journal.latest()[0] + 1, {"base": version, "inputs": names})
-    return load_model(warehouse, name, type(model))
+    return model
 
 
 def load_model(warehouse: Warehouse, name: str, kind: type[Model]) -> Model:
     """The newest saved model of that name."""
     folder = f"{warehouse.root}/models/{name}"
     _, manifest = Journal(warehouse.spark, f"{folder}/_manifests").latest()
+    if not manifest:
+        raise FileNotFoundError(f"no model has been saved at {folder}")
     return kind.load(f"{folder}/{manifest['base']}")
 
 

@@ -1,10 +1,12 @@
 """Models of whether an offer will be accepted, and of what a token will sell for.
 
 Both learn from the offers made before a cutoff and are evaluated on those made later. Nothing that
-happened to a later offer reaches the model or its inputs.
+happened to a later offer reaches the model or its inputs. With ``reuse_model`` they learn nothing
+and apply what an earlier run saved.
 """
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from ledgerloom.insights.learning import (
     classifier,
     clipped,
     feature_array,
-    fit_and_reload,
+    fit_and_save,
     linear_score,
+    load_model,
     ranking_quality,
     with_probability,
 )
@@ -99,15 +102,18 @@ def offer_acceptance_model(
     data_dir: str,
     out_dir: str | None = None,
     cutoff: str = TRAINING_CUTOFF_HOUR,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn which offers get accepted rather than cancelled, and score those from ``cutoff`` on."""
     warehouse = Warehouse(spark, out_dir)
     offers = Inputs(spark, data_dir).read("nft_offers")
-    levelled = _with_learnt_levels(warehouse, "offer_price_levels", offers, cutoff)
+    levelled = _with_learnt_levels(warehouse, "offer_price_levels", offers, cutoff, reuse_model)
     examples = materialize(levelled.select("tx_hash", "is_early", "label", acceptance_inputs()))
 
-    training = examples.where("is_early AND label IS NOT NULL")
-    model = fit_and_reload(warehouse, "offer_acceptance", classifier(), training)
+    if not reuse_model:
+        training = examples.where("is_early AND label IS NOT NULL")
+        fit_and_save(warehouse, "offer_acceptance", classifier(), training)
+    model = load_model(warehouse, "offer_acceptance", LogisticRegressionModel)
     scored = with_probability(model, examples.where("NOT is_early"))
     warehouse.findings("offer_acceptance_quality").replace(ranking_quality(scored))
     return scored.select("tx_hash", "label", "probability")
@@ -118,19 +124,22 @@ def sale_price_model(
     data_dir: str,
     out_dir: str | None = None,
     cutoff: str = TRAINING_CUTOFF_HOUR,
+    reuse_model: bool = False,
 ) -> DataFrame:
     """Learn what tokens sell for, and estimate the sales offered from ``cutoff`` on, in drops."""
     warehouse = Warehouse(spark, out_dir)
     sold = Inputs(spark, data_dir).read("nft_offers").where(is_accepted() & (price_drops() > 0))
-    levelled = _with_learnt_levels(warehouse, "sale_price_levels", sold, cutoff)
+    levelled = _with_learnt_levels(warehouse, "sale_price_levels", sold, cutoff, reuse_model)
     surprise = clipped(F.col("log_price") - F.col("token_level"), MAX_LOG_GAP).alias("label")
     examples = materialize(
         levelled.select("tx_hash", "is_early", "price", "token_level", surprise, price_inputs())
     )
 
     training = examples.where("is_early")
-    estimator = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
-    model = fit_and_reload(warehouse, "sale_price", estimator, training)
+    if not reuse_model:
+        estimator = LinearRegression(regParam=RIDGE_PENALTY, solver="normal")
+        fit_and_save(warehouse, "sale_price", estimator, training)
+    model = load_model(warehouse, "sale_price", LinearRegressionModel)
     estimate = F.exp(F.col("token_level") + clipped(linear_score(model), MAX_LOG_GAP))
     predicted = examples.where("NOT is_early").select(
         "tx_hash", "price", estimate.alias("predicted_price")
@@ -140,9 +149,11 @@ def sale_price_model(
 
 
 def _with_learnt_levels(
-    warehouse: Warehouse, name: str, offers: DataFrame, cutoff: str
+    warehouse: Warehouse, name: str, offers: DataFrame, cutoff: str, reuse: bool
 ) -> DataFrame:
     """``distinct_offers`` with the price levels of the early ones, which are stored as ``name``."""
     distinct = materialize(distinct_offers(offers, parse_hour(cutoff)))
-    statistics = warehouse.dataset(name).replace(price_statistics(distinct.where("is_early")))
-    return with_price_levels(distinct, statistics, is_counted=F.col("is_early"))
+    statistics = warehouse.dataset(name)
+    if not reuse:
+        statistics.replace(price_statistics(distinct.where("is_early")))
+    return with_price_levels(distinct, statistics.read(), is_counted=F.col("is_early"))

@@ -107,9 +107,10 @@ class OrderedGroups:
 
         # The stored row id lets a run of equal rows be cut too, and is the same on every retry.
         sized = lookup(rows, self._hot_keys, self._measured_keys, nulls_match=True)
-        sized = materialize(sized.withColumn("row_id", F.monotonically_increasing_id()))
-        small = sized.where(F.isnull("group_rows")).withColumns(plain)
-        large = self._in_slices(sized.where(F.isnotnull("group_rows")), order, windows)
+        marks = {"row_id": F.monotonically_increasing_id(), "is_hot": F.isnotnull("group_rows")}
+        marked = materialize(sized.withColumns(marks).drop("group_rows"), partition_by="is_hot")
+        small = marked.where("NOT is_hot").withColumns(plain)
+        large = self._in_slices(marked.where("is_hot"), order, windows)
         columns = [*rows.columns, *windows]
         return small.select(*columns).unionByName(large.select(*columns))
 

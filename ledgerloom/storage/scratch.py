@@ -28,11 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, into a table that lasts as long as the application."""
     folder = _new_folder(rows.sparkSession)
     try:
-        return _store(rows, folder)
+        return _store(rows, folder, partition_by)
     finally:
         folder.remove_at_exit()
 
@@ -51,6 +51,6 @@ def _new_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
-def _store(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.options(**PARQUET.write_options).parquet(folder.path)
+def _store(rows: DataFrame, folder: TemporaryFolder, partition_by: str | None = None) -> DataFrame:
+    rows.write.options(**PARQUET.write_options).parquet(folder.path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

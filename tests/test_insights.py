@@ -203,6 +203,16 @@ def test_what_became_of_late_offers_changes_no_prediction(spark, tmp_path, model
     assert predictions[0] == predictions[1]
 
 
+@pytest.mark.parametrize("model", [offer_acceptance_model, sale_price_model])
+def test_a_saved_model_predicts_the_same_without_its_training_rows(spark, tmp_path, out_dir, model):
+    outcomes = [{"accept_offer_hash": "A"}, {"cancel_offer_hash": "C"}]
+    early = [offer(f"T{n % 4}", n + 1, ledger_date="1", **outcomes[n > 9]) for n in range(20)]
+    late = [offer(f"T{n}", 5 * n + 1, accept_offer_hash="A") for n in range(5)]
+    trained = model(spark, write_tables(tmp_path / "all", nft_offers=early + late), out_dir)
+    late_dir = write_tables(tmp_path / "late", nft_offers=late)
+    assert_same_rows(model(spark, late_dir, out_dir, reuse_model=True).collect(), trained.collect())
+
+
 def test_offers_withheld_from_the_exclusion_list_are_proposed(spark, land):
     taken = [offer(f"T{n}", offer_index=f"taken{n}") for n in range(30)]
     burned = [offer("burned", offer_index=f"burned{n}") for n in range(30)]
