@@ -3,6 +3,7 @@
 Iterations pass through tables on shared storage, so a lost executor costs a few of them at most.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -30,21 +31,24 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     levels = []
     for level in count():
-        ranked = edges.select(
+        edges = materialize(edges.select("src", "dst"))
+        chunks = max(math.ceil(edges.count() / edges_per_chunk), 1)
+        ranked = edges.coalesce(chunks).select(
             "src",
             "dst",
             F.xxhash64("src", F.lit(level)).alias("src_rank"),
             F.xxhash64("dst", F.lit(level)).alias("dst_rank"),
         )
         votes = materialize(_elect_leaders(ranked, edges_per_chunk))
+        if chunks == 1:
+            levels.append(votes.select("node", "leader"))
+            break
         parents = votes.groupBy("node").agg(
             F.min(F.struct("rank", "leader"))["leader"].alias("parent")
         )
         levels.append(parents)
         rivals = lookup(votes, parents, ["node"], "inner").where("leader <> parent")
-        edges = materialize(rivals.selectExpr("leader AS src", "parent AS dst").distinct())
-        if edges.isEmpty():
-            break
+        edges = rivals.selectExpr("leader AS src", "parent AS dst").distinct()
 
     labels = levels.pop().toDF("node", "component")
     for parents in reversed(levels):
@@ -136,4 +140,5 @@ def _elect_leaders(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
         if waiting:
             yield elect(waiting)
 
-    return edges.mapInArrow(elect_per_chunk, "node string, leader string, rank bigint")
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.mapInArrow(elect_per_chunk, f"node {kind}, leader {kind}, rank bigint")

@@ -7,18 +7,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ledgerloom.sources.schemas import TABLES
-
 SPARK_TYPES = {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table in the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(table)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
