@@ -11,13 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.decontamination import find_contamination
+from ledgerloom.llm.embedding_duplicates import embedding_duplicates
 from ledgerloom.llm.language import fit_languages, identify_languages
+from ledgerloom.llm.lattice import Vocabulary
+from ledgerloom.llm.licences import fit_licence_model, scan_licences
+from ledgerloom.llm.lm_scoring import fit_subword_model, score_documents
 from ledgerloom.llm.minhash import near_duplicates
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.pii import KINDS, find_pii
+from ledgerloom.llm.quality import fit_quality, score_quality
+from ledgerloom.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerloom.session import apply_defaults
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+SCORING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +99,57 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, and whether that reaches 0.3.
+
+    The only metadata is the order of magnitude of the length, so that neither the language nor the
+    source can stand in for quality.
+    """
+    size_class = F.floor(F.log2(F.length("text")))
+    docs = read_table(spark, data_dir, "documents").withColumn("size_class", size_class)
+    is_held_out = held_out(5, 0)
+    model = fit_quality(docs, _labels(spark, data_dir, "quality", is_held_out), ["size_class"])
+    return _with_prediction(score_quality(docs, model), is_held_out, 0.3)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that reaches 0.7."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(3, 1)
+    model = fit_toxicity(docs, _labels(spark, data_dir, "toxic", is_held_out))
+    return _with_prediction(score_toxicity(docs, model), is_held_out, 0.7)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links and group of near copies, at a cosine of 0.95."""
+    return embedding_duplicates(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def lattice_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability by subwords and by words, learned from nine tenths."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(10, 0)
+    vocabulary = Vocabulary.from_sentencepiece(tokenizer_file(SCORING_VOCABULARY, tokenizer_dir))
+    model = fit_subword_model(docs.where(~is_held_out), vocabulary)
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", is_held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence families, and the paragraphs that state them."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licences(docs, fit_licence_model(docs))
+
+
+def _labels(spark: SparkSession, data_dir: str, column: str, is_held_out: Column) -> DataFrame:
+    training = read_table(spark, data_dir, "labels").where(~is_held_out)
+    return training.select("doc_id", F.col(column).alias("label"))
+
+
+def _with_prediction(scored: DataFrame, is_held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out, "score", predicted)

@@ -35,6 +35,14 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table).coalesce(3).withColumns(extras)
 
 
+def labels(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Rows of (doc_id, label) as a table."""
+    schema = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    )
+
+
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns named like an operator's own, and one that needs quoting."""
     return docs.select("*", *[F.lit("extra").alias(name) for name in (*names, "row", "a.b c")])
@@ -54,3 +62,4 @@ ODD_ROWS = [
     (909, "Ünï cödé \x00 😀 日本語のテキスト end", None),
     (None, prose(910, 20), "en"),
 ]
+ODD_LABELS = [(900, 0), (901, None), (902, 7), (906, 0), (906, 1), (None, 1), (12345, 1)]
