@@ -6,7 +6,6 @@ a small table a long text would hit some insult's weight by chance. The L1 penal
 other than zero, and only those are sent to the tasks.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
