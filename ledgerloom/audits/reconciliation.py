@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.offers import is_open
-from ledgerloom.loaders.offer_books import book_entries
+from ledgerloom.functions.numbers import or_zero, whole_drops
+from ledgerloom.functions.offers import exact_drops, is_accepted, is_open
+from ledgerloom.loaders.offer_books import book_entries, book_tokens
 from ledgerloom.market.token_lists import entries, pages_of_hour
-from ledgerloom.operators.joins import matching
+from ledgerloom.offers.changes import OFFER
+from ledgerloom.operators.joins import flag_matches, matching
+from ledgerloom.operators.picks import latest
 from ledgerloom.ownership.transfers import last_transfers, read_transfers
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import good_answers
 from ledgerloom.storage.scratch import materialize
+from ledgerloom.summaries.tables import TOKEN
+from ledgerloom.summaries.volumes import volume_additions
 
 
 def compare_owners(transfers: DataFrame, pages: DataFrame) -> DataFrame:
@@ -39,15 +44,16 @@ def compare_books(offers: DataFrame, responses: DataFrame) -> DataFrame:
     ``stale`` offers are open here but not in the book, ``closed_here`` ones are in the book but
     ended here, and ``missing`` ones are in the book only. Projects without a book are skipped.
     """
-    pages = good_answers(responses, "project_offers")
-    fetched = materialize(pages.selectExpr("request_key AS project_key").distinct())
+    books = good_answers(responses, "project_offers")
+    pages = materialize(books.select("request_key", book_tokens()))
+    fetched = pages.selectExpr("request_key AS project_key")
     stored = offers.where(F.isnotnull("offer_index")).select(
         F.expr("issuer || '/' || taxon AS project_key"),
         F.col("offer_index").alias("offer_id"),
         is_open().alias("is_open"),
     )
     booked = (
-        book_entries(responses)
+        book_entries(pages)
         .where(F.isnotnull("OfferID"))
         .selectExpr("request_key AS project_key", "OfferID AS offer_id", "true AS in_book")
     )
@@ -68,6 +74,36 @@ def compare_books(offers: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def compare_volumes(offers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The tokens whose live volume differs from that of their current offers, with the ``drift``.
+
+    A live volume only ever adds, so it misses undone accepts and amounts converted after a sale.
+    """
+    drops = exact_drops()
+    exported = flag_matches(offers.where(is_accepted()), changes, OFFER, "is_replaced").select(
+        *TOKEN, drops.alias("live"), F.when(~F.col("is_replaced"), drops).alias("rebuilt")
+    )
+    added = volume_additions(changes).distinct().select(*TOKEN, "exact_volume", F.lit(None))
+    newest = latest(changes, OFFER, by="change_id").where(is_accepted())
+    totals = [
+        whole_drops(or_zero(F.try_sum(name))).alias(f"{name}_volume") for name in ("live", "rebuilt")
+    ]
+    return (
+        exported.union(added)
+        .union(newest.select(*TOKEN, F.lit(None), drops))
+        .groupBy(*TOKEN)
+        .agg(*totals)
+        .where("live_volume IS DISTINCT FROM rebuilt_volume")
+        .withColumn("drift", F.try_subtract("live_volume", "rebuilt_volume"))
+    )
+
+
+def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tokens whose live volume has drifted from a rebuild."""
+    read = Inputs(spark, data_dir).read
+    return compare_volumes(read("nft_offers"), read("offer_changes"))
+
+
 def owner_reconciliation(spark: SparkSession, data_dir: str, hour: str = RUN_HOUR) -> DataFrame:
     """Check the owners derived from the accepts against the hour's token lists."""
     inputs = Inputs(spark, data_dir)

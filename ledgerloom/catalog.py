@@ -3,7 +3,11 @@
 from collections.abc import Callable
 
 from ledgerloom.audits.links import ledger_link_audit
-from ledgerloom.audits.reconciliation import offer_book_reconciliation, owner_reconciliation
+from ledgerloom.audits.reconciliation import (
+    offer_book_reconciliation,
+    owner_reconciliation,
+    volume_reconciliation,
+)
 from ledgerloom.insights.estimates import (
     approx_active_accounts,
     approx_holders,
@@ -25,6 +29,7 @@ from ledgerloom.lookups.accounts import (
     find_activity_page,
     find_holdings_page,
 )
+from ledgerloom.lookups.projects import find_project_page, project_page_lookup
 from ledgerloom.lookups.token_history import (
     find_token_history,
     find_token_payload,
@@ -33,6 +38,7 @@ from ledgerloom.lookups.token_history import (
 )
 from ledgerloom.market.archive import snapshot_archive_publish, snapshot_gaps
 from ledgerloom.market.collection_table import collection_table_dump
+from ledgerloom.market.depth import project_book_depth
 from ledgerloom.market.floor_history import project_floor_history
 from ledgerloom.market.graphs import (
     issuer_series_change,
@@ -63,7 +69,7 @@ from ledgerloom.market.token_lists import (
 )
 from ledgerloom.market.trades import broker_margins, project_daily_candles
 from ledgerloom.market.volumes import project_volume_dump, volume_rollup
-from ledgerloom.offers.changes import accept_transitions, offers_merge_changes
+from ledgerloom.offers.changes import accept_transitions
 from ledgerloom.offers.conversion import (
     native_amount_fill,
     offer_amount_conversion,
@@ -72,10 +78,13 @@ from ledgerloom.offers.conversion import (
 )
 from ledgerloom.offers.currencies import currency_price_refresh
 from ledgerloom.offers.repair import offer_index_repair
+from ledgerloom.offers.store import offers_merge_changes
 from ledgerloom.offers.validation import offers_typed_load
 from ledgerloom.ownership.activity import current_owner_catchup, owner_activity_catchup
 from ledgerloom.ownership.chains import ownership_spans, round_trip_trades
 from ledgerloom.ownership.holder_history import holder_count_history
+from ledgerloom.ownership.profits import trader_profit
+from ledgerloom.plans.live_run import live_account_pages, live_market_run
 from ledgerloom.plans.market_run import hourly_market_run
 from ledgerloom.plans.project_run import project_price_run
 from ledgerloom.social.attention import collection_social
@@ -109,6 +118,7 @@ JOBS = _by_name(
     # Hourly runs
     hourly_market_run,
     project_price_run,
+    live_market_run,
     # Market
     snapshot_archive_publish,
     snapshot_gaps,
@@ -138,6 +148,7 @@ JOBS = _by_name(
     token_dump_diff,
     project_daily_candles,
     broker_margins,
+    project_book_depth,
     project_volume_dump,
     volume_rollup,
     # Social
@@ -172,12 +183,15 @@ JOBS = _by_name(
     current_owner_catchup,
     ownership_spans,
     round_trip_trades,
+    trader_profit,
     holder_count_history,
     # Lookups
     account_activity_pages,
     account_holdings_pages,
     token_history,
     token_history_payload,
+    live_account_pages,
+    project_page_lookup,
     # Loaders
     address_details_load,
     ids_to_fetch,
@@ -201,6 +215,7 @@ JOBS = _by_name(
     ledger_link_audit,
     owner_reconciliation,
     offer_book_reconciliation,
+    volume_reconciliation,
     # Insights
     approx_holders,
     approx_active_accounts,
@@ -217,6 +232,7 @@ LOOKUPS = _by_name(
     find_price_files,
     find_issuer_price,
     find_project_price,
+    find_project_page,
     find_issuer_tokens,
     find_token_list,
     find_activity_page,

@@ -1,7 +1,8 @@
 """Open offers that resemble those which people have put on the exclusion list.
 
 The list is kept by hand and so is incomplete. A classifier learns what sets listed offers apart
-from the other open ones; unlisted offers that it rates highly are the likely omissions.
+from the other open ones; unlisted offers that it rates highly are the likely omissions. A third
+of the offers is withheld from the fit, and the model's quality is reported on those alone.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from ledgerloom.insights.learning import (
 )
 from ledgerloom.insights.price_levels import log_price, price_statistics, with_price_levels
 from ledgerloom.operators.joins import flag_matches, lookup
+from ledgerloom.operators.picks import top_per_key
 from ledgerloom.ownership.transfers import transfers
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
@@ -25,6 +27,7 @@ from ledgerloom.storage.warehouse import Warehouse
 
 # A price within a factor of e to this power of what its project sells for is ordinary.
 ORDINARY_LOG_GAP = 0.5
+FOLDS = 3
 
 _DESCRIPTION = ["nft_token_id", "issuer", "taxon", "is_sell_offer"]
 
@@ -74,8 +77,8 @@ def open_offer_evidence(
     return standing.select("offer_index", *_DESCRIPTION, "price", label, signs)
 
 
-def proposals(scored: DataFrame, weights: list[float], min_lift: float) -> DataFrame:
-    """The unlisted offers with a price that are ``min_lift`` times as likely listed as most.
+def flag_suspects(scored: DataFrame, weights: list[float], min_lift: float) -> DataFrame:
+    """Flag the priced offers that are ``min_lift`` times as likely to be listed as most.
 
     ``reason`` is the warning sign that adds the most to an offer's score.
     """
@@ -83,37 +86,86 @@ def proposals(scored: DataFrame, weights: list[float], min_lift: float) -> DataF
         F.struct((F.col("inputs")[i] * weight).alias("pull"), F.lit(name).alias("name"))
         for i, (name, weight) in enumerate(zip(warning_signs(), weights, strict=True))
     ]
-    lift = F.try_divide("probability", scored.agg(F.avg("label")).scalar())
+    lift = F.try_divide("probability", scored.where(~_is_withheld()).agg(F.avg("label")).scalar())
+    is_flagged = F.expr("price > 0 AND strongest.pull > 0") & (F.col("lift") >= min_lift)
+    return scored.withColumns({"lift": lift, "strongest": F.greatest(*pulls)}).withColumns(
+        {"reason": F.col("strongest.name"), "is_flagged": is_flagged}
+    )
+
+
+def price_effects(unlisted: DataFrame) -> DataFrame:
+    """Each offer that sets its token's floor or best bid, and the ``price_without`` it.
+
+    That is null where the offer is the only one on its side.
+    """
+    side = ["nft_token_id", "is_sell_offer"]
+    best_first = [F.expr("IF(is_sell_offer, price, -price)"), "offer_index"]
+    quoted = unlisted.where("price <> 0 OR (price = 0 AND NOT is_sell_offer)")
     return (
-        scored.withColumns({"lift": lift, "strongest": F.greatest(*pulls)})
-        .where("label = 0 AND price > 0 AND strongest.pull > 0")
-        .where(F.col("lift") >= min_lift)
-        .select(
+        top_per_key(quoted, side, best_first, 2, "place")
+        .groupBy(*side)
+        .agg(
+            F.min_by("offer_index", "place").alias("offer_index"),
+            F.expr("max(IF(place = 2, price, NULL)) AS price_without"),
+        )
+        .select("offer_index", F.lit(True).alias("is_best"), "price_without")
+    )
+
+
+def proposals(flagged: DataFrame) -> DataFrame:
+    """The flagged offers that aren't listed, and how far each moves its token's price.
+
+    ``price_effect`` is the change of the floor, or of the best bid, if just this offer is excluded:
+    0 unless it ``sets_price`` alone, and null if the token would then have no such price.
+    """
+    unlisted = flagged.where("label = 0")
+    return (
+        unlisted.where("is_flagged")
+        .join(price_effects(unlisted), "offer_index", "left")
+        .selectExpr(
             "offer_index",
             *_DESCRIPTION,
             "price",
             "probability",
             "lift",
-            F.col("strongest.name").alias("reason"),
+            "reason",
+            "is_best IS TRUE AND price IS DISTINCT FROM price_without AS sets_price",
+            "IF(is_best, price_without - price, 0) AS price_effect",
         )
     )
 
 
+def withheld_quality(flagged: DataFrame) -> DataFrame:
+    """``ranking_quality`` on the withheld offers, and how often flagged ones were listed."""
+    withheld = flagged.where(_is_withheld())
+    shares = withheld.selectExpr(
+        "struct(avg(label) AS base_rate, count_if(is_flagged) AS flagged,"
+        " avg(IF(is_flagged, label, NULL)) AS precision)"
+    )
+    return ranking_quality(withheld).withColumn("shares", shares.scalar()).select(
+        "positives", "negatives", "area_under_roc", "shares.*"
+    )
+
+
 def exclusion_candidates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_lift: float = 2.0
 ) -> DataFrame:
-    """Propose open offers for the exclusion list, each with its score and its main reason."""
+    """Propose open offers for the exclusion list, with score, main reason and effect on prices."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     ledger = map(inputs.read, ("nft_offers", "nft_accepts", "nft_burns"))
     excluded = inputs.listed("excluded_offers", "offer_index")
     evidence = materialize(open_offer_evidence(*ledger, excluded))
 
-    model = fit_and_save(warehouse, "exclusions", classifier(), evidence)
-    scored = with_probability(model, evidence)
-    proposed = proposals(scored, model.coefficients.toArray().tolist(), min_lift)
+    model = fit_and_save(warehouse, "exclusions", classifier(), evidence.where(~_is_withheld()))
+    weights = model.coefficients.toArray().tolist()
+    flagged = flag_suspects(with_probability(model, evidence), weights, min_lift)
     written, _ = together(
         spark,
-        lambda: warehouse.export("exclusion_candidates").replace(proposed),
-        lambda: warehouse.findings("exclusion_model_quality").replace(ranking_quality(scored)),
+        lambda: warehouse.export("exclusion_candidates").replace(proposals(flagged)),
+        lambda: warehouse.findings("exclusion_model_quality").replace(withheld_quality(flagged)),
     )
     return written
+
+
+def _is_withheld() -> Column:
+    return F.crc32("offer_index") % FOLDS == 0

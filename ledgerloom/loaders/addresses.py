@@ -11,7 +11,7 @@ from ledgerloom.operators.joins import matching, without
 from ledgerloom.operators.picks import earliest
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.responses import answers, unusable_answers
+from ledgerloom.sources.responses import answers, read_once, unusable_answers
 from ledgerloom.storage.keyed import TableSpec
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -47,13 +47,15 @@ def is_complete() -> Column:
     return reduce(operator.and_, keys, names_address())
 
 
-def address_details(parsed: DataFrame) -> DataFrame:
-    """One row per address from its first complete document. Values of a wrong type are null."""
-    details = parsed.where(is_complete()).select(
-        _address().alias("address"),
-        "response_id",
-        *typed_fields(F.col("document"), _DETAIL_FIELDS),
-    )
+def read_addresses(responses: DataFrame) -> DataFrame:
+    """The details in each address response, or its problem. Values of a wrong type are null."""
+    fields = [_address().alias("address"), *typed_fields(F.col("document"), _DETAIL_FIELDS)]
+    return read_once(answers(responses, "address"), *fields, is_complete=is_complete())
+
+
+def address_details(read: DataFrame) -> DataFrame:
+    """One row per address of ``read_addresses``, from its first complete document."""
+    details = read.where(F.isnull("problem")).select("response_id", *ADDRESS_DETAILS.columns)
     return earliest(details, ADDRESS, by="response_id").drop("response_id")
 
 
@@ -68,13 +70,13 @@ def address_details_load(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     listed = inputs.listed("addresses", "request_key")
     loaded_elsewhere = inputs.listed("loaded_addresses", "address")
-    parsed = answers(matching(inputs.read("api_responses"), listed, ["request_key"]), "address")
+    read = read_addresses(matching(inputs.read("api_responses"), listed, ["request_key"]))
     table = warehouse.table(ADDRESS_DETAILS)
 
     added, _ = together(
         spark,
-        lambda: table.insert_missing(without(address_details(parsed), loaded_elsewhere, ADDRESS)),
-        lambda: warehouse.report("unusable_addresses", unusable_answers(parsed, is_complete())),
+        lambda: table.insert_missing(without(address_details(read), loaded_elsewhere, ADDRESS)),
+        lambda: warehouse.report("unusable_addresses", unusable_answers(read)),
     )
     loaded = table.read().select(*ADDRESS).unionByName(loaded_elsewhere).distinct()
     warehouse.export("loaded_addresses").replace(loaded)

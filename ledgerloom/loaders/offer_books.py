@@ -1,14 +1,15 @@
 """The fetched books of each project's open offers, and the detail document of each offer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import text_at, typed_at
 from ledgerloom.functions.numbers import as_integer
+from ledgerloom.operators.joins import matching
 from ledgerloom.operators.picks import earliest
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.responses import answers, good_answers, unusable_answers
+from ledgerloom.sources.responses import answers, good_answers, read_once, unusable_answers
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.keyed import TableSpec
 from ledgerloom.storage.scratch import materialize
@@ -25,30 +26,32 @@ OFFER_DOCUMENTS = TableSpec(
 )
 
 
-def book_entries(responses: DataFrame) -> DataFrame:
-    """One row per offer on each readable page: ``request_key``, ``offer_type`` and its fields."""
-    tokens = F.explode(F.try_variant_get("document", "$.data.offers", BOOK_SCHEMA))
+def book_tokens() -> Column:
+    """The ``tokens`` of a book page's ``document``, each with its buy and sell offers."""
+    return F.try_variant_get("document", "$.data.offers", BOOK_SCHEMA).alias("tokens")
+
+
+def book_entries(pages: DataFrame) -> DataFrame:
+    """One row per offer in the pages' ``tokens``: ``request_key``, ``offer_type``, its fields."""
     sides = "stack(2, 'buy', token.buy, 'sell', token.sell) AS (offer_type, offers)"
     return (
-        good_answers(responses, "project_offers")
-        .select("request_key", tokens.alias("token"))
+        pages.select("request_key", F.explode_outer("tokens").alias("token"))
         .selectExpr("request_key", sides)
         .select("request_key", "offer_type", F.explode("offers").alias("offer"))
         .select("request_key", "offer_type", "offer.*")
     )
 
 
-def tracked_books(responses: DataFrame, sheet: DataFrame) -> DataFrame:
+def tracked_books(books: DataFrame, sheet: DataFrame) -> DataFrame:
     """The book responses whose key, ``issuer/taxon``, starts with a tracked issuer."""
-    books = responses.where(F.col("endpoint") == "project_offers")
     return only_tracked(books.withColumn("issuer", F.substring_index("request_key", "/", 1)), sheet)
 
 
-def flat_offers(responses: DataFrame, sheet: DataFrame) -> DataFrame:
+def flat_offers(pages: DataFrame, sheet: DataFrame) -> DataFrame:
     """The distinct offers in the books of tracked projects, with both forms of amount flat."""
     amount = F.col("Amount")
     return (
-        book_entries(tracked_books(responses, sheet))
+        book_entries(tracked_books(pages, sheet))
         .select(
             F.col("OfferID").alias("offer_id"),
             F.col("NFTokenID").alias("token_id"),
@@ -76,13 +79,12 @@ def first_offer_documents(responses: DataFrame) -> DataFrame:
 def offer_book_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten the books of tracked projects into JSON, and report the pages that were lost."""
     read, warehouse = Inputs(spark, data_dir).read, Warehouse(spark, out_dir)
-    responses = read("api_responses")
-    offers = flat_offers(responses, read("issuer_sheet"))
-    lost_pages = unusable_answers(answers(responses, "project_offers"))
+    pages = read_once(answers(read("api_responses"), "project_offers"), book_tokens())
+    offers = flat_offers(pages, read("issuer_sheet"))
     written, _ = together(
         spark,
         lambda: warehouse.export("book_offers").replace(offers),
-        lambda: warehouse.report("unusable_book_pages", lost_pages),
+        lambda: warehouse.report("unusable_book_pages", unusable_answers(pages)),
     )
     return written
 
@@ -94,11 +96,13 @@ def offer_details_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     read, warehouse = Inputs(spark, data_dir).read, Warehouse(spark, out_dir)
     responses = read("api_responses")
-    entries = book_entries(tracked_books(responses, read("issuer_sheet")))
+    books = good_answers(tracked_books(responses, read("issuer_sheet")), "project_offers")
+    entries = book_entries(books.select("request_key", book_tokens()))
     wanted = materialize(entries.select(F.col("OfferID").alias("offer_id")).dropna().distinct())
 
     documents = warehouse.table(OFFER_DOCUMENTS)
-    documents.insert_missing(first_offer_documents(responses).join(wanted, "offer_id"))
+    lacking = documents.missing(wanted).toDF("request_key")
+    documents.put(first_offer_documents(matching(responses, lacking, ["request_key"])))
     stored = documents.read()
     as_objects = stored.select("offer_id", F.parse_json("details").alias("details"))
     warehouse.export("offer_documents").replace(as_objects)

@@ -9,7 +9,7 @@ from ledgerloom.operators.picks import earliest
 from ledgerloom.session import together
 from ledgerloom.sources.delimited import read_id_column
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.responses import answers, good_answers, unusable_answers
+from ledgerloom.sources.responses import answers, read_once, unusable_answers
 from ledgerloom.storage.keyed import TableSpec
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -61,21 +61,24 @@ def fetch_results(responses: DataFrame) -> DataFrame:
     return earliest(attempts, TX, by="success_id").withColumn("state", state).drop("success_id")
 
 
-def created_offers(responses: DataFrame) -> DataFrame:
-    """The offer index and token in the first usable document of each transaction.
+def read_offer_ids(responses: DataFrame) -> DataFrame:
+    """The ``offer_index`` and ``token_id`` in each transaction response, or its problem."""
+    document = F.col("document")
+    return read_once(
+        answers(responses, "tx"),
+        text_at(document, "$.result.meta.offer_id").alias("offer_index"),
+        text_at(document, "$.result.NFTokenID").alias("token_id"),
+        is_complete=describes_offer(),
+    )
+
+
+def created_offers(read: DataFrame) -> DataFrame:
+    """The offer index and token in each transaction's first usable row of ``read_offer_ids``.
 
     A transaction that failed on the ledger made no offer, so its index is null.
     """
-    document = F.col("document")
-    usable = (
-        good_answers(responses, "tx")
-        .where(describes_offer())
-        .select(
-            F.col("request_key").alias("tx_hash"),
-            "response_id",
-            text_at(document, "$.result.meta.offer_id").alias("offer_index"),
-            text_at(document, "$.result.NFTokenID").alias("token_id"),
-        )
+    usable = read.where(F.isnull("problem")).selectExpr(
+        "request_key AS tx_hash", "response_id", "offer_index", "token_id"
     )
     return earliest(usable, TX, by="response_id").drop("response_id")
 
@@ -108,12 +111,11 @@ def index_transactions(
     warehouse = Warehouse(spark, out_dir)
     listed = read_id_column(spark, hash_file, HASH_HEADER, ",").toDF(*TX)
     table = warehouse.table(TX_OFFERS)
-    responses = _responses_for(Inputs(spark, data_dir), table.missing(listed))
-    unusable = unusable_answers(answers(responses, "tx"), describes_offer())
+    read = read_offer_ids(_responses_for(Inputs(spark, data_dir), table.missing(listed)))
     together(
         spark,
-        lambda: table.put(created_offers(responses)),
-        lambda: warehouse.report("unusable_transactions", unusable),
+        lambda: table.put(created_offers(read)),
+        lambda: warehouse.report("unusable_transactions", unusable_answers(read)),
     )
     return table.read()
 

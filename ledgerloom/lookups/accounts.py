@@ -26,49 +26,51 @@ _ACTIVITY_ITEM = {
 _HOLDING_ITEM = {"token_id": "nft_token_id", "acquired_at": "acquired_at"}
 
 
-def activity_pages(accepts: DataFrame, offers: DataFrame) -> DataFrame:
-    """All pages of every account's distinct acquisitions and sales."""
-    log = activities(transfers(accepts, offers)).withColumnRenamed("owner_address", "account")
-    items = log.select("account", "nft_token_id", "action", "activity_time").distinct()
+def store_activity_pages(warehouse: Warehouse, log: DataFrame, accounts: OrderedGroups) -> DataFrame:
+    """Store and return all pages of every account's distinct acquisitions and sales."""
+    item = ("owner_address AS account", "nft_token_id", "action", "activity_time")
     order = [F.desc("activity_time"), "nft_token_id", "action"]
-    return _with_pages(_traders(accepts, offers).with_windows(items, order, seq=position()))
+    items = accounts.with_windows(log.selectExpr(*item).distinct(), order, seq=position())
+    return _activity(warehouse).store(_with_pages(items), F.col("seq"))
 
 
-def holdings_pages(accepts: DataFrame, offers: DataFrame) -> DataFrame:
-    """All pages of the tokens that every account was the last to buy."""
-    items = last_transfers(transfers(accepts, offers)).selectExpr(
-        "buyer AS account", "nft_token_id", "time AS acquired_at"
-    )
-    order = [F.desc("acquired_at"), "nft_token_id"]
-    return _with_pages(_traders(accepts, offers).with_windows(items, order, seq=position()))
+def store_holdings_pages(
+    warehouse: Warehouse, owners: DataFrame, accounts: OrderedGroups
+) -> DataFrame:
+    """Store and return all pages of the tokens that every account was the last to buy."""
+    held = owners.selectExpr("owner_address AS account", "nft_token_id", "acquired_at")
+    items = accounts.with_windows(held, [F.desc("acquired_at"), "nft_token_id"], seq=position())
+    return _holdings(warehouse).store(_with_pages(items), F.col("seq"))
 
 
 def account_activity_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every account's acquisitions and sales for lookup by account."""
-    read = Inputs(spark, data_dir).read
-    pages = activity_pages(read("nft_accepts"), read("nft_offers"))
-    return _activity(spark, out_dir).store(pages, F.col("seq"))
+    accepts, offers = map(Inputs(spark, data_dir).read, ("nft_accepts", "nft_offers"))
+    log = activities(transfers(accepts, offers))
+    return store_activity_pages(Warehouse(spark, out_dir), log, _traders(accepts, offers))
 
 
 def account_holdings_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every account's tokens, with the time it got them, for lookup by account."""
-    read = Inputs(spark, data_dir).read
-    pages = holdings_pages(read("nft_accepts"), read("nft_offers"))
-    return _holdings(spark, out_dir).store(pages, F.col("seq"))
+    accepts, offers = map(Inputs(spark, data_dir).read, ("nft_accepts", "nft_offers"))
+    owners = last_transfers(transfers(accepts, offers)).withColumnsRenamed(
+        {"buyer": "owner_address", "time": "acquired_at"}
+    )
+    return store_holdings_pages(Warehouse(spark, out_dir), owners, _traders(accepts, offers))
 
 
 def find_activity_page(spark: SparkSession, out_dir: str, account: str, page: int = 1) -> str:
     """One stored page of an account's activity as a base64 JSON array, empty past the end."""
-    return _page_body(_activity(spark, out_dir), account, page, _ACTIVITY_ITEM)
+    return _page_body(_activity(Warehouse(spark, out_dir)), account, page, _ACTIVITY_ITEM)
 
 
 def find_holdings_page(spark: SparkSession, out_dir: str, account: str, page: int = 1) -> str:
     """One stored page of an account's tokens as a base64 JSON array, empty past the end."""
-    return _page_body(_holdings(spark, out_dir), account, page, _HOLDING_ITEM)
+    return _page_body(_holdings(Warehouse(spark, out_dir)), account, page, _HOLDING_ITEM)
 
 
 def _traders(accepts: DataFrame, offers: DataFrame) -> OrderedGroups:
@@ -89,9 +91,9 @@ def _page_body(pages: LookupDataset, account: str, page: int, item: dict[str, st
     return base64.b64encode(json.dumps(items).encode()).decode()
 
 
-def _activity(spark: SparkSession, out_dir: str | None) -> LookupDataset:
-    return Warehouse(spark, out_dir).lookup("account_activity", "account")
+def _activity(warehouse: Warehouse) -> LookupDataset:
+    return warehouse.lookup("account_activity", "account")
 
 
-def _holdings(spark: SparkSession, out_dir: str | None) -> LookupDataset:
-    return Warehouse(spark, out_dir).lookup("account_holdings", "account")
+def _holdings(warehouse: Warehouse) -> LookupDataset:
+    return warehouse.lookup("account_holdings", "account")

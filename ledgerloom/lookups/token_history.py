@@ -96,20 +96,29 @@ def body_parts(histories: DataFrame, events_per_part: int = EVENTS_PER_PART) ->
         F.array_join(in_order["json"], ",").alias("text"),
     )
     padded = F.expr("text || repeat(' ', pmod(-octet_length(text), 3))")
-    return parts.withColumn("text", unbroken_base64(padded))
+    is_whole = F.expr(f"part = 0 AND event_count < {events_per_part}")
+    return parts.withColumns({"text": unbroken_base64(padded), "is_whole": is_whole})
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
-    """One row per token whose ``body`` is its whole history as a base64 JSON array."""
-    in_order = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
+    """One row per token whose ``body`` is its whole history as a base64 JSON array.
+
+    Nearly all tokens have a single part that isn't full. Those are wrapped without a shuffle.
+    """
     opening, comma, closing = map(_encoded, "[,]")
-    body = F.concat(F.lit(opening), F.array_join(in_order, comma), F.lit(closing))
-    return parts.groupBy(_TOKEN).agg(
-        F.sum("event_count").alias("event_count"),
-        F.max("newest").alias("newest"),
-        F.min("oldest").alias("oldest"),
-        body.alias("body"),
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text")))["text"]
+    joined = (
+        parts.where("NOT is_whole")
+        .groupBy(_TOKEN)
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.max("newest").alias("newest"),
+            F.min("oldest").alias("oldest"),
+            F.array_join(in_order, comma).alias("text"),
+        )
     )
+    bodies = joined.union(parts.where("is_whole").select(*joined.columns))
+    return bodies.withColumn("body", F.concat(F.lit(opening), "text", F.lit(closing))).drop("text")
 
 
 def token_history(

@@ -1,6 +1,6 @@
 """The archive of hourly snapshots, which all graphs and tables are made from."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import strip_white_space
@@ -17,26 +17,43 @@ _HEADERS = {"project_name": "NAME", "hour_key": "hour_key"}
 
 
 class SnapshotArchive:
-    """The lines of earlier runs, overlaid by the hours that were written to this warehouse."""
+    """The lines of earlier runs, overlaid by the hours that were written to this warehouse.
+
+    An hour is written either as a run's snapshot or as republished, numbered lines. The two kinds
+    of CSV have different columns and so a folder each; whichever came last is in force.
+    """
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         self._inputs = inputs
-        self._written = warehouse.history("snapshots", CSV_KEEPING_EMPTY_TEXT)
+        self._snapshots = warehouse.history("snapshots", CSV_KEEPING_EMPTY_TEXT)
+        self._lines = warehouse.history("snapshot_lines", CSV_KEEPING_EMPTY_TEXT)
 
     def add(self, hour: str, snapshot: DataFrame) -> None:
         """Write an hour's snapshot as CSV, in place of whatever the archive had for that hour."""
-        self._written.replace_hour(hour, with_csv_headers(snapshot))
+        self._snapshots.replace_hour(hour, with_csv_headers(snapshot))
+
+    def add_lines(self, lines: DataFrame) -> DataFrame:
+        """Write lines as CSV in place of their hours, and return them as written."""
+        # Ranges keep a small hour in one file and cut a large one into several.
+        partitions = shuffle_partitions(lines.sparkSession)
+        by_hour = lines.repartitionByRange(partitions, "hour_key", "line_id")
+        stored = from_csv_headers(self._lines.replace_hours(with_csv_headers(by_hour)))
+        if self._snapshots.exists():
+            hours = lines.select("hour_key").distinct().collect()
+            self._snapshots.withdraw_hours({row.hour_key for row in hours})
+        return stored
 
     def read(self, first: str, last: str) -> DataFrame:
-        """The lines of the hours from ``first`` to ``last``."""
+        """The lines of the hours from ``first`` to ``last``. A written, empty handle is none."""
         hour_key = F.col("hour_key")
-        earlier = self._inputs.read("collection_snapshots").where(hour_key.between(first, last))
-        hours = [hour for hour in self._written.replaced_hours() if first <= hour <= last]
-        if not hours:
-            return earlier
-        written = from_csv_headers(self._written.read_hours(first, last))
-        lines = written.withColumn("line_id", F.lit(0)).select(*earlier.columns)
-        return earlier.where(~hour_key.isin(hours)).unionByName(lines)
+        lines = self._inputs.read("collection_snapshots").where(hour_key.between(first, last))
+        for history, line_id in ((self._lines, F.col("line_id")), (self._snapshots, F.lit(0))):
+            if hours := [hour for hour in history.hours() if first <= hour <= last]:
+                written = from_csv_headers(history.read_hours(first, last)).withColumns(
+                    {"line_id": line_id, "twitter": _none_if_empty("twitter")}
+                )
+                lines = lines.where(~hour_key.isin(hours)).union(written.select(*lines.columns))
+        return lines
 
 
 def with_csv_headers(lines: DataFrame) -> DataFrame:
@@ -62,8 +79,9 @@ def archived_hours(lines: DataFrame) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have a social handle, with their names stripped of outer white space."""
-    with_handle = lines.where(F.isnotnull("twitter"))
+    """The lines that have a social handle. Empty text is null and names lose outer white space."""
+    texts = {name: _none_if_empty(name) for name, kind in lines.dtypes if kind == "string"}
+    with_handle = lines.withColumns(texts).where(F.isnotnull("twitter"))
     return with_handle.withColumn("project_name", strip_white_space("project_name"))
 
 
@@ -99,26 +117,27 @@ def missing_runs(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_archive_publish(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, hour: str | None = None
 ) -> DataFrame:
-    """Write all lines as CSV by hour, the newest hour also as latest, and read them back clean."""
-    lines = Inputs(spark, data_dir).read("collection_snapshots")
-    warehouse = Warehouse(spark, out_dir)
+    """Write the lines as CSV by hour, the newest hour also as latest, and read them back clean.
+
+    With an ``hour``, only that one is written. Hours that aren't written stay as they are.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    lines = inputs.read("collection_snapshots")
 
     def publish_newest() -> str | None:
-        hour = lines.agg(F.max("hour_key")).first()[0]
-        if hour:
-            of_hour = lines.where(F.col("hour_key") == hour).drop("hour_key")
-            warehouse.latest("snapshot_lines", CSV).publish(hour, with_csv_headers(of_hour))
-        return hour
-
-    history = warehouse.history("snapshot_lines", CSV)
-    # Ranges keep a small hour in one file and cut a large one into several.
-    by_hour = lines.repartitionByRange(shuffle_partitions(spark), "hour_key", "line_id")
+        newest = lines.agg(F.max("hour_key")).first()[0]
+        if newest and hour in (None, newest):
+            of_hour = lines.where(F.col("hour_key") == newest).drop("hour_key")
+            warehouse.latest("snapshot_lines", CSV).publish(newest, with_csv_headers(of_hour))
+        return newest
+
+    chosen = lines.where(F.col("hour_key") == hour) if hour else lines
     stored, newest = together(
-        spark, lambda: history.replace_all(with_csv_headers(by_hour)), publish_newest
+        spark, lambda: SnapshotArchive(inputs, warehouse).add_lines(chosen), publish_newest
     )
-    return clean_lines(from_csv_headers(stored)).select(
+    return clean_lines(stored).select(
         "line_id",
         "hour_key",
         hour_key_to_seconds().alias("hour_start"),
@@ -134,3 +153,7 @@ def snapshot_archive_publish(
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of hours that are missing from each collection's history, for backfilling."""
     return missing_runs(Inputs(spark, data_dir).read("collection_snapshots"))
+
+
+def _none_if_empty(name: str) -> Column:
+    return F.nullif(F.col(name), F.lit(""))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import offer_time, price_drops
-from ledgerloom.functions.times import ledger_time, parse_hour, seconds_to_hour_key
+from ledgerloom.functions.times import ledger_time, parse_hour, seconds_to_hour_key, shift_hour
 from ledgerloom.market.prices import PROJECT
 from ledgerloom.operators.grids import Grid, lowest_standing
 from ledgerloom.operators.joins import lookup
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.datasets import HourlyDataset
 from ledgerloom.storage.formats import PARQUET
 from ledgerloom.storage.warehouse import Warehouse
 
@@ -47,13 +48,19 @@ def project_floor_history(
     hour: str = RUN_HOUR,
     hours: int = 720,
 ) -> DataFrame:
-    """Rebuild and store every project's floor for the given number of hours up to ``hour``."""
+    """Rebuild and store every project's floor for some hours up to ``hour``. Other hours stay."""
     read = Inputs(spark, data_dir).read
     asks = ask_lifetimes(*map(read, ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")))
     floors = hourly_floors(asks, Grid.hours_ending(parse_hour(hour), hours))
-    history = Warehouse(spark, out_dir).history("rebuilt_floors", PARQUET)
     by_hour = floors.withColumn("hour_key", seconds_to_hour_key(F.col("x")))
-    return history.replace_all(by_hour).drop("hour_key")
+    covered = [shift_hour(hour, -back) for back in range(hours)]
+    history = rebuilt_floors(Warehouse(spark, out_dir))
+    return history.replace_hours(by_hour, covered).drop("hour_key")
+
+
+def rebuilt_floors(warehouse: Warehouse) -> HourlyDataset:
+    """Where ``project_floor_history`` stores its hours."""
+    return warehouse.history("rebuilt_floors", PARQUET)
 
 
 def _with_ending(asks: DataFrame, transactions: DataFrame, kind: str) -> DataFrame:

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero, to_xrp
-from ledgerloom.market.prices import PROJECT
+from ledgerloom.market.prices import PROJECT, prices_by
 from ledgerloom.market.token_lists import entries, pages_of_hour
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.picks import top_per_key
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.summaries.burns import unburned
-from ledgerloom.summaries.prices import prices_by
 
 
 def largest_holders(pages: DataFrame, count: int) -> DataFrame:
@@ -35,8 +33,7 @@ def largest_holders(pages: DataFrame, count: int) -> DataFrame:
 
 def portfolio_values(pages: DataFrame, offers: DataFrame, burns: DataFrame) -> DataFrame:
     """Value each owner's listed tokens at the floor of their projects, where there is one."""
-    asks = unburned(offers.where("is_sell_offer"), burns)
-    floors = prices_by(asks, PROJECT).select(*PROJECT, "floor_price")
+    floors = prices_by(offers.where("is_sell_offer"), burns, PROJECT).drop("max_buy_offer")
     holdings = (
         entries(pages.select("nfts"), "nft_token_id", "token_owner", *PROJECT)
         .where(F.isnotnull("token_owner"))

@@ -3,16 +3,18 @@
 Offers are aggregated before the sheet is consulted, so a large issuer never skews a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero
+from ledgerloom.functions.offers import is_open
+from ledgerloom.market.figures import figures_by
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.summaries.burns import unburned
-from ledgerloom.summaries.prices import prices_by
 
 PROJECT = ["issuer", "taxon"]
 
@@ -20,30 +22,38 @@ ISSUER_PRICES = "issuer_prices"
 PROJECT_PRICES = "project_prices"
 
 
+def prices_by(offers: DataFrame, burns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The floor and best bid of each key with an open offer; null for a side without one."""
+    figures = figures_by(offers.where(is_open()), burns, keys)
+    return figures.select(*keys, "floor_price", "max_buy_offer")
+
+
 def issuer_prices(offers: DataFrame, burns: DataFrame, sheet: DataFrame) -> DataFrame:
     """Floor, best bid and mid price of each tracked issuer with an open offer."""
-    return with_issuer_mid(only_tracked(prices_by(unburned(offers, burns), ["issuer"]), sheet))
+    return with_issuer_mid(only_tracked(prices_by(offers, burns, ["issuer"]), sheet))
 
 
-def with_issuer_mid(prices: DataFrame) -> DataFrame:
+def with_issuer_mid(prices: DataFrame, *kept: str) -> DataFrame:
     """Add the mid price, which takes both sides of the market; what is missing shows as 0."""
     return prices.select(
         "issuer",
         or_zero("floor_price").alias("floor_price"),
         or_zero("max_buy_offer").alias("max_buy_offer"),
         or_zero((F.col("floor_price") + F.col("max_buy_offer")) / 2).alias("mid_price"),
+        *kept,
     )
 
 
 def project_prices(offers: DataFrame, burns: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Floor and mid price of each tracked project with an open offer.
+    """Floor and mid price of each tracked project with an open offer."""
+    return with_project_mid(only_tracked(prices_by(offers, burns, PROJECT), sheet))
 
-    Unlike an issuer's, a project's mid price counts a missing side as 0.
-    """
+
+def with_project_mid(prices: DataFrame) -> DataFrame:
+    """Floor and mid price. Unlike an issuer's, a project's mid price counts a missing side as 0."""
     floor, bid = or_zero("floor_price"), or_zero("max_buy_offer")
-    return only_tracked(prices_by(unburned(offers, burns), PROJECT), sheet).select(
-        *PROJECT, floor.alias("floor_price"), ((floor + bid) / 2).alias("mid_price")
-    )
+    mid = (floor + bid) / 2
+    return prices.select(*PROJECT, floor.alias("floor_price"), mid.alias("mid_price"))
 
 
 def issuer_price_dump(

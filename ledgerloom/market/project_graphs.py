@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero, to_xrp
 from ledgerloom.functions.times import hour_key_to_seconds, parse_hour, shift_hour
+from ledgerloom.market.floor_history import rebuilt_floors
 from ledgerloom.market.price_files import stored_project_prices
 from ledgerloom.market.prices import PROJECT, PROJECT_PRICES
 from ledgerloom.operators.series import DAY_POINTS, change_documents, in_seconds, with_change
@@ -30,7 +31,7 @@ def graph_hours(hour: str) -> list[str]:
 def price_history(inputs: Inputs, warehouse: Warehouse, hours: Sequence[str]) -> DataFrame:
     """Project prices of the given hours: as written to this warehouse, else from earlier files."""
     history = warehouse.history(PROJECT_PRICES)
-    written = sorted(set(hours) & set(history.replaced_hours()))
+    written = sorted(set(hours) & set(history.hours()))
     hour_key = F.col("hour_key")
     from_files = hour_key.isin([hour for hour in hours if hour not in written])
     prices = stored_project_prices(inputs.read("price_objects"), from_files)
@@ -51,26 +52,39 @@ def floor_graphs(projects: DataFrame, prices: DataFrame, hours: Sequence[str]) -
     return projects.join(stored, PROJECT, "left").select(*PROJECT, points.alias("points"))
 
 
-def floor_changes(graphs: DataFrame) -> DataFrame:
+def floor_changes(graphs: DataFrame, *kept: Column) -> DataFrame:
     """How each graph's last point differs from its first."""
     ends = graphs.select(
         *PROJECT,
+        *kept,
         F.element_at("points.y", -1).alias("current_value"),
         F.element_at("points.y", 1).alias("base_value"),
     )
     return with_change(ends, on_zero_base=0.0)
 
 
-def stored_graphs(inputs: Inputs, warehouse: Warehouse, hours: Sequence[str]) -> DataFrame:
-    """``floor_graphs`` of all projects from the price history."""
-    projects = known_projects(inputs.read("nft_offers"))
-    return floor_graphs(projects, price_history(inputs, warehouse, hours), hours)
+def stored_graphs(
+    inputs: Inputs, warehouse: Warehouse, hours: Sequence[str], fill_gaps: bool = False
+) -> DataFrame:
+    """``floor_graphs`` of all projects from the price history, and from rebuilt floors if asked."""
+    prices = price_history(inputs, warehouse, hours)
+    if fill_gaps:
+        rebuilt = rebuilt_floors(warehouse).read_hours(hours[0], hours[-1])
+        fallback = rebuilt.selectExpr(*PROJECT, "hour_key", "floor_price AS rebuilt_floor")
+        both = prices.join(fallback, [*PROJECT, "hour_key"], "full")
+        prices = both.withColumn("floor_price", F.coalesce("floor_price", "rebuilt_floor"))
+    return floor_graphs(known_projects(inputs.read("nft_offers")), prices, hours)
+
+
+def published_points() -> Column:
+    """A graph's ``points`` with ``x`` in milliseconds."""
+    return F.expr("transform(points, point -> struct(point.x * 1000 AS x, point.y AS y))")
 
 
 def publish_floor_graphs(warehouse: Warehouse, hour: str, graphs: DataFrame) -> DataFrame:
     """Write one document per project, with ``x`` in milliseconds, and return them as written."""
-    points = "transform(points, point -> struct(point.x * 1000 AS x, point.y AS y)) AS points"
-    return warehouse.latest("project_graphs").publish(hour, graphs.selectExpr(*PROJECT, points))
+    documents = graphs.select(*PROJECT, published_points().alias("points"))
+    return warehouse.latest("project_graphs").publish(hour, documents)
 
 
 def publish_floor_changes(warehouse: Warehouse, hour: str, graphs: DataFrame) -> DataFrame:
@@ -82,11 +96,18 @@ def publish_floor_changes(warehouse: Warehouse, hour: str, graphs: DataFrame) ->
 
 
 def project_floor_graph(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, hour: str = LAST_ARCHIVED_HOUR
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    hour: str = LAST_ARCHIVED_HOUR,
+    fill_gaps: bool = False,
 ) -> DataFrame:
-    """Publish every project's 24-hour floor graph, and return its points."""
+    """Publish every project's 24-hour floor graph, and return its points.
+
+    ``fill_gaps`` takes prices that were never written from the stored ``project_floor_history``.
+    """
     warehouse = Warehouse(spark, out_dir)
-    graphs = stored_graphs(Inputs(spark, data_dir), warehouse, graph_hours(hour))
+    graphs = stored_graphs(Inputs(spark, data_dir), warehouse, graph_hours(hour), fill_gaps)
     points = publish_floor_graphs(warehouse, hour, graphs).select(*PROJECT, F.inline("points"))
     return points.withColumn("x", in_seconds())
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.numbers import or_zero
 from ledgerloom.functions.text import last_segment
 from ledgerloom.market.archive import SnapshotArchive, with_csv_headers
-from ledgerloom.market.prices import issuer_prices
+from ledgerloom.market.figures import figures_by
+from ledgerloom.market.prices import with_issuer_mid
 from ledgerloom.market.token_lists import issuer_holdings, pages_of_hour
-from ledgerloom.market.volumes import volumes_by
 from ledgerloom.session import together
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
@@ -20,14 +20,11 @@ from ledgerloom.storage.warehouse import Warehouse
 _PRICE_COLUMNS = ("issuer", "floor_price_xrp", "max_buy_offer_xrp", "mid_price_xrp", "pricexrp")
 
 
-def collection_snapshot(
-    prices: DataFrame, volumes: DataFrame, holdings: DataFrame, sheet: DataFrame
-) -> DataFrame:
-    """Join the per-issuer prices, volumes and holdings to the sheet. Issuers need a price row."""
+def collection_snapshot(figures: DataFrame, holdings: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Join the priced issuers' ``figures``, with their volume, and the holdings to the sheet."""
     return (
-        prices.join(tracked_issuers(sheet), "issuer")
+        figures.join(tracked_issuers(sheet), "issuer")
         .join(holdings, "issuer")
-        .join(volumes, "issuer", "left")
         .select(
             "issuer",
             "project_name",
@@ -76,10 +73,7 @@ def collection_snapshot_dump(
     """Build and publish the hour's snapshot straight from the ledger and the token lists."""
     inputs = Inputs(spark, data_dir)
     offers, burns, sheet = map(inputs.read, ("nft_offers", "nft_burns", "issuer_sheet"))
-    snapshot = collection_snapshot(
-        issuer_prices(offers, burns, sheet),
-        volumes_by(offers, burns, ["issuer"]),
-        issuer_holdings(pages_of_hour(inputs, hour), sheet),
-        sheet,
-    )
+    figures = with_issuer_mid(figures_by(offers, burns, ["issuer"]).where("is_offered"), "volume")
+    holdings = issuer_holdings(pages_of_hour(inputs, hour), sheet)
+    snapshot = collection_snapshot(figures, holdings, sheet)
     return publish_snapshot(inputs, Warehouse(spark, out_dir), hour, snapshot)

@@ -1,5 +1,6 @@
 -- uses: trades
-SELECT taker AS broker, count(*) AS sales, sum(bid) AS volume, sum(bid - ask) AS margin
+SELECT taker AS broker, count(*) AS sales, count(bid - ask) AS priced_sales,
+  sum(bid) FILTER (ask IS NOT NULL) AS volume, sum(bid - ask) AS margin
 FROM trades
-WHERE bid IS NOT NULL AND ask IS NOT NULL
+WHERE buy_offer <> '' AND sell_offer <> ''
 GROUP BY taker

@@ -14,9 +14,11 @@ from ledgerloom.sources.inputs import Inputs
 
 
 def trades(accepts: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per accept with offers: its project, ``taker`` and ``time``, ``bid`` and ``ask``.
+    """One row per accept: its ``taker``, ``time``, project, ``bid``, ``ask`` and ``price``.
 
-    Only a brokered sale has both amounts. Of rows that disagree, the highest amount counts.
+    ``price`` is what the buyer paid: the bid if there was one, else the ask. It is null if that
+    amount is lost or unreadable. An accept that names both offers ``is_brokered``. Of rows that
+    disagree, the highest amount counts.
     """
     amounts = (
         offers.where(is_accepted())
@@ -26,24 +28,34 @@ def trades(accepts: DataFrame, offers: DataFrame) -> DataFrame:
             *[F.min(name).alias(name) for name in PROJECT],
             F.expr("max(IF(is_sell_offer, NULL, drops)) AS bid"),
             F.expr("max(IF(is_sell_offer, drops, NULL)) AS ask"),
+            F.expr("bool_or(NOT is_sell_offer) AS has_bid"),
         )
     )
     takers = accepts.groupBy("accept_hash").agg(
-        F.min("account").alias("taker"), F.min(ledger_time()).alias("time")
+        F.min("account").alias("taker"),
+        F.min(ledger_time()).alias("time"),
+        F.expr("count_if(buy_offer <> '') > 0 AS names_bid"),
+        F.expr("count_if(buy_offer <> '' AND sell_offer <> '') > 0 AS is_brokered"),
     )
-    return amounts.join(takers, "accept_hash")
+    price = F.expr("IF(names_bid OR has_bid, bid, ask)")
+    sales = takers.join(amounts, "accept_hash", "left").withColumn("price", price)
+    return sales.drop("names_bid", "has_bid")
 
 
 def daily_candles(sales: DataFrame) -> DataFrame:
-    """Each project's first, highest, lowest and last price of a UTC day. Gifts don't count."""
-    paid = sales.withColumn("price", F.coalesce("bid", "ask")).where("price > 0")
-    turn = F.struct("time", "accept_hash")
+    """Each project's first, highest, lowest and last price of a UTC day.
+
+    Gifts and sales at an unknown price don't count. As in the chain of owners, the lowest accept
+    hash is the last within one second.
+    """
+    age = F.struct(-F.col("time"), "accept_hash")
     prices = {
-        "open_price": F.min_by("price", turn),
+        "open_price": F.max_by("price", age),
         "high_price": F.max("price"),
         "low_price": F.min("price"),
-        "close_price": F.max_by("price", turn),
+        "close_price": F.min_by("price", age),
     }
+    paid = sales.where("price > 0")
     return paid.groupBy(*PROJECT, floor_to(F.col("time"), DAY).alias("day_start")).agg(
         *[price.cast("double").alias(name) for name, price in prices.items()],
         F.count("*").alias("sales"),
@@ -52,13 +64,18 @@ def daily_candles(sales: DataFrame) -> DataFrame:
 
 
 def broker_totals(sales: DataFrame) -> DataFrame:
-    """What each broker's buyers paid, and the ``margin`` that the sellers didn't get of it."""
+    """All ``sales`` that each broker matched, and the ``priced_sales`` with both amounts known.
+
+    Over the latter, ``volume`` is what the buyers paid and ``margin`` what the sellers didn't get.
+    """
+    is_priced = F.expr("bid IS NOT NULL AND ask IS NOT NULL")
     return (
-        sales.where("bid IS NOT NULL AND ask IS NOT NULL")
+        sales.where("is_brokered")
         .groupBy(F.col("taker").alias("broker"))
         .agg(
             F.count("*").alias("sales"),
-            F.try_sum("bid").alias("volume"),
+            F.count_if(is_priced).alias("priced_sales"),
+            F.try_sum(F.when(is_priced, F.col("bid"))).alias("volume"),
             F.try_sum(F.try_subtract("bid", "ask")).alias("margin"),
         )
     )

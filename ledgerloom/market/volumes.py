@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import MONEY, or_zero
 from ledgerloom.functions.offers import exact_drops, is_accepted
+from ledgerloom.market.figures import figures_by
 from ledgerloom.market.prices import PROJECT
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
@@ -19,14 +20,7 @@ PROJECT_VOLUMES = "project_volumes"
 
 def volumes_by(offers: DataFrame, burns: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's ``volume``: its tokens' totals, each rounded to whole drops, added up."""
-    per_token = (
-        offers.where(is_accepted())
-        .withColumn("drops", exact_drops())
-        .groupBy(*keys, "nft_token_id")
-        .agg(F.round(F.try_sum("drops")).alias("drops"))
-    )
-    total = or_zero(F.try_sum("drops")).try_cast("bigint")
-    return unburned(per_token, burns).groupBy(*keys).agg(total.alias("volume"))
+    return figures_by(offers.where(is_accepted()), burns, keys).select(*keys, "volume")
 
 
 def volume_by_grain(offers: DataFrame, burns: DataFrame) -> DataFrame:

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.offers.store import OfferStore
 from ledgerloom.operators.joins import lookup, without
 from ledgerloom.operators.picks import latest
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.schemas import OFFER_DETAILS, OFFER_STATE
-from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.warehouse import Warehouse
 
 OFFER = ["tx_hash"]
 
@@ -20,15 +17,15 @@ def current_offers(offers: DataFrame, changes: DataFrame) -> DataFrame:
     Only the columns that the feed has are returned; ``merge_changes`` keeps all.
     """
     unchanged = without(offers, changes, OFFER).select(*OFFER_STATE)
-    return unchanged.unionByName(_latest_state(changes))
+    return unchanged.unionByName(latest(changes, OFFER, by="change_id").select(*OFFER_STATE))
 
 
-def merge_changes(offers: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_changes(offers: DataFrame, newest: DataFrame) -> DataFrame:
     """``current_offers`` with all columns, and an ``outcome`` of kept, updated or inserted.
 
-    Columns that the feed lacks are taken together from one of the replaced rows.
+    ``newest`` has one change per offer. Columns that the feed lacks are taken together from one of
+    the replaced rows.
     """
-    newest = materialize(_latest_state(changes))
     details = (
         lookup(offers, newest.select(*OFFER), OFFER, "semi")
         .groupBy(*OFFER)
@@ -40,6 +37,13 @@ def merge_changes(offers: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changed.select(*OFFER_STATE, "details.*", outcome))
 
 
+def unapplied(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each offer's latest change, unless the ``change_id`` that it has in ``applied`` is as new."""
+    known = applied.where(F.isnotnull("change_id")).selectExpr(*OFFER, "change_id AS applied_id")
+    newest = lookup(latest(changes, OFFER, by="change_id"), known, OFFER)
+    return newest.where("applied_id IS NULL OR change_id > applied_id")
+
+
 def accept_hash_changes(changes: DataFrame) -> DataFrame:
     """The updates that change the accept hash, with their ``kind``: set, removed or swapped."""
     kind = (
@@ -51,32 +55,9 @@ def accept_hash_changes(changes: DataFrame) -> DataFrame:
     return changes.where(differs).withColumn("kind", kind)
 
 
-def offers_merge_changes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """Apply the feed to the offers table, and say what became of each row."""
-    inputs = Inputs(spark, data_dir)
-    store = OfferStore(inputs, Warehouse(spark, out_dir))
-    merged = merge_changes(store.read(), inputs.read("offer_changes"))
-    store.replace(merged)
-    return merged.select(
-        "tx_hash",
-        "offer_index",
-        "nft_token_id",
-        "xrp_amount",
-        "accept_offer_hash",
-        "cancel_offer_hash",
-        "outcome",
-    )
-
-
 def accept_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, once each, the updates that set, remove or swap an offer's accept hash."""
     transitions = accept_hash_changes(Inputs(spark, data_dir).read("offer_changes"))
     return transitions.select(
         "change_id", "tx_hash", "nft_token_id", "old_accept_offer_hash", "accept_offer_hash", "kind"
     ).distinct()
-
-
-def _latest_state(changes: DataFrame) -> DataFrame:
-    return latest(changes, OFFER, by="change_id").select(*OFFER_STATE)

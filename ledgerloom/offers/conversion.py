@@ -83,7 +83,7 @@ def native_amount_fill(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fill the converted amount of offers that are priced in XRP, and store the offers."""
     store = OfferStore(Inputs(spark, data_dir), Warehouse(spark, out_dir))
     filled = fill_native_amounts(store.read())
-    store.replace(filled)
+    store.repair("xrp_amount", filled.where("was_updated"))
     return filled.select("offer_index", "tx_hash", "currency", "xrp_amount", "was_updated")
 
 
@@ -100,14 +100,12 @@ def offer_amount_conversion(
     quotes = materialize(latest_quotes(inputs.read("api_responses")).where(F.isnotnull("quote")))
     converted = convert_amounts(offers, quotes)
 
-    # Only the offers to convert go through the join; the rest are copied without a shuffle.
     drops = F.col("drops")
     as_text = F.coalesce(drops.try_cast(MONEY).cast("string"), drops.cast("string"))
-    rewritten = converted.withColumn("xrp_amount", as_text).select(*offers.columns)
     unquoted = lookup(pairs_to_quote(offers), quotes.select(*TICKER), TICKER, "anti")
     together(
         spark,
-        lambda: store.replace(offers.where(~_needs_conversion()).unionByName(rewritten)),
+        lambda: store.repair("xrp_amount", converted.withColumn("xrp_amount", as_text)),
         lambda: warehouse.report("pairs_without_quote", unquoted),
     )
     return converted.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import text_at
 from ledgerloom.offers.store import OfferStore
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import matching
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import answers
 from ledgerloom.storage.scratch import materialize
@@ -17,9 +17,10 @@ def find_lost_indexes(offers: DataFrame, responses: DataFrame) -> DataFrame:
 
     The ``verdict`` is ``repaired``, ``no_index`` if no response had one, or ``not_fetched``.
     """
-    lost = offers.where(F.isnull("offer_index")).groupBy("tx_hash").count()
+    lost = materialize(offers.where(F.isnull("offer_index")).groupBy("tx_hash").count())
+    asked_for = matching(responses, lost.selectExpr("tx_hash AS request_key"), ["request_key"])
     fetched = (
-        answers(responses, "tx")
+        answers(asked_for, "tx")
         .withColumn("offer_id", text_at(F.col("document"), "$.result.meta.offer_id"))
         .groupBy(F.col("request_key").alias("tx_hash"))
         .agg(
@@ -37,18 +38,10 @@ def find_lost_indexes(offers: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def fill_indexes(offers: DataFrame, found: DataFrame) -> DataFrame:
-    """All offers, the lost indexes filled in. Offers that have one bypass the join."""
-    lost = offers.where(F.isnull("offer_index")).drop("offer_index")
-    repaired = lookup(lost, found.select("tx_hash", "offer_index"), ["tx_hash"])
-    return offers.where(F.isnotnull("offer_index")).unionByName(repaired)
-
-
 def offer_index_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the missing offer indexes, store the offers, and say how each transaction fared."""
     inputs = Inputs(spark, data_dir)
     store = OfferStore(inputs, Warehouse(spark, out_dir))
-    offers = store.read()
-    found = materialize(find_lost_indexes(offers, inputs.read("api_responses")))
-    store.replace(fill_indexes(offers, found))
+    found = materialize(find_lost_indexes(store.read(), inputs.read("api_responses")))
+    store.repair("offer_index", found)
     return found

@@ -1,26 +1,82 @@
-"""The maintained copy of the offers table."""
+"""The maintained offers table: the current export, with all stored changes and repairs over it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.offers.changes import OFFER, merge_changes, unapplied
+from ledgerloom.operators.joins import lookup
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.schemas import TABLES
+from ledgerloom.sources.schemas import OFFER_STATE, TABLES
+from ledgerloom.storage.keyed import TableSpec
 from ledgerloom.storage.warehouse import Warehouse
 
+APPLIED_CHANGES = TableSpec("applied_changes", OFFER, {"change_id": "bigint", **OFFER_STATE})
+
+# The columns that repairs fill, and what a repair was derived from. Once a change or a new export
+# alters any of that, the repair no longer applies.
+_REPAIRED_FROM = {
+    "xrp_amount": [*OFFER, "amount", "currency", "amount_issuer"],
+    "offer_index": OFFER,
+}
 
-class OfferStore:
-    """The offers as the last upkeep job left them, so that such jobs build on one another.
 
-    Until the first has run, that is the export, which is never written to.
-    """
+class OfferStore:
+    """Lets upkeep jobs build on one another. The export is read anew each time, never written."""
 
     def __init__(self, inputs: Inputs, warehouse: Warehouse):
         self._inputs = inputs
-        self._dataset = warehouse.dataset("offers")
+        self._published = warehouse.dataset("offers")
+        self._changes = warehouse.table(APPLIED_CHANGES)
+        self._repairs = {
+            column: warehouse.table(
+                TableSpec(f"{column}_repairs", keys, dict.fromkeys([*keys, column], "string"))
+            )
+            for column, keys in _REPAIRED_FROM.items()
+        }
 
     def read(self) -> DataFrame:
-        """All offers with all columns."""
-        return self._dataset.read() if self._dataset.exists() else self._inputs.read("nft_offers")
+        """All offers with all columns, and as ``outcome`` what the changes made of each."""
+        offers = merge_changes(self._inputs.read("nft_offers"), self._changes.read())
+        repairs = {name: table for name, table in self._repairs.items() if not table.is_blank()}
+        if not repairs:
+            return offers
+        # Only offers that lack something go through the joins; the rest isn't shuffled.
+        is_whole = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in repairs))
+        mended = offers.where(~is_whole)
+        for column, table in repairs.items():
+            found = table.read().withColumnRenamed(column, "repair")
+            mended = lookup(mended, found, table.keys, nulls_match=True)
+            mended = mended.withColumn(column, F.coalesce(column, "repair")).drop("repair")
+        return offers.where(is_whole).unionByName(mended)
+
+    def apply(self, changes: DataFrame) -> None:
+        """Take in the changes that are newer than those applied, and publish the table."""
+        self._changes.put(unapplied(changes, self._changes.read()))
+        self._publish()
+
+    def repair(self, column: str, mended: DataFrame) -> None:
+        """Remember the values that offers got for a null ``column``, and publish the table."""
+        table = self._repairs[column]
+        table.put(mended.where(F.isnotnull(column)).select(*table.keys, column).distinct())
+        self._publish()
+
+    def _publish(self) -> None:
+        self._published.replace(self.read().select(*TABLES["nft_offers"]))
+
 
-    def replace(self, offers: DataFrame) -> None:
-        """Store a new version of the table. Working columns in ``offers`` are left out."""
-        self._dataset.replace(offers.select(*TABLES["nft_offers"]))
+def offers_merge_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the feed to the offers table, and say what became of each row."""
+    inputs = Inputs(spark, data_dir)
+    store = OfferStore(inputs, Warehouse(spark, out_dir))
+    store.apply(inputs.read("offer_changes"))
+    return store.read().select(
+        "tx_hash",
+        "offer_index",
+        "nft_token_id",
+        "xrp_amount",
+        "accept_offer_hash",
+        "cancel_offer_hash",
+        "outcome",
+    )

@@ -46,6 +46,20 @@ def position() -> SliceableWindow:
     )
 
 
+def running_sum(column: str) -> SliceableWindow:
+    """The column's sum over the group's rows up to this one."""
+
+    def so_far(window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    return SliceableWindow(
+        within=lambda window: F.try_sum(column).over(so_far(window)),
+        summary=F.try_sum(column),
+        across=lambda sums, window: F.try_sum(sums).over(_before(window)),
+        combine=lambda own, earlier: F.try_add(own, or_zero(earlier)),
+    )
+
+
 def last_before(column: str) -> SliceableWindow:
     """The column's nearest non-null value in the group's earlier rows."""
 

@@ -96,14 +96,19 @@ def graph_documents(points: DataFrame, keys: Sequence[str], x: Column) -> DataFr
     return points.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
 
 
-def change_documents(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One nested document per series, with its changes by period under their published names."""
-    change = F.struct(
+def published_change() -> Column:
+    """A row's change as a struct, under the names that the published documents use."""
+    return F.struct(
         F.col("difference").alias("valueDifference"),
         F.col("pct_change_ref").alias("percentageChange"),
         F.col("direction").alias("directionOfChange"),
     )
-    by_period = F.map_from_entries(F.sort_array(F.collect_list(F.struct("period", change))))
+
+
+def change_documents(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One nested document per series, with its changes by period."""
+    entries = F.collect_list(F.struct("period", published_change()))
+    by_period = F.map_from_entries(F.sort_array(entries))
     return changes.groupBy(*keys).agg(
         F.max("current_value").alias("currentValue"), by_period.alias("percentageChanges")
     )

@@ -24,6 +24,7 @@ OWNER_ACTIVITY = TableSpec(
         "create_offer_tx_hash": "string",
         "accept_offer_tx_hash": "string",
     },
+    lookups=[["nft_token_id"]],
 )
 
 # activity_id refers to the owner's row in the log.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.market.collection_table import COLLECTION_TABLE, collection_table_dump
 from ledgerloom.market.graphs import archived_series, publish_market_change, publish_market_graphs
-from ledgerloom.market.prices import ISSUER_PRICES, issuer_price_dump
+from ledgerloom.market.prices import ISSUER_PRICES
 from ledgerloom.market.sales import (
     publish_sales_change,
     publish_sales_graph,
@@ -14,7 +14,12 @@ from ledgerloom.market.sales import (
 )
 from ledgerloom.market.snapshots import collection_snapshot, publish_snapshot
 from ledgerloom.market.token_lists import SUPPLY, issuer_taxon_dump, token_holdings_dump
-from ledgerloom.market.volumes import PROJECT_VOLUMES, project_volume_dump
+from ledgerloom.market.volumes import PROJECT_VOLUMES
+from ledgerloom.plans.figure_stages import (
+    exported_figures_stage,
+    issuer_prices_stage,
+    project_volumes_stage,
+)
 from ledgerloom.plans.stages import HourlyRun, Stage
 from ledgerloom.session import together
 from ledgerloom.settings import RUN_HOUR
@@ -42,15 +47,21 @@ def sales_total_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: st
     publish_sales_total(warehouse, hour, warehouse.history(SALES_STEPS).replace_hour(hour, steps))
 
 
+def published_issuer_volumes(warehouse: Warehouse, hour: str) -> DataFrame:
+    """Each issuer's ``volume``, added up from the hour's published project volumes."""
+    volumes = warehouse.history(PROJECT_VOLUMES).read_hours(hour, hour)
+    return volumes.groupBy("issuer").agg(F.try_sum("volume").alias("volume"))
+
+
 def snapshot_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
     """Add to the archive the snapshot made of the hour's published prices, volumes and supply."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    prices, volumes, supply = (
+    prices, supply = (
         warehouse.history(name).read_hours(hour, hour).drop("hour_key")
-        for name in (ISSUER_PRICES, PROJECT_VOLUMES, SUPPLY)
+        for name in (ISSUER_PRICES, SUPPLY)
     )
-    issuer_volumes = volumes.groupBy("issuer").agg(F.try_sum("volume").alias("volume"))
-    snapshot = collection_snapshot(prices, issuer_volumes, supply, inputs.read("issuer_sheet"))
+    figures = prices.join(published_issuer_volumes(warehouse, hour), "issuer", "left")
+    snapshot = collection_snapshot(figures, supply, inputs.read("issuer_sheet"))
     publish_snapshot(inputs, warehouse, hour, snapshot)
 
 
@@ -76,16 +87,21 @@ def market_graphs_stage(spark: SparkSession, data_dir: str, out_dir: str, hour:
     )
 
 
+SNAPSHOT_STAGES = (
+    Stage("snapshot", snapshot_stage, after=("token_lists", "issuer_prices", "project_volumes")),
+    Stage("collection_table", collection_table_dump, after=("snapshot",)),
+    Stage("market_graphs", market_graphs_stage, after=("snapshot",)),
+)
+_FIRST = ("token_lists", "taxons", "sales_total", "figures")
 STAGES = (
     Stage("token_lists", token_holdings_dump),
     Stage("taxons", issuer_taxon_dump),
     Stage("sales_total", sales_total_stage),
-    Stage("issuer_prices", issuer_price_dump, after=("token_lists", "taxons", "sales_total")),
-    Stage("project_volumes", project_volume_dump, after=("token_lists", "taxons", "sales_total")),
-    Stage("snapshot", snapshot_stage, after=("token_lists", "issuer_prices", "project_volumes")),
+    Stage("figures", exported_figures_stage),
+    Stage("issuer_prices", issuer_prices_stage, after=_FIRST),
+    Stage("project_volumes", project_volumes_stage, after=_FIRST),
     Stage("sales_graph", sales_graph_stage, after=("sales_total", "issuer_prices")),
-    Stage("collection_table", collection_table_dump, after=("snapshot",)),
-    Stage("market_graphs", market_graphs_stage, after=("snapshot",)),
+    *SNAPSHOT_STAGES,
 )
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.market.prices import project_price_dump
 from ledgerloom.market.project_graphs import (
     PROJECT_CHANGES,
     graph_hours,
@@ -10,7 +9,11 @@ from ledgerloom.market.project_graphs import (
     publish_floor_graphs,
     stored_graphs,
 )
-from ledgerloom.market.volumes import project_volume_dump
+from ledgerloom.plans.figure_stages import (
+    exported_figures_stage,
+    project_prices_stage,
+    project_volumes_stage,
+)
 from ledgerloom.plans.stages import HourlyRun, Stage
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
@@ -28,6 +31,12 @@ _DAY_CHANGE = {
 }
 
 
+def prices_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
+    """Publish the project prices, from a pass over the offers that also yields the volumes."""
+    exported_figures_stage(spark, data_dir, out_dir, hour)
+    project_prices_stage(spark, data_dir, out_dir, hour)
+
+
 def graphs_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) -> None:
     """Publish each project's 24 points from the written history, then the change across them."""
     warehouse = Warehouse(spark, out_dir)
@@ -36,8 +45,8 @@ def graphs_stage(spark: SparkSession, data_dir: str, out_dir: str, hour: str) ->
 
 
 STAGES = (
-    Stage("prices", project_price_dump),
-    Stage("volumes", project_volume_dump),
+    Stage("prices", prices_stage),
+    Stage("volumes", project_volumes_stage, after=("prices",)),
     Stage("graphs", graphs_stage, after=("prices", "volumes")),
 )
 

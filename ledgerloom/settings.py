@@ -11,6 +11,7 @@ TRAINING_CUTOFF_HOUR = "2024-01-15-00"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.ledgerloom.maxGroupRows"
 LOOKUP_SHARDS = "spark.ledgerloom.lookupShards"
+MAX_SCAN_BYTES = "spark.ledgerloom.maxScanBytes"
 INPUT_PATH = "spark.ledgerloom.input.{table}"
 
 
@@ -24,6 +25,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def planned_parallelism(spark: SparkSession) -> int:
+    """The shuffle partitions if someone has set them, else the cores that are there now."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def lookup_shards(spark: SparkSession) -> int:
-    """How many folders a dataset for point lookups is spread over; one per core by default."""
-    return int(spark.conf.get(LOOKUP_SHARDS, str(spark.sparkContext.defaultParallelism)))
+    """How many folders the next write of a dataset for point lookups is spread over."""
+    return int(spark.conf.get(LOOKUP_SHARDS, None) or planned_parallelism(spark))
+
+
+def max_scan_bytes(spark: SparkSession) -> int:
+    """The size up to which reading a stored table whole is cheaper than looking keys up in it."""
+    return int(spark.conf.get(MAX_SCAN_BYTES, "65536"))

@@ -12,6 +12,9 @@ from ledgerloom.storage.datasets import Dataset
 from ledgerloom.storage.files import Location
 from ledgerloom.storage.formats import ddl
 
+# By default a stream skips, without a word, files that are a week older than the newest one.
+_ANY_AGE = "1000000d"
+
 
 class SchemaError(ValueError):
     """An input lacks columns that the jobs depend on."""
@@ -22,7 +25,7 @@ class Inputs:
     """A folder that holds each table as ``<name>.parquet``, one file or a folder of files.
 
     The setting ``spark.ledgerloom.input.<name>`` puts a table elsewhere. It may name the offers
-    that the upkeep jobs store, so that the other jobs see their conversions and repairs.
+    that the last upkeep job stored, so that the other jobs see all conversions and repairs.
     """
 
     spark: SparkSession
@@ -51,7 +54,11 @@ class Inputs:
             folder, _, file = path.rpartition("/")
             path = f"{folder}/{{{file}}}"
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(path)
+
+    def stamp(self, table: str) -> str:
+        """A text that changes whenever the table's files do."""
+        return Location(self.spark, self._path(table)).stamp()
 
     def listed(self, list_name: str, column: str) -> DataFrame:
         """The ids on one of the id lists, repeats kept, in a column of the given name."""

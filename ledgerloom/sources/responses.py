@@ -4,8 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.documents import parse_document
+from ledgerloom.storage.scratch import materialize
 
 HTTP_OK = 200
+# Spark's JSON parser refuses longer strings, so a longer body may be valid and yet not be read.
+MAX_JSON_STRING = 20_000_000
+
+_IDENTITY = ("response_id", "request_key", "http_status")
 
 
 def answers(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -25,11 +30,19 @@ def with_document(responses: DataFrame) -> DataFrame:
     return responses.withColumn("document", parse_document(body))
 
 
-def unusable_answers(parsed: DataFrame, is_complete: Column | None = None) -> DataFrame:
-    """The responses that failed, can't be parsed or lack what is needed, with the ``problem``."""
-    problem = F.when(F.col("http_status") != HTTP_OK, "failed")
-    problem = problem.when(F.isnull("document"), "unreadable")
+def read_once(parsed: DataFrame, *fields: Column, is_complete: Column | None = None) -> DataFrame:
+    """Store what a job needs of each response, so that no body is parsed a second time.
+
+    Beside the ``fields`` comes the ``problem`` that makes a response unusable, if any: ``failed``,
+    ``unreadable``, ``oversized`` for the parser, or ``incomplete``.
+    """
+    cause = F.when(F.octet_length("body") > MAX_JSON_STRING, "oversized").otherwise("unreadable")
+    problem = F.when(F.col("http_status") != HTTP_OK, "failed").when(F.isnull("document"), cause)
     if is_complete is not None:
         problem = problem.when(~is_complete, "incomplete")
-    described = parsed.select("response_id", "request_key", "http_status", problem.alias("problem"))
-    return described.where(F.isnotnull("problem"))
+    return materialize(parsed.select(*_IDENTITY, problem.alias("problem"), *fields))
+
+
+def unusable_answers(read: DataFrame) -> DataFrame:
+    """The responses of ``read_once`` that have a ``problem``."""
+    return read.where(F.isnotnull("problem")).select(*_IDENTITY, "problem")

@@ -7,7 +7,7 @@ readers see the old state or the new one, and a job that stops midway leaves the
 
 import uuid
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -108,20 +108,27 @@ class Dataset:
         reader = reader.schema(ddl({**columns, VERSION: "string"})).option("basePath", self.path)
         return reader.load(paths).selectExpr(*[f"`{name}`" for name in columns])
 
-    def _find(self, state: Manifest, folders: Sequence[str], key: str, value: str) -> DataFrame:
+    def _find(
+        self, state: Manifest, folders: Sequence[str], shards: int, key: str, value: str
+    ) -> DataFrame:
         """One key's rows in folders laid out by ``_into_shards``. No other shard is even listed."""
-        shard = zlib.crc32(value.encode()) % state.marks["shards"]
+        shard = zlib.crc32(value.encode()) % shards
         root = Location(self.spark, self.path)
         names = [f"{folder}/{SHARD}={shard}" for folder in folders]
         rows = self._scan([name for name in names if root.child(name).exists()], state.columns)
         return rows.where(F.col(key) == value).drop(SHARD)
 
     def _write(
-        self, state: Manifest, rows: DataFrame, partition_by: Sequence[str] = (), leaf: str = ""
+        self,
+        state: Manifest,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        leaf: str = "",
+        **options: str,
     ) -> str:
         folder = f"{_version_prefix(state.number + 1)}-{uuid.uuid4().hex[:8]}{leaf}"
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
+        writer.save(f"{self.path}/{folder}", partitionBy=list(partition_by) or None, **options)
         return folder
 
     def _commit(self, state: Manifest, marks: Mapping[str, Any] | None, **changes: Any) -> Manifest:
@@ -148,9 +155,26 @@ class LatestDataset(Dataset):
 class HourlyDataset(Dataset):
     """A history with one ``hour_key=...`` folder per hour."""
 
-    def replace_all(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole history. Each task writes a file per hour that it holds."""
-        return self.replace(rows, ["hour_key"])
+    def replace_hours(self, rows: DataFrame, covered: Collection[str] = ()) -> DataFrame:
+        """Replace the hours that ``rows`` has and return them as stored. Other hours stay.
+
+        ``covered`` hours without rows leave the history. Each task writes a file per hour it holds.
+        """
+        state, columns = self.manifest(), dict(rows.dtypes)
+        version = self._write(state, rows, ["hour_key"])
+        names = Location(self.spark, f"{self.path}/{version}").names()
+        written = [f"{version}/{name}" for name in names if name.startswith("hour_key=")]
+        replaced = {*covered, *map(_hour_of, written)}
+        others = [name for name in state.patches if _hour_of(name) not in replaced]
+        self._commit(state, None, columns=columns, patches=[*others, *written])
+        return self._scan(written, columns)
+
+    def withdraw_hours(self, hours: Collection[str]) -> None:
+        """Take hours out of force. Their files stay where they are."""
+        state = self.manifest()
+        others = [name for name in state.patches if _hour_of(name) not in hours]
+        if len(others) < len(state.patches):
+            self._commit(state, None, patches=others)
 
     def replace_hour(
         self,
@@ -171,18 +195,18 @@ class HourlyDataset(Dataset):
 
     def replace_hour_by_key(self, hour: str, rows: DataFrame, key: str) -> DataFrame:
         """``replace_hour``, laid out so that ``find`` reads a single folder of the hour."""
-        shards = self.manifest().marks.get("shards") or lookup_shards(self.spark)
+        shards = lookup_shards(self.spark)
         sharded = _into_shards(rows, key, shards)
-        return self.replace_hour(hour, sharded, [SHARD], {"shards": shards}).drop(SHARD)
+        return self.replace_hour(hour, sharded, [SHARD], {_shards_mark(hour): shards}).drop(SHARD)
 
     def find(self, hour: str, key: str, value: str) -> DataFrame:
         """The rows of one hour and key; none if either is unknown."""
         state = self._committed()
         of_hour = [name for name in state.patches if _hour_of(name) == hour]
-        return self._find(state, of_hour, key, value)
+        return self._find(state, of_hour, state.marks.get(_shards_mark(hour), 1), key, value)
 
-    def replaced_hours(self) -> list[str]:
-        """The hours that were written one by one, in order."""
+    def hours(self) -> list[str]:
+        """The hours in force, in order."""
         return sorted(_hour_of(name) for name in self.manifest().patches)
 
     def read_hours(self, first: str, last: str) -> DataFrame:
@@ -193,9 +217,7 @@ class HourlyDataset(Dataset):
         return rows.where(F.col("hour_key").between(first, last))
 
     def _rows(self, state: Manifest) -> DataFrame:
-        replaced = F.col("hour_key").isin([_hour_of(name) for name in state.patches])
-        kept = self._scan([state.base], state.columns).where(~replaced)
-        return kept.unionByName(self._scan(state.patches, state.columns))
+        return self._scan(state.patches, state.columns)
 
 
 class LookupDataset(Dataset):
@@ -205,7 +227,9 @@ class LookupDataset(Dataset):
         super().__init__(spark, path)
         self._key = key
 
-    def store(self, rows: DataFrame, position: Column) -> DataFrame:
+    def store(
+        self, rows: DataFrame, position: Column, marks: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Replace the content and return it as stored.
 
         ``position`` counts through the items of a key; a hot key is cut into files along it.
@@ -213,12 +237,12 @@ class LookupDataset(Dataset):
         shards = lookup_shards(self.spark)
         piece = F.floor(position / max_group_rows(self.spark))
         sharded = _into_shards(rows, self._key, shards, piece)
-        return self.replace(sharded, [SHARD], {"shards": shards}).drop(SHARD)
+        return self.replace(sharded, [SHARD], {**(marks or {}), "shards": shards}).drop(SHARD)
 
     def find(self, value: str) -> DataFrame:
         """The rows of one key; none if it is unknown."""
         state = self._committed()
-        return self._find(state, [state.base], self._key, value)
+        return self._find(state, [state.base], state.marks["shards"], self._key, value)
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -243,5 +267,9 @@ def _version_prefix(number: int) -> str:
     return f"{VERSION}={number:010d}"
 
 
+def _shards_mark(hour: str) -> str:
+    return f"shards_of_{hour}"
+
+
 def _hour_of(folder: str) -> str:
     return folder.rpartition("=")[2]

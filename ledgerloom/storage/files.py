@@ -40,6 +40,12 @@ class Location:
         """The bytes in all files below this folder."""
         return self._files.getContentSummary(self._handle).getLength()
 
+    def stamp(self) -> str:
+        """A text that changes whenever files are added here or replaced."""
+        content = self._files.getContentSummary(self._handle)
+        changed_at = self._files.getFileStatus(self._handle).getModificationTime()
+        return f"{self.path}: {content.getFileCount()} files, {content.getLength()} B, {changed_at}"
+
     def names(self) -> list[str]:
         """The entries of this folder in order; none if it is absent."""
         entries = self._files.listStatus(self._handle) if self.exists() else []

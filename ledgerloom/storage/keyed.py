@@ -1,7 +1,8 @@
 """Upserts into Parquet tables, which Spark has no ``MERGE`` for.
 
 A change writes only the rows that it touches, as a patch; a read lays the patches over the base
-with an anti join. So a write costs what the change costs, however large the table is.
+with an anti join. So a write costs what the change costs, however large the table is. Tables
+that streams use are also laid out for lookups, so that the same holds for a batch's reads.
 """
 
 import threading
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.operators.picks import latest
-from ledgerloom.storage.datasets import VERSION, Dataset, Manifest
+from ledgerloom.settings import lookup_shards, max_scan_bytes
+from ledgerloom.storage.datasets import SHARD, VERSION, Dataset, Manifest
+from ledgerloom.storage.layout import LAYOUT_COLUMNS, PAGE_OPTIONS, Slots, lay_out
 
 # A row given to ``put`` with this column true takes its key out of the table.
 REMOVED = "is_removed"
@@ -23,14 +26,19 @@ REMOVED = "is_removed"
 MAX_PATCHES = 12
 PATCH_SHARE_TO_REWRITE = 0.1
 
+# Marks of a table that is laid out for lookups: its base's shards, and the bytes written since.
+_SHARDS = "shards"
+_BYTES = "bytes"
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, key and columns of a stored table."""
+    """The name, key and columns of a stored table, and what else its rows are looked up by."""
 
     name: str
     keys: Sequence[str]
     columns: Mapping[str, str]
+    lookups: Sequence[Sequence[str]] = ()
 
 
 @dataclass(frozen=True)
@@ -55,19 +63,28 @@ class KeyedTable(Dataset):
     """A table that is changed by key. It reads as empty until the first write.
 
     Threads that share a table hold ``lock`` from reading it to writing what they derived.
+    ``for_lookups`` lays the table out, for good; what it already holds is rewritten once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, for_lookups: bool = False):
         super().__init__(spark, path)
         self.keys = list(spec.keys)
         self.lock = threading.RLock()
         self._columns = dict(spec.columns)
         self._patch_columns = {**spec.columns, REMOVED: "boolean"}
+        self._lookups = [self.keys, *map(list, spec.lookups)]
+        self._for_lookups = for_lookups
+        if for_lookups and not self.is_blank() and not self.mark(_SHARDS):
+            self.reset(self.read())
 
     def read(self) -> DataFrame:
         """The rows in force now; later commits don't change the returned frame."""
         return self._rows(self.manifest())
 
+    def mark(self, name: str) -> Any:
+        """A fact that was committed with the rows, or None."""
+        return self.manifest().marks.get(name)
+
     def is_blank(self) -> bool:
         """Whether the table has no files, so that a change has nothing to be merged with."""
         return not self.folders()
@@ -77,24 +94,28 @@ class KeyedTable(Dataset):
     ) -> DataFrame:
         """The stored rows that match a row of ``wanted`` in the key, or in the columns ``on``.
 
-        The base is narrowed before the patches are laid over it. If Spark can tell that
-        ``wanted`` is small, the base is therefore only scanned, never shuffled.
+        In a table that is laid out for these columns, only their shards and pages are read.
         """
-        on, state = on or self.keys, state or self.manifest()
+        on, state = list(on or self.keys), state or self.manifest()
+        if not state.folders():
+            return self._base(state)
 
         def narrow(rows: DataFrame) -> DataFrame:
             return matching(rows, wanted, on, nulls_match=True)
 
-        base = self._scan([state.base], self._columns)
+        slots = self._slots(state, wanted, on)
+        base = narrow(self._base(state, slots))
         if not state.patches:
-            return narrow(base) if state.base else base
-        patches = self._patches(state)
+            return base
+        patches = narrow(self._patches(state, slots))
         if set(on) <= set(self.keys):
-            newest = self._fold(state, narrow(patches))
-            return self._without(narrow(base), newest).unionByName(_present(newest))
+            newest = self._fold(state, patches)
+            return self._without(base, newest).unionByName(_present(newest))
         # Other columns can change, so a row may be displaced by one that no longer matches.
+        keys = base.select(*self.keys).union(patches.select(*self.keys))
+        patches = self._patches(state, self._slots(state, keys, self.keys))
         newest = self._fold(state, patches)
-        return self._without(narrow(base), patches).unionByName(narrow(_present(newest)))
+        return self._without(base, patches).unionByName(narrow(_present(newest)))
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""
@@ -106,9 +127,10 @@ class KeyedTable(Dataset):
 
     def reset(self, rows: DataFrame | None, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Start over with the given rows, or with none."""
-        if rows is None:
-            return self._rows(self._commit(self.manifest(), marks, base=None, patches=()))
-        return self.replace(_conform(rows, self._columns), marks=marks)
+        state = replace(self.manifest(), base=None, patches=())
+        if rows is not None:
+            state = self._with_base(state, rows)
+        return self._rows(self._commit(state, marks, columns=self._columns))
 
     def put(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Store rows, one per key, in place of those with the same key, and return them.
@@ -126,19 +148,20 @@ class KeyedTable(Dataset):
         midway this table is unchanged, so a retry derives the very same change again.
         """
         before = self.manifest()
-        folder = self._write(before, _conform(rows, self._patch_columns))
-        if before.base or before.patches or REMOVED in rows.columns:
-            after = replace(before, patches=[*before.patches, folder])
+        if before.folders():
+            after = self._with_patch(before, rows)
+            written = _present(self._patches(replace(after, patches=after.patches[-1:])))
         else:
-            after = replace(before, base=folder)
-        yield Change(self, before, after, _present(self._scan([folder], self._patch_columns)))
+            after = self._with_base(before, _present(_conform(rows, self._patch_columns)))
+            written = self._base(after)
+        yield Change(self, before, after, written.drop(VERSION))
         committed = self._commit(after, marks, columns=self._columns)
         if len(committed.patches) > MAX_PATCHES:
             self._compact(committed)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
+    def insert_missing(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Append the rows whose key is new, and return them."""
-        return self.put(self.missing(rows))
+        return self.put(self.missing(rows), marks)
 
     def update(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Set ``columns`` of the stored keys among ``rows``; return the rows that changed."""
@@ -167,14 +190,48 @@ class KeyedTable(Dataset):
         return paired.where(f"stored IS NULL OR NOT ({same})").withColumns(kept)
 
     def _rows(self, state: Manifest) -> DataFrame:
-        base = self._scan([state.base], self._columns)
+        base = self._base(state)
         if not state.patches:
             return base
         patches = self._patches(state)
         return self._without(base, patches).unionByName(_present(self._fold(state, patches)))
 
-    def _patches(self, state: Manifest) -> DataFrame:
-        return self._scan(state.patches, {**self._patch_columns, VERSION: "string"})
+    def _base(self, state: Manifest, slots: Slots = Slots()) -> DataFrame:
+        if _SHARDS not in state.marks:
+            return self._scan([state.base], self._columns)
+        rows = self._scan([state.base], {**self._columns, **LAYOUT_COLUMNS, SHARD: "int"})
+        return slots.prune(rows, state.marks[_SHARDS])
+
+    def _patches(self, state: Manifest, slots: Slots = Slots()) -> DataFrame:
+        columns = {**self._patch_columns, VERSION: "string"}
+        if _SHARDS not in state.marks:
+            return self._scan(state.patches, columns)
+        return slots.prune(self._scan(state.patches, {**columns, **LAYOUT_COLUMNS}))
+
+    def _slots(self, state: Manifest, wanted: DataFrame, on: list[str]) -> Slots:
+        if on not in self._lookups or state.marks.get(_BYTES, 0) <= max_scan_bytes(self.spark):
+            return Slots()
+        keys = _conform(wanted, {name: self._columns[name] for name in on})
+        return Slots.of(keys, self._lookups.index(on))
+
+    def _with_base(self, state: Manifest, rows: DataFrame) -> Manifest:
+        """Write rows as the whole table, and return the state that would put them in force."""
+        rows = _conform(rows, self._columns)
+        if not (self._for_lookups or _SHARDS in state.marks):
+            return replace(state, base=self._write(state, rows), patches=())
+        shards = lookup_shards(self.spark)
+        folder = self._write(state, lay_out(rows, self._lookups, shards), [SHARD], **PAGE_OPTIONS)
+        marks = {**state.marks, _SHARDS: shards, _BYTES: self._size([folder])}
+        return replace(state, base=folder, patches=(), marks=marks)
+
+    def _with_patch(self, state: Manifest, rows: DataFrame) -> Manifest:
+        """Write rows as one more patch, and return the state that would put them in force."""
+        rows = _conform(rows, self._patch_columns)
+        if _SHARDS not in state.marks:
+            return replace(state, patches=[*state.patches, self._write(state, rows)])
+        folder = self._write(state, lay_out(rows, self._lookups, None), **PAGE_OPTIONS)
+        marks = {**state.marks, _BYTES: state.marks[_BYTES] + self._size([folder])}
+        return replace(state, patches=[*state.patches, folder], marks=marks)
 
     def _fold(self, state: Manifest, patches: DataFrame) -> DataFrame:
         newest = latest(patches, self.keys, by=VERSION) if len(state.patches) > 1 else patches
@@ -188,9 +245,9 @@ class KeyedTable(Dataset):
         base_size = self._size([state.base]) if state.base else 0
         if self._size(state.patches) < base_size * PATCH_SHARE_TO_REWRITE:
             folded = self._fold(state, self._patches(state))
-            self._commit(state, None, patches=[self._write(state, folded)])
+            self._commit(self._with_patch(replace(state, patches=()), folded), None)
         else:
-            self._commit(state, None, base=self._write(state, self._rows(state)), patches=())
+            self._commit(self._with_base(state, self._rows(state)), None)
 
 
 def or_removed(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The output folder of the jobs and what lies where in it."""
 
 import logging
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -17,18 +18,26 @@ log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Everything stored under one root; without a root, under a new folder on shared storage."""
+    """Everything stored under one root; without a root, under a new folder on shared storage.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``for_lookups`` lays out the keyed tables that it opens, for callers that read few keys at once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, for_lookups: bool = False):
         apply_defaults(spark)
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/ledgerloom-{uuid.uuid4().hex}")
+        self._for_lookups = for_lookups
         self._tables: dict[str, KeyedTable] = {}
+        self._opening = threading.Lock()
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """A Parquet table that is changed by key. All callers get the same object and lock."""
-        table = KeyedTable(self.spark, f"{self.root}/tables/{spec.name}", spec)
-        return self._tables.setdefault(spec.name, table)
+        with self._opening:
+            if spec.name not in self._tables:
+                path = f"{self.root}/tables/{spec.name}"
+                self._tables[spec.name] = KeyedTable(self.spark, path, spec, self._for_lookups)
+            return self._tables[spec.name]
 
     def dataset(self, name: str) -> Dataset:
         """A Parquet table that is replaced as a whole."""

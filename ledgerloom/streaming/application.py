@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero
+from ledgerloom.offers.changes import current_offers
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.burns import live_burn_flags
-from ledgerloom.streaming.currencies import live_currencies
+from ledgerloom.streaming.currencies import live_exported_currencies
 from ledgerloom.streaming.ownership import live_linked_owners
 from ledgerloom.streaming.prices import live_token_prices
 from ledgerloom.streaming.runtime import CATCH_UP, Pace, Streams
-from ledgerloom.streaming.sales import CURRENT_OFFERS, live_linked_sales
+from ledgerloom.streaming.sales import live_linked_sales
 from ledgerloom.streaming.volumes import live_token_volumes
 from ledgerloom.summaries.tables import TOKEN, TOKEN_BURNS, TOKEN_PRICES, TOKEN_SALES, TOKEN_VOLUMES
 
@@ -24,14 +25,13 @@ SUMMARIES = {
     "sales": live_linked_sales,
     "burns": live_burn_flags,
     "owners": live_linked_owners,
-    "currencies": live_currencies,
+    "currencies": live_exported_currencies,
 }
 
 
 def stored_overview(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The stored floor, volume, sales and burn state of every token that has offers."""
-    mirror = warehouse.table(CURRENT_OFFERS)
-    offers = mirror.read() if mirror.exists() else inputs.read("nft_offers")
+    offers = current_offers(inputs.read("nft_offers"), inputs.read("offer_changes"))
     overview = offers.select(*TOKEN).distinct()
     for spec, figure in (
         (TOKEN_PRICES, "floor_price"),

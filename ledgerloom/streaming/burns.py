@@ -43,4 +43,4 @@ def burn_flag_stream(
     streams = Streams(spark, data_dir, out_dir, pace)
     ensure_summaries(streams.warehouse, streams.inputs.read("nft_offers"))
     streams.run(live_burn_flags)
-    return burn_flags(streams.warehouse)
+    return burn_flags(streams.warehouse, streams.inputs.read("nft_offers"))

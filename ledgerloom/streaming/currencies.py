@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import in_issued_currency
-from ledgerloom.offers.currencies import CURRENCIES
+from ledgerloom.offers.currencies import CURRENCIES, offer_currencies
 from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.picks import earliest
 from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
@@ -35,6 +35,16 @@ def live_currencies(streams: Streams) -> LiveSummary:
     return LiveSummary("currencies", first_entries, apply, keeps_state=True)
 
 
+def live_exported_currencies(streams: Streams) -> LiveSummary:
+    """``live_currencies``, begun from the currencies of the export, which no change displaces."""
+    registry = streams.warehouse.table(CURRENCIES)
+    if not registry.mark("has_export"):
+        exported = offer_currencies(streams.inputs.read("nft_offers"))
+        unpriced = exported.withColumn("xrp_amount", F.lit(0))
+        registry.upsert(unpriced, ["issuer", "first_change_id"], {"has_export": True})
+    return live_currencies(streams)
+
+
 def currency_registry_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -4,9 +4,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.offers.changes import OFFER
-from ledgerloom.operators.joins import lookup
-from ledgerloom.operators.picks import latest
+from ledgerloom.offers.changes import OFFER, unapplied
 from ledgerloom.storage.keyed import Change, KeyedTable, TableSpec
 
 # change_id is null on the rows of the export, which every change outranks.
@@ -30,12 +28,9 @@ class OfferMirror:
 
     def applying(self, changes: DataFrame) -> AbstractContextManager[Change]:
         """Put in force, at the end of the block, each offer's newest change unless it is stale."""
-        changed_before = self._table.rows_for(changes).where("change_id IS NOT NULL")
-        applied = changed_before.selectExpr(*OFFER, "change_id AS applied_id")
-        newest = lookup(latest(changes, OFFER, by="change_id"), applied, OFFER)
-        return self._table.putting(newest.where("applied_id IS NULL OR change_id > applied_id"))
+        return self._table.putting(unapplied(changes, self._table.rows_for(changes)))
 
 
-def mirror_spec(name: str, **more_columns: str) -> TableSpec:
+def mirror_spec(name: str, *lookups: list[str], **more_columns: str) -> TableSpec:
     """The table of a mirror."""
-    return TableSpec(name, OFFER, {**MIRROR_COLUMNS, **more_columns})
+    return TableSpec(name, OFFER, {**MIRROR_COLUMNS, **more_columns}, lookups)

@@ -1,11 +1,12 @@
 """The live ownership log and current owners."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import matching
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY, activities, current_owners
-from ledgerloom.ownership.transfers import accept_sides, completed, offer_sides, pair_up, transfers
+from ledgerloom.ownership.transfers import accept_sides, completed, offer_sides, pair_up
 from ledgerloom.storage.keyed import TableSpec, or_removed
 from ledgerloom.storage.scratch import materialized
 from ledgerloom.storage.warehouse import Warehouse
@@ -23,6 +24,7 @@ TRANSFER_SIDES = TableSpec(
         "offer": "struct<is_sell_offer:boolean,tx_hash:string,nft_token_id:string,account:string>",
     },
 )
+EXPORTED_SIDES = replace(TRANSFER_SIDES, name="exported_sides")
 
 
 def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -41,10 +43,13 @@ def live_owners(streams: Streams) -> LiveSummary:
     The log is keyed by accept, so one that comes again, or that a catch-up has logged, counts once.
     """
 
+    def first_offers(offers: DataFrame) -> DataFrame:
+        return offer_sides(offers).groupBy("accept_hash").agg(F.min("offer").alias("offer"))
+
     def apply(accepts: DataFrame, _batch_id: int) -> None:
-        hashes = accepts.select(F.col("accept_hash").alias("accept_offer_hash"))
-        taken = matching(streams.inputs.read("nft_offers"), hashes, ["accept_offer_hash"])
-        record_activity(streams.warehouse, activities(transfers(accepts, taken)))
+        exported = streams.indexed("nft_offers", EXPORTED_SIDES, first_offers)
+        moves = completed(pair_up(exported.beside_stored(accept_sides(accepts))))
+        record_activity(streams.warehouse, activities(moves))
 
     accepts = streams.source("nft_accepts").select("accept_hash", "account", "ledger_date")
     return LiveSummary("owners", accepts, apply)
@@ -64,7 +69,7 @@ def live_linked_owners(streams: Streams) -> LiveSummary:
     """``live_linked_activity`` that also knows the exported offers and keeps the current owners."""
     warehouse = streams.warehouse
     waiting = warehouse.table(TRANSFER_SIDES)
-    if "has_export" not in waiting.manifest().marks:
+    if not waiting.mark("has_export"):
         exported = offer_sides(streams.inputs.read("nft_offers"))
         waiting.put(pair_up(waiting.beside_stored(exported)), {"has_export": True})
 

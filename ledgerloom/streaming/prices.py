@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_open
 from ledgerloom.market.prices import with_issuer_mid
-from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.keyed import TableSpec, or_removed
 from ledgerloom.storage.scratch import materialized
@@ -20,70 +19,101 @@ from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.burns import unburned
-from ledgerloom.summaries.prices import PRICE_SUMMARY, PRICES, best_prices, with_barring, with_sides
-from ledgerloom.summaries.projects import project_of_token
-from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES
+from ledgerloom.summaries.prices import (
+    PRICES,
+    best_of_prices,
+    best_prices,
+    with_barring,
+    with_sides,
+)
+from ledgerloom.summaries.tables import BACKFILLED, PRICED_FROM_BOOK, TOKEN, TOKEN_PRICES
 
+_BEST_PRICES = dict.fromkeys(PRICES, "double")
 LIVE_ISSUER_PRICES = TableSpec(
-    "issuer_prices",
-    ["issuer"],
-    {"issuer": "string", "floor_price": "double", "max_buy_offer": "double", "mid_price": "double"},
+    "issuer_prices", ["issuer"], {"issuer": "string", **_BEST_PRICES, "mid_price": "double"}
+)
+
+# An issuer's offers are dealt into parts with prices of their own. A change reprices one part from
+# its offers and the issuer from its parts, so even the largest issuer's book is never read whole.
+ISSUER_PARTS = 1024
+_PART = ["issuer", "part"]
+PART_PRICES = TableSpec(
+    "issuer_part_prices", _PART, {"issuer": "string", "part": "int", **_BEST_PRICES}, [["issuer"]]
 )
 
 _SIDES = {"is_open": "boolean", "ask": "double", "bid": "double"}
-TOKEN_BOOK = mirror_spec("token_price_book", **_SIDES)
-ISSUER_BOOK = mirror_spec("issuer_price_book", **_SIDES)
+TOKEN_BOOK = mirror_spec("token_price_book", TOKEN, **_SIDES)
+ISSUER_BOOK = mirror_spec("issuer_price_book", _PART, part="int", **_SIDES)
 
-_BACKFILLED = "backfilled_for_stream"
+EXCLUDED_OFFERS = TableSpec("excluded_offers", ["offer_index"], {"offer_index": "string"})
+BURNED_TOKENS = TableSpec("burned_tokens", TOKEN, {"nft_token_id": "string"})
 
 
 def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
-    """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start."""
-    inputs, warehouse = streams.inputs, streams.warehouse
-    exported = _book_rows(inputs.read("nft_offers").where(is_open()))
+    """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start.
+
+    Prices that a batch job has written since the last run are restored from the book first.
+    """
+    warehouse = streams.warehouse
+    exported = _book_rows(streams.inputs.read("nft_offers").where(is_open()))
     book = OfferMirror(warehouse.table(TOKEN_BOOK), exported)
     prices = warehouse.table(TOKEN_PRICES)
 
     with prices.lock:
-        if backfill and _BACKFILLED not in prices.manifest().marks:
-            by_token = _counting(exported, inputs).groupBy(*TOKEN)
-            start = by_token.agg(*project_of_token(), *best_prices())
-            prices.upsert(with_burn_flags(warehouse, start, exported), PRICES, {_BACKFILLED: True})
+        priced = prices.mark(PRICED_FROM_BOOK)
+        whole = backfill or priced == "all"
+        marks = {PRICED_FROM_BOOK: "all", BACKFILLED: True} if whole else {PRICED_FROM_BOOK: "named"}
+        if priced != marks[PRICED_FROM_BOOK] and (whole or not prices.is_blank()):
+            claims = _stored_claims(prices.read())
+            if whole:
+                claims = claims.unionByName(_exported_claims(exported), allowMissingColumns=True)
+            else:
+                claims = claims.where(F.isnotnull("first_change"))
+            start = _reprice(claims, _counting(warehouse.table(TOKEN_BOOK).read(), streams))
+            prices.put(with_burn_flags(warehouse, start, claims), marks)
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
         with book.applying(changes) as change:
             touched = changes.select(*TOKEN).union(change.touched().select(*TOKEN))
             with materialized(touched.distinct()) as tokens, prices.lock:
-                offers = _counting(change.rows_for(tokens, TOKEN), inputs)
-                repriced = _reprice(prices.rows_for(tokens), changes, offers)
-                prices.put(with_burn_flags(warehouse, repriced, tokens))
+                named = changes.selectExpr(*TOKEN, "(change_id, issuer, taxon) AS first_change")
+                stored = _stored_claims(prices.rows_for(tokens))
+                claims = stored.unionByName(named, allowMissingColumns=True)
+                repriced = _reprice(claims, _counting(change.rows_for(tokens, TOKEN), streams))
+                prices.put(with_burn_flags(warehouse, repriced, tokens), marks)
 
-    return LiveSummary("token_prices", _book_changes(streams), apply)
+    return LiveSummary("token_prices", _book_changes(streams, TOKEN_BOOK), apply)
 
 
 def live_issuer_prices(streams: Streams) -> LiveSummary:
     """Price all tracked issuers, then reprice those that changes touch and drop the emptied."""
     inputs, warehouse = streams.inputs, streams.warehouse
 
-    def price(offers: DataFrame) -> DataFrame:
-        live = unburned(_counting(offers, inputs), inputs.read("nft_burns"))
-        best = live.groupBy("issuer").agg(*best_prices())
+    def price_parts(offers: DataFrame, burns: DataFrame) -> DataFrame:
+        return unburned(_counting(offers, streams), burns).groupBy(*_PART).agg(*best_prices())
+
+    def price_issuers(of_parts: DataFrame) -> DataFrame:
+        best = of_parts.groupBy("issuer").agg(*best_of_prices())
         return with_issuer_mid(only_tracked(best, inputs.read("issuer_sheet")))
 
     exported = _book_rows(inputs.read("nft_offers").where(is_open()))
     book = OfferMirror(warehouse.table(ISSUER_BOOK), exported)
-    prices = warehouse.table(LIVE_ISSUER_PRICES)
+    parts, prices = warehouse.table(PART_PRICES), warehouse.table(LIVE_ISSUER_PRICES)
     if not prices.exists():
-        prices.reset(price(exported))
+        prices.reset(price_issuers(parts.reset(price_parts(exported, inputs.read("nft_burns")))))
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
+        burned = streams.indexed("nft_burns", BURNED_TOKENS, _distinct_tokens)
         with (
             book.applying(changes) as change,
-            materialized(change.touched().select("issuer").distinct()) as issuers,
+            materialized(change.touched().select(*_PART).dropna().distinct()) as touched,
+            materialized(change.rows_for(touched, _PART)) as offers,
         ):
-            prices.put(or_removed(price(change.rows_for(issuers, ["issuer"])), issuers))
+            parts.put(or_removed(price_parts(offers, burned.rows_for(offers)), touched))
+            issuers = touched.select("issuer").distinct()
+            prices.put(or_removed(price_issuers(parts.rows_for(issuers, ["issuer"])), issuers))
 
-    return LiveSummary("issuer_prices", _book_changes(streams), apply)
+    return LiveSummary("issuer_prices", _book_changes(streams, ISSUER_BOOK), apply)
 
 
 def price_summary_stream(
@@ -93,7 +123,8 @@ def price_summary_stream(
     streams = Streams(spark, data_dir, out_dir, pace)
     streams.run(partial(live_token_prices, backfill=False))
     stored = streams.warehouse.table(TOKEN_PRICES).read()
-    return stored.where(F.isnotnull("first_change_id")).select(*PRICE_SUMMARY)
+    named = stored.where(F.isnotnull("first_change"))
+    return named.select(*TOKEN, "first_change.issuer", "first_change.taxon", *PRICES)
 
 
 def issuer_price_stream(
@@ -106,32 +137,54 @@ def issuer_price_stream(
 
 
 def _book_rows(offers: DataFrame) -> DataFrame:
-    return with_sides(offers).withColumn("is_open", is_open())
+    part = F.pmod(F.hash("tx_hash"), ISSUER_PARTS)
+    return with_sides(offers).withColumns({"is_open": is_open(), "part": part})
+
 
+def _book_changes(streams: Streams, book: TableSpec) -> DataFrame:
+    return _book_rows(streams.source("offer_changes")).select(*book.columns)
 
-def _book_changes(streams: Streams) -> DataFrame:
-    return _book_rows(streams.source("offer_changes")).select(*TOKEN_BOOK.columns)
 
+def _distinct_tokens(rows: DataFrame) -> DataFrame:
+    return rows.select(*TOKEN).distinct()
 
-def _counting(book: DataFrame, inputs: Inputs) -> DataFrame:
-    excluded = inputs.listed("excluded_offers", "offer_index")
+
+def _counting(book: DataFrame, streams: Streams) -> DataFrame:
+    def exclusion_list(_all_lists: DataFrame) -> DataFrame:
+        return streams.inputs.listed("excluded_offers", "offer_index").distinct()
+
+    excluded = streams.indexed("id_lists", EXCLUDED_OFFERS, exclusion_list).read()
     return with_barring(book.where("is_open"), excluded).where("NOT is_barred")
 
 
-def _reprice(stored: DataFrame, changes: DataFrame, offers: DataFrame) -> DataFrame:
-    """Summary rows with the prices of ``offers`` and the project of each token's first change."""
-    named = changes.selectExpr(*TOKEN, "issuer", "taxon", "change_id AS first_change_id")
-    claims = stored.drop(*PRICES).unionByName(named, allowMissingColumns=True)
-    claim = F.struct(F.isnull("first_change_id"), "first_change_id", "issuer", "taxon")
+def _exported_claims(offers: DataFrame) -> DataFrame:
+    project = F.expr("struct(0 AS priority, min(issuer) AS issuer, min(taxon) AS taxon) AS project")
+    return offers.groupBy(*TOKEN).agg(project)
+
+
+def _stored_claims(stored: DataFrame) -> DataFrame:
+    project = "IF(project_from_feed, NULL, struct(1 AS priority, issuer, taxon)) AS project"
+    return stored.selectExpr(*TOKEN, "burn_offer_hash", "first_change", project)
+
+
+def _reprice(claims: DataFrame, offers: DataFrame) -> DataFrame:
+    """A summary row, with the prices of ``offers``, for each token that ``claims`` names.
+
+    A token belongs to the ``project`` that a backfill found, else to that of its ``first_change``.
+    """
+    project = {
+        name: F.expr(f"IF(project IS NULL, first_change.{name}, project.{name})")
+        for name in ("issuer", "taxon")
+    }
     return (
-        claims.select(*TOKEN, "burn_offer_hash", claim.alias("claim"))
-        .unionByName(offers.select(*TOKEN, "ask", "bid"), allowMissingColumns=True)
+        claims.unionByName(offers.select(*TOKEN, "ask", "bid"), allowMissingColumns=True)
         .groupBy(*TOKEN)
         .agg(
-            F.min("claim").alias("claim"),
+            F.min("project").alias("project"),
+            F.min("first_change").alias("first_change"),
             F.max("burn_offer_hash").alias("burn_offer_hash"),
             *best_prices(),
         )
-        .where(F.isnotnull("claim"))
-        .select("*", "claim.first_change_id", "claim.issuer", "claim.taxon")
+        .where("project IS NOT NULL OR first_change IS NOT NULL")
+        .withColumns({**project, "project_from_feed": F.isnull("project")})
     )

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.session import together
-from ledgerloom.settings import SHUFFLE_PARTITIONS, shuffle_partitions
+from ledgerloom.settings import SHUFFLE_PARTITIONS
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.storage.keyed import KeyedTable
+from ledgerloom.storage.keyed import KeyedTable, TableSpec
 from ledgerloom.storage.warehouse import Warehouse
 
 _POLL_SECONDS = 0.1
@@ -51,13 +51,26 @@ class Streams:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
-        self.warehouse = Warehouse(spark, out_dir)
+        self.warehouse = Warehouse(spark, out_dir, for_lookups=True)
         self._pace = pace
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return self.inputs.stream(table, self._pace.files_per_batch)
 
+    def indexed(
+        self, table: str, spec: TableSpec, narrow: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """A ``narrow`` copy of an input that is no stream, in which a batch can look its keys up.
+
+        It is built anew only when the input's files have changed.
+        """
+        index, stamp = self.warehouse.table(spec), self.inputs.stamp(table)
+        with index.lock:
+            if index.mark("input") != stamp:
+                index.reset(narrow(self.inputs.read(table)), {"input": stamp})
+        return index
+
     def run(self, *preparations: Callable[["Streams"], LiveSummary]) -> None:
         """Prepare the summaries, resume each where it stopped, and wait for their end.
 
@@ -66,7 +79,7 @@ class Streams:
         summaries = together(self.spark, *[partial(prepare, self) for prepare in preparations])
         queries: list[StreamingQuery] = []
         try:
-            with _one_state_store_per_core(self.spark):
+            with _few_state_stores_by_default(self.spark):
                 queries.extend(self._start(live) for live in summaries if live.keeps_state)
             queries.extend(self._start(live) for live in summaries if not live.keeps_state)
             running = queries
@@ -98,11 +111,6 @@ class BatchGuard:
         """Whether this stream has ever written to the table."""
         return self._mark in self._table.manifest().marks
 
-    def begin_empty(self) -> None:
-        """Empty the table at the stream's first start, since the whole feed is about to count."""
-        if not self.has_begun():
-            self._table.reset(None, self.marks())
-
     def is_new(self, batch_id: int) -> bool:
         """Whether the table has yet to receive this batch."""
         return batch_id > self._table.manifest().marks.get(self._mark, -1)
@@ -113,14 +121,16 @@ class BatchGuard:
 
 
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """Limit the shuffle partitions of the queries started meanwhile.
+def _few_state_stores_by_default(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started meanwhile one partition per core, unless a number has been set.
 
     Every partition of a stateful query writes files in every batch, and Spark never merges them.
     """
-    partitions = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(partitions, spark.sparkContext.defaultParallelism))
+    if spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.offers import accepted_index
 from ledgerloom.functions.times import HOUR, floor_to, ledger_time
 from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.picks import nulls_last
 from ledgerloom.storage.keyed import REMOVED, TableSpec
 from ledgerloom.storage.scratch import materialized
 from ledgerloom.storage.warehouse import Warehouse
@@ -12,19 +14,36 @@ from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
 from ledgerloom.summaries.sales import SALES_SUMMARY, accepts_per_offer, add_up_sales, token_sales
-from ledgerloom.summaries.tables import TOKEN, TOKEN_SALES
+from ledgerloom.summaries.tables import COUNTED_BY, TOKEN, TOKEN_SALES, refuse_if_counted_by_others
 
 HOURLY_SALES = TableSpec(
     "hourly_sales",
     ["issuer", "hour_start"],
     {"issuer": "string", "hour_start": "bigint", "sale_count": "bigint", "running_total": "bigint"},
+    lookups=[["issuer"]],
 )
 
 # Accepts per offer index, also of offers that have yet to arrive.
 OFFER_ACCEPTS = TableSpec(
     "offer_accepts", ["offer_index"], {"offer_index": "string", "sale_count": "bigint"}
 )
-CURRENT_OFFERS = mirror_spec("current_offers")
+CURRENT_OFFERS = mirror_spec("current_offers", TOKEN, ["offer_index"])
+
+# Of the exported rows that share an index: the lowest token and project, and the lowest issuer.
+EXPORTED_OFFERS = TableSpec(
+    "exported_offers",
+    ["offer_index"],
+    {
+        "offer_index": "string",
+        "nft_token_id": "string",
+        "issuer": "string",
+        "taxon": "bigint",
+        "lowest_issuer": "string",
+    },
+)
+
+_AGAINST_EXPORT = "token_sales_stream"
+_LINKED = "ledger_summaries_stream"
 
 
 def live_token_sales(streams: Streams) -> LiveSummary:
@@ -32,12 +51,15 @@ def live_token_sales(streams: Streams) -> LiveSummary:
     warehouse = streams.warehouse
     sales = warehouse.table(TOKEN_SALES)
     guard = BatchGuard(sales, "token_sales")
-    guard.begin_empty()
+    refuse_if_counted_by_others(sales, _AGAINST_EXPORT)
+    if not guard.has_begun():
+        # The whole feed is about to count, so whatever a backfill has stored must go.
+        sales.reset(None, {**guard.marks(), COUNTED_BY: _AGAINST_EXPORT})
 
     def apply(accepts: DataFrame, batch_id: int) -> None:
         if not guard.is_new(batch_id):
             return
-        offers = streams.inputs.read("nft_offers")
+        offers = _named_offers(streams, accepts)
         with materialized(token_sales(accepts, offers)) as arrived, sales.lock:
             totals = add_up_sales(sales.beside_stored(arrived), _kept_flag())
             sales.put(with_burn_flags(warehouse, totals, arrived), guard.marks(batch_id))
@@ -96,7 +118,8 @@ def live_hourly_sales(streams: Streams) -> LiveSummary:
     def apply(accepts: DataFrame, batch_id: int) -> None:
         if not guard.is_new(batch_id):
             return
-        with materialized(sales_per_hour(accepts, streams.inputs.read("nft_offers"))) as arrived:
+        offers = _named_offers(streams, accepts).withColumn("issuer", F.col("lowest_issuer"))
+        with materialized(sales_per_hour(accepts, offers)) as arrived:
             hours = _sum_by_hour(
                 hourly.rows_for(arrived, ["issuer"]).unionByName(arrived, allowMissingColumns=True),
                 F.max("running_total").alias("stored_total"),
@@ -130,6 +153,18 @@ def _accepts(streams: Streams) -> DataFrame:
     return streams.source("nft_accepts").select("buy_offer", "sell_offer", "ledger_date")
 
 
+def _named_offers(streams: Streams, accepts: DataFrame) -> DataFrame:
+    """The exported offers that the accepts count for."""
+
+    def per_index(offers: DataFrame) -> DataFrame:
+        sold = F.min(nulls_last(*TOKEN, "issuer", "taxon")).alias("sold")
+        indexed = offers.where(F.isnotnull("offer_index")).groupBy("offer_index")
+        return indexed.agg(sold, F.min("issuer").alias("lowest_issuer")).select("*", "sold.*")
+
+    named = accepts.select(accepted_index().alias("offer_index"))
+    return streams.indexed("nft_offers", EXPORTED_OFFERS, per_index).rows_for(named)
+
+
 def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None:
     """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
     accepted = warehouse.table(OFFER_ACCEPTS).rows_for(offers)
@@ -143,7 +178,7 @@ def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None
         flags = sales.rows_for(tokens).select(*TOKEN, "burn_offer_hash")
         totals = add_up_sales(sold.unionByName(flags, allowMissingColumns=True), _kept_flag())
         flagged = with_burn_flags(warehouse, totals, tokens)
-        sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")))
+        sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")), {COUNTED_BY: _LINKED})
 
 
 def _kept_flag() -> Column:

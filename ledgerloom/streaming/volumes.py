@@ -3,27 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import MONEY, or_zero, whole_drops
-from ledgerloom.functions.offers import exact_drops
-from ledgerloom.offers.changes import accept_hash_changes
-from ledgerloom.storage.keyed import TableSpec
+from ledgerloom.functions.numbers import or_zero
 from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
-from ledgerloom.summaries.tables import TOKEN, TOKEN_VOLUMES
-from ledgerloom.summaries.volumes import token_volumes
-
-# Every change that has been added, by which a second delivery is recognised however late it is.
-VOLUME_ADDITIONS = TableSpec(
-    "volume_additions",
-    ["change_id"],
-    {
-        "change_id": "bigint",
-        "nft_token_id": "string",
-        "issuer": "string",
-        "taxon": "bigint",
-        "exact_volume": MONEY,
-    },
-)
+from ledgerloom.summaries.tables import BACKFILLED, TOKEN, TOKEN_VOLUMES, VOLUME_ADDITIONS
+from ledgerloom.summaries.volumes import VOLUMES, add_up_volumes, token_volumes, volume_additions
 
 
 def live_token_volumes(streams: Streams) -> LiveSummary:
@@ -36,23 +20,22 @@ def live_token_volumes(streams: Streams) -> LiveSummary:
     guard = BatchGuard(volumes, "token_volumes")
     with volumes.lock:
         if not guard.has_begun():
-            exported = streams.inputs.read("nft_offers")
-            start = with_burn_flags(warehouse, token_volumes(exported), exported)
-            volumes.upsert(start, ["volume", "exact_volume"], guard.marks())
+            start = token_volumes(streams.inputs.read("nft_offers"))
+            marks = {**guard.marks(), BACKFILLED: True}
+            volumes.upsert(with_burn_flags(warehouse, start, start), VOLUMES, marks)
 
     def apply(accepted: DataFrame, batch_id: int) -> None:
         with added.putting(added.missing(accepted).distinct()) as change, volumes.lock:
             if guard.is_new(batch_id):
                 additions = change.written.withColumn("additions", F.lit(1))
-                totals = _add_up(volumes.beside_stored(additions))
+                totals = add_up_volumes(
+                    volumes.beside_stored(additions),
+                    F.max("burn_offer_hash").alias("burn_offer_hash"),
+                    F.sum("additions").alias("additions"),
+                )
                 volumes.put(with_burn_flags(warehouse, totals, additions), guard.marks(batch_id))
 
-    accepted = (
-        accept_hash_changes(streams.source("offer_changes"))
-        .where(F.col("kind") == "set")
-        .select("change_id", *TOKEN, "issuer", "taxon", exact_drops().alias("exact_volume"))
-    )
-    return LiveSummary("token_volumes", accepted, apply)
+    return LiveSummary("token_volumes", volume_additions(streams.source("offer_changes")), apply)
 
 
 def token_volume_stream(
@@ -63,14 +46,3 @@ def token_volume_stream(
     streams.run(live_token_volumes)
     figures = [or_zero(name).alias(name) for name in ("volume", "additions")]
     return streams.warehouse.table(TOKEN_VOLUMES).read().select(*TOKEN, "issuer", "taxon", *figures)
-
-
-def _add_up(parts: DataFrame) -> DataFrame:
-    totals = parts.groupBy(*TOKEN).agg(
-        F.min("issuer").alias("issuer"),
-        F.min("taxon").alias("taxon"),
-        F.max("burn_offer_hash").alias("burn_offer_hash"),
-        F.try_sum("exact_volume").alias("exact_volume"),
-        F.sum("additions").alias("additions"),
-    )
-    return totals.withColumn("volume", whole_drops(F.col("exact_volume")))

@@ -5,13 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import without
+from ledgerloom.functions.offers import is_accepted, is_open
+from ledgerloom.operators.joins import matching, without
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.keyed import KeyedTable
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.summaries.prices import token_prices
-from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES, TOKEN_SALES, TOKEN_VOLUMES
+from ledgerloom.summaries.tables import (
+    TOKEN,
+    TOKEN_PRICES,
+    TOKEN_SALES,
+    TOKEN_VOLUMES,
+    ensure_backfilled,
+)
 from ledgerloom.summaries.volumes import token_volumes
 
 
@@ -27,14 +34,14 @@ def latest_burns(burns: DataFrame) -> DataFrame:
 
 
 def ensure_summaries(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Build the price and the volume summary from the offers where they aren't stored yet."""
+    """Build the price and the volume summary from the offers, as far as they aren't whole."""
     summaries = [
         (warehouse.table(TOKEN_PRICES), token_prices),
         (warehouse.table(TOKEN_VOLUMES), token_volumes),
     ]
     together(
         warehouse.spark,
-        *[partial(table.reset, build(offers)) for table, build in summaries if not table.exists()],
+        *[partial(ensure_backfilled, table, build(offers)) for table, build in summaries],
     )
 
 
@@ -50,11 +57,16 @@ def flag_burned(warehouse: Warehouse, burned: DataFrame) -> None:
     together(warehouse.spark, *[partial(flag, table) for table in tables])
 
 
-def burn_flags(warehouse: Warehouse) -> DataFrame:
-    """The flag of every token in the stored price and volume summaries."""
+def burn_flags(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
+    """The stored flag of every token that the offers put into the price or the volume summary."""
     prices, volumes = (
-        warehouse.table(spec).read().select(F.lit(name).alias("summary"), *TOKEN, "burn_offer_hash")
-        for name, spec in (("price", TOKEN_PRICES), ("volume", TOKEN_VOLUMES))
+        matching(warehouse.table(spec).read(), offers.where(counts), TOKEN).select(
+            F.lit(name).alias("summary"), *TOKEN, "burn_offer_hash"
+        )
+        for name, spec, counts in (
+            ("price", TOKEN_PRICES, is_open()),
+            ("volume", TOKEN_VOLUMES, is_accepted()),
+        )
     )
     return prices.unionByName(volumes)
 
@@ -64,4 +76,4 @@ def burn_flag_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     ensure_summaries(warehouse, inputs.read("nft_offers"))
     flag_burned(warehouse, latest_burns(inputs.read("nft_burns")))
-    return burn_flags(warehouse)
+    return burn_flags(warehouse, inputs.read("nft_offers"))

@@ -1,7 +1,5 @@
 """Each token's floor price and best bid, in drops."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +10,8 @@ from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.summaries.projects import project_of_token, upsert_checked
-from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES
+from ledgerloom.summaries.projects import project_of_token, store_checked
+from ledgerloom.summaries.tables import BATCH_PRICES, TOKEN, TOKEN_PRICES, ensure_backfilled
 
 PRICES = ["floor_price", "max_buy_offer"]
 PRICE_SUMMARY = [*TOKEN, "issuer", "taxon", *PRICES]
@@ -37,9 +35,9 @@ def best_prices() -> list[Column]:
     return [F.min("ask").alias("floor_price"), F.max("bid").alias("max_buy_offer")]
 
 
-def prices_by(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The floor and best bid of each key with an open offer; null for a side without one."""
-    return with_sides(offers.where(is_open())).groupBy(*keys).agg(*best_prices())
+def best_of_prices() -> list[Column]:
+    """Aggregates that roll ``floor_price`` and ``max_buy_offer`` up to a coarser key."""
+    return [F.min("floor_price").alias("floor_price"), F.max("max_buy_offer").alias("max_buy_offer")]
 
 
 def token_prices(offers: DataFrame) -> DataFrame:
@@ -68,12 +66,19 @@ def prices_excluding(offers: DataFrame, excluded: DataFrame) -> DataFrame:
     )
 
 
+def store_prices(warehouse: Warehouse, fresh: DataFrame) -> None:
+    """Upsert all tokens' prices. A stored token without an open offer any more loses its prices."""
+    table = warehouse.table(TOKEN_PRICES)
+    closed = table.read().select(*TOKEN).join(fresh, TOKEN, "anti")
+    table.upsert(fresh.unionByName(closed, allowMissingColumns=True), PRICES, BATCH_PRICES)
+
+
 def token_price_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the price summary from all open offers and upsert it into the stored table."""
     fresh = token_prices(Inputs(spark, data_dir).read("nft_offers"))
-    stored = upsert_checked(Warehouse(spark, out_dir), TOKEN_PRICES, fresh, PRICES)
+    stored = store_checked(Warehouse(spark, out_dir), TOKEN_PRICES, fresh, store_prices)
     return stored.select(*PRICE_SUMMARY)
 
 
@@ -91,19 +96,19 @@ def price_summary_upsert(
 
     Known tokens are ``updated``: they get the fresh prices, even null ones, and keep their
     project. New ones are ``inserted``. Tokens without an open offer any more are ``kept`` as they
-    were. Where no summary is stored yet, it is first built from the exported offers.
+    were. A summary that was never backfilled is first completed from the exported offers.
     """
     inputs = Inputs(spark, data_dir)
     offers = inputs.read("nft_offers")
     table = Warehouse(spark, out_dir).table(TOKEN_PRICES)
     before, fresh = together(
         spark,
-        lambda: table.read() if table.exists() else table.reset(token_prices(offers)),
+        lambda: ensure_backfilled(table, token_prices(offers)),
         lambda: materialize(
             token_prices(current_offers(offers, inputs.read("offer_changes"))).select(PRICE_SUMMARY)
         ),
     )
-    table.upsert(fresh, PRICES)
+    table.upsert(fresh, PRICES, BATCH_PRICES)
 
     outcome = F.expr(
         "CASE WHEN is_fresh IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"

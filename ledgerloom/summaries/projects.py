@@ -1,6 +1,6 @@
 """Which project a token belongs to when its offers don't agree."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,17 @@ def disputed_tokens(summary: DataFrame) -> DataFrame:
     return disputed.select("nft_token_id", "issuer", "other_issuer", "taxon", "other_taxon")
 
 
-def upsert_checked(
-    warehouse: Warehouse, spec: TableSpec, summary: DataFrame, columns: Sequence[str]
+def store_checked(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    summary: DataFrame,
+    store: Callable[[Warehouse, DataFrame], None],
 ) -> DataFrame:
-    """Upsert ``columns`` of a fresh summary, report its disputed tokens and return it."""
+    """``store`` a fresh summary, report its disputed tokens and return it."""
     summary = materialize(summary)
     together(
         warehouse.spark,
-        lambda: warehouse.table(spec).upsert(summary, columns),
+        lambda: store(warehouse, summary),
         lambda: warehouse.report(f"disputed_{spec.name}", disputed_tokens(summary)),
     )
     return summary

@@ -4,9 +4,9 @@ Where streams keep the summaries fresh, this reads one row per token instead of
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.numbers import or_zero
+from ledgerloom.market.figures import stored_figures_by
+from ledgerloom.market.prices import PROJECT
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.warehouse import Warehouse
@@ -14,21 +14,6 @@ from ledgerloom.summaries.burns import ensure_summaries, flag_burned, latest_bur
 from ledgerloom.summaries.tables import TOKEN_PRICES, TOKEN_VOLUMES
 
 
-def roll_up(prices: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Each project's floor, best bid, tokens on sale and volume, without burned tokens."""
-    tokens = prices.unionByName(volumes, allowMissingColumns=True)
-    return (
-        tokens.where(F.isnull("burn_offer_hash"))
-        .groupBy("issuer", "taxon")
-        .agg(
-            F.min("floor_price").alias("floor_price"),
-            F.max("max_buy_offer").alias("max_buy_offer"),
-            F.count("floor_price").alias("tokens_on_sale"),
-            or_zero(F.try_sum("volume")).alias("volume"),
-        )
-    )
-
-
 def project_summary_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -36,5 +21,6 @@ def project_summary_rollup(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     ensure_summaries(warehouse, inputs.read("nft_offers"))
     flag_burned(warehouse, latest_burns(inputs.read("nft_burns")))
-    projects = roll_up(warehouse.table(TOKEN_PRICES).read(), warehouse.table(TOKEN_VOLUMES).read())
+    prices, volumes = (warehouse.table(spec).read() for spec in (TOKEN_PRICES, TOKEN_VOLUMES))
+    projects = stored_figures_by(prices, volumes, PROJECT).drop("is_offered", "is_traded")
     return only_tracked(projects, inputs.read("issuer_sheet"))

@@ -9,7 +9,7 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.operators.picks import nulls_last
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.summaries.tables import TOKEN, TOKEN_SALES
+from ledgerloom.summaries.tables import TOKEN, TOKEN_SALES, refuse_if_counted_by_others
 
 SALES_SUMMARY = [*TOKEN, "issuer", "taxon", "sale_count"]
 
@@ -56,7 +56,12 @@ def add_up_sales(counts: DataFrame, *more: Column) -> DataFrame:
 def token_sales_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the stored count of sales per token from all accepts."""
-    inputs = Inputs(spark, data_dir)
+    """Rebuild the stored count of sales per token from all accepts. Burn flags stay.
+
+    A table that a stream counts into is refused: the stream would add some accepts a second time.
+    """
+    inputs, table = Inputs(spark, data_dir), Warehouse(spark, out_dir).table(TOKEN_SALES)
+    refuse_if_counted_by_others(table)
     fresh = token_sales(inputs.read("nft_accepts"), inputs.read("nft_offers"))
-    return Warehouse(spark, out_dir).table(TOKEN_SALES).reset(fresh).select(*SALES_SUMMARY)
+    flagged = fresh.join(table.read().select(*TOKEN, "burn_offer_hash"), TOKEN, "left")
+    return table.reset(flagged).select(*SALES_SUMMARY)

@@ -1,10 +1,22 @@
 """The stored per-token summaries. Backfills and streams keep the same tables."""
 
+from pyspark.sql import DataFrame
+
 from ledgerloom.functions.numbers import MONEY
-from ledgerloom.storage.keyed import TableSpec
+from ledgerloom.storage.keyed import KeyedTable, TableSpec
 
 TOKEN = ["nft_token_id"]
 
+# Marks by which the jobs that share a table tell each other what it holds.
+# It has every token of the export, not just those that a stream has touched:
+BACKFILLED = "backfilled"
+# Which tokens have the prices of the stream's book; a batch job that writes prices unsets it:
+PRICED_FROM_BOOK = "priced_from_book"
+# The stream whose counts it holds:
+COUNTED_BY = "counted_by"
+
+BATCH_PRICES = {BACKFILLED: True, PRICED_FROM_BOOK: None}
+
 _TOKEN_COLUMNS = {
     "nft_token_id": "string",
     "issuer": "string",
@@ -12,7 +24,8 @@ _TOKEN_COLUMNS = {
     "burn_offer_hash": "string",
 }
 
-# first_change_id is null until a change in the feed names the token.
+# first_change is null until a change in the feed names the token. A token that no backfill has
+# seen takes its project from that change, which project_from_feed notes.
 TOKEN_PRICES = TableSpec(
     "token_prices",
     TOKEN,
@@ -20,7 +33,8 @@ TOKEN_PRICES = TableSpec(
         **_TOKEN_COLUMNS,
         "floor_price": "double",
         "max_buy_offer": "double",
-        "first_change_id": "bigint",
+        "first_change": "struct<change_id:bigint,issuer:string,taxon:bigint>",
+        "project_from_feed": "boolean",
     },
 )
 
@@ -31,8 +45,41 @@ TOKEN_VOLUMES = TableSpec(
     {**_TOKEN_COLUMNS, "volume": "bigint", "exact_volume": MONEY, "additions": "bigint"},
 )
 
+# Every change that has been added, by which a second delivery is recognised however late it is.
+VOLUME_ADDITIONS = TableSpec(
+    "volume_additions",
+    ["change_id"],
+    {
+        "change_id": "bigint",
+        "nft_token_id": "string",
+        "issuer": "string",
+        "taxon": "bigint",
+        "exact_volume": MONEY,
+    },
+)
+
 TOKEN_SALES = TableSpec("token_sales", TOKEN, {**_TOKEN_COLUMNS, "sale_count": "bigint"})
 
 TOKEN_BURNS = TableSpec(
     "token_burns", TOKEN, {"nft_token_id": "string", "burn_offer_hash": "string"}
 )
+
+
+class TableInUseError(RuntimeError):
+    """A stream keeps this table, and would count wrongly on top of anyone else's figures."""
+
+
+def ensure_backfilled(table: KeyedTable, exported: DataFrame) -> DataFrame:
+    """Add the summary rows that a table lacks, unless it was backfilled before; return it whole."""
+    if not table.mark(BACKFILLED):
+        table.insert_missing(exported, {BACKFILLED: True})
+    return table.read()
+
+
+def refuse_if_counted_by_others(table: KeyedTable, *allowed: str) -> None:
+    """Raise if the table holds the counts of a stream that isn't among the ``allowed``."""
+    stream = table.mark(COUNTED_BY)
+    if stream and stream not in allowed:
+        raise TableInUseError(
+            f"{stream} keeps {table.path}; resume that stream, or give this job another out_dir"
+        )

@@ -1,14 +1,17 @@
 """Each token's all-time traded volume, in drops."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import whole_drops
 from ledgerloom.functions.offers import exact_drops, is_accepted
+from ledgerloom.offers.changes import accept_hash_changes
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.summaries.projects import project_of_token, upsert_checked
-from ledgerloom.summaries.tables import TOKEN, TOKEN_VOLUMES
+from ledgerloom.summaries.projects import project_of_token, store_checked
+from ledgerloom.summaries.tables import BACKFILLED, TOKEN, TOKEN_VOLUMES, VOLUME_ADDITIONS
+
+VOLUMES = ["volume", "exact_volume"]
 
 
 def token_volumes(offers: DataFrame) -> DataFrame:
@@ -25,11 +28,35 @@ def token_volumes(offers: DataFrame) -> DataFrame:
     )
 
 
+def volume_additions(changes: DataFrame) -> DataFrame:
+    """The updates that add to a live volume: those that set an accept hash from null."""
+    accepted = accept_hash_changes(changes).where(F.col("kind") == "set")
+    return accepted.withColumn("exact_volume", exact_drops()).select(*VOLUME_ADDITIONS.columns)
+
+
+def add_up_volumes(parts: DataFrame, *more: Column) -> DataFrame:
+    """Combine partial volumes into one row per token, with its smallest issuer and taxon."""
+    totals = parts.groupBy(*TOKEN).agg(
+        F.min("issuer").alias("issuer"),
+        F.min("taxon").alias("taxon"),
+        F.try_sum("exact_volume").alias("exact_volume"),
+        *more,
+    )
+    return totals.withColumn("volume", whole_drops(F.col("exact_volume")))
+
+
+def store_volumes(warehouse: Warehouse, fresh: DataFrame) -> None:
+    """Upsert the export's volumes, plus whatever a stream has added from the feed."""
+    added = warehouse.table(VOLUME_ADDITIONS)
+    if not added.is_blank():
+        fresh = add_up_volumes(fresh.unionByName(added.read(), allowMissingColumns=True))
+    warehouse.table(TOKEN_VOLUMES).upsert(fresh, VOLUMES, {BACKFILLED: True})
+
+
 def token_volume_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the volume summary from all accepted offers and upsert it into the stored table."""
     fresh = token_volumes(Inputs(spark, data_dir).read("nft_offers"))
-    warehouse = Warehouse(spark, out_dir)
-    stored = upsert_checked(warehouse, TOKEN_VOLUMES, fresh, ["volume", "exact_volume"])
+    stored = store_checked(Warehouse(spark, out_dir), TOKEN_VOLUMES, fresh, store_volumes)
     return stored.select(*TOKEN, "issuer", "taxon", "volume")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.times import LEDGER_EPOCH, parse_hour
+from ledgerloom.functions.times import LEDGER_EPOCH, parse_hour, shift_hour
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.schemas import TABLES
 from ledgerloom.storage.datasets import Dataset
@@ -90,6 +90,39 @@ def sheet_row(number: int, issuer: str | None, **values) -> dict:
     return {"sheet_row": number, "issuer_account": issuer, "project_name": "Name", **values}
 
 
+def line(hours_back: int, issuer: str = "rA", **values) -> dict:
+    """An archived snapshot line whose figures are 1, written after all built before it."""
+    columns = TABLES["collection_snapshots"]
+    return {
+        **{name: 1 for name, kind in columns.items() if kind != "string"},
+        "line_id": next(_serial),
+        "hour_key": shift_hour(RUN_HOUR, -hours_back),
+        "issuer": issuer,
+        "project_name": "Name",
+        "twitter": "handle",
+        **values,
+    }
+
+
+def page(hour: str, owners: list[tuple] | None, issuer: str = "rA", **values) -> dict:
+    """A page of a token list, from pairs of token and owner."""
+    shared = {"issuer": issuer, "taxon": 1, **values}
+    tokens = owners and [{"nft_token_id": id_, "token_owner": by, **shared} for id_, by in owners]
+    return {"page_id": next(_serial), "hour_key": hour, "issuer": issuer, "nfts": tokens}
+
+
+def post(post_id: int, user: str, created: int, likes: int | None = 0, **values) -> dict:
+    return {
+        "post_id": post_id,
+        "user_id": 1,
+        "user_name": user,
+        "created_at": f"{moment(created):%Y-%m-%dT%H:%M:%S}.000Z",
+        "public_metrics": None if likes is None else {"like_count": likes, "retweet_count": 1},
+        "fetched_at": moment(NOW),
+        **values,
+    }
+
+
 def response(endpoint: str, key: str, body: object, status: int = 200, at: float = NOW) -> dict:
     """A landed answer, later than all built before it. A body that isn't text is dumped as JSON."""
     return {

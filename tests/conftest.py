@@ -50,6 +50,8 @@ def configure(spark) -> Iterator:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A market of ten thousand offers."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -214,7 +214,8 @@ def test_a_saved_model_predicts_the_same_without_its_training_rows(spark, tmp_pa
 
 
 def test_offers_withheld_from_the_exclusion_list_are_proposed(spark, land):
-    taken = [offer(f"T{n}", offer_index=f"taken{n}") for n in range(30)]
+    taken = [offer(f"T{n}", 75 + n, offer_index=f"taken{n}") for n in range(29)]
+    taken.append(offer("alone", offer_index="taken29"))
     burned = [offer("burned", offer_index=f"burned{n}") for n in range(30)]
     data_dir = land(
         nft_offers=[*taken, *burned, *[offer(f"T{n}") for n in range(300)]],
@@ -222,8 +223,19 @@ def test_offers_withheld_from_the_exclusion_list_are_proposed(spark, land):
         nft_burns=[burn("burned")],
         id_lists=listed("excluded_offers", *[f"taken{n}" for n in range(20)]),
     )
-    proposed = exclusion_candidates(spark, data_dir).select("offer_index", "reason")
-    assert dict(proposed.collect()) == {f"taken{n}": "already_accepted" for n in range(20, 30)}
+    proposed = exclusion_candidates(spark, data_dir).orderBy("offer_index").collect()
+    reasons = {row.offer_index: row.reason for row in proposed}
+    assert reasons == {f"taken{n}": "already_accepted" for n in range(20, 30)}
+    # The other offer of each token asks 100.
+    assert [row.price_effect for row in proposed] == [5, 4, 3, 2, 1, 0, 0, 0, 0, None]
+    assert [row.sets_price for row in proposed] == [True] * 5 + [False] * 4 + [True]
+
+
+def test_flagged_offers_beat_the_base_rate_among_the_withheld(spark, sample_dir, warehouse):
+    exclusion_candidates(spark, sample_dir, warehouse.root)
+    [quality] = json_lines(warehouse.findings("exclusion_model_quality"))
+    assert quality["flagged"] >= 10
+    assert quality["precision"] > 3 * quality["base_rate"]
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives a large, skewed input."""
 
 import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,12 @@ from ledgerloom.session import apply_defaults
 from ledgerloom.settings import LOOKUP_SHARDS, MAX_GROUP_ROWS, RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.responses import good_answers
-from tests.building import burn, frame, offer
+from ledgerloom.streaming.application import SUMMARIES
+from ledgerloom.streaming.ownership import live_owners
+from ledgerloom.streaming.prices import live_issuer_prices
+from ledgerloom.streaming.runtime import CATCH_UP, Streams
+from ledgerloom.streaming.sales import live_hourly_sales, live_token_sales
+from tests.building import accept, burn, change, frame, offer, sheet_row
 
 LEDGER = ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")
 
@@ -114,3 +120,41 @@ def test_a_hot_key_is_split_in_joins_between_aggregations_on_it(
     result.collect()
     final_plan = plan_of(result).partition("Initial Plan")[0]
     assert final_plan.count("skew=true") == 2
+
+
+def rows_read(spark, job) -> int:
+    """The rows that all scans of a job deliver, by Spark's own task metrics."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        newest_first = (listed.apply(place) for place in range(listed.size()))
+        return ((stage.stageId(), stage.inputRecords()) for stage in newest_first)
+
+    last_before, _ = next(stages())
+    job()
+    return sum(rows for _, rows in takewhile(lambda stage: stage[0] > last_before, stages()))
+
+
+@pytest.mark.parametrize(
+    "summaries",
+    [tuple(SUMMARIES.values()), (live_token_sales, live_hourly_sales, live_owners, live_issuer_prices)],
+    ids=["application", "single streams"],
+)
+def test_a_small_batch_reads_a_small_share_of_the_tables(spark, land, out_dir, summaries):
+    def catch_up() -> None:
+        Streams(spark, land(), out_dir, CATCH_UP).run(*summaries)
+
+    size = 60_000
+    sold = [offer(f"T{n}", offer_index=f"S{n}", accept_offer_hash=f"A{n}") for n in range(size)]
+    on_sale = [offer(f"T{n}") for n in range(size)]
+    land(nft_offers=sold + on_sale, issuer_sheet=[sheet_row(1, "rA")])
+    land(nft_accepts=[accept(f"A{n}", sell_offer=f"S{n}") for n in range(1, size // 2)])
+    land(offer_changes=[change(n, on_sale[n], xrp_amount="7") for n in range(1, size // 2)])
+    catch_up()
+    land(nft_accepts=[accept("A0", sell_offer="S0")], nft_burns=[burn("T2")])
+    land(offer_changes=[change(size, on_sale[1], accept_offer_hash="B")])
+    # All scans of all these streams together stay far below one scan of the offers.
+    assert 0 < rows_read(spark, catch_up) < 2 * size / 3

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from ledgerloom.storage import keyed
+from ledgerloom.settings import LOOKUP_SHARDS, MAX_SCAN_BYTES
+from ledgerloom.storage import keyed, layout
 from ledgerloom.storage.files import ConcurrentWriteError, Journal
 from ledgerloom.storage.formats import CSV, CSV_KEEPING_EMPTY_TEXT, JSON
 from ledgerloom.storage.keyed import REMOVED, TableSpec
@@ -19,7 +20,7 @@ from ledgerloom.storage.warehouse import Warehouse, find_superseded_folders
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
-SPEC = TableSpec("things", ["k"], {"k": "string", "a": "int", "b": "int"})
+SPEC = TableSpec("things", ["k"], {"k": "string", "a": "int", "b": "int"}, lookups=[["a"]])
 EARLY, LATE = "2024-01-01-00", "2024-01-01-01"
 
 
@@ -28,6 +29,12 @@ def things(spark):
     return lambda *rows: frame(spark, "k string, a int, b int", list(rows))
 
 
+@pytest.fixture(params=[False, True], ids=["plain", "laid out"])
+def table(request, spark, configure, out_dir):
+    configure({MAX_SCAN_BYTES: 0})
+    return Warehouse(spark, out_dir, for_lookups=request.param).table(SPEC)
+
+
 def test_the_last_note_of_a_journal_is_in_force(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "notes"))
     assert journal.latest() == (0, {})
@@ -67,7 +74,7 @@ def test_reading_what_was_never_published_says_where_it_looked(warehouse):
 
 def test_replacing_an_hour_leaves_the_others_untouched(spark, warehouse):
     history = warehouse.history("counts")
-    history.replace_all(frame(spark, "hour_key string, n int", [(EARLY, 1), (LATE, 2)]))
+    history.replace_hours(frame(spark, "hour_key string, n int", [(EARLY, 1), (LATE, 2)]))
     for n in (3, 4):
         history.replace_hour(LATE, frame(spark, "n int", [(n,)]))
         assert_same_rows(history.read().collect(), [(EARLY, 1), (LATE, n)])
@@ -100,10 +107,10 @@ def test_upsert_update_and_insert_touch_only_what_they_name(warehouse, things):
 
 
 @pytest.mark.parametrize("patch_share", [0, 1000], ids=["into the base", "into one patch"])
-def test_a_table_tracks_a_dict_through_compactions(spark, warehouse, monkeypatch, patch_share):
+def test_a_table_tracks_a_dict_through_compactions(spark, table, monkeypatch, patch_share):
     monkeypatch.setattr(keyed, "MAX_PATCHES", 2)
     monkeypatch.setattr(keyed, "PATCH_SHARE_TO_REWRITE", patch_share)
-    random, table = Random(patch_share), warehouse.table(SPEC)
+    random = Random(patch_share)
     expected = dict.fromkeys("abcdef", -1)
     table.reset(frame(spark, "k string, a int", list(expected.items())))
     for step in range(7):
@@ -117,8 +124,7 @@ def test_a_table_tracks_a_dict_through_compactions(spark, warehouse, monkeypatch
         assert len(table.folders()) <= 3
 
 
-def test_rows_are_found_by_their_current_value_of_another_column(spark, warehouse, things):
-    table = warehouse.table(SPEC)
+def test_rows_are_found_by_their_current_value_of_another_column(spark, table, things):
     table.reset(things(("stays", 1, 0), ("leaves", 1, 0), ("visits", 2, 0), ("joins", 2, 0)))
     table.put(things(("leaves", 2, 0), ("visits", 1, 0)))
     table.put(things(("visits", 2, 0), ("joins", 1, 0)))
@@ -126,6 +132,25 @@ def test_rows_are_found_by_their_current_value_of_another_column(spark, warehous
     assert sorted(row.k for row in found.collect()) == ["joins", "stays"]
 
 
+@pytest.mark.parametrize("wanted", [0, 1, 25, 600, 2000])
+def test_a_table_laid_out_later_finds_any_number_of_keys(spark, warehouse, monkeypatch, wanted):
+    monkeypatch.setattr(layout, "MAX_SLOTS", 1000)
+    rows = spark.range(9000).selectExpr("nullif(string(id), '0') AS k", "id AS a")
+    warehouse.table(SPEC).reset(rows)
+    table = Warehouse(spark, warehouse.root, for_lookups=True).table(SPEC)
+    found = table.rows_for(rows.where(f"a < {wanted}"))
+    assert sorted(row.a for row in found.collect()) == list(range(wanted))
+
+
+def test_each_hour_is_found_in_its_own_number_of_shards(warehouse, configure, things):
+    history = warehouse.history("things")
+    for hour, shards in ((EARLY, 2), (LATE, 7)):
+        configure({LOOKUP_SHARDS: shards})
+        stored = history.replace_hour_by_key(hour, things(*[(f"k{n}", n, 0) for n in range(60)]), "k")
+        assert len(stored.inputFiles()) == shards
+    assert [history.find(hour, "k", "k5").first().a for hour in (EARLY, LATE)] == [5, 5]
+
+
 def test_superseded_folders_are_listed_but_left_in_place(spark, warehouse, things):
     table = warehouse.table(SPEC)
     table.reset(things(("x", 1, 1)))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.catalog import JOBS
 from ledgerloom.offers.currencies import CURRENCIES
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY
-from ledgerloom.settings import SHUFFLE_PARTITIONS
+from ledgerloom.settings import MAX_SCAN_BYTES, SHUFFLE_PARTITIONS
 from ledgerloom.statements import statement
 from ledgerloom.streaming.application import ledger_summaries_stream
 from ledgerloom.streaming.currencies import currency_registry_stream
@@ -37,7 +37,10 @@ FEEDS = {
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_shuffled_arrivals_and_a_stop_after_every_commit(spark, land, out_dir, despite_stops, name):
+def test_shuffled_arrivals_and_a_stop_after_every_commit(
+    spark, configure, land, out_dir, despite_stops, name
+):
+    configure({MAX_SCAN_BYTES: 0})
     tables, random = messy_tables(seed=2), Random(name)
     feeds = {feed: random.sample(tables[feed], len(tables[feed])) for feed in FEEDS[name]}
     data_dir = land(**{**tables, **{feed: rows[::2] for feed, rows in feeds.items()}})
@@ -73,12 +76,15 @@ def test_a_paced_stream_picks_up_files_that_land_while_it_runs(spark, land, out_
     assert seen == ["first", "second"]
 
 
-def test_state_is_kept_in_no_more_stores_than_there_are_cores(spark, configure, land, out_dir):
-    configure({SHUFFLE_PARTITIONS: 2000})
+@pytest.mark.parametrize("setting", [None, "11"])
+def test_state_has_a_store_per_core_unless_partitions_are_set(spark, configure, land, out_dir, setting):
+    configure({SHUFFLE_PARTITIONS: 11})
+    if setting is None:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
     currency_registry_stream(spark, land(offer_changes=[change(1, offer(currency="USD"))]), out_dir)
     stores = Path(out_dir, "checkpoints/currencies/state/0").glob("[0-9]*")
-    assert len(list(stores)) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(SHUFFLE_PARTITIONS) == "2000"
+    assert len(list(stores)) == int(setting or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(SHUFFLE_PARTITIONS, None) == setting
 
 
 def test_closing_the_cheapest_offer_raises_the_floor_for_good(spark, land, out_dir):
