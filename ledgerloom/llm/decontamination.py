@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Segments
 from ledgerloom.llm.batches import Columns, annotate, summarise
-from ledgerloom.llm.links import broadcast_if_small
+from ledgerloom.llm.links import ROW, keyed_rows, text_hash
 from ledgerloom.llm.words import ALPHANUMERIC, Words, run_hashes, shingles
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
@@ -70,7 +70,7 @@ def find_contamination(
     """
     scanned, occurrences, windows = _search(docs, benchmark, window_words, containment)
     occurrences = materialize(occurrences.select("row_id", "window", "start", "length"))
-    covered = F.array_distinct(F.flatten(F.expr("collect_set(sequence(start, start + length - 1))")))
+    covered = F.expr("array_distinct(flatten(collect_set(sequence(start, start + length - 1))))")
     spans = (
         occurrences.groupBy("row_id")
         .agg(F.sort_array(covered).alias("positions"))
@@ -97,10 +97,8 @@ def drop_contaminated(
     Null and empty texts stay. Rows with a repeated or null id go or stay by their own text.
     """
     _, occurrences, _ = _search(docs, benchmark, window_words, containment)
-    key = ["doc_id", "text_hash"]
-    tainted = broadcast_if_small(materialize(occurrences.select(*key).distinct()))
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    return lookup(keyed, tainted, key, "anti", nulls_match=True).select("row.*")
+    tainted = materialize(occurrences.select(*ROW).distinct())
+    return keyed_rows(docs, tainted, "anti").select("row.*")
 
 
 def _search(
@@ -114,7 +112,7 @@ def _search(
     prefixes = materialize(_prefixes(tokens, _frequencies(docs, _filter_of(tokens))))
     scanned = materialize(_scan(docs, _filter_of(prefixes), window_words))
 
-    probes = scanned.select("row_id", "doc_id", "text_hash", "n_words", F.inline("probes"))
+    probes = scanned.select("row_id", *ROW, "n_words", F.inline("probes"))
     passage = F.expr("slice(split(context, ' '), start - context_start + 1, length)")
     in_place = """size(filter(sequence(1, length - width + 1),
         first -> slice(passage, first, width) = slice(split(window, ' '), first, width)))"""
@@ -202,7 +200,8 @@ def _scan(docs: DataFrame, wanted: _TokenFilter, window_words: int) -> DataFrame
         widths, starts, tokens = zip(*wanted.matches(words))
         # A narrower shingle is its whole window and needs no words around it.
         reaches = [window_words - width if width == SHINGLE_WORDS else 0 for width in widths]
-        width, reach = Segments([len(found) for found in starts]).spread(np.array([widths, reaches]))
+        per_width = Segments([len(found) for found in starts])
+        width, reach = per_width.spread(np.array([widths, reaches]))
         start = np.concatenate(starts)
         owner = np.searchsorted(words.texts.bounds, start, side="right") - 1
         text_start, text_end = words.texts.bounds[owner], words.texts.bounds[owner + 1]
@@ -223,15 +222,11 @@ def _scan(docs: DataFrame, wanted: _TokenFilter, window_words: int) -> DataFrame
         return {"n_words": words.texts.sizes, "probes": per_text.pack(in_text_order)}
 
     probe = "struct<token: bigint, position: int, context_start: int, context: string>"
-    keyed = docs.select("doc_id", "text", _text_hash())
+    keyed = docs.select("doc_id", "text", text_hash())
     scanned = annotate(keyed, compute, f"n_words bigint, probes array<{probe}>")
     return scanned.drop("text").withColumn("row_id", F.monotonically_increasing_id())
 
 
-def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
-
-
 def _ranges(positions: Column) -> Column:
     """Sorted distinct numbers as ranges from ``start`` to before ``end``."""
     firsts = F.filter(positions, lambda p, i: ~F.get(positions, i - 1).eqNullSafe(p - 1))

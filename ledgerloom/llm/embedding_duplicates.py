@@ -100,7 +100,8 @@ def link_recall(
     rows = rows.withColumn("list", F.size("vector"))
     counts = _tiles(rows, rows.where(is_query), BLOCK_ROWS).applyInArrow(count, "links bigint")
     true_links = counts.agg(F.sum("links")).first()[0]
-    return found.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
+    found_links = found.where(is_query).agg(F.sum("n_links")).first()[0]
+    return found_links / true_links if true_links else 1.0
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -111,9 +112,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     largest = F.greatest(F.array_max(given), -F.array_min(given))
     is_usable = (largest > 0) & (largest < math.inf) & ~F.exists(given, F.isnull)
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.when(is_usable, given).alias("vector"))
-    return rows.withColumns(
-        {name: F.when(F.isnotnull("vector"), F.xxhash64(F.lit(name), "vector")) for name in _FINGERPRINT}
-    )
+    hashes = [f"if(vector IS NULL, NULL, xxhash64('{n}', vector)) AS {n}" for n in _FINGERPRINT]
+    return rows.selectExpr("*", *hashes)
 
 
 def _search(

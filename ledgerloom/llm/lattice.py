@@ -1,8 +1,8 @@
 """All segmentations of words into the pieces of a vocabulary, summed in log space.
 
 Under a unigram model a segmentation's probability is the product of its pieces'. A word is spelled
-with the space before it and no piece spans two words, so a text's lattice is the chain of its words'
-lattices, and a distinct word needs to be solved only once.
+with the space before it and no piece spans two words, so a text's lattice is the chain of its
+words' lattices, and a distinct word needs to be solved only once.
 """
 
 from dataclasses import dataclass
@@ -32,7 +32,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, scores: dict[bytes, float]) -> "Vocabulary":
-        """From log-weights. Missing single bytes are added as the rarest, so any text has a path."""
+        """From log-weights. Missing single bytes become the rarest, so any text has a path."""
         rarest = min(scores.values(), default=0.0)
         scores = {bytes([byte]): rarest for byte in range(256)} | scores
         nodes: dict[int, int] = {}
@@ -96,8 +96,8 @@ class Lattice:
         spelled = Words(words, NON_SPACE)
         size = int(spelled.lengths.sum()) + len(spelled)
         starts, ends, self._pieces = vocabulary.occurrences(spelled.data[:size])
-        crossing = np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-        cuts = np.flatnonzero(np.cumsum(crossing) == 0)
+        opened, closed = (np.bincount(at, minlength=size + 1) for at in (starts + 1, ends))
+        cuts = np.flatnonzero(np.cumsum(opened - closed) == 0)
         self._words = Segments(np.diff(np.searchsorted(cuts, np.append(spelled.starts - 1, size))))
         # A stretch has one state more than it has bytes.
         self._states = Segments(np.diff(cuts) + 1)

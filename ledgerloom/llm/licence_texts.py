@@ -1,4 +1,4 @@
-"""What the licence scan learns from: notices of each family, and sentences that only resemble them."""
+"""What the licence scan learns from: notices of each family, and sentences like them."""
 
 # Names under which each family's licences are cited. Each name is a template, alone and in
 # the phrases below.

@@ -177,13 +177,14 @@ def _grams_at(word: Column, place: Column) -> Column:
 
 
 def _paragraph_grams(keyed: DataFrame) -> DataFrame:
-    """A row per n-gram, in generated code. Outer generators keep each split from being run twice."""
+    """A row per n-gram, in generated code. Outer generators keep a split from being run twice."""
     paragraphs = F.posexplode_outer(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph", "text")
+    grams = F.explode_outer(_grams_at(F.col("word"), F.col("place"))).alias("gram")
     return (
         keyed.select(*_DOCUMENT, paragraphs)
         .select(*_PARAGRAPH, _words("text").alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .select(*_PARAGRAPH, F.explode_outer(_grams_at(F.col("word"), F.col("place"))).alias("gram"))
+        .select(*_PARAGRAPH, grams)
     )
 
 

@@ -1,7 +1,7 @@
 """From links between rows to groups of duplicates, and from ids back to the rows."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.graphs import connected_components
@@ -10,6 +10,8 @@ from ledgerloom.operators.joins import lookup
 # About 100 MB as a hash table of two or three numbers per row.
 MAX_BROADCAST_ROWS = 2_000_000
 
+ROW = ["doc_id", "text_hash"]
+
 
 def broadcast_if_small(ids: DataFrame) -> DataFrame:
     """Prepare a stored table of a few numbers per row for a join with whole documents.
@@ -20,6 +22,20 @@ def broadcast_if_small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_ROWS else ids
 
 
+def text_hash() -> Column:
+    """With ``doc_id``, what tells rows apart even where ids repeat or are null."""
+    return F.xxhash64("text").alias("text_hash")
+
+
+def keyed_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """The documents that a stored table lists (``semi``) or doesn't (``anti``), by ``ROW``.
+
+    Each is packed into the struct ``row``, where none of its columns can clash with the key.
+    """
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id", text_hash())
+    return lookup(keyed, broadcast_if_small(listed.select(*ROW)), ROW, how, nulls_match=True)
+
+
 def groups_by_shared_keys(keys: DataFrame) -> DataFrame:
     """The ``group`` of each ``node`` that shares a ``key`` with another, closed transitively.
 

@@ -50,7 +50,8 @@ class SubwordModel:
 
 def fit_subword_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> SubwordModel:
     """Count all words of all texts and adapt the weights in ``rounds``; 0 keeps them as given."""
-    partial = summarise(docs, _count_words, "text string, count bigint", batch_bytes=_TEXT_BATCH_BYTES)
+    schema = "text string, count bigint"
+    partial = summarise(docs, _count_words, schema, batch_bytes=_TEXT_BATCH_BYTES)
     counts = materialize(partial.groupBy("text").agg(F.sum("count").alias("count")))
     texts, tokens, distinct = counts.selectExpr(
         "coalesce(sum(if(text = '', count, 0)), 0)", "coalesce(sum(count), 0)", "count(*)"
@@ -109,7 +110,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"text": [""], "count": [len(batch)]}
 
 
-def _expected_counts(words: DataFrame, vocabulary: Vocabulary, log_weights: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    words: DataFrame, vocabulary: Vocabulary, log_weights: np.ndarray
+) -> np.ndarray:
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         uses = np.zeros(len(log_weights))
         for batch in batches:

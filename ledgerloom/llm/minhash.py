@@ -18,12 +18,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import Segments, scramble, sorted_distinct
 from ledgerloom.llm.batches import Columns, annotate
-from ledgerloom.llm.links import broadcast_if_small, groups_by_shared_keys, lowest_reachable
+from ledgerloom.llm.links import (
+    ROW,
+    broadcast_if_small,
+    groups_by_shared_keys,
+    keyed_rows,
+    lowest_reachable,
+    text_hash,
+)
 from ledgerloom.llm.set_links import BLOCK_MEMBERS, blocks_needed, confirmed_links
 from ledgerloom.llm.words import NON_SPACE, Words, shingles
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
+MISS_RATE = 1e-5
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -60,7 +69,7 @@ def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    miss_rate: float = 1e-5,
+    miss_rate: float = MISS_RATE,
     block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -72,12 +81,36 @@ def near_duplicates(
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id reachable by
     links) and ``kept`` (it is that document). Other columns are ignored. A null or blank text has
-    no shingles and is linked with nothing. Rows that share an id are one document with several
-    texts. A row without an id is linked with nothing, has a null component and is kept.
+    no shingles and is linked with nothing. Rows with a repeated id are each judged by their own
+    text. A row without an id is linked with nothing, has a null component and is kept.
+    """
+    return _judge(docs, threshold, shingle_words, miss_rate, block_members).drop("text_hash")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, miss_rate: float = MISS_RATE
+) -> DataFrame:
+    """The document with the lowest id of each group of ``near_duplicates``, with all columns.
+
+    Null and blank texts stay, and so do rows without an id. Of the rows that share both id and
+    text, one stays: the same one in every run.
     """
+    verdicts = _judge(docs, threshold, shingle_words, miss_rate, BLOCK_MEMBERS)
+    affected = materialize(verdicts.groupBy(*ROW, "kept").count().where("NOT kept OR count > 1"))
+    kept = keyed_rows(docs, affected, "anti")
+    repeated = affected.where("kept")
+    if not repeated.isEmpty():
+        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        kept = kept.unionByName(keyed_rows(docs, repeated, "semi").groupBy(*ROW).agg(one_row))
+    return kept.select("row.*")
+
+
+def _judge(
+    docs: DataFrame, threshold: float, shingle_words: int, miss_rate: float, block_members: int
+) -> DataFrame:
     banding = Banding.for_threshold(threshold, miss_rate)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    sketches = materialize(_sketch(docs, shingle_words, banding))
+    sketches = materialize(_sketch(docs.select("*", text_hash()), shingle_words, banding))
     # Equal sets become one node before anything else, so a mass of copies costs one row.
     nodes = materialize(
         sketches.where("fingerprint IS NOT NULL")
@@ -91,31 +124,13 @@ def near_duplicates(
     classes = lookup(nodes.select("fingerprint", "node"), lowest_reachable(links), ["node"])
     component = F.coalesce("component_id", "node", "doc_id")
     return lookup(sketches, classes, ["fingerprint"]).select(
-        "doc_id",
+        *ROW,
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
-    """The document with the lowest id of each group of ``near_duplicates``, with all columns.
-
-    Null and blank texts stay, and so do rows without an id. Of the rows that share an id, one
-    stays: the same one in every run.
-    """
-    verdicts = near_duplicates(docs, **options).groupBy("doc_id", "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    kept = lookup(rows, broadcast_if_small(affected.select("doc_id")), ["doc_id"], "anti")
-    repeated_ids = affected.where("kept").select("doc_id")
-    if not repeated_ids.isEmpty():
-        repeated = lookup(rows, broadcast_if_small(repeated_ids), ["doc_id"], "semi")
-        one_row = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
-        kept = kept.unionByName(repeated.groupBy("doc_id").agg(one_row))
-    return kept.select("row.*")
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[Segments, np.ndarray]:
     runs, hashes = shingles(Words(texts, NON_SPACE), width)
     sets = [sorted_distinct(run) for run in runs.split(hashes)]

@@ -198,7 +198,8 @@ def _features(texts: pa.Array, categories: pa.Array) -> tuple[np.ndarray, Sparse
 
 def _with_statistics(hashed: SparseRows, standardised: np.ndarray) -> SparseRows:
     per_text = Segments(np.full(len(standardised), _STATISTICS))
-    return _extended(hashed, per_text, _BUCKETS + per_text.places(), standardised.clip(-5, 5).ravel())
+    values = standardised.clip(-5, 5).ravel()
+    return _extended(hashed, per_text, _BUCKETS + per_text.places(), values)
 
 
 def _extended(

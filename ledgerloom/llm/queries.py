@@ -94,7 +94,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))

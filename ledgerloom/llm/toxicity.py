@@ -1,9 +1,9 @@
 """Toxicity by logistic regression, trained with FTRL-proximal.
 
 A text is the set of its hashed words, word stems, bigrams and skip-grams. Presence counts, not
-frequency, so an insult isn't diluted by a long text around it. The hashes keep all 64 bits, since in
-a small table a long text would hit some insult's weight by chance. The L1 penalty leaves few weights
-other than zero, and only those are sent to the tasks.
+frequency, so an insult isn't diluted by a long text around it. The hashes keep all 64 bits, since
+in a small table a long text would hit some insult's weight by chance. The L1 penalty leaves few
+weights other than zero, and only those are sent to the tasks.
 """
 
 from dataclasses import dataclass

@@ -16,8 +16,11 @@ SAMPLE_NOTICES = {
 # Made-up notices, worded unlike any that the model is trained on.
 UNSEEN = [
     ("MIT", "Our widgets come to you under an MIT licence, enjoy"),
-    ("MIT", "Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this"
-     "\n * software and associated files, to deal in the Software without restriction"),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any\n * person obtaining a copy of this\n"
+        " * software and associated files, to deal in the Software without restriction",
+    ),
     ("Apache", "SPDX-License-Identifier: Apache-2.0"),
     ("BSD", "Use of this source code is governed by a BSD-style license."),
     ("GPL", "You should have received a copy of the GNU General Public License along with it."),

@@ -14,10 +14,9 @@ from ledgerloom.llm.lm_scoring import fit_subword_model, score_documents
 from ledgerloom.llm.queries import SCORING_VOCABULARY, lattice_likelihoods, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
 
-PIECES = {bytes([byte]): -6.0 for byte in range(256)} | {
-    piece.encode(): score
-    for piece, score in {"a": -1, " a": -2, "ab": -2, "ba": -3, "aab": -4, " é": -3, "bé": -2}.items()
-}
+SCORES = {"a": -1, " a": -2, "ab": -2, "ba": -3, "aab": -4, " é": -3, "bé": -2}
+PIECES = {bytes([byte]): -6.0 for byte in range(256)}
+PIECES |= {piece.encode(): score for piece, score in SCORES.items()}
 SMALL = Vocabulary.of(PIECES)
 
 
@@ -63,7 +62,8 @@ def test_a_long_word_does_not_underflow():
 def test_the_sample_corpus_has_exact_counts_and_gains_from_learning(spark, sample_dir, sample_rows):
     texts = {doc_id: text for doc_id, text, _ in sample_rows}
     held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 10 == 0}
-    counts = Counter(token for doc_id in set(texts) - held_out for token in tokens_of(texts[doc_id]))
+    training = [text for doc_id, text in texts.items() if doc_id not in held_out]
+    counts = Counter(token for text in training for token in tokens_of(text))
     total, found = counts.total(), lattice_likelihoods(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(texts)
     for row in found:

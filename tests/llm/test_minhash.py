@@ -63,11 +63,12 @@ def test_crowds_chains_boundaries_and_odd_rows_match_brute_force(spark, monkeypa
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 1)), (5, text.upper()), (None, text), *ODD_ROWS]
+    rows += [(7, "another text under the same id"), (3, "and one more")]
     docs = with_clashes(documents(spark, rows), "kept", "count", "looked_up_doc_id")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == Counter(
-        [3, None, None, 900, 901, 902, 903, 904, 906, 907, 908, 909]
+        [3, 3, 7, None, None, 900, 901, 902, 903, 904, 906, 907, 908, 909]
     )
 
 

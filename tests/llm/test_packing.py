@@ -17,7 +17,8 @@ from ledgerloom.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_f
 from ledgerloom.llm.tokenising import Encoder
 from tests.llm.corpora import ODD_ROWS, documents, with_clashes
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "\u0085", " ", "\x1c", "'s", "<|endoftext|>", "à"]
+FRAGMENTS = [*" \n\r\t\xa0\x85\u2003\x1cà", "  ", "'s", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -89,14 +90,15 @@ def test_one_hot_length_that_fits_badly_is_sliced_and_cut_instead_of_padded(spar
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXT, min_size=1))
 def test_chunked_encoding_equals_the_tokenizer(encoder, ids_of, texts):
     per_text, ids = encoder.encode(pa.array(["skipped", *texts])[1:])
     assert [own.tolist() for own in per_text.split(ids)] == [ids_of(text) for text in texts]
 
 
 def test_other_tokenizers_encode_whole_texts(path):
-    definition = json.dumps(json.loads(Path(path).read_text()) | {"normalizer": {"type": "Lowercase"}})
+    lower_casing = {"normalizer": {"type": "Lowercase"}}
+    definition = json.dumps(json.loads(Path(path).read_text()) | lower_casing)
     _, ids = Encoder(definition).encode(pa.array(["Hello THERE"]))
     assert ids.tolist() == Tokenizer.from_str(definition).encode("hello there").ids
 

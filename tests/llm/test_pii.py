@@ -22,7 +22,7 @@ PATTERNS = {
 }
 FRAGMENTS = [
     *"@ . - + ( ) a b.c 0 7 255 256 1.2 4111 1111 é 😀 com one two ｜".split(),
-    *[" ", " at ", " dot ", "[at]", "(dot)", "​", "plus ", "4111111111111111", "о"],
+    *[" ", " at ", " dot ", "[at]", "(dot)", "\u200b", "plus ", "4111111111111111", "о"],
 ]
 
 
@@ -32,7 +32,7 @@ def plain_spans(text: str) -> list[tuple]:
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text):
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])][::-1]
-            luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
+            luhn = sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(digits))
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
@@ -76,7 +76,7 @@ def test_plain_spans_stay_exact_and_the_fast_scan_hides_nothing(text):
         ("email", "jane.42 at mail.example.com"),
         ("email", "jane @ example . com"),
         ("email", "jаnе＠ехаmple。com"),
-        ("email", "ja​ne@​example.com"),
+        ("email", "ja\u200bne@\u200bexample.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -88,7 +88,7 @@ def test_plain_spans_stay_exact_and_the_fast_scan_hides_nothing(text):
     ],
 )
 def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
-    text = f"😀 ﬁrst­ (dot) line: {disguise}; the end"
+    text = f"😀 ﬁrst\xad (dot) line: {disguise}; the end"
     [span] = find_spans(text)
     assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
     assert has_cue(disguise)
