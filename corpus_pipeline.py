@@ -26,7 +26,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies, and one row of a repeated id.
+    """Keep the lowest id of each group of exact and near copies, and one of repeated rows.
 
     Rows without words or without an id are copies of nothing and stay.
     """
