@@ -86,7 +86,8 @@ def compare_volumes(offers: DataFrame, changes: DataFrame) -> DataFrame:
     added = volume_additions(changes).distinct().select(*TOKEN, "exact_volume", F.lit(None))
     newest = latest(changes, OFFER, by="change_id").where(is_accepted())
     totals = [
-        whole_drops(or_zero(F.try_sum(name))).alias(f"{name}_volume") for name in ("live", "rebuilt")
+        whole_drops(or_zero(F.try_sum(name))).alias(f"{name}_volume")
+        for name in ("live", "rebuilt")
     ]
     return (
         exported.union(added)

@@ -26,7 +26,9 @@ _ACTIVITY_ITEM = {
 _HOLDING_ITEM = {"token_id": "nft_token_id", "acquired_at": "acquired_at"}
 
 
-def store_activity_pages(warehouse: Warehouse, log: DataFrame, accounts: OrderedGroups) -> DataFrame:
+def store_activity_pages(
+    warehouse: Warehouse, log: DataFrame, accounts: OrderedGroups
+) -> DataFrame:
     """Store and return all pages of every account's distinct acquisitions and sales."""
     item = ("owner_address AS account", "nft_token_id", "action", "activity_time")
     order = [F.desc("activity_time"), "nft_token_id", "action"]

@@ -16,6 +16,9 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.datasets import LookupDataset
 from ledgerloom.storage.warehouse import Warehouse
 
+_GRAPH = "graph_body"
+_CHANGE = "change_body"
+
 
 def project_pages(graphs: DataFrame) -> DataFrame:
     """Each project's floor graph and day change, as the JSON texts that its page is served."""
@@ -23,9 +26,9 @@ def project_pages(graphs: DataFrame) -> DataFrame:
         F.col("current_value").alias("currentValue"),
         F.struct(published_change().alias("day")).alias("percentageChanges"),
     )
-    return floor_changes(graphs, F.to_json(published_points()).alias("graph_body")).select(
-        *PROJECT, "current_value", "difference", "graph_body", F.to_json(change).alias("change_body")
-    )
+    bodies = F.to_json(published_points()).alias(_GRAPH), F.to_json(change).alias(_CHANGE)
+    changes = floor_changes(graphs, F.col("points"))
+    return changes.select(*PROJECT, "current_value", "difference", *bodies)
 
 
 def store_project_pages(warehouse: Warehouse, hour: str, pages: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def project_page_lookup(
 def find_project_page(spark: SparkSession, out_dir: str, issuer: str, taxon: int) -> DataFrame:
     """One project's stored graph and change documents; no row if it is unknown."""
     found = _pages(Warehouse(spark, out_dir)).find(f"{issuer}/{taxon}")
-    return found.select("graph_body", "change_body")
+    return found.select(_GRAPH, _CHANGE)
 
 
 def _pages(warehouse: Warehouse) -> LookupDataset:

@@ -33,14 +33,14 @@ def figures_by(offers: DataFrame, burns: DataFrame, keys: Sequence[str]) -> Data
 
 def stored_figures_by(prices: DataFrame, volumes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``add_up_tokens`` from the stored price and volume summaries, without flagged tokens."""
-    tokens = prices.selectExpr("*", "true AS is_offered", "false AS is_traded").unionByName(
-        volumes.selectExpr("*", "false AS is_offered", "true AS is_traded"), allowMissingColumns=True
-    )
+    offered = prices.selectExpr("*", "true AS is_offered", "false AS is_traded")
+    traded = volumes.selectExpr("*", "false AS is_offered", "true AS is_traded")
+    tokens = offered.unionByName(traded, allowMissingColumns=True)
     return add_up_tokens(tokens.where(F.isnull("burn_offer_hash")), keys)
 
 
 def add_up_tokens(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's floor, best bid, tokens on sale and volume; if it ``is_offered``, ``is_traded``."""
+    """Each key's floor, best bid, tokens on sale, volume, ``is_offered`` and ``is_traded``."""
     return tokens.groupBy(*keys).agg(
         *best_of_prices(),
         F.count("floor_price").alias("tokens_on_sale"),

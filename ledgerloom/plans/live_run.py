@@ -93,5 +93,6 @@ def live_account_pages(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: store_holdings_pages(warehouse, owners, accounts),
     )
     item = ("account", "seq", "page", "nft_token_id")
-    traded = activity.selectExpr("'activity' AS listing", *item, "action", "activity_time AS event_time")
-    return traded.union(holdings.select(F.lit("holdings"), *item, F.lit(ACQUIRED), "acquired_at"))
+    traded = activity.select(F.lit("activity"), *item, "action", "activity_time")
+    held = holdings.select(F.lit("holdings"), *item, F.lit(ACQUIRED), "acquired_at")
+    return traded.union(held).toDF("listing", *item, "action", "event_time")

@@ -108,14 +108,13 @@ class KeyedTable(Dataset):
         if not state.patches:
             return base
         patches = narrow(self._patches(state, slots))
-        if set(on) <= set(self.keys):
-            newest = self._fold(state, patches)
-            return self._without(base, newest).unionByName(_present(newest))
-        # Other columns can change, so a row may be displaced by one that no longer matches.
-        keys = base.select(*self.keys).union(patches.select(*self.keys))
-        patches = self._patches(state, self._slots(state, keys, self.keys))
-        newest = self._fold(state, patches)
-        return self._without(base, patches).unionByName(narrow(_present(newest)))
+        if not set(on) <= set(self.keys):
+            # Other columns can change, so a row may be displaced by one that no longer matches.
+            keys = base.select(*self.keys).union(patches.select(*self.keys))
+            patches = self._patches(state, self._slots(state, keys, self.keys))
+        oldest = base.withColumns({REMOVED: F.lit(False), VERSION: F.lit("")})
+        newest = _present(latest(oldest.unionByName(patches), self.keys, by=VERSION).drop(VERSION))
+        return (newest if set(on) <= set(self.keys) else narrow(newest)).select(*self._columns)
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""

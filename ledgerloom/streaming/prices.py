@@ -48,6 +48,9 @@ ISSUER_BOOK = mirror_spec("issuer_price_book", _PART, part="int", **_SIDES)
 EXCLUDED_OFFERS = TableSpec("excluded_offers", ["offer_index"], {"offer_index": "string"})
 BURNED_TOKENS = TableSpec("burned_tokens", TOKEN, {"nft_token_id": "string"})
 
+_ALL_PRICED = {PRICED_FROM_BOOK: "all tokens", BACKFILLED: True}
+_NAMED_PRICED = {PRICED_FROM_BOOK: "tokens named by changes"}
+
 
 def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start.
@@ -61,8 +64,8 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
 
     with prices.lock:
         priced = prices.mark(PRICED_FROM_BOOK)
-        whole = backfill or priced == "all"
-        marks = {PRICED_FROM_BOOK: "all", BACKFILLED: True} if whole else {PRICED_FROM_BOOK: "named"}
+        whole = backfill or priced == _ALL_PRICED[PRICED_FROM_BOOK]
+        marks = _ALL_PRICED if whole else _NAMED_PRICED
         if priced != marks[PRICED_FROM_BOOK] and (whole or not prices.is_blank()):
             claims = _stored_claims(prices.read())
             if whole:

@@ -37,7 +37,8 @@ def best_prices() -> list[Column]:
 
 def best_of_prices() -> list[Column]:
     """Aggregates that roll ``floor_price`` and ``max_buy_offer`` up to a coarser key."""
-    return [F.min("floor_price").alias("floor_price"), F.max("max_buy_offer").alias("max_buy_offer")]
+    floor, bid = PRICES
+    return [F.min(floor).alias(floor), F.max(bid).alias(bid)]
 
 
 def token_prices(offers: DataFrame) -> DataFrame:

@@ -140,7 +140,10 @@ def rows_read(spark, job) -> int:
 
 @pytest.mark.parametrize(
     "summaries",
-    [tuple(SUMMARIES.values()), (live_token_sales, live_hourly_sales, live_owners, live_issuer_prices)],
+    [
+        tuple(SUMMARIES.values()),
+        (live_token_sales, live_hourly_sales, live_owners, live_issuer_prices),
+    ],
     ids=["application", "single streams"],
 )
 def test_a_small_batch_reads_a_small_share_of_the_tables(spark, land, out_dir, summaries):

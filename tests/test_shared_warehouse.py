@@ -43,7 +43,8 @@ def test_offers_that_land_between_runs_reach_every_upkeep_job(run, land, warehou
     land(nft_offers=[offer("first", 1, xrp_amount=None)])
     run("native_amount_fill")
     issued = offer("issued", 2, xrp_amount=None, currency="USD")
-    land(nft_offers=[offer("native", 3, xrp_amount=None), issued, offer("lost", 4, offer_index=None)])
+    lost = offer("lost", 4, offer_index=None)
+    land(nft_offers=[offer("native", 3, xrp_amount=None), issued, lost])
 
     jobs = ("offers_merge_changes", "offer_amount_conversion", "offer_index_repair")
     assert [len(run(name)) for name in (*jobs, "native_amount_fill")] == [4, 1, 1, 4]
@@ -118,7 +119,8 @@ def test_the_application_begins_its_currencies_from_the_export(run, land, wareho
     exported = {"USD": "rFirst", "EUR": "rE"}
     later = {"USD": "rLater", "GBP": "rG"}
     land(nft_offers=[offer(currency=code, amount_issuer=by) for code, by in exported.items()])
-    land(offer_changes=[change(len(by), offer(currency=c, amount_issuer=by)) for c, by in later.items()])
+    changed = [offer(currency=code, amount_issuer=by) for code, by in later.items()]
+    land(offer_changes=[change(n, row) for n, row in enumerate(changed)])
     run("ledger_summaries_stream", summaries=["currencies"])
     registry = warehouse.table(CURRENCIES).read().select("currency", "issuer")
     assert dict(registry.collect()) == later | exported
@@ -127,7 +129,8 @@ def test_the_application_begins_its_currencies_from_the_export(run, land, wareho
 def test_the_roll_up_forgets_the_floor_of_a_closed_last_offer(spark, tmp_path, out_dir):
     for name, cancelled in (("before", None), ("after", "C")):
         offers = [offer("cheap", 5, cancel_offer_hash=cancelled), offer("dear", 70)]
-        data_dir = write_tables(tmp_path / name, nft_offers=offers, issuer_sheet=[sheet_row(1, "rA")])
+        sheet = [sheet_row(1, "rA")]
+        data_dir = write_tables(tmp_path / name, nft_offers=offers, issuer_sheet=sheet)
         JOBS["token_price_backfill"](spark, data_dir, out_dir)
     projects = JOBS["project_summary_rollup"](spark, data_dir, out_dir)
     assert projects.collect() == [("rA", 1, 70, None, 1, 0)]
@@ -145,7 +148,8 @@ def test_a_body_beyond_the_parser_is_reported_as_oversized(run, land, warehouse)
 
 def test_a_corrected_hour_reaches_the_graphs_and_the_other_hours_stay(spark, tmp_path, out_dir):
     whole = write_tables(tmp_path / "all", collection_snapshots=[line(back) for back in (3, 2, 1)])
-    fixed = write_tables(tmp_path / "one", collection_snapshots=[line(2, supply=9), line(3, supply=7)])
+    corrections = [line(2, supply=9), line(3, supply=7)]
+    fixed = write_tables(tmp_path / "one", collection_snapshots=corrections)
     JOBS["snapshot_archive_publish"](spark, whole, out_dir)
     JOBS["snapshot_archive_publish"](spark, fixed, out_dir, hour="2024-01-30-22")
     points = JOBS["market_graphs"](spark, fixed, out_dir).where("measure = 'supply'")

@@ -146,7 +146,8 @@ def test_each_hour_is_found_in_its_own_number_of_shards(warehouse, configure, th
     history = warehouse.history("things")
     for hour, shards in ((EARLY, 2), (LATE, 7)):
         configure({LOOKUP_SHARDS: shards})
-        stored = history.replace_hour_by_key(hour, things(*[(f"k{n}", n, 0) for n in range(60)]), "k")
+        rows = things(*[(f"k{n}", n, 0) for n in range(60)])
+        stored = history.replace_hour_by_key(hour, rows, "k")
         assert len(stored.inputFiles()) == shards
     assert [history.find(hour, "k", "k5").first().a for hour in (EARLY, LATE)] == [5, 5]
 

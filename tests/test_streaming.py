@@ -77,7 +77,9 @@ def test_a_paced_stream_picks_up_files_that_land_while_it_runs(spark, land, out_
 
 
 @pytest.mark.parametrize("setting", [None, "11"])
-def test_state_has_a_store_per_core_unless_partitions_are_set(spark, configure, land, out_dir, setting):
+def test_state_has_a_store_per_core_unless_partitions_are_set(
+    spark, configure, land, out_dir, setting
+):
     configure({SHUFFLE_PARTITIONS: 11})
     if setting is None:
         spark.conf.unset(SHUFFLE_PARTITIONS)

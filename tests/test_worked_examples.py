@@ -60,7 +60,11 @@ def test_ids_to_fetch(check):
         response("tx", "cut", None, status=429),
         response("address", "done", {"address": None}),
     ]
-    rows = [("tx_hashes", "cut", 2, 429), ("tx_hashes", "new", 0, None), ("addresses", "done", 1, 200)]
+    rows = [
+        ("tx_hashes", "cut", 2, 429),
+        ("tx_hashes", "new", 0, None),
+        ("addresses", "done", 1, 200),
+    ]
     check("ids_to_fetch", rows, id_lists=lists + listed("other", "x"), api_responses=responses)
 
 
@@ -87,7 +91,10 @@ def test_token_sales_backfill(check):
     offers = [offer("U", offer_index="S"), offer("T", offer_index="S", issuer=None, taxon=None)]
     offers += [bid("V", offer_index="B")]
     accepts = [accept("1", sell_offer="S", buy_offer="")] * 2
-    accepts += [accept("2", sell_offer="S", buy_offer="B"), accept("3", sell_offer="S", buy_offer="?")]
+    accepts += [
+        accept("2", sell_offer="S", buy_offer="B"),
+        accept("3", sell_offer="S", buy_offer="?"),
+    ]
     rows = [("T", None, None, 2), ("V", "rA", 1, 1)]
     check("token_sales_backfill", rows, nft_offers=offers, nft_accepts=accepts)
 
@@ -173,7 +180,8 @@ def test_collection_social(check):
     ]
     lines = [line(1, issuer, twitter=handle) for issuer, handle in handles.items()]
     sheet = [sheet_row(n, issuer) for n, issuer in enumerate(handles)]
-    check("collection_social", rows, collection_snapshots=lines, issuer_sheet=sheet, social_posts=posts)
+    tables = {"collection_snapshots": lines, "issuer_sheet": sheet, "social_posts": posts}
+    check("collection_social", rows, **tables)
 
 
 def test_issuer_series_change(result):
@@ -268,7 +276,11 @@ def test_round_trip_trades(check):
         ("5", "T", "dee", "ann", 9),
         ("6", "U", "x", "bo", 9),
     )
-    rows = [("3", "T", "ann", "1", 3, 7), ("4", "T", "ann", "1", 4, 8), ("5", "T", "ann", "4", 2, 1)]
+    rows = [
+        ("3", "T", "ann", "1", 3, 7),
+        ("4", "T", "ann", "1", 4, 8),
+        ("5", "T", "ann", "4", 2, 1),
+    ]
     check("round_trip_trades", rows, **moves)
 
 
@@ -276,7 +288,13 @@ def test_sale_value_asof(check):
     def quote(price, at, status=200):
         return response("ticker", "USD.rX", {"pairs": [{"price_mid": price}]}, status, at)
 
-    quotes = [quote(1, NOW), quote(2, NOW), quote(3, NOW, 500), quote("4", NOW), quote(5, NOW + 0.5)]
+    quotes = [
+        quote(1, NOW),
+        quote(2, NOW),
+        quote(3, NOW, 500),
+        quote("4", NOW),
+        quote(5, NOW + 0.5),
+    ]
     offers = [
         offer(drops=amount, tx_hash=name, accept_offer_hash=by, currency="USD", amount_issuer="rX")
         for name, amount, by in [("on time", 1.5, "A"), ("junk", "NaN", "A"), ("early", 1, "B")]
@@ -295,7 +313,8 @@ def test_token_market_summary(check):
     offers = [sold, sold, offer(drops=0), offer(drops=8), bid(drops=0), offer("U", "NaN")]
     accepts = [accept("A", sell_offer="S")] * 2 + [accept("B", date=LEDGER_NOW + 4, buy_offer="S")]
     rows = [("T", 8, 0, 3, 3, NOW + 4, True), ("U", None, None, 0, 0, None, False)]
-    check("token_market_summary", rows, nft_offers=offers, nft_accepts=accepts, nft_burns=[burn("T")])
+    tables = {"nft_offers": offers, "nft_accepts": accepts, "nft_burns": [burn("T")]}
+    check("token_market_summary", rows, **tables)
 
 
 def test_account_portfolio_value(check):
@@ -354,7 +373,11 @@ def test_offer_book_reconciliation(check):
     stored = [("agreed", 1), ("ended", 1), ("absent", 2), ("unfetched", 3)]
     offers = [offer(offer_index=index, taxon=taxon) for index, taxon in stored]
     offers += [offer(offer_index="ended", cancel_offer_hash="C")]
-    rows = [("rA/1", "ended", "closed_here"), ("rA/1", "absent", "missing"), ("rA/2", "absent", "stale")]
+    rows = [
+        ("rA/1", "ended", "closed_here"),
+        ("rA/1", "absent", "missing"),
+        ("rA/2", "absent", "stale"),
+    ]
     check("offer_book_reconciliation", rows, nft_offers=offers, api_responses=books)
 
 
@@ -396,7 +419,13 @@ def test_trader_clusters(check):
 
 
 def test_project_summary_rollup(check):
-    offers = [offer("T", 9), offer("T", 7), bid("U", 3), offer("burned", 1), offer("V", issuer="rB")]
+    offers = [
+        offer("T", 9),
+        offer("T", 7),
+        bid("U", 3),
+        offer("burned", 1),
+        offer("V", issuer="rB"),
+    ]
     offers += [offer(token, 2.5, accept_offer_hash="A") for token in ("T", "U", "burned")]
     offers += [offer("W", "NaN", taxon=2, accept_offer_hash="A")]
     rows = [("rA", 1, 7, 3, 1, 6), ("rA", 2, None, None, 0, 0)]
@@ -424,7 +453,10 @@ def test_project_daily_candles(land, check):
     prices = {"A": 10, "B": 50, "C": 99, "0": 0}
     offers = [offer(drops=drops, accept_offer_hash=name) for name, drops in prices.items()]
     accepts = [accept(name, buy_offer="", sell_offer="S") for name in prices]
-    rows = [("rA", 1, NOW - DAY, *[12.0] * 4, 1, 12), ("rA", 1, NOW, 99.0, 99.0, 10.0, 10.0, 3, 159)]
+    rows = [
+        ("rA", 1, NOW - DAY, *[12.0] * 4, 1, 12),
+        ("rA", 1, NOW, 99.0, 99.0, 10.0, 10.0, 3, 159),
+    ]
     check("project_daily_candles", rows, nft_offers=offers, nft_accepts=accepts)
 
 
