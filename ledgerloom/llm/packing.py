@@ -25,7 +25,7 @@ ID_BYTES = 4
 MAX_SEQUENCE_TOKENS = 8192
 
 _TOKENS_PER_SLICE = 1 << 18
-_BATCH_BYTES = 12 << 20
+_BATCH_BYTES = 16 << 20
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 _PLACES = ("length", "first_rank", "end_rank", "base", "abreast")
 
@@ -42,8 +42,8 @@ def pack_documents(
     Returns one row per piece: ``doc_id``, ``start`` in the document, ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``. Sequences are
     numbered, and filled, from 0 without gaps. A pattern that would pad more than the share
-    ``max_padding`` of a sequence isn't used: its pieces are laid end to end and cut where a sequence
-    ends. So only the last sequence can have more padding.
+    ``max_padding`` of a sequence isn't used: its pieces are laid end to end and cut where a
+    sequence ends. So only the last sequence can have more padding.
 
     A null or empty text is just the end id. Rows with a repeated or null id are each packed. Other
     columns are ignored, and an empty table gives no pieces.
@@ -68,7 +68,9 @@ def pack_documents(
     return _split_at_sequence_ends(placed, sequence_tokens)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """Join ``pack_documents``' pieces to rows of ``sequence_id``, ``ids`` and ``boundaries``.
 
     A sequence is padded to ``sequence_tokens`` unless its length ``n_tokens`` is a power of two.
@@ -89,12 +91,10 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: i
 
 
 def _cut(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             texts, ids = encoder.encode(batch["text"])
             ids = np.insert(ids.astype("<u4", copy=False), texts.bounds[1:], end_id)
             per_document = Segments(texts.sizes // capacity + 1)

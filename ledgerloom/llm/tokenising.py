@@ -8,8 +8,6 @@ differ on the others, which therefore go through the tokenizer itself.
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +20,30 @@ from ledgerloom.llm.arrays import Segments, sorted_distinct
 # The split pattern of byte-level BPE.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDS_OF_WHITE_SPACE = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-_CHUNKS_PER_CALL = 4096
 _TEXTS_PER_CALL = 64
+# tiktoken wants at least one; this character never reaches it.
+_NO_SPECIAL_TOKEN = {"\uffff": 2**31}
 
 
 class Encoder:
-    """Encodes texts by a tokenizer's JSON definition, without adding special tokens."""
+    """Encodes texts by a tokenizer's JSON definition, without adding special tokens.
+
+    It is prepared once and sent to the tasks, which build only the libraries' objects they need.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         spec = json.loads(definition)
-        self._merger = None
-        if _is_plain_byte_bpe(spec):
-            ranks = _byte_ranks(spec["model"]["vocab"])
-            self._merger = tiktoken.Encoding(
-                "chunks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}
-            )
-            added = [re.escape(token["content"]) for token in spec["added_tokens"]]
-            self._unusual = "|".join([r"[^\x00-\x{7ff}]", *added])
+        self._definition = definition
+        self._ranks = _byte_ranks(spec["model"]["vocab"]) if _is_plain_byte_bpe(spec) else {}
+        self._token_bytes = np.zeros(max(self._ranks.values(), default=0) + 1, dtype=np.int32)
+        self._token_bytes[list(self._ranks.values())] = [len(token) for token in self._ranks]
+        added = [re.escape(token["content"]) for token in spec["added_tokens"]]
+        self._unusual = "|".join([r"[^\x00-\x{7ff}]", r"[\x00-\x20\x{85}\x{a0}]$", *added])
+        self._tokenizer = self._merger = None
 
     def encode(self, texts: pa.Array) -> tuple[Segments, np.ndarray]:
         """The ids of all texts, and their division among the texts."""
-        if self._merger is None:
+        if not self._ranks:
             return Segments.unpack(self._encode_each(texts))
         per_text, chunks = _chunks(texts)
         encoded = chunks.dictionary_encode()
@@ -59,26 +57,37 @@ class Encoder:
         return pa.concat_arrays(parts).take(places)
 
     def _merge(self, chunks: pa.Array) -> pa.Array:
-        parts = [
-            _id_lists(map(self._merger.encode_ordinary, some))
-            for some in _in_groups(chunks, _CHUNKS_PER_CALL)
-        ]
-        return pa.concat_arrays([_id_lists([]), *parts])
+        """Encode chunks that don't end in white space as one text, and part the ids by their bytes.
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            for some in _in_groups(texts, _TEXTS_PER_CALL)
+        A chunk that doesn't begin with white space is set off by a line break, which is a token of
+        its own there and is dropped again.
+        """
+        self._merger = self._merger or tiktoken.Encoding(
+            "chunks", pat_str=_SPLIT, mergeable_ranks=self._ranks, special_tokens=_NO_SPECIAL_TOKEN
         )
-        return _id_lists(np.array(encoding.ids, dtype=np.uint32) for encoding in encodings)
-
+        apart = pc.replace_substring_regex(chunks, r"^[^\t-\r \x{85}\x{a0}](?s:.*)", "\n\\0")
+        sizes = pc.binary_length(apart).to_numpy()
+        [joined] = pc.binary_join(Segments([len(apart)]).pack(apart.cast(pa.string())), "")
+        ids = self._merger.encode_to_numpy(joined.as_py(), disallowed_special=())
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes), side="right")
+        per_chunk = Segments(np.diff(ends, prepend=0))
+        set_off = sizes > pc.binary_length(chunks).to_numpy()
+        line_breaks = per_chunk.bounds[:-1][set_off]
+        return Segments(per_chunk.sizes - set_off).pack(np.delete(ids, line_breaks))
 
-def _id_lists(rows: Iterable[Sequence[int]]) -> pa.Array:
-    return pa.array(list(rows), pa.list_(pa.uint32()))
-
-
-def _in_groups(texts: pa.Array, size: int) -> Iterator[list[str]]:
-    return (texts[first : first + size].to_pylist() for first in range(0, len(texts), size))
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        if len(texts) and self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        ids = [
+            np.array(encoding.ids, dtype=np.uint32)
+            for first in range(0, len(texts), _TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[first : first + _TEXTS_PER_CALL].to_pylist(), add_special_tokens=False
+            )
+        ]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 def _chunks(texts: pa.Array) -> tuple[Segments, pa.Array]:
