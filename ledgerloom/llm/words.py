@@ -82,11 +82,14 @@ class Words:
 
 
 def run_hashes(word_hashes: np.ndarray, remaining: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each word on, or of fewer where its text ends."""
+    """A hash of the ``width`` words from each word on, or of fewer where its text ends.
+
+    The hash depends on those words alone, not on the width that was asked for.
+    """
     runs = word_hashes.copy()
     for step in range(1, width):
-        runs *= GOLDEN_RATIO
-        runs[:-step] += word_hashes[step:] * (remaining[:-step] > step)
+        weight = np.uint64(pow(int(GOLDEN_RATIO), step, 1 << 64))
+        runs[:-step] += word_hashes[step:] * weight * (remaining[:-step] > step)
     return scramble(runs)
 
 
