@@ -18,7 +18,7 @@ from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.operators.picks import latest
 from ledgerloom.settings import lookup_shards, max_scan_bytes
 from ledgerloom.storage.datasets import SHARD, VERSION, Dataset, Manifest
-from ledgerloom.storage.layout import LAYOUT_COLUMNS, PAGE_OPTIONS, Slots, lay_out
+from ledgerloom.storage.layout import BASE_PAGES, LAYOUT_COLUMNS, PATCH_PAGES, Slots, lay_out
 
 # A row given to ``put`` with this column true takes its key out of the table.
 REMOVED = "is_removed"
@@ -108,13 +108,14 @@ class KeyedTable(Dataset):
         if not state.patches:
             return base
         patches = narrow(self._patches(state, slots))
-        if not set(on) <= set(self.keys):
-            # Other columns can change, so a row may be displaced by one that no longer matches.
-            keys = base.select(*self.keys).union(patches.select(*self.keys))
-            patches = self._patches(state, self._slots(state, keys, self.keys))
-        oldest = base.withColumns({REMOVED: F.lit(False), VERSION: F.lit("")})
-        newest = _present(latest(oldest.unionByName(patches), self.keys, by=VERSION).drop(VERSION))
-        return (newest if set(on) <= set(self.keys) else narrow(newest)).select(*self._columns)
+        if set(on) <= set(self.keys):
+            newest = self._fold(state, patches)
+            return self._without(base, newest).unionByName(_present(newest))
+        # Other columns can change, so a row may be displaced by one that no longer matches.
+        keys = base.select(*self.keys).union(patches.select(*self.keys))
+        patches = self._patches(state, self._slots(state, keys, self.keys))
+        newest = self._fold(state, patches)
+        return self._without(base, patches).unionByName(narrow(_present(newest)))
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""
@@ -219,7 +220,7 @@ class KeyedTable(Dataset):
         if not (self._for_lookups or _SHARDS in state.marks):
             return replace(state, base=self._write(state, rows), patches=())
         shards = lookup_shards(self.spark)
-        folder = self._write(state, lay_out(rows, self._lookups, shards), [SHARD], **PAGE_OPTIONS)
+        folder = self._write(state, lay_out(rows, self._lookups, shards), [SHARD], **BASE_PAGES)
         marks = {**state.marks, _SHARDS: shards, _BYTES: self._size([folder])}
         return replace(state, base=folder, patches=(), marks=marks)
 
@@ -228,7 +229,7 @@ class KeyedTable(Dataset):
         rows = _conform(rows, self._patch_columns)
         if _SHARDS not in state.marks:
             return replace(state, patches=[*state.patches, self._write(state, rows)])
-        folder = self._write(state, lay_out(rows, self._lookups, None), **PAGE_OPTIONS)
+        folder = self._write(state, lay_out(rows, self._lookups, None), **PATCH_PAGES)
         marks = {**state.marks, _BYTES: state.marks[_BYTES] + self._size([folder])}
         return replace(state, patches=[*state.patches, folder], marks=marks)
 

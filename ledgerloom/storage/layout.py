@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ledgerloom.storage.datasets import SHARD
 
 LAYOUT_COLUMNS = {"lookup": "int", "slot": "int"}
-PAGE_OPTIONS = {"parquet.page.row.count.limit": "256"}
+BASE_PAGES = {"parquet.page.row.count.limit": "256"}
+# A key costs a page in every file of a patch, so those pages are smaller.
+PATCH_PAGES = {"parquet.page.row.count.limit": "64", "parquet.page.size.row.check.min": "64"}
 
 # A batch with more keys than this touches most of a table anyway, which is then scanned.
 MAX_SLOTS = 20_000
