@@ -21,6 +21,8 @@ from ledgerloom.llm.arrays import Segments, sorted_distinct
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDS_OF_WHITE_SPACE = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _TEXTS_PER_CALL = 64
+# tiktoken's pattern matcher can run out of stack on a very long run.
+_MAX_CHUNK_BYTES = 1024
 # tiktoken wants at least one; this character never reaches it.
 _NO_SPECIAL_TOKEN = {"\uffff": 2**31}
 
@@ -52,6 +54,7 @@ class Encoder:
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         unusual = pc.match_substring_regex(chunks, self._unusual).to_numpy(zero_copy_only=False)
+        unusual |= pc.binary_length(chunks).to_numpy() > _MAX_CHUNK_BYTES
         parts = [self._merge(chunks.filter(~unusual)), self._encode_each(chunks.filter(unusual))]
         places = np.where(unusual, len(parts[0]) + np.cumsum(unusual), np.cumsum(~unusual)) - 1
         return pa.concat_arrays(parts).take(places)

@@ -96,6 +96,11 @@ def test_chunked_encoding_equals_the_tokenizer(encoder, ids_of, texts):
     assert [own.tolist() for own in per_text.split(ids)] == [ids_of(text) for text in texts]
 
 
+def test_very_long_runs_equal_the_tokenizer(encoder, ids_of):
+    text = f"a {'x' * 50_000}{' ' * 1_100_000}b"
+    assert encoder.encode(pa.array([text]))[1].tolist() == ids_of(text)
+
+
 def test_other_tokenizers_encode_whole_texts(path):
     lower_casing = {"normalizer": {"type": "Lowercase"}}
     definition = json.dumps(json.loads(Path(path).read_text()) | lower_casing)
