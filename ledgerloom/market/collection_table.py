@@ -12,7 +12,6 @@ from ledgerloom.session import together
 from ledgerloom.settings import LAST_ARCHIVED_HOUR
 from ledgerloom.social.attention import collection_activity
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 COLLECTION_TABLE = "collection_table"
@@ -24,7 +23,7 @@ def collection_table(lines: DataFrame, sheet: DataFrame, posts: DataFrame, hour:
     now = F.col("hour_key") == hour
     ranks, collections = together(
         lines.sparkSession,
-        lambda: materialize(rank_collections(lines, sheet).where(now).drop("market_cap")),
+        lambda: rank_collections(lines, sheet).where(now).drop("market_cap"),
         lambda: collection_activity(with_day_changes(lines).where(now), sheet, posts, hour),
     )
 
