@@ -42,6 +42,8 @@ class Location:
 
     def stamp(self) -> str:
         """A text that changes whenever files are added here or replaced."""
+        if not self.exists():
+            return f"{self.path}: absent"
         content = self._files.getContentSummary(self._handle)
         changed_at = self._files.getFileStatus(self._handle).getModificationTime()
         return f"{self.path}: {content.getFileCount()} files, {content.getLength()} B, {changed_at}"

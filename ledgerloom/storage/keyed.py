@@ -85,6 +85,10 @@ class KeyedTable(Dataset):
         """A fact that was committed with the rows, or None."""
         return self.manifest().marks.get(name)
 
+    def has_marks(self, marks: Mapping[str, Any]) -> bool:
+        """Whether all these facts are in force."""
+        return marks.items() <= self.manifest().marks.items()
+
     def is_blank(self) -> bool:
         """Whether the table has no files, so that a change has nothing to be merged with."""
         return not self.folders()

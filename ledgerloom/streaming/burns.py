@@ -1,28 +1,10 @@
 """Live burn flags."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup
-from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.burns import burn_flags, ensure_summaries, flag_burned, latest_burns
-from ledgerloom.summaries.tables import TOKEN, TOKEN_BURNS
-
-
-def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Summary rows of the given tokens, flagged with any burn seen, also from before they existed.
-
-    Call this under the summary's lock. Burns are stored before they are flagged under the same
-    lock, so either this sees a burn or the burn's update sees these rows.
-    """
-    burned = warehouse.table(TOKEN_BURNS)
-    if burned.is_blank():
-        return rows
-    seen = burned.rows_for(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
-    stored_flag = F.col("burn_offer_hash") if "burn_offer_hash" in rows.columns else F.lit(None)
-    flag = F.coalesce("latest_burn", stored_flag)
-    return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
+from ledgerloom.summaries.tables import TOKEN_BURNS
 
 
 def live_burn_flags(streams: Streams) -> LiveSummary:
@@ -41,6 +23,6 @@ def burn_flag_stream(
 ) -> DataFrame:
     """Flag tokens in the stored price and volume summaries as their burns arrive."""
     streams = Streams(spark, data_dir, out_dir, pace)
-    ensure_summaries(streams.warehouse, streams.inputs.read("nft_offers"))
+    ensure_summaries(streams.warehouse, streams.inputs)
     streams.run(live_burn_flags)
     return burn_flags(streams.warehouse, streams.inputs.read("nft_offers"))

@@ -38,10 +38,10 @@ def live_currencies(streams: Streams) -> LiveSummary:
 def live_exported_currencies(streams: Streams) -> LiveSummary:
     """``live_currencies``, begun from the currencies of the export, which no change displaces."""
     registry = streams.warehouse.table(CURRENCIES)
-    if not registry.mark("has_export"):
+    if not registry.has_marks(streams.export_mark):
         exported = offer_currencies(streams.inputs.read("nft_offers"))
         unpriced = exported.withColumn("xrp_amount", F.lit(0))
-        registry.upsert(unpriced, ["issuer", "first_change_id"], {"has_export": True})
+        registry.upsert(unpriced, ["issuer", "first_change_id"], streams.export_mark)
     return live_currencies(streams)
 
 

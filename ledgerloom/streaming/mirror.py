@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 
 from ledgerloom.offers.changes import OFFER, unapplied
+from ledgerloom.operators.joins import without
 from ledgerloom.storage.keyed import Change, KeyedTable, TableSpec
 
 # change_id is null on the rows of the export, which every change outranks.
@@ -19,12 +20,21 @@ MIRROR_COLUMNS = {
 
 
 class OfferMirror:
-    """The offers that one stream needs, begun from ``exported`` and kept up by the feed."""
+    """The offers that one stream needs: the ``exported`` ones, with the feed's changes over them.
 
-    def __init__(self, table: KeyedTable, exported: DataFrame):
+    ``export_mark`` tells a new export from the one that the table already has.
+    """
+
+    def __init__(self, table: KeyedTable, exported: DataFrame, export_mark: dict[str, str]):
         self._table = table
-        if not self._table.exists():
-            self._table.reset(exported)
+        if not table.has_marks(export_mark):
+            changed = table.read().where("change_id IS NOT NULL")
+            unchanged = without(exported, changed, OFFER)
+            table.reset(changed.unionByName(unchanged, allowMissingColumns=True), export_mark)
+
+    def read(self) -> DataFrame:
+        """All offers as they are now."""
+        return self._table.read()
 
     def applying(self, changes: DataFrame) -> AbstractContextManager[Change]:
         """Put in force, at the end of the block, each offer's newest change unless it is stale."""

@@ -69,9 +69,11 @@ def live_linked_owners(streams: Streams) -> LiveSummary:
     """``live_linked_activity`` that also knows the exported offers and keeps the current owners."""
     warehouse = streams.warehouse
     waiting = warehouse.table(TRANSFER_SIDES)
-    if not waiting.mark("has_export"):
-        exported = offer_sides(streams.inputs.read("nft_offers"))
-        waiting.put(pair_up(waiting.beside_stored(exported)), {"has_export": True})
+    if not waiting.has_marks(streams.export_mark):
+        pairs = pair_up(waiting.beside_stored(offer_sides(streams.inputs.read("nft_offers"))))
+        with waiting.putting(pairs, streams.export_mark) as change:
+            if not waiting.is_blank():
+                record_activity(warehouse, activities(completed(change.written)))
 
     def apply(sides: DataFrame, _batch_id: int) -> None:
         record_activity(warehouse, activities(_link(warehouse, sides)))

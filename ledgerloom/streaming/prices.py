@@ -15,10 +15,9 @@ from ledgerloom.market.prices import with_issuer_mid
 from ledgerloom.sources.sheet import only_tracked
 from ledgerloom.storage.keyed import TableSpec, or_removed
 from ledgerloom.storage.scratch import materialized
-from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
-from ledgerloom.summaries.burns import unburned
+from ledgerloom.summaries.burns import unburned, with_burn_flags
 from ledgerloom.summaries.prices import (
     PRICES,
     best_of_prices,
@@ -26,7 +25,7 @@ from ledgerloom.summaries.prices import (
     with_barring,
     with_sides,
 )
-from ledgerloom.summaries.tables import BACKFILLED, PRICED_FROM_BOOK, TOKEN, TOKEN_PRICES
+from ledgerloom.summaries.tables import PRICED_FROM_BOOK, TOKEN, TOKEN_PRICES, backfill_mark
 
 _BEST_PRICES = dict.fromkeys(PRICES, "double")
 LIVE_ISSUER_PRICES = TableSpec(
@@ -48,31 +47,31 @@ ISSUER_BOOK = mirror_spec("issuer_price_book", _PART, part="int", **_SIDES)
 EXCLUDED_OFFERS = TableSpec("excluded_offers", ["offer_index"], {"offer_index": "string"})
 BURNED_TOKENS = TableSpec("burned_tokens", TOKEN, {"nft_token_id": "string"})
 
-_ALL_PRICED = {PRICED_FROM_BOOK: "all tokens", BACKFILLED: True}
-_NAMED_PRICED = {PRICED_FROM_BOOK: "tokens named by changes"}
+_ALL_TOKENS = {PRICED_FROM_BOOK: "all tokens"}
+_NAMED_TOKENS = {PRICED_FROM_BOOK: "tokens named by changes"}
 
 
 def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start.
 
-    Prices that a batch job has written since the last run are restored from the book first.
+    After a new export, or after a batch job has written prices, they are priced anew first.
     """
     warehouse = streams.warehouse
     exported = _book_rows(streams.inputs.read("nft_offers").where(is_open()))
-    book = OfferMirror(warehouse.table(TOKEN_BOOK), exported)
+    book = OfferMirror(warehouse.table(TOKEN_BOOK), exported, streams.export_mark)
     prices = warehouse.table(TOKEN_PRICES)
 
     with prices.lock:
-        priced = prices.mark(PRICED_FROM_BOOK)
-        whole = backfill or priced == _ALL_PRICED[PRICED_FROM_BOOK]
-        marks = _ALL_PRICED if whole else _NAMED_PRICED
-        if priced != marks[PRICED_FROM_BOOK] and (whole or not prices.is_blank()):
+        whole = backfill or prices.has_marks(_ALL_TOKENS)
+        scope = _ALL_TOKENS | backfill_mark(streams.inputs) if whole else _NAMED_TOKENS
+        marks = scope | streams.export_mark
+        if not prices.has_marks(marks) and (whole or not prices.is_blank()):
             claims = _stored_claims(prices.read())
             if whole:
                 claims = claims.unionByName(_exported_claims(exported), allowMissingColumns=True)
             else:
                 claims = claims.where(F.isnotnull("first_change"))
-            start = _reprice(claims, _counting(warehouse.table(TOKEN_BOOK).read(), streams))
+            start = _reprice(claims, _counting(book.read(), streams))
             prices.put(with_burn_flags(warehouse, start, claims), marks)
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
@@ -100,10 +99,11 @@ def live_issuer_prices(streams: Streams) -> LiveSummary:
         return with_issuer_mid(only_tracked(best, inputs.read("issuer_sheet")))
 
     exported = _book_rows(inputs.read("nft_offers").where(is_open()))
-    book = OfferMirror(warehouse.table(ISSUER_BOOK), exported)
+    book = OfferMirror(warehouse.table(ISSUER_BOOK), exported, streams.export_mark)
     parts, prices = warehouse.table(PART_PRICES), warehouse.table(LIVE_ISSUER_PRICES)
-    if not prices.exists():
-        prices.reset(price_issuers(parts.reset(price_parts(exported, inputs.read("nft_burns")))))
+    if not prices.has_marks(streams.export_mark):
+        all_parts = parts.reset(price_parts(book.read(), inputs.read("nft_burns")))
+        prices.reset(price_issuers(all_parts), streams.export_mark)
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
         burned = streams.indexed("nft_burns", BURNED_TOKENS, _distinct_tokens)

@@ -46,12 +46,17 @@ class LiveSummary:
 
 
 class Streams:
-    """What the queries of one streaming application share: inputs, warehouse and pace."""
+    """What the queries of one streaming application share: inputs, warehouse and pace.
+
+    ``export_mark`` is committed with whatever a stream has derived from the exported offers. If a
+    start finds another export than a table's mark names, it takes the new one in.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, pace: Pace):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir, for_lookups=True)
+        self.export_mark = {"export": self.inputs.stamp("nft_offers")}
         self._pace = pace
 
     def source(self, table: str) -> DataFrame:
@@ -65,10 +70,10 @@ class Streams:
 
         It is built anew only when the input's files have changed.
         """
-        index, stamp = self.warehouse.table(spec), self.inputs.stamp(table)
+        index, marks = self.warehouse.table(spec), {"input": self.inputs.stamp(table)}
         with index.lock:
-            if index.mark("input") != stamp:
-                index.reset(narrow(self.inputs.read(table)), {"input": stamp})
+            if not index.has_marks(marks):
+                index.reset(narrow(self.inputs.read(table)), marks)
         return index
 
     def run(self, *preparations: Callable[["Streams"], LiveSummary]) -> None:

@@ -9,10 +9,9 @@ from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.operators.picks import nulls_last
 from ledgerloom.storage.keyed import REMOVED, TableSpec
 from ledgerloom.storage.scratch import materialized
-from ledgerloom.storage.warehouse import Warehouse
-from ledgerloom.streaming.burns import with_burn_flags
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
+from ledgerloom.summaries.burns import with_burn_flags
 from ledgerloom.summaries.sales import SALES_SUMMARY, accepts_per_offer, add_up_sales, token_sales
 from ledgerloom.summaries.tables import COUNTED_BY, TOKEN, TOKEN_SALES, refuse_if_counted_by_others
 
@@ -75,8 +74,13 @@ def live_linked_sales(streams: Streams) -> LiveSummary:
     """
     warehouse = streams.warehouse
     counts = warehouse.table(OFFER_ACCEPTS)
-    offers = OfferMirror(warehouse.table(CURRENT_OFFERS), streams.inputs.read("nft_offers"))
+    exported = streams.inputs.read("nft_offers")
+    offers = OfferMirror(warehouse.table(CURRENT_OFFERS), exported, streams.export_mark)
     guard = BatchGuard(counts, "linked_sales")
+    sales = warehouse.table(TOKEN_SALES)
+    if not counts.is_blank() and not sales.has_marks(streams.export_mark):
+        all_tokens = offers.read().select(*TOKEN).union(sales.read().select(*TOKEN))
+        _recount(streams, all_tokens, offers.read())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = accepts_per_offer(batch)
@@ -90,7 +94,7 @@ def live_linked_sales(streams: Streams) -> LiveSummary:
                 materialized(touched.select(*TOKEN).distinct()) as tokens,
                 materialized(change.rows_for(tokens, TOKEN).drop("tx_hash")) as their_offers,
             ):
-                _recount(warehouse, tokens, their_offers)
+                _recount(streams, tokens, their_offers)
 
     changes = streams.source("offer_changes").select(*MIRROR_COLUMNS)
     both = changes.unionByName(_accepts(streams), allowMissingColumns=True)
@@ -165,8 +169,9 @@ def _named_offers(streams: Streams, accepts: DataFrame) -> DataFrame:
     return streams.indexed("nft_offers", EXPORTED_OFFERS, per_index).rows_for(named)
 
 
-def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None:
+def _recount(streams: Streams, tokens: DataFrame, offers: DataFrame) -> None:
     """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
+    warehouse, marks = streams.warehouse, {COUNTED_BY: _LINKED, **streams.export_mark}
     accepted = warehouse.table(OFFER_ACCEPTS).rows_for(offers)
     sold = (
         lookup(offers, accepted, ["offer_index"], "inner")
@@ -178,7 +183,7 @@ def _recount(warehouse: Warehouse, tokens: DataFrame, offers: DataFrame) -> None
         flags = sales.rows_for(tokens).select(*TOKEN, "burn_offer_hash")
         totals = add_up_sales(sold.unionByName(flags, allowMissingColumns=True), _kept_flag())
         flagged = with_burn_flags(warehouse, totals, tokens)
-        sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")), {COUNTED_BY: _LINKED})
+        sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")), marks)
 
 
 def _kept_flag() -> Column:

@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import or_zero
-from ledgerloom.streaming.burns import with_burn_flags
-from ledgerloom.streaming.runtime import CATCH_UP, BatchGuard, LiveSummary, Pace, Streams
-from ledgerloom.summaries.tables import BACKFILLED, TOKEN, TOKEN_VOLUMES, VOLUME_ADDITIONS
-from ledgerloom.summaries.volumes import VOLUMES, add_up_volumes, token_volumes, volume_additions
+from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
+from ledgerloom.summaries.burns import with_burn_flags
+from ledgerloom.summaries.tables import (
+    LAST_ADDED,
+    TOKEN,
+    TOKEN_VOLUMES,
+    VOLUME_ADDITIONS,
+    backfill_mark,
+)
+from ledgerloom.summaries.volumes import (
+    add_up_volumes,
+    store_volumes,
+    token_volumes,
+    volume_additions,
+)
 
 
 def live_token_volumes(streams: Streams) -> LiveSummary:
@@ -17,23 +28,20 @@ def live_token_volumes(streams: Streams) -> LiveSummary:
     """
     warehouse = streams.warehouse
     volumes, added = warehouse.table(TOKEN_VOLUMES), warehouse.table(VOLUME_ADDITIONS)
-    guard = BatchGuard(volumes, "token_volumes")
     with volumes.lock:
-        if not guard.has_begun():
-            start = token_volumes(streams.inputs.read("nft_offers"))
-            marks = {**guard.marks(), BACKFILLED: True}
-            volumes.upsert(with_burn_flags(warehouse, start, start), VOLUMES, marks)
+        if not volumes.has_marks(streams.export_mark):
+            marks = streams.export_mark | backfill_mark(streams.inputs)
+            exported = streams.inputs.read("nft_offers")
+            start = with_burn_flags(warehouse, token_volumes(exported), exported)
+            store_volumes(warehouse, marks, start)
 
     def apply(accepted: DataFrame, batch_id: int) -> None:
-        with added.putting(added.missing(accepted).distinct()) as change, volumes.lock:
-            if guard.is_new(batch_id):
+        batch = {LAST_ADDED: batch_id}
+        with added.putting(added.missing(accepted).distinct(), batch) as change, volumes.lock:
+            if not volumes.has_marks(batch):
                 additions = change.written.withColumn("additions", F.lit(1))
-                totals = add_up_volumes(
-                    volumes.beside_stored(additions),
-                    F.max("burn_offer_hash").alias("burn_offer_hash"),
-                    F.sum("additions").alias("additions"),
-                )
-                volumes.put(with_burn_flags(warehouse, totals, additions), guard.marks(batch_id))
+                totals = add_up_volumes(volumes.beside_stored(additions))
+                volumes.put(with_burn_flags(warehouse, totals, additions), batch)
 
     return LiveSummary("token_volumes", volume_additions(streams.source("offer_changes")), apply)
 

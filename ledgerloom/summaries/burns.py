@@ -1,19 +1,21 @@
 """Burn flags on the stored summaries, by which roll-ups leave burned tokens out."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_accepted, is_open
-from ledgerloom.operators.joins import matching, without
+from ledgerloom.operators.joins import lookup, matching, without
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.storage.keyed import KeyedTable
+from ledgerloom.storage.keyed import KeyedTable, TableSpec
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.summaries.prices import token_prices
 from ledgerloom.summaries.tables import (
     TOKEN,
+    TOKEN_BURNS,
     TOKEN_PRICES,
     TOKEN_SALES,
     TOKEN_VOLUMES,
@@ -33,15 +35,34 @@ def latest_burns(burns: DataFrame) -> DataFrame:
     return burns.groupBy(*TOKEN).agg(newest["burn_hash"].alias("burn_offer_hash"))
 
 
-def ensure_summaries(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Build the price and the volume summary from the offers, as far as they aren't whole."""
-    summaries = [
-        (warehouse.table(TOKEN_PRICES), token_prices),
-        (warehouse.table(TOKEN_VOLUMES), token_volumes),
-    ]
+def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Summary rows of the given tokens, flagged with any burn seen, also from before they existed.
+
+    Call this under the summary's lock. Burns are stored before they are flagged under the same
+    lock, so either this sees a burn or the burn's update sees these rows.
+    """
+    burned = warehouse.table(TOKEN_BURNS)
+    if burned.is_blank():
+        return rows
+    seen = burned.rows_for(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
+    stored_flag = F.col("burn_offer_hash") if "burn_offer_hash" in rows.columns else F.lit(None)
+    flag = F.coalesce("latest_burn", stored_flag)
+    return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
+
+
+def ensure_summaries(warehouse: Warehouse, inputs: Inputs) -> None:
+    """Build the price and the volume summary from the export, as far as they aren't whole."""
+
+    def ensure(spec: TableSpec, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        def flagged(offers: DataFrame) -> DataFrame:
+            return with_burn_flags(warehouse, summarise(offers), offers)
+
+        ensure_backfilled(warehouse.table(spec), inputs, flagged)
+
     together(
         warehouse.spark,
-        *[partial(ensure_backfilled, table, build(offers)) for table, build in summaries],
+        partial(ensure, TOKEN_PRICES, token_prices),
+        partial(ensure, TOKEN_VOLUMES, token_volumes),
     )
 
 
@@ -74,6 +95,6 @@ def burn_flags(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
 def burn_flag_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark all burned tokens in the stored summaries."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    ensure_summaries(warehouse, inputs.read("nft_offers"))
+    ensure_summaries(warehouse, inputs)
     flag_burned(warehouse, latest_burns(inputs.read("nft_burns")))
     return burn_flags(warehouse, inputs.read("nft_offers"))

@@ -1,5 +1,7 @@
 """Each token's floor price and best bid, in drops."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,13 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.summaries.projects import project_of_token, store_checked
-from ledgerloom.summaries.tables import BATCH_PRICES, TOKEN, TOKEN_PRICES, ensure_backfilled
+from ledgerloom.summaries.tables import (
+    PRICED_FROM_BOOK,
+    TOKEN,
+    TOKEN_PRICES,
+    backfill_mark,
+    ensure_backfilled,
+)
 
 PRICES = ["floor_price", "max_buy_offer"]
 PRICE_SUMMARY = [*TOKEN, "issuer", "taxon", *PRICES]
@@ -67,19 +75,21 @@ def prices_excluding(offers: DataFrame, excluded: DataFrame) -> DataFrame:
     )
 
 
-def store_prices(warehouse: Warehouse, fresh: DataFrame) -> None:
+def store_prices(warehouse: Warehouse, marks: dict[str, str], fresh: DataFrame) -> None:
     """Upsert all tokens' prices. A stored token without an open offer any more loses its prices."""
     table = warehouse.table(TOKEN_PRICES)
     closed = table.read().select(*TOKEN).join(fresh, TOKEN, "anti")
-    table.upsert(fresh.unionByName(closed, allowMissingColumns=True), PRICES, BATCH_PRICES)
+    all_tokens = fresh.unionByName(closed, allowMissingColumns=True)
+    table.upsert(all_tokens, PRICES, {**marks, PRICED_FROM_BOOK: None})
 
 
 def token_price_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the price summary from all open offers and upsert it into the stored table."""
-    fresh = token_prices(Inputs(spark, data_dir).read("nft_offers"))
-    stored = store_checked(Warehouse(spark, out_dir), TOKEN_PRICES, fresh, store_prices)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    store = partial(store_prices, warehouse, backfill_mark(inputs))
+    stored = store_checked(warehouse, TOKEN_PRICES, token_prices(inputs.read("nft_offers")), store)
     return stored.select(*PRICE_SUMMARY)
 
 
@@ -104,12 +114,12 @@ def price_summary_upsert(
     table = Warehouse(spark, out_dir).table(TOKEN_PRICES)
     before, fresh = together(
         spark,
-        lambda: ensure_backfilled(table, token_prices(offers)),
+        lambda: ensure_backfilled(table, inputs, token_prices),
         lambda: materialize(
             token_prices(current_offers(offers, inputs.read("offer_changes"))).select(PRICE_SUMMARY)
         ),
     )
-    table.upsert(fresh, PRICES, BATCH_PRICES)
+    table.upsert(fresh, PRICES, {PRICED_FROM_BOOK: None})
 
     outcome = F.expr(
         "CASE WHEN is_fresh IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"

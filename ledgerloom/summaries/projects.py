@@ -28,16 +28,13 @@ def disputed_tokens(summary: DataFrame) -> DataFrame:
 
 
 def store_checked(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    summary: DataFrame,
-    store: Callable[[Warehouse, DataFrame], None],
+    warehouse: Warehouse, spec: TableSpec, summary: DataFrame, store: Callable[[DataFrame], None]
 ) -> DataFrame:
     """``store`` a fresh summary, report its disputed tokens and return it."""
     summary = materialize(summary)
     together(
         warehouse.spark,
-        lambda: store(warehouse, summary),
+        lambda: store(summary),
         lambda: warehouse.report(f"disputed_{spec.name}", disputed_tokens(summary)),
     )
     return summary

@@ -19,7 +19,7 @@ def project_summary_rollup(
 ) -> DataFrame:
     """Roll the stored summaries up to the projects of tracked issuers, building them if absent."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    ensure_summaries(warehouse, inputs.read("nft_offers"))
+    ensure_summaries(warehouse, inputs)
     flag_burned(warehouse, latest_burns(inputs.read("nft_burns")))
     prices, volumes = (warehouse.table(spec).read() for spec in (TOKEN_PRICES, TOKEN_VOLUMES))
     projects = stored_figures_by(prices, volumes, PROJECT).drop("is_offered", "is_traded")

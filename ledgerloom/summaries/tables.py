@@ -1,21 +1,24 @@
 """The stored per-token summaries. Backfills and streams keep the same tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.numbers import MONEY
+from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.keyed import KeyedTable, TableSpec
 
 TOKEN = ["nft_token_id"]
 
 # Marks by which the jobs that share a table tell each other what it holds.
-# It has every token of the export, not just those that a stream has touched:
+# The stamp of the export whose every token it has, not just those that a stream has touched:
 BACKFILLED = "backfilled"
 # Which tokens have the prices of the stream's book; a batch job that writes prices unsets it:
 PRICED_FROM_BOOK = "priced_from_book"
 # The stream whose counts it holds:
 COUNTED_BY = "counted_by"
-
-BATCH_PRICES = {BACKFILLED: True, PRICED_FROM_BOOK: None}
+# The last batch of the feed whose volumes it holds:
+LAST_ADDED = "last_added_batch"
 
 _TOKEN_COLUMNS = {
     "nft_token_id": "string",
@@ -69,10 +72,18 @@ class TableInUseError(RuntimeError):
     """A stream keeps this table, and would count wrongly on top of anyone else's figures."""
 
 
-def ensure_backfilled(table: KeyedTable, exported: DataFrame) -> DataFrame:
-    """Add the summary rows that a table lacks, unless it was backfilled before; return it whole."""
-    if not table.mark(BACKFILLED):
-        table.insert_missing(exported, {BACKFILLED: True})
+def backfill_mark(inputs: Inputs) -> dict[str, str]:
+    """What to commit with a summary of the whole export. Take it before reading the export."""
+    return {BACKFILLED: inputs.stamp("nft_offers")}
+
+
+def ensure_backfilled(
+    table: KeyedTable, inputs: Inputs, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the tokens that a summary lacks, unless it has had this export; return it whole."""
+    marks = backfill_mark(inputs)
+    if not table.has_marks(marks):
+        table.insert_missing(summarise(inputs.read("nft_offers")), marks)
     return table.read()
 
 

@@ -1,6 +1,8 @@
 """Each token's all-time traded volume, in drops."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import whole_drops
@@ -9,9 +11,13 @@ from ledgerloom.offers.changes import accept_hash_changes
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.warehouse import Warehouse
 from ledgerloom.summaries.projects import project_of_token, store_checked
-from ledgerloom.summaries.tables import BACKFILLED, TOKEN, TOKEN_VOLUMES, VOLUME_ADDITIONS
-
-VOLUMES = ["volume", "exact_volume"]
+from ledgerloom.summaries.tables import (
+    LAST_ADDED,
+    TOKEN,
+    TOKEN_VOLUMES,
+    VOLUME_ADDITIONS,
+    backfill_mark,
+)
 
 
 def token_volumes(offers: DataFrame) -> DataFrame:
@@ -34,29 +40,35 @@ def volume_additions(changes: DataFrame) -> DataFrame:
     return accepted.withColumn("exact_volume", exact_drops()).select(*VOLUME_ADDITIONS.columns)
 
 
-def add_up_volumes(parts: DataFrame, *more: Column) -> DataFrame:
+def add_up_volumes(parts: DataFrame) -> DataFrame:
     """Combine partial volumes into one row per token, with its smallest issuer and taxon."""
+    flags = [F.max(name).alias(name) for name in parts.columns if name == "burn_offer_hash"]
     totals = parts.groupBy(*TOKEN).agg(
         F.min("issuer").alias("issuer"),
         F.min("taxon").alias("taxon"),
         F.try_sum("exact_volume").alias("exact_volume"),
-        *more,
+        F.sum("additions").alias("additions"),
+        *flags,
     )
     return totals.withColumn("volume", whole_drops(F.col("exact_volume")))
 
 
-def store_volumes(warehouse: Warehouse, fresh: DataFrame) -> None:
+def store_volumes(warehouse: Warehouse, marks: dict[str, str], fresh: DataFrame) -> None:
     """Upsert the export's volumes, plus whatever a stream has added from the feed."""
     added = warehouse.table(VOLUME_ADDITIONS)
     if not added.is_blank():
-        fresh = add_up_volumes(fresh.unionByName(added.read(), allowMissingColumns=True))
-    warehouse.table(TOKEN_VOLUMES).upsert(fresh, VOLUMES, {BACKFILLED: True})
+        additions = added.read().withColumn("additions", F.lit(1))
+        fresh = add_up_volumes(fresh.unionByName(additions, allowMissingColumns=True))
+    marks = {**marks, LAST_ADDED: added.mark(LAST_ADDED)}
+    warehouse.table(TOKEN_VOLUMES).upsert(fresh, ["volume", "exact_volume", "additions"], marks)
 
 
 def token_volume_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the volume summary from all accepted offers and upsert it into the stored table."""
-    fresh = token_volumes(Inputs(spark, data_dir).read("nft_offers"))
-    stored = store_checked(Warehouse(spark, out_dir), TOKEN_VOLUMES, fresh, store_volumes)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    store = partial(store_volumes, warehouse, backfill_mark(inputs))
+    fresh = token_volumes(inputs.read("nft_offers"))
+    stored = store_checked(warehouse, TOKEN_VOLUMES, fresh, store)
     return stored.select(*TOKEN, "issuer", "taxon", "volume")

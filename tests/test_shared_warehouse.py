@@ -11,6 +11,7 @@ import pytest
 from ledgerloom.catalog import JOBS, LOOKUPS
 from ledgerloom.market.floor_history import rebuilt_floors
 from ledgerloom.offers.currencies import CURRENCIES
+from ledgerloom.ownership.activity import CURRENT_OWNERS
 from ledgerloom.settings import LAST_ARCHIVED_HOUR, RUN_HOUR
 from ledgerloom.sources.responses import MAX_JSON_STRING
 from ledgerloom.summaries.tables import TOKEN_SALES, TableInUseError
@@ -73,6 +74,18 @@ def test_a_stream_takes_in_a_month_old_file_and_newly_exported_offers(run, land)
     assert run("token_sales_stream") == [("T", "rA", 1, 2)]
 
 
+def test_a_restart_takes_in_a_grown_export(run, land, warehouse):
+    land(nft_offers=[offer(drops=9)], nft_accepts=[accept("A", "ann", sell_offer="I")])
+    land(nft_burns=[burn("U")])
+    assert run("ledger_summaries_stream") == [("T", 9, 0, 0, False)]
+    sold = offer(drops=20, offer_index="I", accept_offer_hash="A")
+    land(nft_offers=[offer(drops=4), sold, offer("U", 1)])
+    flags = [("price", "T", None), ("price", "U", "B"), ("volume", "T", None)]
+    assert_same_rows(run("burn_flag_stream"), flags)
+    assert_same_rows(run("ledger_summaries_stream"), [("T", 4, 20, 1, False), ("U", 1, 0, 0, True)])
+    assert warehouse.table(CURRENT_OWNERS).read().first().owner_address == "ann"
+
+
 def test_a_price_table_that_a_stream_began_is_completed_by_other_jobs(run, land):
     changed = offer("changed")
     land(nft_offers=[changed, offer("still")], offer_changes=[change(1, changed)])
