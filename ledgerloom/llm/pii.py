@@ -9,11 +9,13 @@ import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrays import Segments
 from ledgerloom.llm.batches import Columns, annotate
 from ledgerloom.llm.deobfuscation import CUE, PlainText
 
@@ -41,11 +43,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     A null or empty ``text`` has none. Spans of different kinds may overlap, and a disguised one may
     enclose a plain one. Repeated rows get equal results; a column of the same name is replaced.
     """
-
-    def compute(texts: pa.Array) -> Columns:
-        return {"pii_spans": [find_spans(text) if text else [] for text in _suspects(texts)]}
-
-    return annotate(docs, compute, _SPANS)
+    return annotate(docs, lambda texts: {"pii_spans": _spans_of_each(texts)}, _SPANS)
 
 
 def redact_pii(docs: DataFrame) -> DataFrame:
@@ -56,7 +54,8 @@ def redact_pii(docs: DataFrame) -> DataFrame:
     """
 
     def compute(texts: pa.Array) -> Columns:
-        return {"masked": [text and mask(text, find_spans(text)) for text in _suspects(texts)]}
+        found = zip(texts, _spans_of_each(texts))
+        return {"masked": [mask(text.as_py(), spans) if spans else None for text, spans in found]}
 
     masked = annotate(docs.select(F.struct("*").alias("row"), "text"), compute, "masked string")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
@@ -86,10 +85,22 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _suspects(texts: pa.Array) -> list[str | None]:
-    """The texts, with None for those in which one fast scan shows that nothing can be found."""
-    cued = pc.match_substring_regex(texts, CUE).to_pylist()
-    return [text.as_py() if has_cue else None for text, has_cue in zip(texts, cued)]
+def _spans_of_each(texts: pa.Array) -> list[list[Span]]:
+    """``find_spans`` of every text.
+
+    No pattern crosses a line break, and one fast scan shows in which lines any can match at all.
+    """
+    split = pc.split_pattern(texts, "\n")
+    per_text, lines = Segments(split.value_lengths().to_numpy()), split.flatten()
+    passed = Segments(pc.utf8_length(lines).to_numpy() + 1).bounds
+    offsets = passed[:-1] - per_text.spread(passed[per_text.bounds[:-1]])
+    cued = np.flatnonzero(pc.match_substring_regex(lines, CUE))
+
+    found = [[] for _ in range(len(texts))]
+    for line, owner, at in zip(lines.take(cued), per_text.owners()[cued], offsets[cued].tolist()):
+        for span in find_spans(line.as_py()):
+            found[owner].append(span._replace(start=at + span.start, end=at + span.end))
+    return [sorted(spans, key=lambda span: KINDS.index(span.kind)) for spans in found]
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
