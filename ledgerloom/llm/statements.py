@@ -14,10 +14,14 @@ WITH texts AS (
     SELECT item_id, width,
         unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
     FROM items WHERE width > 0
+), following AS (
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM texts)
 ), passages AS (
-    SELECT doc_id, unnest(range(1, len(words) - width + 2)) AS start,
-        unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM texts JOIN (SELECT DISTINCT width FROM windows) ON len(words) >= width
+    SELECT doc_id, start, ahead[1:width] AS passage
+    FROM following JOIN (SELECT DISTINCT width FROM windows) ON len(ahead) >= width
 ), hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + width)) AS word
     FROM passages JOIN windows USING (passage)
