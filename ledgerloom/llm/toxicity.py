@@ -6,6 +6,7 @@ in a small table a long text would hit some insult's weight by chance. The L1 pe
 weights other than zero, and only those are sent to the tasks.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import GOLDEN_RATIO, Segments, bucket_of, scramble, sorted_distinct
-from ledgerloom.llm.batches import Columns, annotate
+from ledgerloom.llm.batches import Columns, annotate, summarise
 from ledgerloom.llm.learning import (
     SampleBound,
     SparseRows,
@@ -81,50 +82,80 @@ def fit_toxicity(
     A feature takes part once two toxic documents have it. The bound on the sample therefore bounds
     the model too. Without any label the model gives every text 0.5.
     """
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, bound)
+    truth = sample.select("draw", "label").toArrow().sort_by("draw")["label"].to_numpy()
+    admitted = _shared_by_toxic_texts(sample)
+    scale = _evidence(_counts_by_label(sample, admitted), prior_logit(truth))
+    telling = admitted[scale > 0]
+
+    def compute(texts: pa.Array) -> Columns:
+        per_text, places = _present(texts, telling)
+        return {"places": per_text.pack(places.astype(np.int32))}
+
+    described = annotate(sample, compute, "places array<int>").select("draw", "places")
+    texts, places = Segments.unpack(described.toArrow().sort_by("draw")["places"])
+    return _train(telling, scale[scale > 0], texts, places, truth, l1)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add ``score``, the chance that the ``text`` is toxic, to each row.
+
+    A null or empty text gets the score of a text without any telling feature. Repeated rows get
+    equal scores, and a column of the same name is replaced.
+    """
+
+    def compute(texts: pa.Array) -> Columns:
+        per_text, places = _present(texts, model.features)
+        return {"score": sigmoid(model.bias + per_text.sum(model.weights[places]))}
+
+    return annotate(docs, compute, "score double")
 
-    def all_features(texts: pa.Array) -> Columns:
-        sets = [sorted_distinct(own.ravel()) for own in _per_text(texts)]
+
+def _shared_by_toxic_texts(sample: DataFrame) -> np.ndarray:
+    """The sorted hashes of the features that at least two toxic texts have."""
+
+    def compute(texts: pa.Array) -> Columns:
+        words, features = _hashed_features(texts)
+        sets = [sorted_distinct(own.ravel()) for own in words.split(features.T)]
         flat = np.concatenate(sets).view(np.int64)
         return {"features": Segments([len(own) for own in sets]).pack(flat)}
 
-    def admitted_features(texts: pa.Array) -> Columns:
-        per_text, places = _present(texts, admitted)
-        return {"places": per_text.pack(places.astype(np.int32))}
-
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, bound)
     repeated = (
-        annotate(sample.where("label > 0"), all_features, "features array<bigint>")
+        annotate(sample.where("label > 0"), compute, "features array<bigint>")
         .select(F.explode("features").alias("feature"))
         .groupBy("feature")
         .count()
         .where("count > 1 AND feature <> 0")
     )
-    admitted = np.sort(repeated.toArrow()["feature"].to_numpy().view(np.uint64))
-    described = annotate(sample, admitted_features, "places array<int>")
-    table = described.select("draw", "label", "places").toArrow().sort_by("draw")
-    return _train(admitted, *Segments.unpack(table["places"]), table["label"].to_numpy(), l1)
-
+    return np.sort(repeated.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the chance that the ``text`` is toxic, to each row.
 
-    A null or empty text gets the score of a text without any telling feature. Repeated rows get
-    equal scores, and a column of the same name is replaced.
-    """
-    return annotate(docs, lambda texts: {"score": _scores(texts, model)}, "score double")
+def _counts_by_label(sample: DataFrame, features: np.ndarray) -> np.ndarray:
+    """Two rows: how many toxic texts have each feature, and how many clean ones."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        toxic, clean = np.zeros((2, len(features)))
+        for batch in batches:
+            texts, places = _present(batch["text"], features)
+            labels = texts.spread(batch["label"].to_numpy())
+            toxic += np.bincount(places, labels, len(features))
+            clean += np.bincount(places, 1 - labels, len(features))
+        seen = np.flatnonzero(toxic + clean)
+        yield {"place": seen, "toxic": toxic[seen], "clean": clean[seen]}
 
-def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
-    per_text, places = _present(texts, model.features)
-    return sigmoid(model.bias + per_text.sum(model.weights[places]))
+    partial = summarise(sample, count, "place bigint, toxic double, clean double", "label")
+    places, *sums = partial.groupBy("place").sum("toxic", "clean").toArrow().columns
+    return np.stack([np.bincount(places.to_numpy(), of.to_numpy(), len(features)) for of in sums])
 
 
 def _train(
-    features: np.ndarray, texts: Segments, places: np.ndarray, labels: np.ndarray, l1: float
+    features: np.ndarray,
+    scale: np.ndarray,
+    texts: Segments,
+    places: np.ndarray,
+    labels: np.ndarray,
+    l1: float,
 ) -> ToxicityModel:
-    scale = _evidence(texts, places, labels, len(features))
-    telling = scale[places] > 0
-    texts, places = Segments(texts.sum(telling)), places[telling]
     # The bias is one more feature, which every text has.
     scale, places = np.append(scale, 1.0), np.insert(places, texts.bounds[1:], len(features))
     inputs = SparseRows(Segments(texts.sizes + 1), places, scale[places])
@@ -138,20 +169,18 @@ def _train(
     return ToxicityModel(prior + weights[-1], features[kept], weights[kept])
 
 
-def _evidence(texts: Segments, places: np.ndarray, labels: np.ndarray, features: int) -> np.ndarray:
+def _evidence(counts: np.ndarray, prior: float) -> np.ndarray:
     """The value that each feature has where it is present: how clearly it tells the labels apart.
 
     A text has thousands of features and a few that matter. At equal values the rest would fit any
     label by chance before the few are learned, so values follow the naive Bayes log-ratio, shrunk
     by its likelihood-ratio statistic.
     """
-    toxic = np.bincount(places, texts.spread(labels), features)
-    clean = np.maximum(np.bincount(places, minlength=features) - toxic, 0)
-    share = sigmoid(prior_logit(labels))
-    expected = (toxic + clean) * np.array([[share], [1 - share]])
-    observed = np.stack([toxic, clean])
-    surprise = 2 * (observed * np.log((observed + 1e-9) / expected)).sum(axis=0)
-    ratio = np.log((toxic + share) / (clean + 1 - share)) - prior_logit(labels)
+    shares = sigmoid([[prior], [-prior]])
+    expected = counts.sum(axis=0) * shares
+    surprise = 2 * (counts * np.log((counts + 1e-9) / expected)).sum(axis=0)
+    toxic, clean = counts + shares
+    ratio = np.log(toxic / clean) - prior
     excess = np.maximum(surprise - _CHANCE_SURPRISE, 0)
     return np.abs(ratio) * excess / (excess + _HALF_TRUSTED_SURPRISE)
 
@@ -172,11 +201,6 @@ def _hashed_features(texts: pa.Array) -> tuple[Segments, np.ndarray]:
     return words.texts, np.stack([hashes, *stems, *pairs])
 
 
-def _per_text(texts: pa.Array) -> list[np.ndarray]:
-    words, features = _hashed_features(texts)
-    return words.split(features.T)
-
-
 def _present(texts: pa.Array, known: np.ndarray) -> tuple[Segments, np.ndarray]:
     """For each text, the places in the sorted ``known`` hashes of the features that it has."""
     words, features = _hashed_features(texts)
