@@ -67,6 +67,7 @@ def find_contamination(
     inside occurrences, ``end`` exclusive) and the sorted ``item_ids``. Other columns are ignored.
     Null and empty texts have no words, on either side. Rows with a repeated or null id are each
     judged by their own text. An item is listed once; one without an id hits but isn't listed.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     scanned, occurrences, windows = _search(docs, benchmark, window_words, containment)
     occurrences = materialize(occurrences.select("row_id", "window", "start", "length"))

@@ -47,7 +47,7 @@ def embedding_duplicates(
     lowest id reachable) and ``kept``. Other columns are ignored. A vector that is null, empty, zero
     or has a null or non-finite component is linked with nothing. One whose length isn't the
     commonest is linked with its exact copies only. Rows with a repeated or null id count like any
-    other, but a null id never names a component that has a real one.
+    other, but a null id never names a component that has a real one. An empty table gives no rows.
     """
     rows = _usable(vectors)
     distinct = materialize(

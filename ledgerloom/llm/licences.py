@@ -114,6 +114,7 @@ def scan_licences(
     likely families the first in the alphabet wins.
 
     Rows with a repeated or null id are each judged by their own text. Other columns are ignored.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     known = _paragraph_grams(keyed).join(F.broadcast(model.weights), "gram", "semi")

@@ -83,6 +83,7 @@ def near_duplicates(
     links) and ``kept`` (it is that document). Other columns are ignored. A null or blank text has
     no shingles and is linked with nothing. Rows with a repeated id are each judged by their own
     text. A row without an id is linked with nothing, has a null component and is kept.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     return _judge(docs, threshold, shingle_words, miss_rate, block_members).drop("text_hash")
 

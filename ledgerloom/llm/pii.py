@@ -42,6 +42,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
 
     A null or empty ``text`` has none. Spans of different kinds may overlap, and a disguised one may
     enclose a plain one. Repeated rows get equal results; a column of the same name is replaced.
+    A text of any length is read whole, and an empty table gives no rows.
     """
     return annotate(docs, lambda texts: {"pii_spans": _spans_of_each(texts)}, _SPANS)
 

@@ -119,7 +119,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the chance of label 1, to each row.
 
     A null text is scored as an empty one. Repeated rows get equal scores, and a column of the same
-    name is replaced.
+    name is replaced. A text of any length is read whole, and an empty table gives no rows.
     """
 
     def compute(texts: pa.Array, categories: pa.Array) -> Columns:

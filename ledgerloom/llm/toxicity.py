@@ -102,6 +102,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the score of a text without any telling feature. Repeated rows get
     equal scores, and a column of the same name is replaced.
+    A text of any length is read whole, and an empty table gives no rows.
     """
 
     def compute(texts: pa.Array) -> Columns:
