@@ -4,20 +4,25 @@ The code sees valid UTF-8 and never a null: a null text arrives as an empty one.
 cut, so a batch is at most ``batch_bytes`` plus one document.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm.arrays import run_starts
+from ledgerloom.session import apply_defaults
 
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
+
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -39,6 +44,7 @@ def annotate(
     They replace columns of the same names. The other columns stay in the JVM, and nothing is
     shuffled.
     """
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -47,6 +53,7 @@ def annotate(
             _record_batch(compute(*[column[rows] for column in inputs]), arrow_schema)
             for rows in _slices(inputs[0], batch_bytes)
         ]
+        _release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     computed = F.arrow_udf(per_batch, fields)(valid_text(), *more_inputs)
@@ -62,17 +69,39 @@ def summarise(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches of ``text`` and more inputs."""
+    _prepare(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (batch[rows] for rows in _slices(batch["text"], batch_bytes))
+            _release_memory()
+
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounded = (batch[rows] for batch in batches for rows in _slices(batch["text"], batch_bytes))
-        for columns in compute(bounded):
+        for columns in compute(bounded(batches)):
             yield _record_batch(columns, arrow_schema)
 
     return docs.select(valid_text(), *more_inputs).mapInArrow(per_partition, fields)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few megabytes at a time.
+
+    A transfer is buffered several times outside the JVM's heap, on both sides.
+    """
+    apply_defaults(spark)
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, "4m")
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Otherwise a reused worker keeps the peaks of both its allocators."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _slices(texts: pa.Array, batch_bytes: int) -> list[slice]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
     starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // batch_bytes)).tolist()

@@ -34,7 +34,7 @@ _OVERLAP = 3.0
 _WORD_FLOOR = 1e-3
 _EM_STEPS = 12
 # Bytes of text times languages that a task scores at once.
-_BATCH_CELLS = 1 << 24
+_BATCH_CELLS = 5 << 20
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -67,7 +67,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         _count_grams,
         "lang string, bucket int, grams double",
         F.col("lang").cast("string"),
-        batch_bytes=1 << 23,
+        batch_bytes=1 << 21,
     )
     totals = partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams"))
     entry = F.struct("bucket", F.col("grams").cast("float").alias("grams"))

@@ -30,7 +30,7 @@ ADDED_COUNT = 0.1
 # The vocabulary's own weights count as much as this many observed pieces.
 _PRIOR_PIECES = 10_000
 _MAX_COMMON_BYTES = 32
-_TEXT_BATCH_BYTES = 1 << 23
+_TEXT_BATCH_BYTES = 1 << 22
 _WORD_BATCH_BYTES = 1 << 18
 
 

@@ -25,7 +25,7 @@ ID_BYTES = 4
 MAX_SEQUENCE_TOKENS = 8192
 
 _TOKENS_PER_SLICE = 1 << 18
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 22
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 _PLACES = ("length", "first_rank", "end_rank", "base", "abreast")
 
