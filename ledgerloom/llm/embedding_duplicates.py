@@ -24,8 +24,10 @@ from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
 
 BLOCK_ROWS = 1536
+MAX_INDEXES = 4
 
 _FINGERPRINT = ["first_hash", "second_hash"]
+_LIST = ["length", "list"]
 # Covers the rounding of the single-precision tables.
 _SLACK = 2e-3
 
@@ -43,20 +45,26 @@ def embedding_duplicates(
     raise it with the table. Every row is indexed. A link is missed only if neither vector probes
     the other's list, which a larger ``safety`` makes rarer and an infinite one impossible.
 
+    Vectors are compared with those of their own length. The commonest length gets an index, and
+    so do others that fill a block, up to ``MAX_INDEXES``. Any other length is searched exactly.
+
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     lowest id reachable) and ``kept``. Other columns are ignored. A vector that is null, empty, zero
-    or has a null or non-finite component is linked with nothing. One whose length isn't the
-    commonest is linked with its exact copies only. Rows with a repeated or null id count like any
-    other, but a null id never names a component that has a real one. An empty table gives no rows.
+    or has a null or non-finite component is linked with nothing. Rows with a repeated or null id
+    count like any other, but a null id never names a component that has a real one. An empty table
+    gives no rows.
     """
     rows = _usable(vectors)
-    distinct = materialize(
-        rows.where(F.isnotnull("vector"))
-        .groupBy(*_FINGERPRINT, "vector")
-        .agg(F.count("*").alias("copies"), F.min("vec_id").alias("lowest_id"))
-        .withColumn("node", F.monotonically_increasing_id())
+    usable = rows.where(F.isnotnull("vector"))
+    quantisers = _fit(usable, threshold, sample_rows, safety, block_rows)
+    copies = usable.groupBy(*_FINGERPRINT, "vector").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("lowest_id")
+    )
+    numbered = copies.selectExpr(
+        "*", "size(vector) AS length", "monotonically_increasing_id() AS node"
     )
-    found = materialize(_search(distinct, threshold, sample_rows, safety, block_rows))
+    distinct = materialize(_index(numbered, quantisers))
+    found = materialize(_search(distinct, quantisers, threshold, block_rows))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node <> leader").selectExpr("node AS src", "leader AS dst").distinct()
     nodes = (
@@ -96,9 +104,9 @@ def link_recall(
 
     is_query = F.col("vec_id") % query_every == 0
     rows = _usable(vectors).where(F.isnotnull("vector"))
-    rows = rows.select("vec_id", F.col("vec_id").alias("node"), "vector")
-    rows = rows.withColumn("list", F.size("vector"))
-    counts = _tiles(rows, rows.where(is_query), BLOCK_ROWS).applyInArrow(count, "links bigint")
+    rows = rows.selectExpr("vec_id", "vec_id AS node", "vector", "size(vector) AS length")
+    rows = rows.withColumns({"list": F.lit(0), "is_member": F.lit(True), "is_query": is_query})
+    counts = _tiles(rows, BLOCK_ROWS).applyInArrow(count, "links bigint")
     true_links = counts.agg(F.sum("links")).first()[0]
     found_links = found.where(is_query).agg(F.sum("n_links")).first()[0]
     return found_links / true_links if true_links else 1.0
@@ -116,75 +124,105 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *hashes)
 
 
+def _fit(
+    rows: DataFrame, threshold: float, sample_rows: int, safety: float, block_rows: int
+) -> dict[int, Quantiser]:
+    """A quantiser for each length that is worth one, from a sample of its distinct vectors."""
+    census = rows.groupBy(F.size("vector").alias("length")).agg(
+        F.approx_count_distinct("first_hash").alias("total")
+    )
+    quantisers = {}
+    for length, total in census.orderBy(F.desc("total"), "length").take(MAX_INDEXES):
+        if quantisers and total <= block_rows:
+            break
+        lists = max(min(2 * math.isqrt(total), min(total, sample_rows) // 8), 1)
+        wanted = min(sample_rows, Quantiser.rows_to_fit(lists))
+        is_drawn = F.col("first_hash") / 2.0**64 + 0.5 <= (1.25 * wanted + 64) / total
+        thinned = rows.where((F.size("vector") == length) & is_drawn).select("first_hash", "vector")
+        sample = thinned.distinct().orderBy("first_hash").limit(wanted).toArrow()["vector"]
+        quantisers[length] = Quantiser.fit(_units(_matrix(sample)), lists, threshold, safety)
+    return quantisers
+
+
+def _index(rows: DataFrame, quantisers: dict[int, Quantiser]) -> DataFrame:
+    def encode(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        quantiser = quantisers.get(length) or Quantiser.exhaustive(length)
+        units = _units(_matrix(batch["vector"]))
+        homes, per_vector, probes = quantiser.assign(units)
+        codes, errors = quantiser.encode(units, homes)
+        added = {
+            "home": homes.astype(np.int32),
+            "probes": per_vector.pack(probes.astype(np.int32)),
+            "codes": [code.tobytes() for code in codes],
+            "error": errors,
+        }
+        return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+
+    def encode_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length in pc.unique(batch["length"]):
+                yield encode(batch.filter(pc.equal(batch["length"], length)), length.as_py())
+
+    added_columns = "home int, probes array<int>, codes binary, error float"
+    return rows.mapInArrow(encode_by_length, f"{rows.schema.toDDL()}, {added_columns}")
+
+
 def _search(
-    distinct: DataFrame, threshold: float, sample_rows: int, safety: float, block_rows: int
+    indexed: DataFrame, quantisers: dict[int, Quantiser], threshold: float, block_rows: int
 ) -> DataFrame:
     """From each tile, every linked ``node`` with its ``links`` there and a ``leader``."""
-    schema = "node bigint, links bigint, leader bigint"
-    lengths = distinct.groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return distinct.selectExpr("node", "0L AS links", "node AS leader")
-    length, total = commonest
-    indexed = distinct.where(F.size("vector") == length)
-    thinned = indexed.where(F.col("first_hash") / 2.0**64 + 0.5 <= (2 * sample_rows + 64) / total)
-    sample = thinned.orderBy("first_hash").limit(sample_rows).select("vector").toArrow()["vector"]
-    lists = max(min(2 * math.isqrt(total), len(sample) // 8), 1)
-    quantiser = Quantiser.fit(_units(_matrix(sample)), lists, threshold, safety)
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
         members, queries = _sides(tile)
         if not (members and queries):
             return pa.table(dict.fromkeys(["node", "links", "leader"], pa.array([], pa.int64())))
-        linked = _links(members, queries, quantiser, key[0].as_py(), threshold)
-        return _summary(members, queries, linked)
-
-    members = materialize(_index(indexed.select("node", "copies", "vector"), quantiser))
-    queries = members.select("node", "copies", "vector", "home", F.explode("probes").alias("list"))
-    tiles = _tiles(members.withColumn("list", F.col("home")), queries, block_rows)
-    return tiles.applyInArrow(search, schema)
-
-
-def _index(rows: DataFrame, quantiser: Quantiser) -> DataFrame:
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            units = _units(_matrix(batch["vector"]))
-            homes, per_vector, probes = quantiser.assign(units)
-            codes, errors = quantiser.encode(units, homes)
-            added = {
-                "home": homes.astype(np.int32),
-                "probes": per_vector.pack(probes.astype(np.int32)),
-                "codes": [code.tobytes() for code in codes],
-                "error": errors,
-            }
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+        length, home, _ = (part.as_py() for part in key)
+        quantiser = quantisers.get(length) or Quantiser.exhaustive(length)
+        return _summary(members, queries, _links(members, queries, quantiser, home, threshold))
+
+    probing = indexed.withColumn("list", F.explode("probes")).selectExpr(
+        *_LIST,
+        "node",
+        "copies",
+        "vector",
+        "home",
+        "list = home AS is_member",
+        "true AS is_query",
+        *[f"if(list = home, {name}, NULL) AS {name}" for name in ("probes", "codes", "error")],
+    )
+    schema = "node bigint, links bigint, leader bigint"
+    return _tiles(probing, block_rows).applyInArrow(search, schema)
 
-    added_columns = "home int, probes array<int>, codes binary, error float"
-    return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, {added_columns}")
 
+def _tiles(rows: DataFrame, block_rows: int) -> GroupedData:
+    """Group the rows of each list so that each block of members meets each block of queries.
 
-def _tiles(members: DataFrame, queries: DataFrame, block_rows: int) -> GroupedData:
-    """Group both sides by ``list`` so that each block of members meets each block of queries."""
-    both = members.withColumn("is_member", F.lit(True)).unionByName(
-        queries.withColumn("is_member", F.lit(False)), allowMissingColumns=True
-    )
-    blocks = both.groupBy("list").agg(
+    A row may have both roles, ``is_member`` and ``is_query``. It is sent to a tile only once.
+    """
+    blocks = rows.groupBy(*_LIST).agg(
         F.expr(f"ceil(count_if(is_member) / {block_rows}) AS member_blocks"),
-        F.expr(f"ceil(count_if(NOT is_member) / {block_rows}) AS query_blocks"),
+        F.expr(f"ceil(count_if(is_query) / {block_rows}) AS query_blocks"),
     )
-    # One row per list, and the lists are bounded by the sample.
-    dealt = both.join(F.broadcast(blocks.where("least(member_blocks, query_blocks) > 0")), "list")
-    dealt = dealt.selectExpr(
+    # One row per list, and the lists are bounded by the samples and the longest vector.
+    dealt = rows.join(F.broadcast(blocks.where("least(member_blocks, query_blocks) > 0")), _LIST)
+    as_member = "sequence(member_block * query_blocks, (member_block + 1) * query_blocks - 1)"
+    as_query = "sequence(query_block, member_blocks * query_blocks - 1, query_blocks)"
+    copied = dealt.selectExpr(
         "*",
-        "pmod(xxhash64(node), if(is_member, member_blocks, query_blocks)) AS own",
-        "explode(sequence(0, if(is_member, query_blocks, member_blocks) - 1)) AS other",
+        "if(is_member, pmod(xxhash64(node), member_blocks), NULL) AS member_block",
+        "if(is_query, pmod(xxhash64(node), query_blocks), NULL) AS query_block",
+    ).selectExpr(
+        "*", f"explode(array_union(nvl({as_member}, array()), nvl({as_query}, array()))) AS tile"
     )
-    tile = F.expr("if(is_member, own * query_blocks + other, other * query_blocks + own) AS tile")
-    return dealt.select(*both.columns, tile).groupBy("list", "tile")
+    roles = {
+        "is_member": F.expr("tile div query_blocks <=> member_block"),
+        "is_query": F.expr("tile % query_blocks <=> query_block"),
+    }
+    return copied.withColumns(roles).select(*rows.columns, "tile").groupBy(*_LIST, "tile")
 
 
 def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return tile.filter(tile["is_member"]), tile.filter(pc.invert(tile["is_member"]))
+    return tile.filter(tile["is_member"]), tile.filter(tile["is_query"])
 
 
 def _links(

@@ -31,7 +31,7 @@ class Quantiser:
         dimensions only a small part of a distance runs across the plane. The margin is cut to
         ``safety`` standard deviations of that part.
         """
-        sample = sample[: max(lists, _CODES) * _ROWS_PER_CENTRE].astype(np.float32)
+        sample = sample[: cls.rows_to_fit(lists)].astype(np.float32)
         centres = _k_means(sample, _spaced_seeds(sample, lists, threshold))
         some = sample[: _CODES * _ROWS_PER_CENTRE]
         residuals = _subspaces(some - centres[_nearest(some, centres)])
@@ -39,6 +39,17 @@ class Quantiser:
         across = min(safety / math.sqrt(_effective_dimensions(centres)), 1)
         return cls(centres, codebooks, across * math.sqrt(2 - 2 * threshold) / 2 + 1e-5)
 
+    @classmethod
+    def exhaustive(cls, dimensions: int) -> "Quantiser":
+        """One list and one code, both at the origin, under which every pair is shortlisted."""
+        origin = np.zeros((1, dimensions), dtype=np.float32)
+        return cls(origin, _subspaces(origin), 0.0)
+
+    @staticmethod
+    def rows_to_fit(lists: int) -> int:
+        """The most rows of a sample that ``fit`` uses."""
+        return max(lists, _CODES) * _ROWS_PER_CENTRE
+
     def assign(self, units: np.ndarray) -> tuple[np.ndarray, Segments, np.ndarray]:
         """Each vector's home list, and the lists that it probes: all within the margin."""
         homes, counts, probes = [], [], []

@@ -72,6 +72,19 @@ def test_full_safety_and_small_tiles_equal_brute_force_beside_odd_rows(spark):
     )
 
 
+def test_near_copies_are_found_among_vectors_of_every_length(spark):
+    random = np.random.default_rng(1)
+    rows, expected = [], []
+    for length, pairs in [(16, 40), (24, 30), (3, 8), (1, 2)]:
+        originals = random.normal(size=(pairs, length))
+        vectors = np.vstack([originals, originals + 0.25 * random.normal(size=originals.shape)])
+        first = len(rows)
+        rows += enumerate(vectors.tolist(), first)
+        expected += [(first + n, k, first + low, kept) for n, k, low, kept in brute_force(vectors)]
+    found = embedding_duplicates(table(spark, rows, pa.float64()), safety=math.inf, block_rows=32)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_table_distances_are_off_by_the_recorded_error_at_most():
     vectors = units(planted(400, 0))
     quantiser = Quantiser.fit(vectors, lists=4, threshold=0.95, safety=4)
