@@ -3,11 +3,11 @@
 import base64
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_accepted
-from ledgerloom.operators.ordered import OrderedGroups, position
+from ledgerloom.operators.ordered import OrderedGroups
 from ledgerloom.ownership.activity import activities
 from ledgerloom.ownership.transfers import last_transfers, transfers
 from ledgerloom.sources.inputs import Inputs
@@ -32,8 +32,8 @@ def store_activity_pages(
     """Store and return all pages of every account's distinct acquisitions and sales."""
     item = ("owner_address AS account", "nft_token_id", "action", "activity_time")
     order = [F.desc("activity_time"), "nft_token_id", "action"]
-    items = accounts.with_windows(log.selectExpr(*item).distinct(), order, seq=position())
-    return _activity(warehouse).store(_with_pages(items), F.col("seq"))
+    items = log.selectExpr(*item).distinct()
+    return _activity(warehouse).store_numbered(items, accounts, order, _page())
 
 
 def store_holdings_pages(
@@ -41,8 +41,8 @@ def store_holdings_pages(
 ) -> DataFrame:
     """Store and return all pages of the tokens that every account was the last to buy."""
     held = owners.selectExpr("owner_address AS account", "nft_token_id", "acquired_at")
-    items = accounts.with_windows(held, [F.desc("acquired_at"), "nft_token_id"], seq=position())
-    return _holdings(warehouse).store(_with_pages(items), F.col("seq"))
+    order = [F.desc("acquired_at"), "nft_token_id"]
+    return _holdings(warehouse).store_numbered(held, accounts, order, _page())
 
 
 def account_activity_pages(
@@ -80,9 +80,8 @@ def _traders(accepts: DataFrame, offers: DataFrame) -> OrderedGroups:
     return OrderedGroups(makers.unionByName(accepts.select("account")), ["account"])
 
 
-def _with_pages(items: DataFrame) -> DataFrame:
-    page = F.expr(f"(seq - 1) DIV {PAGE_SIZE} + 1 AS page")
-    return items.select("account", "seq", page, *items.drop("account", "seq").columns)
+def _page() -> Column:
+    return F.expr(f"(seq - 1) DIV {PAGE_SIZE} + 1 AS page")
 
 
 def _page_body(pages: LookupDataset, account: str, page: int, item: dict[str, str]) -> str:

@@ -2,7 +2,7 @@
 
 import base64
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import offer_time
@@ -71,9 +71,8 @@ def token_histories(
     burns_once: bool = False,
 ) -> DataFrame:
     """The events of every token with offers, numbered by ``seq`` from the newest."""
-    order = [F.desc_nulls_last("event_time"), "action", "account", "is_sell_offer"]
     events = with_burns(offer_events(offers, accepts, cancels), burns, burns_once)
-    numbered = _token_groups(offers, burns).with_windows(events, order, seq=position())
+    numbered = _token_groups(offers, burns).with_windows(events, _newest_first(), seq=position())
     return numbered.select(_TOKEN, "seq", "action", "account", "is_sell_offer", "event_time")
 
 
@@ -128,8 +127,10 @@ def token_history(
 
     A burn is listed beside each of its token's offers, unless ``burns_once`` is set.
     """
-    histories = token_histories(*map(Inputs(spark, data_dir).read, _LEDGER_TABLES), burns_once)
-    return _histories(spark, out_dir).store(histories, F.col("seq"))
+    offers, accepts, cancels, burns = map(Inputs(spark, data_dir).read, _LEDGER_TABLES)
+    events = with_burns(offer_events(offers, accepts, cancels), burns, burns_once)
+    tokens = _token_groups(offers, burns)
+    return _histories(spark, out_dir).store_numbered(events, tokens, _newest_first())
 
 
 def token_history_payload(
@@ -151,6 +152,10 @@ def find_token_payload(spark: SparkSession, out_dir: str, token: str) -> DataFra
     return join_parts(_bodies(spark, out_dir).find(token))
 
 
+def _newest_first() -> list[Column | str]:
+    return [F.desc_nulls_last("event_time"), "action", "account", "is_sell_offer"]
+
+
 def _token_groups(offers: DataFrame, burns: DataFrame) -> OrderedGroups:
     """Expect two events of an offer, or three for each burn of its token."""
     counts = (

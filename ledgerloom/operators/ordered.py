@@ -116,21 +116,27 @@ class OrderedGroups:
         """Add one column per keyword, computed over each group in the given order."""
         whole_group = Window.partitionBy(*self.keys).orderBy(*order)
         plain = {name: window.within(whole_group) for name, window in windows.items()}
-        if self._hot_keys is None:
-            return rows.withColumns(plain)
+        small, large = self.split(rows)
+        columns = [*rows.columns, *windows]
+        if large is None:
+            return small.withColumns(plain)
+        sliced = self.in_slices(large, order, **windows)
+        return small.withColumns(plain).select(*columns).unionByName(sliced.select(*columns))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups, and those of oversized ones if there are any."""
+        if self._hot_keys is None:
+            return rows, None
         # The stored row id lets a run of equal rows be cut too, and is the same on every retry.
         sized = lookup(rows, self._hot_keys, self._measured_keys, nulls_match=True)
         marks = {"row_id": F.monotonically_increasing_id(), "is_hot": F.isnotnull("group_rows")}
         marked = materialize(sized.withColumns(marks).drop("group_rows"), partition_by="is_hot")
-        small = marked.where("NOT is_hot").withColumns(plain)
-        large = self._in_slices(marked.where("is_hot"), order, windows)
-        columns = [*rows.columns, *windows]
-        return small.select(*columns).unionByName(large.select(*columns))
+        return marked.where("NOT is_hot"), marked.where("is_hot")
 
-    def _in_slices(
-        self, rows: DataFrame, order: Sequence[Column | str], windows: dict[str, SliceableWindow]
+    def in_slices(
+        self, rows: DataFrame, order: Sequence[Column | str], **windows: SliceableWindow
     ) -> DataFrame:
+        """``with_windows`` for the oversized rows of ``split``, with working columns left in."""
         slice_keys = [*self.keys, "slice_id"]
         one_slice = Window.partitionBy(*slice_keys).orderBy(*order, "row_id")
         # Range bounds are drawn anew by every action, so the slices are stored before their use.

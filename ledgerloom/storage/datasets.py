@@ -11,10 +11,11 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.times import parse_hour
+from ledgerloom.operators.ordered import OrderedGroups, position
 from ledgerloom.settings import lookup_shards, max_group_rows
 from ledgerloom.storage.files import Journal, Location
 from ledgerloom.storage.formats import PARQUET, Format, ddl
@@ -228,22 +229,51 @@ class LookupDataset(Dataset):
         self._key = key
 
     def store(
-        self, rows: DataFrame, position: Column, marks: Mapping[str, Any] | None = None
+        self, rows: DataFrame, place: Column, marks: Mapping[str, Any] | None = None
     ) -> DataFrame:
         """Replace the content and return it as stored.
 
-        ``position`` counts through the items of a key; a hot key is cut into files along it.
+        ``place`` counts through the items of a key; a hot key is cut into files along it.
         """
         shards = lookup_shards(self.spark)
-        piece = F.floor(position / max_group_rows(self.spark))
-        sharded = _into_shards(rows, self._key, shards, piece)
+        sharded = self._in_pieces(rows, place, shards)
         return self.replace(sharded, [SHARD], {**(marks or {}), "shards": shards}).drop(SHARD)
 
+    def store_numbered(
+        self,
+        rows: DataFrame,
+        groups: OrderedGroups,
+        order: Sequence[Column | str],
+        *derived: Column,
+    ) -> DataFrame:
+        """``store`` each key's rows with their ``seq`` in an order, and columns derived from that.
+
+        Ordinary keys are numbered by the task that writes their shard, so one shuffle does both.
+        """
+        shards = lookup_shards(self.spark)
+        columns = [self._key, "seq", *derived, *rows.drop(self._key).columns]
+        small, large = groups.split(rows)
+        one_key = Window.partitionBy(SHARD, self._key).orderBy(*order)
+        sharded = (
+            small.withColumn(SHARD, _shard_of(self._key, shards).cast("int"))
+            .repartitionById(shards, SHARD)
+            .withColumn("seq", position().within(one_key))
+            .select(*columns, SHARD)
+        )
+        if large is not None:
+            sliced = groups.in_slices(large, order, seq=position()).select(*columns)
+            sharded = sharded.unionByName(self._in_pieces(sliced, F.col("seq"), shards))
+        in_order = sharded.sortWithinPartitions(SHARD, self._key)
+        return self.replace(in_order, [SHARD], {"shards": shards}).drop(SHARD)
+
     def find(self, value: str) -> DataFrame:
         """The rows of one key; none if it is unknown."""
         state = self._committed()
         return self._find(state, [state.base], state.marks["shards"], self._key, value)
 
+    def _in_pieces(self, rows: DataFrame, place: Column, shards: int) -> DataFrame:
+        return _into_shards(rows, self._key, shards, F.floor(place / max_group_rows(self.spark)))
+
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, and so prunes from joins and unions."""
@@ -257,12 +287,15 @@ def _into_shards(rows: DataFrame, key: str, shards: int, piece: Column | int = 0
     A folder per key would mean millions of tiny files. Each ``piece`` of a shard gets a task of
     its own, with spare partitions against collisions, and Spark splits those that are too large.
     """
-    shard = F.crc32(F.col(key).cast("binary")) % shards
-    sharded = rows.withColumns({SHARD: shard, "piece": F.lit(piece)})
+    sharded = rows.withColumns({SHARD: _shard_of(key, shards), "piece": F.lit(piece)})
     balanced = sharded.hint("rebalance", shards * 8, SHARD, "piece")
     return balanced.drop("piece").sortWithinPartitions(SHARD, key)
 
 
+def _shard_of(key: str, shards: int) -> Column:
+    return F.crc32(F.col(key).cast("binary")) % shards
+
+
 def _version_prefix(number: int) -> str:
     return f"{VERSION}={number:010d}"
 

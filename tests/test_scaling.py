@@ -12,6 +12,7 @@ from ledgerloom.market.price_files import find_price_files
 from ledgerloom.market.prices import issuer_prices
 from ledgerloom.market.token_lists import find_issuer_tokens, issuer_holdings, pages_of_hour
 from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.ordered import OrderedGroups
 from ledgerloom.session import apply_defaults
 from ledgerloom.settings import LOOKUP_SHARDS, MAX_GROUP_ROWS, RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
@@ -96,6 +97,29 @@ def test_a_token_that_its_burns_make_large_is_ordered_in_slices(spark, configure
     assert sorted(row.seq for row in history.collect()) == list(range(1, 801))
 
 
+def test_ordinary_keys_are_numbered_and_stored_with_one_shuffle_and_one_sort(
+    spark, warehouse, plan_of, monkeypatch
+):
+    rows = spark.range(100).selectExpr("string(id % 7) AS k", "id")
+    stored = warehouse.lookup("things", "k")
+    monkeypatch.setattr(stored, "replace", lambda written, *_: written)
+    plan = plan_of(stored.store_numbered(rows, OrderedGroups(rows, ["k"]), ["id"]))
+    assert re.findall(r"\(\d+\) (Exchange|Sort)\b", plan) == ["Exchange", "Sort"]
+
+
+def test_a_hot_key_is_stored_in_order_beside_ordinary_ones(spark, configure, warehouse):
+    configure({MAX_GROUP_ROWS: 20, LOOKUP_SHARDS: 3})
+    rows = spark.range(150).selectExpr("string(IF(id < 100, 0, id DIV 5)) AS k", "id")
+    stored = warehouse.lookup("things", "k")
+    twice = F.expr("2 * seq AS twice")
+    everything = stored.store_numbered(rows, OrderedGroups(rows, ["k"]), ["id"], twice)
+    hot = [("0", n + 1, 2 * n + 2, n) for n in range(100)]
+    ordinary = [(str(n // 5), n % 5 + 1, 2 * (n % 5 + 1), n) for n in range(100, 150)]
+    assert sorted(everything.collect()) == hot + ordinary
+    assert sorted(stored.find("0").collect()) == hot
+    assert sorted(stored.find("20").collect()) == ordinary[:5]
+
+
 def test_no_join_depends_on_a_broadcast_or_pairs_all_rows(inputs, plan_of, without_broadcasts):
     plan = plan_of(token_histories(*map(inputs.read, LEDGER)))
     assert not re.search("Broadcast|Cartesian|EvalPython", plan)
