@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +14,11 @@ from ledgerloom.streaming.runtime import Pace
 COMMANDS = {**JOBS, **LOOKUPS}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job and lookup."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in functions.items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -29,12 +29,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, functions: Mapping[str, Callable] = COMMANDS
+) -> None:
     """Run the command and print the beginning of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(functions).parse_args(arguments))
     name, rows = options.pop("command"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    result = COMMANDS[name](build_session(f"ledgerloom {name}"), **options)
+    result = functions[name](build_session(f"ledgerloom {name}"), **options)
     if not isinstance(result, DataFrame):
         print(result)
     elif rows:
