@@ -8,12 +8,14 @@ every stage as an empty one.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.cli import main
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.language import fit_languages, keep_identified
 from ledgerloom.llm.minhash import drop_near_duplicates
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.pii import redact_pii
 from ledgerloom.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_file
+from ledgerloom.llm.stages import run_stages
 from ledgerloom.storage.scratch import materialize
 
 
@@ -64,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, out_dir: str, rerun: bool = False) -> str:
+    """Keep every stage's result under ``out_dir``, and list each one's rows and folder.
+
+    Repeating the command resumes a stopped run. New input files, or ``rerun``, start it over.
+    """
+    outputs = run_stages(spark, STAGES, data_dir, out_dir, rerun)
+    return "\n".join(f"{done.stage}: {done.rows} rows in {done.folder}" for done in outputs)
+
+
+if __name__ == "__main__":
+    main(functions={"publish": publish})
