@@ -5,6 +5,7 @@ text is mapped back through each of them to the source characters. No pattern lo
 bounded distance without consuming text, so the time is linear in its length.
 """
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -27,11 +28,15 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+# How English speakers shorten a repeated digit.
+_REPEATS = {"double": 2, "triple": 3}
 # Endings of domains that aren't also everyday words.
 _DOMAIN_ENDINGS = (
     "com|org|net|edu|gov|mil|int|info|biz|dev|app|xyz|example|io|co|ai|eu|uk|de|fr|es|nl|ch|se|dk"
     "|fi|pl|cz|pt|ru|ua|ca|mx|br|ar|au|nz|jp|cn|kr"
 )
+# Endings that are words too. They count only between a spelled "dot" and the end of a clause.
+_WORD_ENDINGS = "it|us|me|in|be|no|tv|email|online|site|test|invalid"
 _AT_NAMES = "at|arroba|arobase"
 _DOT_NAMES = "dot|punkt|point|punto"
 
@@ -111,10 +116,15 @@ def _bracketed(names: str) -> str:
 
 _LOOKALIKES = _lookalikes()
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT_WORDS = [f"(?:{names.replace(' ', '|')})" for names in _DIGIT_NAMES]
+_DIGITS["oh"] = "0"
+_ENGLISH, *_OTHER_LANGUAGES = [f"(?:{names.replace(' ', '|')})" for names in _DIGIT_NAMES]
+_DIGIT_WORDS = [f"(?:(?:(?:{'|'.join(_REPEATS)}) )?(?:{_ENGLISH}|oh))", *_OTHER_LANGUAGES]
 
 _DOT = _bracketed(rf"{_DOT_NAMES}|\.") + rf"| {{1,3}}(?:{_DOT_NAMES}|\.) {{1,3}}|_dot_| ?-dot- ?"
-_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}?(?:\.|{_DOT})){{1,6}}(?:{_DOMAIN_ENDINGS})\b"
+_ENDING = rf"(?:{_DOMAIN_ENDINGS})\b|(?<=dot )(?:{_WORD_ENDINGS})(?! ?\w)"
+_DOMAIN = rf"(?:[a-z0-9-]{{1,63}}?(?:\.|{_DOT})){{1,6}}(?:{_ENDING})"
+_ESCAPE = rf"&(?:#[0-9]{{2,5}}|#x[0-9a-f]{{2,4}}|commat|period|plus);|%40(?={_DOMAIN})"
+_SPACED_OUT = r"\b(?:[a-z0-9._-] ){2,64}+@(?: [a-z0-9.-](?![a-z0-9])){4,255}\b"
 _LOOSE_AT = rf" {{1,3}}(?:{_AT_NAMES}) {{1,3}}|_at_| ?-at- ?| {{1,3}}@ {{0,3}}|@ {{1,3}}"
 _AT = _bracketed(f"{_AT_NAMES}|@") + rf"|(?:{_LOOSE_AT})(?!(?:the|a) )(?=(?P<domain>{_DOMAIN}))"
 _MAILBOX_LIKE = re.compile(r"[a-z][a-z0-9]*[._0-9][a-z0-9._]*(?<![._])$", re.IGNORECASE)
@@ -140,13 +150,20 @@ def _at_sign(match: re.Match) -> str:
 
 
 def _numerals(match: re.Match) -> str:
-    return "".join(_DIGITS.get(part, part) for part in re.findall(r"\w+|[.)]", match[0].lower()))
+    parts = re.findall(rf"(?:({'|'.join(_REPEATS)}) )?(\w+|[.)])", match[0].lower())
+    return "".join(_DIGITS.get(part, part) * _REPEATS.get(repeat, 1) for repeat, part in parts)
+
+
+def _unescaped(match: re.Match) -> str:
+    return "@" if match[0] == "%40" else html.unescape(match[0])
 
 
 TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE, re.IGNORECASE), _unescaped),
     Transducer(re.compile("[^\x00-\x7f\xc0-\xff]+"), lambda run: run[0].translate(_LOOKALIKES)),
     Transducer(re.compile(f"[{_INVISIBLE}]+"), lambda _: ""),
     Transducer(re.compile(f"[{_LIGATURES}]"), lambda one: unicodedata.normalize("NFKC", one[0])),
+    Transducer(re.compile(_SPACED_OUT, re.IGNORECASE), lambda spaced: spaced[0].replace(" ", "")),
     Transducer(re.compile(rf"(?=[ \[({{<_@-])(?:{_AT})", re.IGNORECASE), _at_sign),
     Transducer(re.compile(rf"(?=[ \[({{<_-])(?:{_DOT})", re.IGNORECASE), lambda _: "."),
     Transducer(re.compile(rf"\b(?:{_SPELLED})", re.IGNORECASE), _numerals),
@@ -156,9 +173,10 @@ TRANSDUCERS = (
 # In RE2's syntax: what a text must contain for its plain form to have a digit or an at sign.
 CUE = "(?i)" + "|".join(
     [
-        r"[0-9@]|[^\x00-\x7f\x{c0}-\x{ff}]",
+        r"[0-9@]|&commat;|[^\x00-\x7f\x{c0}-\x{ff}]",
         rf"[\[({{<] *(?:{_AT_NAMES}) *[\])}}>]",
         rf"(?:\.|{_DOT_NAMES})[ \])}}>_-]*(?:{_DOMAIN_ENDINGS})\b",
+        rf"dot\W(?:{_WORD_ENDINGS})\b",
         *[rf"\b{word}\W+(?:{word}|{_DOT_NAMES})|{word}_dot_" for word in _DIGIT_WORDS],
     ]
 )

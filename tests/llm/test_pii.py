@@ -23,6 +23,7 @@ PATTERNS = {
 FRAGMENTS = [
     *"@ . - + ( ) a b.c 0 7 255 256 1.2 4111 1111 é 😀 com one two ｜".split(),
     *[" ", " at ", " dot ", "[at]", "(dot)", "\u200b", "plus ", "4111111111111111", "о"],
+    *["&#64;", "&commat;", "&#46;", "%40", "double ", "oh ", "it", "a b @ c . d e"],
 ]
 
 
@@ -77,6 +78,12 @@ def test_plain_spans_stay_exact_and_the_fast_scan_hides_nothing(text):
         ("email", "jane @ example . com"),
         ("email", "jаnе＠ехаmple。com"),
         ("email", "ja\u200bne@\u200bexample.com"),
+        ("email", "jane&#64;example&#x2e;com"),
+        ("email", "jane&commat;example&period;com"),
+        ("email", "jane%40example.com"),
+        ("email", "j a n e @ e x a m p l e . c o m"),
+        ("email", "jane at example dot it"),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -99,6 +106,7 @@ def test_a_disguise_maps_back_to_exactly_its_characters(kind, disguise):
     [
         "We looked at the dot com boom at one point.",
         "Read more at example.com, or stare at a red dot on walls.",
+        "Oh, oh, a double one! Aim at each dot in turn; it rose 100%40.5 times.",
         "One, two, three, four: at two we meet. Version 1.2.3 costs 300.400.500.600.",
     ],
 )
