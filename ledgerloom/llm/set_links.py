@@ -1,15 +1,18 @@
 """Confirm candidate groups by exact Jaccard similarity, in tasks of bounded size.
 
 A group that fits in a block is compared in one task. A larger one, a *crowd*, is either held
-together by boilerplate or a mass of true near copies. Two exact steps deal with these cases:
+together by boilerplate or a mass of true near copies. Three exact steps deal with these cases:
 
 1. Similar sets share one of their rarest shingles, so the crowd is regrouped by those. Members
    that only share boilerplate fall out.
 2. Members that are similar to their group's most typical one are *anchored* to it. They are
    connected already and need no comparison with each other.
+3. The shingles that a member has alone limit the size of its partners: its *reach*. One that
+   can't reach its own size is *remote*, like a filled-in form. Two remote members are never
+   similar, since each would have to be smaller than the other.
 
-The members left loose are compared with all others of their group, block against block. So no
-link that could change a component is skipped, and no pair of members ever becomes a row.
+What these steps leave open is compared block against block. So no link that could change a
+component is skipped, and no pair of members ever becomes a row.
 """
 
 from fractions import Fraction
@@ -49,7 +52,7 @@ def confirmed_links(members: DataFrame, threshold: Fraction, block_members: int)
         return links
     regrouped = materialize(_anchor(crowds, _regroup(crowds, threshold), threshold))
     to_hubs = regrouped.where("anchored").selectExpr("node AS src", "hub AS dst")
-    tiles = _tiles(regrouped, block_members)
+    tiles = _tiles(crowds, _unsettled(regrouped), block_members)
     return links.union(to_hubs).union(_compare(tiles, ["group", "low", "high"], threshold))
 
 
@@ -59,7 +62,7 @@ def _is_similar(shared, total, threshold: Fraction):
 
 
 def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
-    """The new ``group`` and the ``typicality`` of each ``member`` that can have a partner."""
+    """The new ``group``, ``typicality`` and ``reach`` of each ``member`` that may be linked."""
     held = crowds.select(
         F.col("member").alias("node"),
         F.size("shingles").cast("bigint").alias("size"),
@@ -68,6 +71,9 @@ def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
     holders = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
     # A partner shares at least `needed` shingles, so the commonest `needed - 1` can be ignored.
     needed = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator} + 1")
+    # Jaccard's test solved for the partner's size, if that had every shingle that anyone shares.
+    both = threshold.numerator + threshold.denominator
+    reach = F.expr(f"size(keys) * {both}L div {threshold.numerator} - size")
     rarest = materialize(
         lookup(held, holders, ["key"], "inner")
         .groupBy("node", "size")
@@ -76,10 +82,11 @@ def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
             (F.sum("holders") / F.col("size")).alias("typicality"),
         )
         .where(F.size("keys") >= needed)
+        .withColumn("reach", reach)
         .withColumn("keys", F.slice("keys", 1, (F.size("keys") - needed + 1).cast("int")))
     )
     groups = groups_by_shared_keys(rarest.select("node", F.explode("keys").alias("key")))
-    return groups.join(rarest, "node").selectExpr("node AS member", "group", "typicality")
+    return groups.join(rarest, "node").selectExpr("node AS member", "group", "typicality", "reach")
 
 
 def _anchor(crowds: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -93,27 +100,57 @@ def _anchor(crowds: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFr
     )
     shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("bigint")
     anchored = _is_similar(shared, F.size("shingles") + F.size("hub_shingles"), threshold)
+    size = F.size("shingles").alias("size")
     return lookup(crowds.join(groups, "member"), hubs, ["group"], "inner").select(
-        "group", "member", "node", "shingles", "hub", anchored.alias("anchored")
+        "group", "member", "node", size, "reach", "hub", anchored.alias("anchored")
     )
 
 
-def _tiles(members: DataFrame, block_members: int) -> DataFrame:
-    """Copy members to the pairs of blocks ``low`` and ``high`` of which at least one is loose."""
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members whose size and reach allow a link that isn't known yet, with their ``kind``."""
+    bounds = members.groupBy("group").agg(
+        F.expr("min(size) FILTER (WHERE reach >= size) AS smallest_partner"),
+        F.expr("max(reach) FILTER (WHERE NOT anchored) AS largest_wanted"),
+    )
+    kind = "CASE WHEN anchored THEN 'anchored' WHEN reach < size THEN 'remote' ELSE 'loose' END"
+    return (
+        lookup(members, bounds, ["group"], "inner")
+        .where("if(anchored, size <= largest_wanted, reach >= smallest_partner)")
+        .selectExpr("group", "member", "size", f"{kind} AS kind")
+    )
+
+
+def _tiles(crowds: DataFrame, members: DataFrame, block_members: int) -> DataFrame:
+    """Copy members, with their shingles, to the pairs of blocks ``low`` and ``high`` to compare.
+
+    A group's blocks are numbered remote, loose, anchored. Only loose ones meet their own kind.
+    """
     blocks = (
-        members.groupBy("group", "anchored")
-        .agg(blocks_needed(F.size("shingles"), block_members).alias("blocks"))
+        members.groupBy("group", "kind")
+        .agg(blocks_needed(F.col("size"), block_members).alias("blocks"))
         .groupBy("group")
-        .agg(F.expr("sum(if(anchored, 0, blocks)) AS loose"), F.expr("sum(blocks) AS blocks"))
-        .where("loose > 0")
+        .agg(
+            F.expr("sum(if(kind = 'remote', blocks, 0)) AS first_loose"),
+            F.expr("sum(if(kind = 'anchored', 0, blocks)) AS first_anchored"),
+            F.expr("sum(blocks) AS blocks"),
+        )
     )
     dealt = lookup(members, blocks, ["group"], "inner").selectExpr(
-        "*",
-        "if(anchored, loose + pmod(xxhash64(member), blocks - loose),"
-        " pmod(xxhash64(member), loose)) AS own",
-        "explode(sequence(0, if(anchored, loose, blocks) - 1)) AS other",
+        "group",
+        "member",
+        """CASE kind
+            WHEN 'remote' THEN pmod(xxhash64(member), first_loose)
+            WHEN 'loose' THEN first_loose + pmod(xxhash64(member), first_anchored - first_loose)
+            ELSE first_anchored + pmod(xxhash64(member), blocks - first_anchored)
+        END AS own""",
+        "if(kind = 'remote', first_loose, 0) AS first_other",
+        "if(kind = 'anchored', first_anchored, blocks) - 1 AS last_other",
+    )
+    return (
+        crowds.join(materialize(dealt.where("first_other <= last_other")), "member")
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    return dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
 def _compare(members: DataFrame, tile: list[str], threshold: Fraction) -> DataFrame:

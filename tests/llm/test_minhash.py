@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerloom.llm import links
+from ledgerloom.llm import links, set_links
 from ledgerloom.llm.arrays import Segments, scramble
 from ledgerloom.llm.minhash import Banding, drop_near_duplicates, near_duplicates
 from ledgerloom.llm.queries import minhash_near_duplicates
@@ -60,6 +60,24 @@ def test_crowds_chains_boundaries_and_odd_rows_match_brute_force(spark, monkeypa
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
 
 
+def test_filled_in_forms_just_below_the_threshold_cost_linear_work(spark, monkeypatch):
+    form = [f"w{number}" for number in range(184)]
+    filled = [form + [f"own{n}x{k}" for k in range(18 + n % 13)] for n in range(200)]
+    # Only some of the cut-off blank forms are near enough to link filled ones.
+    texts = [*filled, form[:150], form[:176], form[6:] + ["signed"], form[6:]]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    tiles, make_tiles = [], set_links._tiles
+
+    def recording(*arguments):
+        tiles.append(make_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(set_links, "_tiles", recording)
+    found = near_duplicates(documents(spark, rows), threshold=0.85, block_members=8)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
+    assert 0 < tiles[0].count() < 3 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 1)), (5, text.upper()), (None, text), *ODD_ROWS]
