@@ -137,6 +137,8 @@ _SPELLED = "|".join(
         rf"{_DIGIT_WORDS[0]}(?=[ .-][0-9]| \()",
     ]
 )
+# Turns most words away before all the names are tried on them.
+_SPELLED_START = rf"(?=[{''.join(sorted({name[0] for name in _DIGITS | _REPEATS}))}]\w{{1,5}}+\b)"
 
 
 def _at_sign(match: re.Match) -> str:
@@ -166,7 +168,7 @@ TRANSDUCERS = (
     Transducer(re.compile(_SPACED_OUT, re.IGNORECASE), lambda spaced: spaced[0].replace(" ", "")),
     Transducer(re.compile(rf"(?=[ \[({{<_@-])(?:{_AT})", re.IGNORECASE), _at_sign),
     Transducer(re.compile(rf"(?=[ \[({{<_-])(?:{_DOT})", re.IGNORECASE), lambda _: "."),
-    Transducer(re.compile(rf"\b(?:{_SPELLED})", re.IGNORECASE), _numerals),
+    Transducer(re.compile(rf"\b{_SPELLED_START}(?:{_SPELLED})", re.IGNORECASE), _numerals),
     Transducer(re.compile(r"(?:\bplus ?|\+ )(?=[0-9])", re.IGNORECASE), lambda _: "+"),
 )
 
