@@ -46,7 +46,7 @@ from ledgerloom.market.graphs import (
     market_change,
     market_graphs,
 )
-from ledgerloom.market.holders import account_portfolio_value, top_holders
+from ledgerloom.market.holders import account_portfolio_value, related_collections, top_holders
 from ledgerloom.market.price_files import dumped_price_files, find_price_files
 from ledgerloom.market.prices import (
     find_issuer_price,
@@ -129,6 +129,7 @@ JOBS = _by_name(
     issuer_series_change,
     issuer_series_cuts,
     top_holders,
+    related_collections,
     account_portfolio_value,
     dumped_price_files,
     issuer_price_dump,

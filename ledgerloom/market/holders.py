@@ -7,6 +7,7 @@ from ledgerloom.functions.numbers import or_zero, to_xrp
 from ledgerloom.market.prices import PROJECT, prices_by
 from ledgerloom.market.token_lists import entries, pages_of_hour
 from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.overlaps import most_similar_sets
 from ledgerloom.operators.picks import top_per_key
 from ledgerloom.settings import RUN_HOUR
 from ledgerloom.sources.inputs import Inputs
@@ -50,6 +51,18 @@ def portfolio_values(pages: DataFrame, offers: DataFrame, burns: DataFrame) -> D
     )
 
 
+def related_issuers(pages: DataFrame, count: int) -> DataFrame:
+    """Each issuer's ``count`` issuers whose holders overlap most with its own.
+
+    ``similarity`` is the share of the holders of either that hold both. Every holder counts, the
+    issuer and dealers in thousands of collections too. Ties go to the first issuer in byte order.
+    """
+    held = entries(pages.select("issuer", "nfts"), "token_owner").toDF("name", "member")
+    return most_similar_sets(held, count).toDF(
+        "issuer", "related_rank", "related_issuer", "shared_holders", "similarity"
+    )
+
+
 def top_holders(
     spark: SparkSession, data_dir: str, hour: str = RUN_HOUR, count: int = 10
 ) -> DataFrame:
@@ -57,6 +70,13 @@ def top_holders(
     return largest_holders(pages_of_hour(Inputs(spark, data_dir), hour), count)
 
 
+def related_collections(
+    spark: SparkSession, data_dir: str, hour: str = RUN_HOUR, count: int = 10
+) -> DataFrame:
+    """List what else each issuer's holders collect, for recommendations on its page."""
+    return related_issuers(pages_of_hour(Inputs(spark, data_dir), hour), count)
+
+
 def account_portfolio_value(spark: SparkSession, data_dir: str, hour: str = RUN_HOUR) -> DataFrame:
     """Value every account's tokens, in XRP."""
     inputs = Inputs(spark, data_dir)

@@ -25,6 +25,7 @@ JOBS_WITH_AN_EMPTY_CASE = [
     "project_floor_history",
     "token_history",
     "trader_clusters",
+    "related_collections",
 ]
 
 CASES = [
