@@ -1,7 +1,7 @@
 """Confirm candidate groups by exact Jaccard similarity, in tasks of bounded size.
 
-A group that fits in a block is compared in one task. A larger one, a *crowd*, is either held
-together by boilerplate or a mass of true near copies. Three exact steps deal with these cases:
+A group that fits in a block is compared in one task. A larger one, a *crowd*, is a mass of true
+near copies, a chain of revisions or held together by boilerplate. Four exact steps cut it down:
 
 1. Similar sets share one of their rarest shingles, so the crowd is regrouped by those. Members
    that only share boilerplate fall out.
@@ -10,6 +10,8 @@ together by boilerplate or a mass of true near copies. Three exact steps deal wi
 3. The shingles that a member has alone limit the size of its partners: its *reach*. One that
    can't reach its own size is *remote*, like a filled-in form. Two remote members are never
    similar, since each would have to be smaller than the other.
+4. A *sparse* group, such as a long chain of revisions in which each meets only its neighbours, is
+   replaced by the overlapping groups of the holders of each rare shingle.
 
 What these steps leave open is compared block against block. So no link that could change a
 component is skipped, and no pair of members ever becomes a row.
@@ -29,8 +31,11 @@ from ledgerloom.storage.scratch import materialize
 
 BLOCK_MEMBERS = 512
 
+_KINDS = ("remote", "loose", "anchored")
 _SHINGLES_PER_MEMBER = 1024
 _MATRIX_CELLS = 1 << 22
+# A group whose members go to no more tiles than this, on average, isn't worth splitting.
+_FEW_TILES = 8
 
 
 def blocks_needed(set_size: Column, block_members: int) -> Column:
@@ -50,9 +55,11 @@ def confirmed_links(members: DataFrame, threshold: Fraction, block_members: int)
     crowds = members.where("crowded").select("member", "node", "shingles")
     if crowds.isEmpty():
         return links
-    regrouped = materialize(_anchor(crowds, _regroup(crowds, threshold), threshold))
+    rarest = materialize(_rarest_shingles(crowds, threshold))
+    regrouped = materialize(_anchor(crowds, _regroup(rarest), threshold))
     to_hubs = regrouped.where("anchored").selectExpr("node AS src", "hub AS dst")
-    tiles = _tiles(crowds, _unsettled(regrouped), block_members)
+    unsettled = _split_sparse(materialize(_unsettled(regrouped)), rarest, block_members)
+    tiles = _tiles(crowds, unsettled, block_members)
     return links.union(to_hubs).union(_compare(tiles, ["group", "low", "high"], threshold))
 
 
@@ -61,10 +68,13 @@ def _is_similar(shared, total, threshold: Fraction):
     return shared * threshold.denominator >= (total - shared) * threshold.numerator
 
 
-def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
-    """The new ``group``, ``typicality`` and ``reach`` of each ``member`` that may be linked."""
+def _rarest_shingles(crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``keys``, ``typicality`` and ``reach`` of each ``member`` that may be linked.
+
+    Two similar members have one of their keys in common.
+    """
     held = crowds.select(
-        F.col("member").alias("node"),
+        "member",
         F.size("shingles").cast("bigint").alias("size"),
         F.explode("shingles").alias("key"),
     )
@@ -74,9 +84,9 @@ def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
     # Jaccard's test solved for the partner's size, if that had every shingle that anyone shares.
     both = threshold.numerator + threshold.denominator
     reach = F.expr(f"size(keys) * {both}L div {threshold.numerator} - size")
-    rarest = materialize(
+    return (
         lookup(held, holders, ["key"], "inner")
-        .groupBy("node", "size")
+        .groupBy("member", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("holders", "key")))["key"].alias("keys"),
             (F.sum("holders") / F.col("size")).alias("typicality"),
@@ -85,8 +95,12 @@ def _regroup(crowds: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("reach", reach)
         .withColumn("keys", F.slice("keys", 1, (F.size("keys") - needed + 1).cast("int")))
     )
-    groups = groups_by_shared_keys(rarest.select("node", F.explode("keys").alias("key")))
-    return groups.join(rarest, "node").selectExpr("node AS member", "group", "typicality", "reach")
+
+
+def _regroup(rarest: DataFrame) -> DataFrame:
+    """Give a new ``group`` to each member that shares a key."""
+    groups = groups_by_shared_keys(rarest.selectExpr("member AS node", "explode(keys) AS key"))
+    return groups.withColumnRenamed("node", "member").join(rarest.drop("size", "keys"), "member")
 
 
 def _anchor(crowds: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
@@ -120,21 +134,66 @@ def _unsettled(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(crowds: DataFrame, members: DataFrame, block_members: int) -> DataFrame:
-    """Copy members, with their shingles, to the pairs of blocks ``low`` and ``high`` to compare.
+def _layout(members: DataFrame, by: list[str], block_members: int) -> DataFrame:
+    """Each group's ``blocks``, its ``members`` and how many ``copies`` of them its tiles need.
 
-    A group's blocks are numbered remote, loose, anchored. Only loose ones meet their own kind.
+    The blocks are numbered remote, loose, anchored. Only loose ones meet their own kind. Groups of
+    the same members have the same ``roster``.
     """
-    blocks = (
-        members.groupBy("group", "kind")
-        .agg(blocks_needed(F.col("size"), block_members).alias("blocks"))
-        .groupBy("group")
+    copies = "remote * (blocks - first_loose) + loose * blocks + anchored * first_anchored"
+    return (
+        members.groupBy(*by, "kind")
+        .agg(
+            blocks_needed(F.col("size"), block_members).alias("blocks"),
+            F.expr("count(*) AS members"),
+            F.expr("min(member) AS lowest"),
+            F.expr("bit_xor(xxhash64(member)) AS digest"),
+        )
+        .groupBy(*by)
         .agg(
             F.expr("sum(if(kind = 'remote', blocks, 0)) AS first_loose"),
             F.expr("sum(if(kind = 'anchored', 0, blocks)) AS first_anchored"),
             F.expr("sum(blocks) AS blocks"),
+            F.expr("sum(members) AS members"),
+            F.expr("struct(min(lowest) AS lowest, bit_xor(digest) AS digest) AS roster"),
+            *[F.expr(f"sum(if(kind = '{kind}', members, 0)) AS {kind}") for kind in _KINDS],
         )
+        .withColumn("copies", F.expr(copies))
     )
+
+
+def _split_sparse(members: DataFrame, rarest: DataFrame, block_members: int) -> DataFrame:
+    """Replace a group by one group per key, wherever those need fewer copies in all.
+
+    The work on a chain then grows with its length and not with the square of it.
+    """
+    whole = _layout(members, ["group"], block_members)
+    costly = whole.where(f"copies > {_FEW_TILES} * members").selectExpr("group", "copies AS whole")
+    if costly.isEmpty():
+        return members
+    held = (
+        lookup(members, costly, ["group"], "semi")
+        .join(rarest.select("member", "keys"), "member")
+        .select(*members.columns, F.explode("keys").alias("key"))
+    )
+    parts = materialize(
+        _layout(held, ["group", "key"], block_members)
+        .where("members > 1 AND copies > 0")
+        .groupBy("group", "roster", "copies")
+        .agg(F.min("key").alias("key"))
+    )
+    in_parts = parts.groupBy("group").agg(F.sum("copies").alias("in_parts"))
+    sparse = materialize(
+        costly.join(in_parts, "group", "left").where("zeroifnull(in_parts) < whole").select("group")
+    )
+    keys = lookup(parts, sparse, ["group"], "semi").select("key")
+    split = lookup(held, keys, ["key"], "semi").drop("group").withColumnRenamed("key", "group")
+    return materialize(lookup(members, sparse, ["group"], "anti").unionByName(split))
+
+
+def _tiles(crowds: DataFrame, members: DataFrame, block_members: int) -> DataFrame:
+    """Copy members, with their shingles, to the pairs of blocks ``low`` and ``high`` to compare."""
+    blocks = _layout(members, ["group"], block_members)
     dealt = lookup(members, blocks, ["group"], "inner").selectExpr(
         "group",
         "member",

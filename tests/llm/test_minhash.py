@@ -30,6 +30,19 @@ def brute_force(rows: list[tuple], percent: int) -> Counter:
     return Counter((id_, len(set_), label[id_], label[id_] == id_) for id_, set_ in sets)
 
 
+@pytest.fixture
+def tiles(monkeypatch) -> list:
+    """Records the copies of crowd members that each search compares."""
+    recorded, make_tiles = [], set_links._tiles
+
+    def recording(*arguments):
+        recorded.append(make_tiles(*arguments))
+        return recorded[-1]
+
+    monkeypatch.setattr(set_links, "_tiles", recording)
+    return recorded
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir, sample_rows):
     found = minhash_near_duplicates(spark, sample_dir)
     assert found.columns == ["doc_id", "n_shingles", "component_id", "kept"]
@@ -60,24 +73,29 @@ def test_crowds_chains_boundaries_and_odd_rows_match_brute_force(spark, monkeypa
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
 
 
-def test_filled_in_forms_just_below_the_threshold_cost_linear_work(spark, monkeypatch):
+def test_filled_in_forms_just_below_the_threshold_cost_linear_work(spark, tiles):
     form = [f"w{number}" for number in range(184)]
     filled = [form + [f"own{n}x{k}" for k in range(18 + n % 13)] for n in range(200)]
     # Only some of the cut-off blank forms are near enough to link filled ones.
     texts = [*filled, form[:150], form[:176], form[6:] + ["signed"], form[6:]]
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
-    tiles, make_tiles = [], set_links._tiles
-
-    def recording(*arguments):
-        tiles.append(make_tiles(*arguments))
-        return tiles[-1]
-
-    monkeypatch.setattr(set_links, "_tiles", recording)
     found = near_duplicates(documents(spark, rows), threshold=0.85, block_members=8)
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
     assert 0 < tiles[0].count() < 3 * len(rows)
 
 
+def test_a_long_chain_of_revisions_costs_linear_work(spark, tiles):
+    # A page that scrolls: neighbours are linked, but not across a missing revision.
+    feed = [f"w{number}" for number in range(3700)]
+    texts = [" ".join(feed[3 * step : 3 * step + 60]) for step in range(1200) if step % 170]
+    texts += [edited(texts[500], seed, 1 + seed % 2) for seed in range(30)]
+    rows = [(7919 * place % 1259, text) for place, text in enumerate(texts)]
+    found = near_duplicates(documents(spark, rows), threshold=0.85, block_members=16)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
+    # Compared whole, each revision would go to 75 tiles.
+    assert 0 < tiles[0].count() < 20 * len(rows)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(7, text), (3, edited(text, 1, 1)), (5, text.upper()), (None, text), *ODD_ROWS]
