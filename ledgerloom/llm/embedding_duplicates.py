@@ -1,9 +1,12 @@
 """Near-duplicate embeddings, by product quantisation and an exact rerank.
 
 Every distinct vector is a member of one inverted list and a query to that list and its close
-neighbours. In a list, table look-ups on the members' codes shortlist pairs, and the exact cosine
-decides. A list is worked on in tiles of bounded size. A tile reports for each vector a count and
-one link, never the pairs, so a dense cluster costs arithmetic but no rows.
+neighbours. The lists are searched without the full vectors: table look-ups compare the members'
+codes with the queries at a byte per component. Only a vector that this shortlists is sent whole,
+and only to the lists where it has a partner. There the exact cosine decides.
+
+A list is worked on in tiles of bounded size. A tile reports for each vector a count and one link,
+never the pairs, so a dense cluster costs arithmetic but no rows.
 """
 
 import math
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from ledgerloom.llm.arrays import Segments
-from ledgerloom.llm.links import local_leaders
-from ledgerloom.llm.quantisation import Quantiser
+from ledgerloom.llm.links import broadcast_if_small, local_leaders
+from ledgerloom.llm.quantisation import Quantiser, round_to_bytes
 from ledgerloom.operators.graphs import connected_components
 from ledgerloom.operators.joins import lookup
 from ledgerloom.storage.scratch import materialize
@@ -28,6 +31,7 @@ MAX_INDEXES = 4
 
 _FINGERPRINT = ["first_hash", "second_hash"]
 _LIST = ["length", "list"]
+_ROLES = [*_LIST, "node", "list = home AS is_member", "true AS is_query"]
 # Covers the rounding of the single-precision tables.
 _SLACK = 2e-3
 
@@ -64,7 +68,8 @@ def embedding_duplicates(
         "*", "size(vector) AS length", "monotonically_increasing_id() AS node"
     )
     distinct = materialize(_index(numbered, quantisers))
-    found = materialize(_search(distinct, quantisers, threshold, block_rows))
+    shortlist = materialize(_shortlist(distinct, quantisers, threshold, block_rows))
+    found = materialize(_rerank(distinct, shortlist, threshold, block_rows))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     edges = found.where("node <> leader").selectExpr("node AS src", "leader AS dst").distinct()
     nodes = (
@@ -98,9 +103,8 @@ def link_recall(
         members, queries = _sides(tile)
         if not (members and queries):
             return pa.table({"links": [0]})
-        others = members["node"].to_numpy()[:, None] != queries["node"].to_numpy()
         close = _cosines(_matrix(members["vector"]), _matrix(queries["vector"])) >= threshold
-        return pa.table({"links": [int((close & others).sum())]})
+        return pa.table({"links": [int((close & _differ(members, queries)).sum())]})
 
     is_query = F.col("vec_id") % query_every == 0
     rows = _usable(vectors).where(F.isnotnull("vector"))
@@ -150,11 +154,14 @@ def _index(rows: DataFrame, quantisers: dict[int, Quantiser]) -> DataFrame:
         units = _units(_matrix(batch["vector"]))
         homes, per_vector, probes = quantiser.assign(units)
         codes, errors = quantiser.encode(units, homes)
+        rounded, rounding_errors = round_to_bytes(units)
         added = {
             "home": homes.astype(np.int32),
             "probes": per_vector.pack(probes.astype(np.int32)),
             "codes": [code.tobytes() for code in codes],
             "error": errors,
+            "rounded": [row.tobytes() for row in rounded],
+            "rounding_error": rounding_errors,
         }
         return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
 
@@ -163,35 +170,55 @@ def _index(rows: DataFrame, quantisers: dict[int, Quantiser]) -> DataFrame:
             for length in pc.unique(batch["length"]):
                 yield encode(batch.filter(pc.equal(batch["length"], length)), length.as_py())
 
-    added_columns = "home int, probes array<int>, codes binary, error float"
-    return rows.mapInArrow(encode_by_length, f"{rows.schema.toDDL()}, {added_columns}")
+    as_member = "home int, probes array<int>, codes binary, error float"
+    as_query = "rounded binary, rounding_error float"
+    return rows.mapInArrow(encode_by_length, f"{rows.schema.toDDL()}, {as_member}, {as_query}")
 
 
-def _search(
+def _shortlist(
     indexed: DataFrame, quantisers: dict[int, Quantiser], threshold: float, block_rows: int
 ) -> DataFrame:
-    """From each tile, every linked ``node`` with its ``links`` there and a ``leader``."""
+    """Each ``node`` with every ``list`` in which it may have a link."""
 
     def search(key: tuple, tile: pa.Table) -> pa.Table:
+        length, home, _ = (part.as_py() for part in key)
+        members, queries = _sides(tile)
+        nodes = np.empty(0, dtype=np.int64)
+        if members and queries:
+            quantiser = quantisers.get(length) or Quantiser.exhaustive(length)
+            close = _may_be_linked(members, queries, quantiser, home, threshold)
+            nodes = np.union1d(
+                members["node"].to_numpy()[close.any(axis=1)],
+                queries["node"].to_numpy()[close.any(axis=0)],
+            )
+        return pa.table({"node": nodes, "list": np.full(len(nodes), home, dtype=np.int32)})
+
+    probing = indexed.withColumn("list", F.explode("probes")).selectExpr(
+        *_ROLES,
+        "rounded",
+        "rounding_error",
+        *[f"if(list = home, {name}, NULL) AS {name}" for name in ("codes", "error")],
+    )
+    return _tiles(probing, block_rows).applyInArrow(search, "node bigint, list int").distinct()
+
+
+def _rerank(
+    indexed: DataFrame, shortlist: DataFrame, threshold: float, block_rows: int
+) -> DataFrame:
+    """From each tile, every linked ``node`` with its ``links`` there and a ``leader``."""
+
+    def rerank(tile: pa.Table) -> pa.Table:
         members, queries = _sides(tile)
         if not (members and queries):
             return pa.table(dict.fromkeys(["node", "links", "leader"], pa.array([], pa.int64())))
-        length, home, _ = (part.as_py() for part in key)
-        quantiser = quantisers.get(length) or Quantiser.exhaustive(length)
-        return _summary(members, queries, _links(members, queries, quantiser, home, threshold))
+        close = _cosines(_matrix(members["vector"]), _matrix(queries["vector"])) >= threshold
+        return _summary(members, queries, close & _is_ours(members, queries))
 
-    probing = indexed.withColumn("list", F.explode("probes")).selectExpr(
-        *_LIST,
-        "node",
-        "copies",
-        "vector",
-        "home",
-        "list = home AS is_member",
-        "true AS is_query",
-        *[f"if(list = home, {name}, NULL) AS {name}" for name in ("probes", "codes", "error")],
+    shortlisted = indexed.join(broadcast_if_small(shortlist), "node").selectExpr(
+        *_ROLES, "copies", "vector", "home", "if(list = home, probes, NULL) AS probes"
     )
     schema = "node bigint, links bigint, leader bigint"
-    return _tiles(probing, block_rows).applyInArrow(search, schema)
+    return _tiles(shortlisted, block_rows).applyInArrow(rerank, schema)
 
 
 def _tiles(rows: DataFrame, block_rows: int) -> GroupedData:
@@ -225,20 +252,19 @@ def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     return tile.filter(tile["is_member"]), tile.filter(tile["is_query"])
 
 
-def _links(
+def _may_be_linked(
     members: pa.Table, queries: pa.Table, quantiser: Quantiser, home: int, threshold: float
 ) -> np.ndarray:
-    """Members by queries: the links that this tile accounts for."""
-    member_vectors, query_vectors = _matrix(members["vector"]), _matrix(queries["vector"])
-    codes = np.frombuffer(b"".join(members["codes"].to_pylist()), dtype=np.uint8)
-    distances = quantiser.distances(_units(query_vectors), home, codes.reshape(len(members), -1))
-    # A code is off by its member's known error at most, so the shortlist loses no link.
+    """Members by queries. Each side is off by its known error at most, so no link is lost."""
+    rounded = _bytes(queries["rounded"], np.int8).astype(np.float32)
+    distances = quantiser.distances(_units(rounded), home, _bytes(members["codes"], np.uint8))
+    distances -= queries["rounding_error"].to_numpy()
     reach = math.sqrt(2 - 2 * threshold) + members["error"].to_numpy() + _SLACK
-    linked = (distances <= reach[:, None]) & _is_ours(members, queries)
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    cosines = _cosines(member_vectors[rows], query_vectors[columns])
-    linked[np.ix_(rows, columns)] &= cosines >= threshold
-    return linked
+    return (distances <= reach[:, None]) & _differ(members, queries)
+
+
+def _differ(members: pa.Table, queries: pa.Table) -> np.ndarray:
+    return members["node"].to_numpy()[:, None] != queries["node"].to_numpy()
 
 
 def _is_ours(members: pa.Table, queries: pa.Table) -> np.ndarray:
@@ -262,6 +288,10 @@ def _summary(members: pa.Table, queries: pa.Table, linked: np.ndarray) -> pa.Tab
     return pa.table({"node": nodes, "links": links, "leader": leaders}).filter(links > 0)
 
 
+def _bytes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=kind).reshape(len(column), -1)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
     rows = Segments.unpack(vectors)[1].astype(np.float64).reshape(len(vectors), -1)

@@ -73,7 +73,7 @@ class Quantiser:
         return np.stack(codes, axis=1).astype(np.uint8), np.linalg.norm(np.hstack(missed), axis=1)
 
     def distances(self, queries: np.ndarray, home: int, codes: np.ndarray) -> np.ndarray:
-        """Members by queries: the distance from each exact query to each coded member of a list.
+        """Members by queries: the distance from each query to each coded member of a list.
 
         It is added up from one small table per subspace, without decoding the members.
         """
@@ -85,6 +85,13 @@ class Quantiser:
         return np.sqrt(np.maximum(squares, 0))
 
 
+def round_to_bytes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's direction at a signed byte per component, and how far that is off."""
+    rounded = np.rint(units * (127 / np.abs(units).max(axis=1, keepdims=True)))
+    errors = np.linalg.norm(rounded / np.linalg.norm(rounded, axis=1)[:, None] - units, axis=1)
+    return rounded.astype(np.int8), errors.astype(np.float32)
+
+
 def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.array_split(vectors, min(_MAX_SUBSPACES, vectors.shape[1]), axis=1)
 

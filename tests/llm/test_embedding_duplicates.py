@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm.embedding_duplicates import embedding_duplicates, link_recall
-from ledgerloom.llm.quantisation import Quantiser
+from ledgerloom.llm.quantisation import Quantiser, round_to_bytes
 from ledgerloom.llm.queries import embedding_near_duplicates
 from tests.llm.corpora import with_clashes
 
@@ -95,6 +95,14 @@ def test_table_distances_are_off_by_the_recorded_error_at_most():
     assert (np.abs(quantiser.distances(vectors[:50], 2, codes) - exact).T <= errors + 1e-3).all()
 
 
+def test_a_rounded_query_is_off_by_the_recorded_error():
+    vectors = units(np.vstack([planted(50, 0), np.eye(64)[:1] + 0.003]))
+    rounded, errors = round_to_bytes(vectors)
+    off = np.linalg.norm(units(rounded.astype(np.float64)) - vectors, axis=1)
+    assert rounded.nbytes == vectors.size and errors.max() < 0.03
+    assert errors == pytest.approx(off, abs=1e-6)
+
+
 def test_one_vector_makes_an_index():
     vector = np.array([[0.6, 0.8]])
     homes, per_vector, probes = Quantiser.fit(vector, 1, 0.95, 4).assign(vector)
