@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, without
+from ledgerloom.operators.joins import lookup, sift, without
 from ledgerloom.operators.picks import latest
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.schemas import OFFER_DETAILS, OFFER_STATE
@@ -16,7 +16,8 @@ def current_offers(offers: DataFrame, changes: DataFrame) -> DataFrame:
 
     Only the columns that the feed has are returned; ``merge_changes`` keeps all.
     """
-    unchanged = without(offers, changes, OFFER).select(*OFFER_STATE)
+    doubtful, clear = sift(offers.select(*OFFER_STATE), changes, OFFER)
+    unchanged = clear.unionByName(without(doubtful, changes, OFFER))
     return unchanged.unionByName(latest(changes, OFFER, by="change_id").select(*OFFER_STATE))
 
 
@@ -40,7 +41,8 @@ def merge_changes(offers: DataFrame, newest: DataFrame) -> DataFrame:
 def unapplied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """Each offer's latest change, unless the ``change_id`` that it has in ``applied`` is as new."""
     known = applied.where(F.isnotnull("change_id")).selectExpr(*OFFER, "change_id AS applied_id")
-    newest = lookup(latest(changes, OFFER, by="change_id"), known, OFFER)
+    # Both sides have one row per offer, so the join may share the shuffle that picks the latest.
+    newest = latest(changes, OFFER, by="change_id").join(known, OFFER, "left")
     return newest.where("applied_id IS NULL OR change_id > applied_id")
 
 

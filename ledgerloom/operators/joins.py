@@ -1,7 +1,8 @@
 """Joins of many rows, among which a key may be hot, to one row per key.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold and
-otherwise shuffles both and splits the partitions of hot keys.
+Nothing here forces a broadcast of rows. Spark broadcasts a side whose size is under its threshold
+and otherwise shuffles both and splits the partitions of hot keys. ``sift`` keeps the rows that
+can't match out of that shuffle.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.settings import sieve_blocks
+
 
 def lookup(
     rows: DataFrame,
@@ -44,6 +47,31 @@ def without(
     return lookup(rows, others.select(*keys).distinct(), keys, "anti", nulls_match)
 
 
+def sift(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], blocks: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key surely doesn't.
+
+    No row is shuffled: the keys of ``others`` set bits in a Bloom filter of at most ``blocks``
+    rows, which is broadcast. The fuller it is, the more keys pass in vain. A key's rows all go the
+    same way, and null is a key like any other.
+    """
+    kinds = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS {kinds[key]})' for key in keys)})"
+    # The hash's high bits choose a block, and its low 24 a bit in each of the block's four words.
+    block = f"pmod(shiftright({hashed}, 24), {blocks or sieve_blocks(rows.sparkSession)})"
+    bits = {
+        f"sieve_word_{n}": f"shiftleft(1L, int(shiftright({hashed}, {6 * n}) & 63))"
+        for n in range(4)
+    }
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
+    sieve = F.broadcast(others.groupBy(F.expr(f"{block} AS sieve_block")).agg(*words))
+    all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+    passes = F.expr(f"{block} = sieve_block AND {all_set}")
+    # Spark would move a later semi or anti join ahead of an inner or outer one, but not of these.
+    return rows.join(sieve, passes, "semi"), rows.join(sieve, passes, "anti")
+
+
 def flag_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean column that says whether a row's key occurs in ``others``."""
     found = others.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -1,6 +1,6 @@
 """Transfers: each accept paired with the one offer that it took."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_accepted
@@ -25,14 +25,14 @@ def offer_sides(offers: DataFrame) -> DataFrame:
     return accepted.select(F.col("accept_offer_hash").alias("accept_hash"), offer.alias("offer"))
 
 
-def pair_up(sides: DataFrame) -> DataFrame:
+def pair_up(sides: DataFrame, *more: Column) -> DataFrame:
     """One row per ``accept_hash`` with its ``accept`` and its first ``offer``, as far as known.
 
     This is an aggregation, not a join: repeats and hot hashes collapse before the shuffle, and
     its own output can be paired up again with sides that arrive later.
     """
     return sides.groupBy("accept_hash").agg(
-        F.min("accept").alias("accept"), F.min("offer").alias("offer")
+        F.min("accept").alias("accept"), F.min("offer").alias("offer"), *more
     )
 
 

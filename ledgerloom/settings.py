@@ -12,6 +12,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_GROUP_ROWS = "spark.ledgerloom.maxGroupRows"
 LOOKUP_SHARDS = "spark.ledgerloom.lookupShards"
 MAX_SCAN_BYTES = "spark.ledgerloom.maxScanBytes"
+SIEVE_BLOCKS = "spark.ledgerloom.sieveBlocks"
 INPUT_PATH = "spark.ledgerloom.input.{table}"
 
 
@@ -38,3 +39,8 @@ def lookup_shards(spark: SparkSession) -> int:
 def max_scan_bytes(spark: SparkSession) -> int:
     """The size up to which reading a stored table whole is cheaper than looking keys up in it."""
     return int(spark.conf.get(MAX_SCAN_BYTES, "65536"))
+
+
+def sieve_blocks(spark: SparkSession) -> int:
+    """The most 256-bit blocks in a broadcast filter of keys. One serves about 40 keys well."""
+    return int(spark.conf.get(SIEVE_BLOCKS, "250000"))

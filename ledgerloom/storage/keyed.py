@@ -14,11 +14,20 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.joins import lookup, matching, sift
 from ledgerloom.operators.picks import latest
-from ledgerloom.settings import lookup_shards, max_scan_bytes
-from ledgerloom.storage.datasets import SHARD, VERSION, Dataset, Manifest
-from ledgerloom.storage.layout import BASE_PAGES, LAYOUT_COLUMNS, PATCH_PAGES, Slots, lay_out
+from ledgerloom.settings import max_scan_bytes, sieve_blocks
+from ledgerloom.storage.datasets import VERSION, Dataset, Manifest
+from ledgerloom.storage.layout import (
+    BASE_PAGES,
+    LAYOUT_COLUMNS,
+    PATCH_PAGES,
+    Slots,
+    few_slots,
+    homes,
+    lay_out,
+    rows_in,
+)
 
 # A row given to ``put`` with this column true takes its key out of the table.
 REMOVED = "is_removed"
@@ -26,14 +35,21 @@ REMOVED = "is_removed"
 MAX_PATCHES = 12
 PATCH_SHARE_TO_REWRITE = 0.1
 
-# Marks of a table that is laid out for lookups: its base's shards, and the bytes written since.
-_SHARDS = "shards"
+# A finer sieve would cost more to build than it can keep out of a table's shuffle.
+_BYTES_PER_SIEVE_BLOCK = 1024
+
+# Marks of a table that is laid out for lookups: their columns, and the bytes written from its base
+# on. A table whose marks name no lookups is only ever scanned.
+_LOOKUPS = "lookups"
 _BYTES = "bytes"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, key and columns of a stored table, and what else its rows are looked up by."""
+    """The name, key and columns of a stored table, and what else its rows are looked up by.
+
+    Rows are clustered by the first of the ``lookups``, so name first the one that finds the most.
+    """
 
     name: str
     keys: Sequence[str]
@@ -52,12 +68,18 @@ class Change:
 
     def touched(self) -> DataFrame:
         """The new rows and the stored ones that they displace."""
-        return self.table.rows_for(self.written, state=self.before).unionByName(self.written)
+        near, keys = self.table.rows_near(self.written, state=self.before), self.table.keys
+        displaced = lookup(near, self.written.select(*keys), keys, "semi", nulls_match=True)
+        return displaced.unionByName(self.written)
 
     def rows_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """``KeyedTable.rows_for`` of the table as it will be."""
         return self.table.rows_for(wanted, on, state=self.after)
 
+    def rows_near(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """``KeyedTable.rows_near`` of the table as it will be."""
+        return self.table.rows_near(wanted, on, state=self.after)
+
 
 class KeyedTable(Dataset):
     """A table that is changed by key. It reads as empty until the first write.
@@ -72,9 +94,9 @@ class KeyedTable(Dataset):
         self.lock = threading.RLock()
         self._columns = dict(spec.columns)
         self._patch_columns = {**spec.columns, REMOVED: "boolean"}
-        self._lookups = [self.keys, *map(list, spec.lookups)]
+        self._lookups = [*map(list, spec.lookups), self.keys]
         self._for_lookups = for_lookups
-        if for_lookups and not self.is_blank() and not self.mark(_SHARDS):
+        if for_lookups and not self.is_blank() and self.mark(_LOOKUPS) != self._lookups:
             self.reset(self.read())
 
     def read(self) -> DataFrame:
@@ -98,28 +120,23 @@ class KeyedTable(Dataset):
     ) -> DataFrame:
         """The stored rows that match a row of ``wanted`` in the key, or in the columns ``on``.
 
-        In a table that is laid out for these columns, only their shards and pages are read.
+        In a table that is laid out for these columns, only the pages of a few keys are read.
         """
-        on, state = list(on or self.keys), state or self.manifest()
-        if not state.folders():
-            return self._base(state)
+        return self._look_up(state or self.manifest(), wanted, list(on or self.keys), exact=True)
 
-        def narrow(rows: DataFrame) -> DataFrame:
-            return matching(rows, wanted, on, nulls_match=True)
+    def rows_near(
+        self, wanted: DataFrame, on: Sequence[str] | None = None, state: Manifest | None = None
+    ) -> DataFrame:
+        """``rows_for`` the wanted values and perhaps some others, which saves many keys a shuffle.
 
-        slots = self._slots(state, wanted, on)
-        base = narrow(self._base(state, slots))
-        if not state.patches:
-            return base
-        patches = narrow(self._patches(state, slots))
-        if set(on) <= set(self.keys):
-            newest = self._fold(state, patches)
-            return self._without(base, newest).unionByName(_present(newest))
-        # Other columns can change, so a row may be displaced by one that no longer matches.
-        keys = base.select(*self.keys).union(patches.select(*self.keys))
-        patches = self._patches(state, self._slots(state, keys, self.keys))
-        newest = self._fold(state, patches)
-        return self._without(base, patches).unionByName(narrow(_present(newest)))
+        It suits callers that go on to join or group by the same columns.
+        """
+        return self._look_up(state or self.manifest(), wanted, list(on or self.keys), exact=False)
+
+    def unlisted(self, rows: DataFrame) -> DataFrame:
+        """``missing`` for rows that far outnumber the table, which is read whole."""
+        state = self.manifest()
+        return self._without(rows, self._rows(state), sifting=self._is_large(state))
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The given rows and the stored ones of the same keys, ready to be aggregated into one."""
@@ -200,40 +217,75 @@ class KeyedTable(Dataset):
         patches = self._patches(state)
         return self._without(base, patches).unionByName(_present(self._fold(state, patches)))
 
-    def _base(self, state: Manifest, slots: Slots = Slots()) -> DataFrame:
-        if _SHARDS not in state.marks:
-            return self._scan([state.base], self._columns)
-        rows = self._scan([state.base], {**self._columns, **LAYOUT_COLUMNS, SHARD: "int"})
-        return slots.prune(rows, state.marks[_SHARDS])
+    def _look_up(self, state: Manifest, wanted: DataFrame, on: list[str], exact: bool) -> DataFrame:
+        if not state.folders():
+            return self._base(state)
+        slots = self._slots(state, wanted, on)
+        sifting = slots is None and self._is_large(state)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if sifting:
+                blocks = state.marks[_BYTES] // _BYTES_PER_SIEVE_BLOCK + 1
+                rows, _ = sift(rows, wanted, on, min(blocks, sieve_blocks(self.spark)))
+            return matching(rows, wanted, on, nulls_match=True) if exact or not sifting else rows
+
+        base = narrow(self._base(state, slots))
+        if not state.patches:
+            return base
+        patches = narrow(self._patches(state, slots))
+        if set(on) <= set(self.keys):
+            newest = self._fold(state, patches)
+            return self._without(base, newest).unionByName(_present(newest))
+        # Other columns can change, so a row may be displaced by one that no longer matches.
+        if slots is not None:
+            keys = base.select(*self.keys).union(patches.select(*self.keys))
+            slots = self._slots(replace(state, base=None), keys, self.keys)
+        patches = self._patches(state, slots)
+        newest = self._fold(state, patches)
+        return self._without(base, patches, sifting).unionByName(narrow(_present(newest)))
+
+    def _base(self, state: Manifest, slots: Slots = None) -> DataFrame:
+        return self._stored(state, [state.base], self._columns, slots)
+
+    def _patches(self, state: Manifest, slots: Slots = None) -> DataFrame:
+        return self._stored(state, state.patches, {**self._patch_columns, VERSION: "string"}, slots)
+
+    def _stored(
+        self, state: Manifest, folders: Sequence[str], columns: Mapping[str, str], slots: Slots
+    ) -> DataFrame:
+        if _BYTES not in state.marks:
+            return self._scan(folders, columns)
+        return rows_in(self._scan(folders, {**columns, **LAYOUT_COLUMNS}), slots)
 
-    def _patches(self, state: Manifest, slots: Slots = Slots()) -> DataFrame:
-        columns = {**self._patch_columns, VERSION: "string"}
-        if _SHARDS not in state.marks:
-            return self._scan(state.patches, columns)
-        return slots.prune(self._scan(state.patches, {**columns, **LAYOUT_COLUMNS}))
+    def _is_large(self, state: Manifest) -> bool:
+        return state.marks.get(_BYTES, 0) > max_scan_bytes(self.spark)
 
     def _slots(self, state: Manifest, wanted: DataFrame, on: list[str]) -> Slots:
-        if on not in self._lookups or state.marks.get(_BYTES, 0) <= max_scan_bytes(self.spark):
-            return Slots()
+        lookups = state.marks.get(_LOOKUPS, [])
+        if on not in lookups or not self._is_large(state):
+            return None
         keys = _conform(wanted, {name: self._columns[name] for name in on})
-        return Slots.of(keys, self._lookups.index(on))
+        slots = few_slots(keys.select(F.hash("*")))
+        if not slots or on == lookups[0]:
+            return slots
+        return homes(self._scan(state.folders(), LAYOUT_COLUMNS), lookups.index(on), slots)
 
     def _with_base(self, state: Manifest, rows: DataFrame) -> Manifest:
         """Write rows as the whole table, and return the state that would put them in force."""
         rows = _conform(rows, self._columns)
-        if not (self._for_lookups or _SHARDS in state.marks):
+        if not (self._for_lookups or _BYTES in state.marks):
             return replace(state, base=self._write(state, rows), patches=())
-        shards = lookup_shards(self.spark)
-        folder = self._write(state, lay_out(rows, self._lookups, shards), [SHARD], **BASE_PAGES)
-        marks = {**state.marks, _SHARDS: shards, _BYTES: self._size([folder])}
+        folder = self._write(state, lay_out(rows, self._lookups), **BASE_PAGES)
+        marks = {**state.marks, _LOOKUPS: self._lookups, _BYTES: self._size([folder])}
         return replace(state, base=folder, patches=(), marks=marks)
 
     def _with_patch(self, state: Manifest, rows: DataFrame) -> Manifest:
         """Write rows as one more patch, and return the state that would put them in force."""
         rows = _conform(rows, self._patch_columns)
-        if _SHARDS not in state.marks:
+        if _BYTES not in state.marks:
             return replace(state, patches=[*state.patches, self._write(state, rows)])
-        folder = self._write(state, lay_out(rows, self._lookups, None), **PATCH_PAGES)
+        lookups = state.marks.get(_LOOKUPS, [self.keys])
+        folder = self._write(state, lay_out(rows, lookups), **PATCH_PAGES)
         marks = {**state.marks, _BYTES: state.marks[_BYTES] + self._size([folder])}
         return replace(state, patches=[*state.patches, folder], marks=marks)
 
@@ -241,7 +293,10 @@ class KeyedTable(Dataset):
         newest = latest(patches, self.keys, by=VERSION) if len(state.patches) > 1 else patches
         return newest.drop(VERSION)
 
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+    def _without(self, rows: DataFrame, others: DataFrame, sifting: bool = False) -> DataFrame:
+        if sifting:
+            doubtful, clear = sift(rows, others, self.keys)
+            return clear.unionByName(self._without(doubtful, others))
         return lookup(rows, others.select(*self.keys), self.keys, "anti", nulls_match=True)
 
     def _compact(self, state: Manifest) -> None:

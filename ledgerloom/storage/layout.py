@@ -1,64 +1,67 @@
-"""Write rows so that Spark's partition and page pruning finds a few keys without a scan.
+"""Write rows so that Parquet's page pruning finds a few keys without a scan.
 
-A row is written once for each set of columns that it is looked up by, with the hash of those
-columns as its ``slot``. Files are sorted by slot and cut into small pages, and a table's base is
-also partitioned into shards by it.
+A row is written once, with the hash of the columns that it is clustered by as its ``slot``. For
+each other set of columns that it is looked up by, it gets a pointer: the hash of those columns,
+and the row's own slot as ``home``. Each task sorts what it holds by slot and cuts it into small
+pages, so a write shuffles nothing and a key costs a page in every file.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.storage.datasets import SHARD
-
-LAYOUT_COLUMNS = {"lookup": "int", "slot": "int"}
+LAYOUT_COLUMNS = {"lookup": "int", "slot": "int", "home": "int"}
 BASE_PAGES = {"parquet.page.row.count.limit": "256"}
-# A key costs a page in every file of a patch, so those pages are smaller.
+# Patches are many files of few rows, so their pages are smaller.
 PATCH_PAGES = {"parquet.page.row.count.limit": "64", "parquet.page.size.row.check.min": "64"}
 
-# A batch with more keys than this touches most of a table anyway, which is then scanned.
-MAX_SLOTS = 20_000
-_MAX_SLOTS_FOR_PAGES = 500
+# With more slots than this, testing every page for each of them isn't worth it.
+MAX_SLOTS = 500
 # Parquet tests a longer list only by its lowest and highest value.
 _SLOTS_PER_LIST = 10
+# So many rows mostly hold all slots or too many, which is then known without a shuffle.
+_FIRST_ROWS = 10_000
+
+# Where some keys lie; None stands for anywhere.
+Slots = Sequence[int] | None
+
 
+def few_slots(hashes: DataFrame) -> Slots:
+    """The distinct values of a single column, unless they are too many to prune by."""
+    found = hashes.take(_FIRST_ROWS)
+    if len(found) == _FIRST_ROWS and len(set(found)) <= MAX_SLOTS:
+        found = hashes.distinct().take(MAX_SLOTS + 1)
+    slots = sorted({row[0] for row in found})
+    return slots if len(slots) <= MAX_SLOTS else None
 
-@dataclass(frozen=True)
-class Slots:
-    """Where some keys lie: the number of a ``lookup``, and their hashes or None for all."""
 
-    lookup: int = 0
-    hashes: Sequence[int] | None = None
+def rows_in(stored: DataFrame, slots: Slots) -> DataFrame:
+    """The laid-out rows that lie in these slots."""
+    return _entries(stored, 0, slots).drop(*LAYOUT_COLUMNS)
 
-    @classmethod
-    def of(cls, keys: DataFrame, lookup: int) -> "Slots":
-        """The slots of rows that have just the lookup's columns."""
-        found = keys.select(F.hash("*")).distinct().limit(MAX_SLOTS + 1).collect()
-        return cls(lookup, [row[0] for row in found] if len(found) <= MAX_SLOTS else None)
 
-    def prune(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
-        """One copy of each laid-out row that may lie in these slots."""
-        rows = rows.where(F.col("lookup") == self.lookup)
-        if self.hashes is not None and shards:
-            rows = rows.where(_among(SHARD, sorted({slot % shards for slot in self.hashes})))
-        if self.hashes is not None and len(self.hashes) <= _MAX_SLOTS_FOR_PAGES:
-            firsts = range(0, max(len(self.hashes), 1), _SLOTS_PER_LIST)
-            lists = [_among("slot", self.hashes[n : n + _SLOTS_PER_LIST]) for n in firsts]
-            rows = rows.where(" OR ".join(lists))
-        return rows.drop(SHARD, *LAYOUT_COLUMNS)
+def homes(stored: DataFrame, lookup: int, slots: Slots) -> Slots:
+    """Where the pointers in these slots of a lookup lead."""
+    return few_slots(_entries(stored, lookup, slots).select("home"))
 
 
-def lay_out(rows: DataFrame, lookups: Sequence[Sequence[str]], shards: int | None) -> DataFrame:
-    """The rows as they are to be written; with ``shards``, partitioned by ``shard``."""
+def lay_out(rows: DataFrame, lookups: Sequence[Sequence[str]]) -> DataFrame:
+    """The rows as they are to be written: clustered by the first lookup, pointed to by the rest."""
     slots = F.array(*[F.hash(*columns) for columns in lookups])
-    copies = rows.select("*", F.posexplode(slots).alias(*LAYOUT_COLUMNS))
-    if not shards:
-        return copies.sortWithinPartitions(*LAYOUT_COLUMNS)
-    sharded = copies.withColumn(SHARD, F.pmod("slot", shards)).hint("rebalance", SHARD)
-    return sharded.sortWithinPartitions(SHARD, *LAYOUT_COLUMNS)
+    entries = rows.select("*", F.posexplode(slots).alias("lookup", "slot"))
+    is_row = F.col("lookup") == 0
+    values = [F.when(is_row, F.col(name)).alias(name) for name in rows.columns]
+    home = F.when(~is_row, F.hash(*lookups[0])).alias("home")
+    # One sort key that fits a long, so that no comparison has to read the rows.
+    place = F.shiftleft(F.col("lookup").cast("bigint"), 32) + F.col("slot")
+    return entries.select(*values, "lookup", "slot", home).sortWithinPartitions(place)
 
 
-def _among(column: str, values: Sequence[int]) -> str:
-    return f"{column} IN ({', '.join(map(str, values))})" if values else "false"
+def _entries(stored: DataFrame, lookup: int, slots: Slots) -> DataFrame:
+    entries = stored.where(F.col("lookup") == lookup)
+    if slots is None:
+        return entries
+    lists = [slots[n : n + _SLOTS_PER_LIST] for n in range(0, len(slots), _SLOTS_PER_LIST)]
+    tests = [f"slot IN ({', '.join(map(str, some))})" for some in lists]
+    return entries.where(" OR ".join(tests) or "false")

@@ -38,7 +38,7 @@ class OfferMirror:
 
     def applying(self, changes: DataFrame) -> AbstractContextManager[Change]:
         """Put in force, at the end of the block, each offer's newest change unless it is stale."""
-        return self._table.putting(unapplied(changes, self._table.rows_for(changes)))
+        return self._table.putting(unapplied(changes, self._table.rows_near(changes)))
 
 
 def mirror_spec(name: str, *lookups: list[str], **more_columns: str) -> TableSpec:

@@ -33,7 +33,7 @@ def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
         warehouse.table(OWNER_ACTIVITY).putting(rows) as change,
         materialized(change.touched().select(*TOKEN).distinct()) as tokens,
     ):
-        owners = current_owners(change.rows_for(tokens, TOKEN))
+        owners = current_owners(change.rows_near(tokens, TOKEN))
         warehouse.table(CURRENT_OWNERS).put(or_removed(owners, tokens))
 
 
@@ -70,9 +70,13 @@ def live_linked_owners(streams: Streams) -> LiveSummary:
     warehouse = streams.warehouse
     waiting = warehouse.table(TRANSFER_SIDES)
     if not waiting.has_marks(streams.export_mark):
-        pairs = pair_up(waiting.beside_stored(offer_sides(streams.inputs.read("nft_offers"))))
-        with waiting.putting(pairs, streams.export_mark) as change:
-            if not waiting.is_blank():
+        exported = offer_sides(streams.inputs.read("nft_offers"))
+        if waiting.is_blank():
+            # Sides that share a hash are reduced to one when a batch first names it.
+            waiting.reset(exported, streams.export_mark)
+        else:
+            pairs = pair_up(waiting.beside_stored(exported))
+            with waiting.putting(pairs, streams.export_mark) as change:
                 record_activity(warehouse, activities(completed(change.written)))
 
     def apply(sides: DataFrame, _batch_id: int) -> None:
@@ -108,4 +112,7 @@ def _both_sides(streams: Streams) -> DataFrame:
 def _link(warehouse: Warehouse, sides: DataFrame) -> DataFrame:
     """Store newly arrived sides, and return the transfers that they belong to if now complete."""
     waiting = warehouse.table(TRANSFER_SIDES)
-    return completed(waiting.put(pair_up(waiting.beside_stored(sides))))
+    arrived = sides.withColumn("has_arrived", F.lit(True))
+    known = waiting.rows_near(sides).unionByName(arrived, allowMissingColumns=True)
+    pairs = pair_up(known, F.bool_or("has_arrived").alias("has_arrived"))
+    return completed(waiting.put(pairs.where("has_arrived")))

@@ -18,13 +18,7 @@ from ledgerloom.storage.scratch import materialized
 from ledgerloom.streaming.mirror import OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, LiveSummary, Pace, Streams
 from ledgerloom.summaries.burns import unburned, with_burn_flags
-from ledgerloom.summaries.prices import (
-    PRICES,
-    best_of_prices,
-    best_prices,
-    with_barring,
-    with_sides,
-)
+from ledgerloom.summaries.prices import PRICES, best_of_prices, best_prices, with_sides
 from ledgerloom.summaries.tables import PRICED_FROM_BOOK, TOKEN, TOKEN_PRICES, backfill_mark
 
 _BEST_PRICES = dict.fromkeys(PRICES, "double")
@@ -81,7 +75,7 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
                 named = changes.selectExpr(*TOKEN, "(change_id, issuer, taxon) AS first_change")
                 stored = _stored_claims(prices.rows_for(tokens))
                 claims = stored.unionByName(named, allowMissingColumns=True)
-                repriced = _reprice(claims, _counting(change.rows_for(tokens, TOKEN), streams))
+                repriced = _reprice(claims, _counting(change.rows_near(tokens, TOKEN), streams))
                 prices.put(with_burn_flags(warehouse, repriced, tokens), marks)
 
     return LiveSummary("token_prices", _book_changes(streams, TOKEN_BOOK), apply)
@@ -156,8 +150,8 @@ def _counting(book: DataFrame, streams: Streams) -> DataFrame:
     def exclusion_list(_all_lists: DataFrame) -> DataFrame:
         return streams.inputs.listed("excluded_offers", "offer_index").distinct()
 
-    excluded = streams.indexed("id_lists", EXCLUDED_OFFERS, exclusion_list).read()
-    return with_barring(book.where("is_open"), excluded).where("NOT is_barred")
+    excluded = streams.indexed("id_lists", EXCLUDED_OFFERS, exclusion_list)
+    return excluded.unlisted(book.where("is_open AND offer_index IS NOT NULL"))
 
 
 def _exported_claims(offers: DataFrame) -> DataFrame:

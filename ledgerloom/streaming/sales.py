@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import accepted_index
 from ledgerloom.functions.times import HOUR, floor_to, ledger_time
-from ledgerloom.operators.joins import lookup, matching
+from ledgerloom.operators.joins import lookup, matching, sift
 from ledgerloom.operators.picks import nulls_last
 from ledgerloom.storage.keyed import REMOVED, TableSpec
 from ledgerloom.storage.scratch import materialized
@@ -83,16 +83,18 @@ def live_linked_sales(streams: Streams) -> LiveSummary:
         _recount(streams, all_tokens, offers.read())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = accepts_per_offer(batch)
         if guard.is_new(batch_id):
-            totals = counts.beside_stored(arrived).groupBy("offer_index")
+            totals = counts.beside_stored(accepts_per_offer(batch)).groupBy("offer_index")
             counts.put(totals.agg(F.sum("sale_count").alias("sale_count")), guard.marks(batch_id))
 
         with offers.applying(batch.where(F.isnotnull("change_id"))) as change:
-            touched = change.touched().unionByName(change.rows_for(arrived, ["offer_index"]))
+            # A token that is counted anew in vain keeps its count.
+            named = batch.select(accepted_index().alias("offer_index")).dropna()
+            sold = change.table.rows_near(named, ["offer_index"], change.before)
+            touched = change.touched().unionByName(sold)
             with (
                 materialized(touched.select(*TOKEN).distinct()) as tokens,
-                materialized(change.rows_for(tokens, TOKEN).drop("tx_hash")) as their_offers,
+                materialized(change.rows_near(tokens, TOKEN).drop("tx_hash")) as their_offers,
             ):
                 _recount(streams, tokens, their_offers)
 
@@ -172,17 +174,20 @@ def _named_offers(streams: Streams, accepts: DataFrame) -> DataFrame:
 def _recount(streams: Streams, tokens: DataFrame, offers: DataFrame) -> None:
     """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
     warehouse, marks = streams.warehouse, {COUNTED_BY: _LINKED, **streams.export_mark}
-    accepted = warehouse.table(OFFER_ACCEPTS).rows_for(offers)
+    accepted = warehouse.table(OFFER_ACCEPTS).rows_near(offers)
+    maybe_sold, _ = sift(offers, accepted, ["offer_index"])
+    # A plain join, whose shuffle also serves the grouping.
     sold = (
-        lookup(offers, accepted, ["offer_index"], "inner")
+        maybe_sold.join(accepted, "offer_index")
         .groupBy(*TOKEN, "offer_index", "sale_count")
         .agg(F.min("issuer").alias("issuer"), F.min("taxon").alias("taxon"))
     )
     sales = warehouse.table(TOKEN_SALES)
     with sales.lock:
-        flags = sales.rows_for(tokens).select(*TOKEN, "burn_offer_hash")
+        flags = sales.rows_near(tokens).select(*TOKEN, "burn_offer_hash")
         totals = add_up_sales(sold.unionByName(flags, allowMissingColumns=True), _kept_flag())
-        flagged = with_burn_flags(warehouse, totals, tokens)
+        recounted = matching(totals, tokens, TOKEN, nulls_match=True)
+        flagged = with_burn_flags(warehouse, recounted, tokens)
         sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")), marks)
 
 

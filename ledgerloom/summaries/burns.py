@@ -44,7 +44,7 @@ def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) ->
     burned = warehouse.table(TOKEN_BURNS)
     if burned.is_blank():
         return rows
-    seen = burned.rows_for(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
+    seen = burned.rows_near(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
     stored_flag = F.col("burn_offer_hash") if "burn_offer_hash" in rows.columns else F.lit(None)
     flag = F.coalesce("latest_burn", stored_flag)
     return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
