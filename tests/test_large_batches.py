@@ -122,3 +122,10 @@ def test_catching_all_summaries_up_does_not_shuffle_the_export(spark, busy_dir):
     rows, shuffled = with_shuffled_bytes(spark, lambda: job(spark, busy_dir).collect())
     assert_same_rows(rows, [(f"T{n}", 7.0, 0, 1, n == 0) for n in range(TOKENS)])
     assert shuffled < ONE_HASH_PER_OFFER
+
+
+def test_publishing_an_hour_from_the_live_tables_does_not_shuffle_the_export(spark, busy_dir):
+    job = JOBS["live_market_run"]
+    rows, shuffled = with_shuffled_bytes(spark, lambda: job(spark, busy_dir).collect())
+    assert rows == [("rA", 7.0, 0.0, 0.0, 0)]
+    assert shuffled < ONE_HASH_PER_OFFER
