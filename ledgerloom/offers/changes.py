@@ -25,16 +25,18 @@ def merge_changes(offers: DataFrame, newest: DataFrame) -> DataFrame:
     """``current_offers`` with all columns, and an ``outcome`` of kept, updated or inserted.
 
     ``newest`` has one change per offer. Columns that the feed lacks are taken together from one of
-    the replaced rows.
+    the replaced rows. Offers that surely have no change aren't shuffled.
     """
+    doubtful, clear = sift(offers, newest, OFFER)
     details = (
-        lookup(offers, newest.select(*OFFER), OFFER, "semi")
+        lookup(doubtful, newest.select(*OFFER), OFFER, "semi")
         .groupBy(*OFFER)
         .agg(F.max(F.struct(*OFFER_DETAILS)).alias("details"), F.lit("updated").alias("outcome"))
     )
     changed = newest.join(details, OFFER, "left")
     outcome = F.coalesce("outcome", F.lit("inserted")).alias("outcome")
-    kept = lookup(offers, newest.select(*OFFER), OFFER, "anti").withColumn("outcome", F.lit("kept"))
+    unchanged = clear.unionByName(lookup(doubtful, newest.select(*OFFER), OFFER, "anti"))
+    kept = unchanged.withColumn("outcome", F.lit("kept"))
     return kept.unionByName(changed.select(*OFFER_STATE, "details.*", outcome))
 
 

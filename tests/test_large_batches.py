@@ -129,3 +129,13 @@ def test_publishing_an_hour_from_the_live_tables_does_not_shuffle_the_export(spa
     rows, shuffled = with_shuffled_bytes(spark, lambda: job(spark, busy_dir).collect())
     assert rows == [("rA", 7.0, 0.0, 0.0, 0)]
     assert shuffled < ONE_HASH_PER_OFFER
+
+
+def test_merging_changes_does_not_shuffle_the_untouched_offers(spark, busy_dir):
+    job = JOBS["offers_merge_changes"]
+    rows, shuffled = with_shuffled_bytes(spark, lambda: job(spark, busy_dir).collect())
+    updated = [(hashed(n), "7", "updated") for n in range(TOKENS)]
+    kept = [(hashed(n), "9", "kept") for n in range(TOKENS, OFFERS)]
+    merged = [(row.tx_hash, row.xrp_amount, row.outcome) for row in rows]
+    assert sorted(merged) == sorted(updated + kept)
+    assert shuffled < ONE_HASH_PER_OFFER
