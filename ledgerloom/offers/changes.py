@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.hashes import pack_hashes, unpack_hashes
 from ledgerloom.operators.joins import lookup, sift, without
 from ledgerloom.operators.picks import latest
 from ledgerloom.sources.inputs import Inputs
@@ -44,8 +45,9 @@ def unapplied(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """Each offer's latest change, unless the ``change_id`` that it has in ``applied`` is as new."""
     known = applied.where(F.isnotnull("change_id")).selectExpr(*OFFER, "change_id AS applied_id")
     # Both sides have one row per offer, so the join may share the shuffle that picks the latest.
-    newest = latest(changes, OFFER, by="change_id").join(known, OFFER, "left")
-    return newest.where("applied_id IS NULL OR change_id > applied_id")
+    newest = latest(pack_hashes(changes), OFFER, by="change_id")
+    compared = newest.join(pack_hashes(known), OFFER, "left")
+    return unpack_hashes(compared.where("applied_id IS NULL OR change_id > applied_id"))
 
 
 def accept_hash_changes(changes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.hashes import pack_hashes, unpack_hashes
 from ledgerloom.operators.joins import lookup, matching, sift
 from ledgerloom.operators.picks import latest
 from ledgerloom.settings import max_scan_bytes, sieve_blocks
@@ -34,6 +35,7 @@ REMOVED = "is_removed"
 
 MAX_PATCHES = 12
 PATCH_SHARE_TO_REWRITE = 0.1
+SWEEPING_SHARE = 0.25
 
 # A finer sieve would cost more to build than it can keep out of a table's shuffle.
 _BYTES_PER_SIEVE_BLOCK = 1024
@@ -66,6 +68,15 @@ class Change:
     after: Manifest
     written: DataFrame
 
+    def is_sweeping(self) -> bool:
+        """Whether this adds so much to a large table that a scan is cheaper than lookups."""
+        before, after = (state.marks.get(_BYTES, 0) for state in (self.before, self.after))
+        return after - before > max(before * SWEEPING_SHARE, max_scan_bytes(self.table.spark))
+
+    def read(self) -> DataFrame:
+        """All rows of the table as it will be."""
+        return self.table.read(self.after)
+
     def touched(self) -> DataFrame:
         """The new rows and the stored ones that they displace."""
         near, keys = self.table.rows_near(self.written, state=self.before), self.table.keys
@@ -99,9 +110,9 @@ class KeyedTable(Dataset):
         if for_lookups and not self.is_blank() and self.mark(_LOOKUPS) != self._lookups:
             self.reset(self.read())
 
-    def read(self) -> DataFrame:
-        """The rows in force now; later commits don't change the returned frame."""
-        return self._rows(self.manifest())
+    def read(self, state: Manifest | None = None) -> DataFrame:
+        """The rows in force now, or in ``state``; later commits don't change the returned frame."""
+        return self._rows(state or self.manifest())
 
     def mark(self, name: str) -> Any:
         """A fact that was committed with the rows, or None."""
@@ -215,7 +226,8 @@ class KeyedTable(Dataset):
         if not state.patches:
             return base
         patches = self._patches(state)
-        return self._without(base, patches).unionByName(_present(self._fold(state, patches)))
+        kept = self._without(base, patches, sifting=self._is_large(state))
+        return kept.unionByName(_present(self._fold(state, patches)))
 
     def _look_up(self, state: Manifest, wanted: DataFrame, on: list[str], exact: bool) -> DataFrame:
         if not state.folders():
@@ -296,7 +308,8 @@ class KeyedTable(Dataset):
     def _without(self, rows: DataFrame, others: DataFrame, sifting: bool = False) -> DataFrame:
         if sifting:
             doubtful, clear = sift(rows, others, self.keys)
-            return clear.unionByName(self._without(doubtful, others))
+            kept = self._without(pack_hashes(doubtful), pack_hashes(others))
+            return clear.unionByName(unpack_hashes(kept))
         return lookup(rows, others.select(*self.keys), self.keys, "anti", nulls_match=True)
 
     def _compact(self, state: Manifest) -> None:

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LAYOUT_COLUMNS = {"lookup": "int", "slot": "int", "home": "int"}
-BASE_PAGES = {"parquet.page.row.count.limit": "256"}
+# Sorting by hash scatters an issuer's rows over the pages, so only a dictionary sees the repeats.
+_DICTIONARY = {"parquet.enable.dictionary#issuer": "true"}
+BASE_PAGES = {**_DICTIONARY, "parquet.page.row.count.limit": "256"}
 # Patches are many files of few rows, so their pages are smaller.
-PATCH_PAGES = {"parquet.page.row.count.limit": "64", "parquet.page.size.row.check.min": "64"}
+PATCH_PAGES = {
+    **_DICTIONARY,
+    "parquet.page.row.count.limit": "64",
+    "parquet.page.size.row.check.min": "64",
+}
 
 # With more slots than this, testing every page for each of them isn't worth it.
 MAX_SLOTS = 500

@@ -48,7 +48,8 @@ _NAMED_TOKENS = {PRICED_FROM_BOOK: "tokens named by changes"}
 def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start.
 
-    After a new export, or after a batch job has written prices, they are priced anew first.
+    After a new export, or after a batch job has written prices, they are priced anew first. Where
+    all tokens are priced, a batch that changes much of the book reprices them in one pass.
     """
     warehouse = streams.warehouse
     exported = _book_rows(streams.inputs.read("nft_offers").where(is_open()))
@@ -69,14 +70,22 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
             prices.put(with_burn_flags(warehouse, start, claims), marks)
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
+        named = changes.selectExpr(*TOKEN, "(change_id, issuer, taxon) AS first_change")
+
+        def repriced(stored: DataFrame, offers: DataFrame) -> DataFrame:
+            claims = _stored_claims(stored).unionByName(named, allowMissingColumns=True)
+            return _reprice(claims, _counting(offers, streams))
+
         with book.applying(changes) as change:
-            touched = changes.select(*TOKEN).union(change.touched().select(*TOKEN))
-            with materialized(touched.distinct()) as tokens, prices.lock:
-                named = changes.selectExpr(*TOKEN, "(change_id, issuer, taxon) AS first_change")
-                stored = _stored_claims(prices.rows_for(tokens))
-                claims = stored.unionByName(named, allowMissingColumns=True)
-                repriced = _reprice(claims, _counting(change.rows_near(tokens, TOKEN), streams))
-                prices.put(with_burn_flags(warehouse, repriced, tokens), marks)
+            if whole and change.is_sweeping():
+                with prices.lock:
+                    rows = repriced(prices.read(), change.read())
+                    prices.reset(with_burn_flags(warehouse, rows), marks)
+            else:
+                touched = changes.select(*TOKEN).union(change.touched().select(*TOKEN))
+                with materialized(touched.distinct()) as tokens, prices.lock:
+                    rows = repriced(prices.rows_for(tokens), change.rows_near(tokens, TOKEN))
+                    prices.put(with_burn_flags(warehouse, rows, tokens), marks)
 
     return LiveSummary("token_prices", _book_changes(streams, TOKEN_BOOK), apply)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import accepted_index
 from ledgerloom.functions.times import HOUR, floor_to, ledger_time
+from ledgerloom.operators.hashes import pack_hashes, unpack_hashes
 from ledgerloom.operators.joins import lookup, matching, sift
 from ledgerloom.operators.picks import nulls_last
 from ledgerloom.storage.keyed import REMOVED, TableSpec
@@ -70,7 +71,8 @@ def live_linked_sales(streams: Streams) -> LiveSummary:
     """Count each token's sales where offers are a stream too, whichever side arrives first.
 
     An update can change an offer's index and so take sales away. The tokens that a batch
-    touches are therefore counted anew, from the accepts per index.
+    touches are therefore counted anew, from the accepts per index. The first count has no stored
+    figure to spare, so it takes all tokens in one pass instead of looking the touched ones up.
     """
     warehouse = streams.warehouse
     counts = warehouse.table(OFFER_ACCEPTS)
@@ -88,6 +90,9 @@ def live_linked_sales(streams: Streams) -> LiveSummary:
             counts.put(totals.agg(F.sum("sale_count").alias("sale_count")), guard.marks(batch_id))
 
         with offers.applying(batch.where(F.isnotnull("change_id"))) as change:
+            if sales.is_blank():
+                _count_all(streams, change.read())
+                return
             # A token that is counted anew in vain keeps its count.
             named = batch.select(accepted_index().alias("offer_index")).dropna()
             sold = change.table.rows_near(named, ["offer_index"], change.before)
@@ -171,17 +176,19 @@ def _named_offers(streams: Streams, accepts: DataFrame) -> DataFrame:
     return streams.indexed("nft_offers", EXPORTED_OFFERS, per_index).rows_for(named)
 
 
+def _count_all(streams: Streams, offers: DataFrame) -> None:
+    """Fill the blank table of sales from the accepts of all offers."""
+    warehouse, marks = streams.warehouse, {COUNTED_BY: _LINKED, **streams.export_mark}
+    totals = add_up_sales(_sold(offers, warehouse.table(OFFER_ACCEPTS).read()))
+    sales = warehouse.table(TOKEN_SALES)
+    with sales.lock:
+        sales.put(with_burn_flags(warehouse, totals), marks)
+
+
 def _recount(streams: Streams, tokens: DataFrame, offers: DataFrame) -> None:
     """Store the sales of the tokens from the accepts of their offers; drop those left with none."""
     warehouse, marks = streams.warehouse, {COUNTED_BY: _LINKED, **streams.export_mark}
-    accepted = warehouse.table(OFFER_ACCEPTS).rows_near(offers)
-    maybe_sold, _ = sift(offers, accepted, ["offer_index"])
-    # A plain join, whose shuffle also serves the grouping.
-    sold = (
-        maybe_sold.join(accepted, "offer_index")
-        .groupBy(*TOKEN, "offer_index", "sale_count")
-        .agg(F.min("issuer").alias("issuer"), F.min("taxon").alias("taxon"))
-    )
+    sold = _sold(offers, warehouse.table(OFFER_ACCEPTS).rows_near(offers))
     sales = warehouse.table(TOKEN_SALES)
     with sales.lock:
         flags = sales.rows_near(tokens).select(*TOKEN, "burn_offer_hash")
@@ -191,6 +198,18 @@ def _recount(streams: Streams, tokens: DataFrame, offers: DataFrame) -> None:
         sales.put(flagged.withColumn(REMOVED, F.isnull("sale_count")), marks)
 
 
+def _sold(offers: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Each token's accepted indexes, once each, with their ``sale_count`` and smallest project."""
+    maybe_sold, _ = sift(offers.where(F.isnotnull("offer_index")), accepted, ["offer_index"])
+    # A plain join, whose shuffle also serves the grouping.
+    return unpack_hashes(
+        pack_hashes(maybe_sold)
+        .join(pack_hashes(accepted), "offer_index")
+        .groupBy(*TOKEN, "offer_index", "sale_count")
+        .agg(F.min("issuer").alias("issuer"), F.min("taxon").alias("taxon"))
+    )
+
+
 def _kept_flag() -> Column:
     return F.max("burn_offer_hash").alias("burn_offer_hash")
 

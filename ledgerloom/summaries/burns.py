@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.offers import is_accepted, is_open
-from ledgerloom.operators.joins import lookup, matching, without
+from ledgerloom.operators.joins import matching, without
 from ledgerloom.session import together
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.keyed import KeyedTable, TableSpec
@@ -35,8 +35,10 @@ def latest_burns(burns: DataFrame) -> DataFrame:
     return burns.groupBy(*TOKEN).agg(newest["burn_hash"].alias("burn_offer_hash"))
 
 
-def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Summary rows of the given tokens, flagged with any burn seen, also from before they existed.
+def with_burn_flags(
+    warehouse: Warehouse, rows: DataFrame, tokens: DataFrame | None = None
+) -> DataFrame:
+    """Summary rows of the given tokens, or of all, flagged with any burn seen, however early.
 
     Call this under the summary's lock. Burns are stored before they are flagged under the same
     lock, so either this sees a burn or the burn's update sees these rows.
@@ -44,10 +46,12 @@ def with_burn_flags(warehouse: Warehouse, rows: DataFrame, tokens: DataFrame) ->
     burned = warehouse.table(TOKEN_BURNS)
     if burned.is_blank():
         return rows
-    seen = burned.rows_near(tokens).withColumnRenamed("burn_offer_hash", "latest_burn")
+    burns = burned.read() if tokens is None else burned.rows_near(tokens)
+    seen = burns.withColumnRenamed("burn_offer_hash", "latest_burn")
     stored_flag = F.col("burn_offer_hash") if "burn_offer_hash" in rows.columns else F.lit(None)
     flag = F.coalesce("latest_burn", stored_flag)
-    return lookup(rows, seen, TOKEN).withColumn("burn_offer_hash", flag)
+    # Both sides have one row per token, so the join may share the shuffle that made the rows.
+    return rows.join(seen, TOKEN, "left").withColumn("burn_offer_hash", flag)
 
 
 def ensure_summaries(warehouse: Warehouse, inputs: Inputs) -> None:

@@ -3,6 +3,7 @@
 All hashes are made up for the tests.
 """
 
+from functools import partial
 from hashlib import sha256
 from itertools import takewhile
 
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
+from ledgerloom.operators.hashes import pack_hashes, unpack_hashes
 from ledgerloom.operators.joins import sift
 from ledgerloom.settings import MAX_SCAN_BYTES, SIEVE_BLOCKS
 from ledgerloom.storage.keyed import REMOVED, TableSpec
 from ledgerloom.storage.warehouse import Warehouse
-from tests.building import accept, burn, change, offer, sheet_row
+from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES, TOKEN_SALES
+from tests.building import accept, burn, change, frame, offer, sheet_row
 from tests.comparing import assert_same_rows
 
 SPEC = TableSpec("things", ["k"], {"k": "string", "a": "bigint"}, lookups=[["a"]])
@@ -131,6 +134,64 @@ def test_publishing_an_hour_from_the_live_tables_does_not_shuffle_the_export(spa
     assert shuffled < ONE_HASH_PER_OFFER
 
 
+def test_a_long_backlog_is_caught_up_without_looking_its_tokens_up(spark, land, warehouse):
+    offers = [
+        offer(f"T{n // 2}", 9, tx_hash=hashed(n).upper(), offer_index=hashed(-n).upper())
+        for n in range(10_000)
+    ]
+    data_dir = land(
+        nft_offers=offers,
+        offer_changes=[change(n, row, xrp_amount="7") for n, row in enumerate(offers[::2])],
+        nft_accepts=[accept(row["tx_hash"], sell_offer=row["offer_index"]) for row in offers[1::2]],
+        nft_burns=[burn("T0")],
+        issuer_sheet=[sheet_row(1, "rA")],
+    )
+    run = partial(JOBS["live_market_run"], spark, data_dir, warehouse.root)
+    rows, shuffled = with_shuffled_bytes(spark, lambda: run().collect())
+    assert rows == [("rA", 7.0, 0.0, 0.0, 0)]
+    flags = {f"T{n}": None if n else "B" for n in range(len(offers) // 2)}
+    for spec, figure, value in ((TOKEN_PRICES, "floor_price", 7.0), (TOKEN_SALES, "sale_count", 1)):
+        stored = warehouse.table(spec).read().select(*TOKEN, figure, "burn_offer_hash")
+        assert_same_rows(stored.collect(), [(token, value, flag) for token, flag in flags.items()])
+    assert shuffled < 10 * 64 * len(offers)
+
+
+def test_a_sweeping_batch_keeps_what_it_does_not_change(spark, land, warehouse):
+    run = partial(JOBS["ledger_summaries_stream"], summaries=["prices", "burns"])
+    taken, moved, late = offer("taken", 3), offer("left", 4), offer("new", 6, issuer="rB")
+    land(nft_offers=[offer("still", 1), offer("burned", 2), taken, moved])
+    run(spark, land(offer_changes=[change(5, late)], nft_burns=[burn("burned")]), warehouse.root)
+    changes = [
+        change(4, late, xrp_amount="5", issuer="rC"),
+        change(6, taken, accept_offer_hash="A"),
+        change(7, moved, nft_token_id="entered"),
+    ]
+    run(spark, land(offer_changes=changes), warehouse.root)
+    prices = warehouse.table(TOKEN_PRICES)
+    assert_same_rows(
+        prices.read().select(*TOKEN, "issuer", "floor_price", "burn_offer_hash").collect(),
+        [
+            ("still", "rA", 1.0, None),
+            ("burned", "rA", 2.0, "B"),
+            ("taken", "rA", None, None),
+            ("left", "rA", None, None),
+            ("entered", "rA", 4.0, None),
+            ("new", "rC", 6.0, None),
+        ],
+    )
+    assert not prices.manifest().patches
+
+
+def test_packing_halves_a_hash_and_keeps_any_other_text_apart(spark):
+    digits = "41" * 32
+    texts = [digits, "A" * 32, "AB" * 32, "ab" * 32, "G" * 64, "é" * 32, digits[1:], "\0", "", None]
+    rows = frame(spark, "tx_hash string, n int", [(text, n) for n, text in enumerate(texts)])
+    packed = pack_hashes(rows).repartition(2)
+    values = [row.tx_hash for row in packed.orderBy("n").collect()]
+    assert values[0] == bytes.fromhex(digits) and len(set(values)) == len(texts)
+    assert [row.tx_hash for row in unpack_hashes(packed).orderBy("n").collect()] == texts
+
+
 def test_merging_changes_does_not_shuffle_the_untouched_offers(spark, busy_dir):
     job = JOBS["offers_merge_changes"]
     rows, shuffled = with_shuffled_bytes(spark, lambda: job(spark, busy_dir).collect())
