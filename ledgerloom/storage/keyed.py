@@ -197,7 +197,7 @@ class KeyedTable(Dataset):
 
     def update(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Set ``columns`` of the stored keys among ``rows``; return the rows that changed."""
-        return self.put(self._changed(rows, self.rows_for(rows), columns, "inner"))
+        return self.put(self._changed(rows, self.rows_near(rows), columns, "inner"))
 
     def upsert(
         self, rows: DataFrame, columns: Sequence[str], marks: Mapping[str, Any] | None = None

@@ -36,9 +36,14 @@ class OfferMirror:
         """All offers as they are now."""
         return self._table.read()
 
+    def is_only_export(self) -> bool:
+        """Whether nothing was committed after the first export, so that no row has a change."""
+        return self._table.manifest().number == 1
+
     def applying(self, changes: DataFrame) -> AbstractContextManager[Change]:
         """Put in force, at the end of the block, each offer's newest change unless it is stale."""
-        return self._table.putting(unapplied(changes, self._table.rows_near(changes)))
+        applied = self.read().limit(0) if self.is_only_export() else self._table.rows_near(changes)
+        return self._table.putting(unapplied(changes, applied))
 
 
 def mirror_spec(name: str, *lookups: list[str], **more_columns: str) -> TableSpec:

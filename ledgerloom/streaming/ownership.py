@@ -28,13 +28,17 @@ EXPORTED_SIDES = replace(TRANSFER_SIDES, name="exported_sides")
 
 
 def record_activity(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Put rows into the log, and derive anew the owners of the tokens that this touches."""
-    with (
-        warehouse.table(OWNER_ACTIVITY).putting(rows) as change,
-        materialized(change.touched().select(*TOKEN).distinct()) as tokens,
-    ):
-        owners = current_owners(change.rows_near(tokens, TOKEN))
-        warehouse.table(CURRENT_OWNERS).put(or_removed(owners, tokens))
+    """Put rows into the log, and derive anew the owners of the tokens that this touches.
+
+    The first rows are the whole log, so their tokens needn't be listed and looked up in it.
+    """
+    log, owners = warehouse.table(OWNER_ACTIVITY), warehouse.table(CURRENT_OWNERS)
+    with log.putting(rows) as change:
+        if log.is_blank():
+            owners.put(current_owners(change.written.dropna(subset=TOKEN)))
+            return
+        with materialized(change.touched().select(*TOKEN).distinct()) as tokens:
+            owners.put(or_removed(current_owners(change.rows_near(tokens, TOKEN)), tokens))
 
 
 def live_owners(streams: Streams) -> LiveSummary:
@@ -59,8 +63,8 @@ def live_linked_activity(streams: Streams) -> LiveSummary:
     """Log a transfer as soon as both its accept and a change that links to it have arrived."""
     warehouse = streams.warehouse
 
-    def apply(sides: DataFrame, _batch_id: int) -> None:
-        warehouse.table(OWNER_ACTIVITY).put(activities(_link(warehouse, sides)))
+    def apply(sides: DataFrame, batch_id: int) -> None:
+        warehouse.table(OWNER_ACTIVITY).put(activities(_link(warehouse, sides, batch_id)))
 
     return LiveSummary("linked_activity", _both_sides(streams), apply)
 
@@ -79,8 +83,8 @@ def live_linked_owners(streams: Streams) -> LiveSummary:
             with waiting.putting(pairs, streams.export_mark) as change:
                 record_activity(warehouse, activities(completed(change.written)))
 
-    def apply(sides: DataFrame, _batch_id: int) -> None:
-        record_activity(warehouse, activities(_link(warehouse, sides)))
+    def apply(sides: DataFrame, batch_id: int) -> None:
+        record_activity(warehouse, activities(_link(warehouse, sides, batch_id)))
 
     return LiveSummary("linked_owners", _both_sides(streams), apply)
 
@@ -109,10 +113,15 @@ def _both_sides(streams: Streams) -> DataFrame:
     return accepts.unionByName(links, allowMissingColumns=True)
 
 
-def _link(warehouse: Warehouse, sides: DataFrame) -> DataFrame:
-    """Store newly arrived sides, and return the transfers that they belong to if now complete."""
+def _link(warehouse: Warehouse, sides: DataFrame, batch_id: int) -> DataFrame:
+    """Store newly arrived sides, and return the transfers that they belong to if now complete.
+
+    The first batch is the ledger's backlog of accepts. It meets all stored sides in one pass,
+    instead of being read once more to look them up.
+    """
     waiting = warehouse.table(TRANSFER_SIDES)
+    stored = waiting.read() if batch_id == 0 else waiting.rows_near(sides)
     arrived = sides.withColumn("has_arrived", F.lit(True))
-    known = waiting.rows_near(sides).unionByName(arrived, allowMissingColumns=True)
+    known = stored.unionByName(arrived, allowMissingColumns=True)
     pairs = pair_up(known, F.bool_or("has_arrived").alias("has_arrived"))
     return completed(waiting.put(pairs.where("has_arrived")))

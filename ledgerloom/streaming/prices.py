@@ -63,7 +63,9 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
         if not prices.has_marks(marks) and (whole or not prices.is_blank()):
             claims = _stored_claims(prices.read())
             if whole:
-                claims = claims.unionByName(_exported_claims(exported), allowMissingColumns=True)
+                # A new book is the open part of the export, without the closed offers around it.
+                projects = _exported_claims(book.read() if book.is_only_export() else exported)
+                claims = claims.unionByName(projects, allowMissingColumns=True)
             else:
                 claims = claims.where(F.isnotnull("first_change"))
             start = _reprice(claims, _counting(book.read(), streams))
