@@ -49,22 +49,27 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
     """Reprice the tokens that changes touch. ``backfill`` prices all others once, at the start.
 
     After a new export, or after a batch job has written prices, they are priced anew first. Where
-    all tokens are priced, a batch that changes much of the book reprices them in one pass.
+    all tokens are priced, a batch that changes much of the book reprices them in one pass. If
+    changes are waiting at the first start, the backfill and their first batch share that pass.
     """
     warehouse = streams.warehouse
     exported = _book_rows(streams.inputs.read("nft_offers").where(is_open()))
     book = OfferMirror(warehouse.table(TOKEN_BOOK), exported, streams.export_mark)
     prices = warehouse.table(TOKEN_PRICES)
+    # A new book is the open part of the export, without the closed offers around it.
+    projects = _exported_claims(book.read() if book.is_only_export() else exported)
 
     with prices.lock:
         whole = backfill or prices.has_marks(_ALL_TOKENS)
         scope = _ALL_TOKENS | backfill_mark(streams.inputs) if whole else _NAMED_TOKENS
         marks = scope | streams.export_mark
-        if not prices.has_marks(marks) and (whole or not prices.is_blank()):
+        if prices.is_blank():
+            is_due = whole and not (book.is_only_export() and streams.has_rows("offer_changes"))
+        else:
+            is_due = not prices.has_marks(marks)
+        if is_due:
             claims = _stored_claims(prices.read())
             if whole:
-                # A new book is the open part of the export, without the closed offers around it.
-                projects = _exported_claims(book.read() if book.is_only_export() else exported)
                 claims = claims.unionByName(projects, allowMissingColumns=True)
             else:
                 claims = claims.where(F.isnotnull("first_change"))
@@ -76,10 +81,12 @@ def live_token_prices(streams: Streams, backfill: bool = True) -> LiveSummary:
 
         def repriced(stored: DataFrame, offers: DataFrame) -> DataFrame:
             claims = _stored_claims(stored).unionByName(named, allowMissingColumns=True)
+            if whole and prices.is_blank():
+                claims = claims.unionByName(projects, allowMissingColumns=True)
             return _reprice(claims, _counting(offers, streams))
 
         with book.applying(changes) as change:
-            if whole and change.is_sweeping():
+            if whole and (prices.is_blank() or change.is_sweeping()):
                 with prices.lock:
                     rows = repriced(prices.read(), change.read())
                     prices.reset(with_burn_flags(warehouse, rows), marks)

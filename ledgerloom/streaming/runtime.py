@@ -63,6 +63,10 @@ class Streams:
         """An input table as a stream."""
         return self.inputs.stream(table, self._pace.files_per_batch)
 
+    def has_rows(self, table: str) -> bool:
+        """Whether rows have landed in a table, so that a new stream of it gets a batch at once."""
+        return not self.inputs.read(table).isEmpty()
+
     def indexed(
         self, table: str, spec: TableSpec, narrow: Callable[[DataFrame], DataFrame]
     ) -> KeyedTable:

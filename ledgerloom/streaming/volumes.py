@@ -24,22 +24,31 @@ from ledgerloom.summaries.volumes import (
 def live_token_volumes(streams: Streams) -> LiveSummary:
     """Begin from the exported offers, then add each update that sets an accept hash from null.
 
-    Swapping or removing a hash changes no volume, and setting it again adds again.
+    Swapping or removing a hash changes no volume, and setting it again adds again. If changes are
+    waiting at the first start, the export and their first batch are added up in one pass.
     """
     warehouse = streams.warehouse
     volumes, added = warehouse.table(TOKEN_VOLUMES), warehouse.table(VOLUME_ADDITIONS)
+    marks = streams.export_mark | backfill_mark(streams.inputs)
+    exported = streams.inputs.read("nft_offers")
     with volumes.lock:
-        if not volumes.has_marks(streams.export_mark):
-            marks = streams.export_mark | backfill_mark(streams.inputs)
-            exported = streams.inputs.read("nft_offers")
+        if volumes.is_blank() and added.is_blank():
+            is_due = not streams.has_rows("offer_changes")
+        else:
+            is_due = not volumes.has_marks(streams.export_mark)
+        if is_due:
             start = with_burn_flags(warehouse, token_volumes(exported), exported)
             store_volumes(warehouse, marks, start)
 
     def apply(accepted: DataFrame, batch_id: int) -> None:
         batch = {LAST_ADDED: batch_id}
         with added.putting(added.missing(accepted).distinct(), batch) as change, volumes.lock:
-            if not volumes.has_marks(batch):
-                additions = change.written.withColumn("additions", F.lit(1))
+            additions = change.written.withColumn("additions", F.lit(1))
+            if volumes.is_blank():
+                parts = token_volumes(exported).unionByName(additions, allowMissingColumns=True)
+                start = with_burn_flags(warehouse, add_up_volumes(parts))
+                store_volumes(warehouse, marks | batch, start)
+            elif not volumes.has_marks(batch):
                 totals = add_up_volumes(volumes.beside_stored(additions))
                 volumes.put(with_burn_flags(warehouse, totals, additions), batch)
 

@@ -53,13 +53,16 @@ def add_up_volumes(parts: DataFrame) -> DataFrame:
     return totals.withColumn("volume", whole_drops(F.col("exact_volume")))
 
 
-def store_volumes(warehouse: Warehouse, marks: dict[str, str], fresh: DataFrame) -> None:
-    """Upsert the export's volumes, plus whatever a stream has added from the feed."""
+def store_volumes(warehouse: Warehouse, marks: dict[str, str | int], fresh: DataFrame) -> None:
+    """Upsert the export's volumes, plus whatever a stream has added from the feed.
+
+    If ``fresh`` also holds a batch that is being added, ``marks`` name it as ``LAST_ADDED``.
+    """
     added = warehouse.table(VOLUME_ADDITIONS)
     if not added.is_blank():
         additions = added.read().withColumn("additions", F.lit(1))
         fresh = add_up_volumes(fresh.unionByName(additions, allowMissingColumns=True))
-    marks = {**marks, LAST_ADDED: added.mark(LAST_ADDED)}
+    marks = {LAST_ADDED: added.mark(LAST_ADDED), **marks}
     warehouse.table(TOKEN_VOLUMES).upsert(fresh, ["volume", "exact_volume", "additions"], marks)
 
 

@@ -10,9 +10,10 @@ from ledgerloom.settings import MAX_SCAN_BYTES
 from ledgerloom.streaming.application import SUMMARIES
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, Streams
-from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES
-from tests.building import accept, change, offer
+from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES, TOKEN_VOLUMES
+from tests.building import accept, burn, change, offer
 from tests.comparing import assert_same_rows
+from tests.messy_market import messy_tables
 from tests.test_scaling import rows_read
 
 SIZE = 2000
@@ -87,3 +88,37 @@ def test_a_transfer_without_a_token_is_logged_but_gives_no_owner(
     owners = warehouse.table(CURRENT_OWNERS).read().select(*TOKEN, "owner_address", "transfers")
     assert owners.collect() == [("T", "ann", 1)]
     assert warehouse.table(OWNER_ACTIVITY).read().count() == 4
+
+
+def test_a_waiting_backlog_is_summed_up_once_to_the_same_tables(spark, land, tmp_path):
+    def catch_up(name, *summaries):
+        shared = Streams(spark, land(), str(tmp_path / name), CATCH_UP)
+        shared.run(*[SUMMARIES[summary] for summary in summaries])
+        return [shared.warehouse.table(spec) for spec in (TOKEN_PRICES, TOKEN_VOLUMES)]
+
+    tables = messy_tables(seed=3)
+    changes = tables.pop("offer_changes")
+    odd = [offer(None), offer(None, accept_offer_hash="A"), offer("fed", accept_offer_hash="B")]
+    land(**tables)
+    land(nft_offers=odd[:2], nft_burns=[burn("fed")])
+    catch_up("apart", "prices", "volumes", "burns")
+    catch_up("together", "burns")
+    land(offer_changes=changes + [change(-n, row) for n, row in enumerate(odd, start=1)] * 2)
+    apart, together = (catch_up(name, "prices", "volumes") for name in ("apart", "together"))
+    for twice, once in zip(apart, together):
+        assert set(once.read().collect()) == set(twice.read().collect())
+        assert once.read().count() == twice.read().count()
+        assert once.manifest().number == 1
+
+
+def test_a_backlog_counts_once_although_its_first_pass_is_stopped(
+    streams, warehouse, despite_stops
+):
+    cheap = offer(drops=5)
+    streams(
+        nft_offers=[cheap, offer(drops=70), offer(drops=10, accept_offer_hash="A")],
+        offer_changes=[change(1, cheap, accept_offer_hash="B")] * 2,
+    )
+    despite_stops(lambda: streams().run(SUMMARIES["prices"], SUMMARIES["volumes"]))
+    assert warehouse.table(TOKEN_PRICES).read().select("floor_price").collect() == [(70,)]
+    assert warehouse.table(TOKEN_VOLUMES).read().select("volume").collect() == [(15,)]
