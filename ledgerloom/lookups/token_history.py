token_history_payload: let the joins share their shuffles

Symptom: Building the histories shuffled 5.53 times its input, and needed more disk than 4 times the input.
Evidence: On 0.11 GB it wrote 611 MB and read 740 MB. Offers and their endings were shuffled once to drop copies and again to join, and events once to meet the burns and again to be numbered.
Fix: Dropping copies shares the shuffle of the join by hash, and numbering shares that of the join to the burns. The existing count of large tokens also finds hot hashes, which keep separate shuffles that Spark can split. No broadcast is added, and token_history takes the same steps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 564 -> 612 s, shuffle 5.71 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.51 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 239 -> 239 MB; at 6 GB of input CPU 2397 -> 2152 s, shuffle 37.78 -> 25.33 GB, spill 1.14 -> 0.00 GB, read 7.44 -> 9.23 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 436 -> 206 MB; with hot keys, at 1 GB of input CPU 627 -> 602 s, shuffle 5.55 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.42 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -5,42 +5,62 @@ import base64
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.offers import offer_time
+from ledgerloom.functions.offers import is_open, offer_time
 from ledgerloom.functions.text import unbroken_base64
 from ledgerloom.functions.times import ledger_time
 from ledgerloom.operators.joins import lookup, matching
 from ledgerloom.operators.ordered import OrderedGroups, position
+from ledgerloom.operators.picks import top_per_key
+from ledgerloom.settings import max_group_rows, shuffle_partitions
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.storage.datasets import LookupDataset
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 EVENTS_PER_PART = 10_000
 
 _TOKEN = "nft_token_id"
 _LEDGER_TABLES = ("nft_offers", "nft_accepts", "nft_cancels", "nft_burns")
+_LINK = ["hash", "is_accept"]
+# Hashes are counted in buckets: few enough to shuffle cheaply, and small unless one is hot.
+_BUCKETS_PER_TASK = 64
 
 
-def offer_events(offers: DataFrame, accepts: DataFrame, cancels: DataFrame) -> DataFrame:
-    """The creation of each distinct offer and, where the ledger has them, its accept and cancel."""
-    hashes = ["accept_offer_hash", "cancel_offer_hash"]
-    made = offers.select(_TOKEN, "account", "is_sell_offer", "ledger_date", *hashes).distinct()
-    created = made.select(
-        _TOKEN,
-        F.lit("CREATE_OFFER").alias("action"),
-        "account",
-        "is_sell_offer",
-        offer_time().alias("event_time"),
+def offer_events(
+    offers: DataFrame, accepts: DataFrame, cancels: DataFrame, hot_hashes: bool = True
+) -> DataFrame:
+    """The creation of each distinct offer and, where the ledger has them, its accept and cancel.
+
+    Copies name the same hash, so one shuffle of each side both drops them and serves the join.
+    If there may be ``hot_hashes``, each step gets a shuffle of its own, which spreads them out.
+    """
+    links = _links(offers) if hot_hashes else _links(offers).repartition(*_LINK)
+    # Unlike distinct, this needs no memory besides the sort that the join needs anyway.
+    made = top_per_key(links, links.columns, _LINK, 1, "copy")
+    endings = (
+        _endings(accepts, "accept_hash", is_accept=True)
+        .unionByName(_endings(cancels, "cancel_hash", is_accept=False))
+        .groupBy(*_LINK)
+        .agg(F.collect_set(F.struct("ender", "ended_at")).alias("endings"))
+        .select(*_LINK, F.posexplode("endings").alias("place", "ending"))
+        .select(*_LINK, "place", "ending.*")
+    )
+    paired = lookup(made, endings, _LINK, share_shuffles=not hot_hashes).withColumns(
+        {
+            # An offer is created once, however many hashes and endings it has.
+            "is_first": F.expr("(is_accept OR other_hash IS NULL) AND coalesce(place, 0) = 0"),
+            "made_at": offer_time(),
+            "ended_by": F.expr("IF(is_accept, 'ACCEPT_OFFER', 'CANCEL_OFFER')"),
+        }
     )
-    links = made.selectExpr(
+    events = paired.selectExpr(
         _TOKEN,
-        "stack(2, 'ACCEPT_OFFER', accept_offer_hash, 'CANCEL_OFFER', cancel_offer_hash)"
-        " AS (action, hash)",
-    ).where(F.isnotnull("hash"))
-    endings = _endings(accepts, "ACCEPT_OFFER", "accept_hash").unionByName(
-        _endings(cancels, "CANCEL_OFFER", "cancel_hash")
+        """stack(2,
+            is_first, 'CREATE_OFFER', account, is_sell_offer, made_at,
+            place IS NOT NULL, ended_by, ender, NULL, ended_at
+        ) AS (is_event, action, account, is_sell_offer, event_time)""",
     )
-    ended = lookup(links, endings.distinct(), ["hash", "action"], "inner").drop("hash")
-    return created.unionByName(ended, allowMissingColumns=True)
+    return events.where("is_event").drop("is_event")
 
 
 def with_burns(events: DataFrame, burns: DataFrame, once: bool) -> DataFrame:
@@ -53,7 +73,10 @@ def with_burns(events: DataFrame, burns: DataFrame, once: bool) -> DataFrame:
     if once:
         own_rows = matching(burned, events, [_TOKEN]).withColumn("action", F.lit("TOKEN_BURN"))
         return events.unionByName(own_rows, allowMissingColumns=True)
-    paired = lookup(events, burned.toDF(_TOKEN, "burner", "burned_at"), [_TOKEN])
+    # Numbering the events reuses this shuffle and sorts them itself, so a task only hashes its few
+    # burns. Neither side arrives grouped by token, so Spark can still split a hot one.
+    burners = burned.toDF(_TOKEN, "burner", "burned_at").hint("shuffle_hash")
+    paired = lookup(events, burners, [_TOKEN], share_shuffles=True)
     return paired.selectExpr(
         _TOKEN,
         """stack(2,
@@ -71,8 +94,8 @@ def token_histories(
     burns_once: bool = False,
 ) -> DataFrame:
     """The events of every token with offers, numbered by ``seq`` from the newest."""
-    events = with_burns(offer_events(offers, accepts, cancels), burns, burns_once)
-    numbered = _token_groups(offers, burns).with_windows(events, _newest_first(), seq=position())
+    events, tokens = _events_by_token(offers, accepts, cancels, burns, burns_once)
+    numbered = tokens.with_windows(events, _newest_first(), seq=position())
     return numbered.select(_TOKEN, "seq", "action", "account", "is_sell_offer", "event_time")
 
 
@@ -128,8 +151,7 @@ def token_history(
     A burn is listed beside each of its token's offers, unless ``burns_once`` is set.
     """
     offers, accepts, cancels, burns = map(Inputs(spark, data_dir).read, _LEDGER_TABLES)
-    events = with_burns(offer_events(offers, accepts, cancels), burns, burns_once)
-    tokens = _token_groups(offers, burns)
+    events, tokens = _events_by_token(offers, accepts, cancels, burns, burns_once)
     return _histories(spark, out_dir).store_numbered(events, tokens, _newest_first())
 
 
@@ -156,23 +178,63 @@ def _newest_first() -> list[Column | str]:
     return [F.desc_nulls_last("event_time"), "action", "account", "is_sell_offer"]
 
 
-def _token_groups(offers: DataFrame, burns: DataFrame) -> OrderedGroups:
-    """Expect two events of an offer, or three for each burn of its token."""
+def _events_by_token(
+    offers: DataFrame, accepts: DataFrame, cancels: DataFrame, burns: DataFrame, burns_once: bool
+) -> tuple[DataFrame, OrderedGroups]:
+    """All events, and the groups in which to order them."""
+    oversized = _oversized(offers, burns)
+    hot_hashes = not oversized.where(F.isnotnull("bucket")).isEmpty()
+    events = with_burns(offer_events(offers, accepts, cancels, hot_hashes), burns, burns_once)
+    return events, _token_groups(oversized)
+
+
+def _oversized(offers: DataFrame, burns: DataFrame) -> DataFrame:
+    """The tokens, and each ``bucket`` of linked hashes, with too many ``events`` for one task.
+
+    Expect two events of an offer, or three for each burn of its token.
+    """
+    spark = offers.sparkSession
+    bucket = f"pmod(hash(hash), {_BUCKETS_PER_TASK * shuffle_partitions(spark)})"
+    both_keys = f"stack(2, {_TOKEN}, NULL, NULL, {bucket}) AS ({_TOKEN}, bucket)"
     counts = (
-        offers.selectExpr(_TOKEN, "1 AS offers", "0 AS burns")
-        .union(burns.selectExpr(_TOKEN, "0", "1"))
-        .groupBy(_TOKEN)
+        _links(offers)
+        .selectExpr(both_keys, "1 AS offers", "0 AS burns")
+        .union(burns.selectExpr(_TOKEN, "NULL", "0", "1"))
+        .groupBy(_TOKEN, "bucket")
         .agg(F.expr("double(sum(offers)) * greatest(2, 3 * sum(burns)) AS events"))
     )
-    return OrderedGroups(counts, [_TOKEN], weight=F.col("events"))
+    return materialize(counts.where(F.col("events") > max_group_rows(spark)))
+
+
+def _token_groups(oversized: DataFrame) -> OrderedGroups:
+    return OrderedGroups(oversized.where(F.isnull("bucket")), [_TOKEN], weight=F.col("events"))
+
+
+def _links(offers: DataFrame) -> DataFrame:
+    """Each offer once per ``hash`` that it names; its ``other_hash`` keeps unequal offers apart.
+
+    An open offer gets a stand-in that spreads such offers out. Its ``is_accept`` is null, so it
+    finds neither an accept nor a cancel.
+    """
+    details = [_TOKEN, "account", "is_sell_offer", "ledger_date"]
+    stand_in = F.when(is_open(), F.hash(*details).cast("string"))
+    links = offers.withColumn("stand_in", stand_in).selectExpr(
+        """stack(3,
+            accept_offer_hash, true, cancel_offer_hash,
+            cancel_offer_hash, false, accept_offer_hash,
+            stand_in, NULL, NULL
+        ) AS (hash, is_accept, other_hash)""",
+        *details,
+    )
+    return links.where(F.isnotnull("hash"))
 
 
-def _endings(transactions: DataFrame, action: str, hash_column: str) -> DataFrame:
+def _endings(transactions: DataFrame, hash_column: str, is_accept: bool) -> DataFrame:
     return transactions.select(
         F.col(hash_column).alias("hash"),
-        F.lit(action).alias("action"),
-        "account",
-        ledger_time().alias("event_time"),
+        F.lit(is_accept).alias("is_accept"),
+        F.col("account").alias("ender"),
+        ledger_time().alias("ended_at"),
     )
 
 

@@ -19,17 +19,20 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
+    share_shuffles: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
     Adaptive execution splits a skewed join only if the join has shuffles of its own. A plain
     equality would share them with an aggregation on the same key before or after it, and the hot
     key would stay in one task. Null-safe equality partitions differently, so nothing is shared.
+    Callers that deal with hot keys themselves can ``share_shuffles``, unless nulls match.
     """
     if not nulls_match:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     theirs = {key: f"looked_up_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    equals = "=" if share_shuffles and not nulls_match else "<=>"
+    same_key = F.expr(" AND ".join(f"{key} {equals} {other}" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
