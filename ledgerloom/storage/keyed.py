@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.hashes import pack_hashes, unpack_hashes
+from ledgerloom.operators.hashes import pack_hashes
 from ledgerloom.operators.joins import lookup, matching, sift
 from ledgerloom.operators.picks import latest
 from ledgerloom.settings import max_scan_bytes, sieve_blocks
@@ -308,8 +308,10 @@ class KeyedTable(Dataset):
     def _without(self, rows: DataFrame, others: DataFrame, sifting: bool = False) -> DataFrame:
         if sifting:
             doubtful, clear = sift(rows, others, self.keys)
-            kept = self._without(pack_hashes(doubtful), pack_hashes(others))
-            return clear.unionByName(unpack_hashes(kept))
+            # Only the compared keys are packed. A later filter on a recoded column would be moved
+            # ahead of the sieve, and repeat the recoding for every stored row.
+            keyed = pack_hashes(doubtful.select(*self.keys, F.struct("*").alias("row")))
+            return clear.unionByName(self._without(keyed, pack_hashes(others)).select("row.*"))
         return lookup(rows, others.select(*self.keys), self.keys, "anti", nulls_match=True)
 
     def _compact(self, state: Manifest) -> None:

@@ -3,15 +3,17 @@
 All accounts and hashes are made up for the tests.
 """
 
+import re
+
 import pytest
 
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY
-from ledgerloom.settings import MAX_SCAN_BYTES
+from ledgerloom.settings import MAX_SCAN_BYTES, SIEVE_BLOCKS
 from ledgerloom.streaming.application import SUMMARIES
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, Streams
 from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES, TOKEN_VOLUMES
-from tests.building import accept, burn, change, offer
+from tests.building import accept, burn, change, frame, offer
 from tests.comparing import assert_same_rows
 from tests.messy_market import messy_tables
 from tests.test_scaling import rows_read
@@ -122,3 +124,17 @@ def test_a_backlog_counts_once_although_its_first_pass_is_stopped(
     despite_stops(lambda: streams().run(SUMMARIES["prices"], SUMMARIES["volumes"]))
     assert warehouse.table(TOKEN_PRICES).read().select("floor_price").collect() == [(70,)]
     assert warehouse.table(TOKEN_VOLUMES).read().select("volume").collect() == [(15,)]
+
+
+def test_a_filter_on_a_patched_table_recodes_no_hash(spark, configure, streams, capsys):
+    configure({SIEVE_BLOCKS: 1})
+    table = streams().warehouse.table(mirror_spec("offers", TOKEN))
+    kept = [("AB" * 32, "CD" * 32), ("twice", ""), ("twice", "")]
+    patch = [(None, "new"), *[(str(n), "new") for n in range(SIZE)]]
+    columns = "tx_hash string, offer_index string"
+    table.reset(frame(spark, columns, [*kept, (None, "old"), ("1", "old"), ("unindexed", None)]))
+    table.put(frame(spark, columns, patch))
+    indexed = table.read().where("offer_index IS NOT NULL").select("tx_hash", "offer_index")
+    assert_same_rows(indexed.collect(), kept + patch)
+    indexed.explain()
+    assert not re.search(r"Filter .*unhex", capsys.readouterr().out)
