@@ -12,6 +12,7 @@ from ledgerloom.session import together
 from ledgerloom.settings import LAST_ARCHIVED_HOUR
 from ledgerloom.social.attention import collection_activity
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.warehouse import Warehouse
 
 COLLECTION_TABLE = "collection_table"
@@ -19,7 +20,8 @@ COLLECTION_TABLE = "collection_table"
 
 def collection_table(lines: DataFrame, sheet: DataFrame, posts: DataFrame, hour: str) -> DataFrame:
     """One nested document per named, tracked collection of the hour, compared with a day before."""
-    lines = lines.where(F.col("hour_key").isin(hour, shift_hour(hour, -24)))
+    # Ranks and day changes make four passes over these two hours, so they are cut out once.
+    lines = materialize(lines.where(F.col("hour_key").isin(hour, shift_hour(hour, -24))))
     now = F.col("hour_key") == hour
     ranks, collections = together(
         lines.sparkSession,

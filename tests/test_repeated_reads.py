@@ -7,13 +7,14 @@ import re
 
 import pytest
 
+from ledgerloom.market.collection_table import collection_table_dump
 from ledgerloom.ownership.activity import CURRENT_OWNERS, OWNER_ACTIVITY
 from ledgerloom.settings import MAX_SCAN_BYTES, SIEVE_BLOCKS
 from ledgerloom.streaming.application import SUMMARIES
 from ledgerloom.streaming.mirror import MIRROR_COLUMNS, OfferMirror, mirror_spec
 from ledgerloom.streaming.runtime import CATCH_UP, Streams
 from ledgerloom.summaries.tables import TOKEN, TOKEN_PRICES, TOKEN_VOLUMES
-from tests.building import accept, burn, change, frame, offer
+from tests.building import accept, burn, change, frame, line, offer, sheet_row
 from tests.comparing import assert_same_rows
 from tests.messy_market import messy_tables
 from tests.test_scaling import rows_read
@@ -138,3 +139,17 @@ def test_a_filter_on_a_patched_table_recodes_no_hash(spark, configure, streams,
     assert_same_rows(indexed.collect(), kept + patch)
     indexed.explain()
     assert not re.search(r"Filter .*unhex", capsys.readouterr().out)
+
+
+def test_the_collection_table_reads_the_archive_once(spark, land):
+    between = [line(2, f"r{n}") for n in range(SIZE)]
+    odd = [line(1, holder_count=9), line(1, None), line(1, "rB", project_name=None)]
+    data_dir = land(
+        collection_snapshots=[line(25), *between, line(1, holder_count=3, line_id=0), *odd],
+        issuer_sheet=[sheet_row(1, "rA"), sheet_row(2, "rB"), sheet_row(3, None)],
+    )
+    rows = []
+    read = rows_read(spark, lambda: rows.extend(collection_table_dump(spark, data_dir).collect()))
+    figures = [(row.issuer, row.collection_id, row.holder_count) for row in rows]
+    assert figures == [("rA", 2, 3)]
+    assert read < 1.1 * SIZE
